@@ -7,10 +7,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from foregauge.functions.labels import archive_file_name
-from foregauge.jobs.keyed import stored_beside, upsert
+from foregauge.jobs.keyed import stored_on, upsert
 from foregauge.operators.cities import forecast_requests
-from foregauge.operators.facts import unseen
 from foregauge.operators.responses import was_answered, with_fetch_time
+from foregauge.operators.selection import unseen
 from foregauge.schemas import (
     INT,
     LONG,
@@ -22,8 +22,9 @@ from foregauge.schemas import (
     struct_of,
 )
 from foregauge.sources.archive import append_to_daily_archive, read_daily_archive
+from foregauge.sources.layout import count_by_date
 from foregauge.sources.service import Transport, send_requests
-from foregauge.sources.store import Store, dates_in
+from foregauge.sources.store import Store
 
 log = logging.getLogger(__name__)
 
@@ -60,7 +61,7 @@ def fetch(
     """Request every listed point, log all outcomes, archive the answers and return the log rows."""
     requests = forecast_requests(entries, most_locations=LOCATIONS_PER_REQUEST)
     answers = send_requests(requests, transport, first_pause_s=first_pause_s, run_at=run_at)
-    logged = store.append(FETCH_LOG, with_fetch_time(answers)).rows
+    logged = store.read_folders(FETCH_LOG, store.append(FETCH_LOG, with_fetch_time(answers)).folders)
     archive_by_day(logged, store.root / DAILY_ARCHIVE_FOLDER)
     if failed := logged.where(~was_answered()).count():
         log.warning("%d requests failed; see %s", failed, store.root / FETCH_LOG.name)
@@ -71,7 +72,7 @@ def archive_by_hour(store: Store, snapshots: DataFrame) -> None:
     """Keep each collector's last answer of every hour. A replayed older one replaces nothing."""
     key = list(HOURLY_ARCHIVE.key)
     answers = with_fetch_time(snapshots.where(was_answered()))
-    archived = stored_beside(store, HOURLY_ARCHIVE, answers)
+    archived = stored_on(store, HOURLY_ARCHIVE, count_by_date(RAW_SNAPSHOTS, snapshots))
     compared = answers.join(archived.select(*key, F.col("snapshot_id").alias("kept")), key, "left")
     newer = compared.where(F.isnull("kept") | (F.col("snapshot_id") > F.col("kept")))
     named = newer.withColumn("file_name", archive_file_name(F.col("fetch_time")))
@@ -80,7 +81,7 @@ def archive_by_hour(store: Store, snapshots: DataFrame) -> None:
 
 def archive_by_day(snapshots: DataFrame, archive_dir: str) -> None:
     """Add every answer that the gzip archive lacks, looking only at the days they belong to."""
-    days = dates_in(RAW_SNAPSHOTS, snapshots)
+    days = count_by_date(RAW_SNAPSHOTS, snapshots)
     archived = read_daily_archive(snapshots.sparkSession, archive_dir, days)
     answers = with_fetch_time(snapshots.where(was_answered()))
     append_to_daily_archive(unseen(answers, archived, RAW_SNAPSHOTS.key), archive_dir)

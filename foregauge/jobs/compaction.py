@@ -1,19 +1,27 @@
-"""Merging the many small files that hourly appends leave behind."""
+"""Rewriting the files that hourly appends leave behind as one folder per date."""
 
 from collections import Counter
 
+from pyspark.sql import DataFrame
+
 from foregauge.schemas import Table
-from foregauge.sources.store import Store, date_of
+from foregauge.sources.layout import folders_within, span_of
+from foregauge.sources.store import Store
+
 
+def lay_out_by_date(
+    store: Store, table: Table, rows: DataFrame, folders: list[str] | None = None
+) -> None:
+    """Write rows in place of the table or of some folders, but only if none is lost on the way."""
+    store.replace(table, rows, folders=folders, expected_count=rows.count())
 
-def compact(store: Store, table: Table) -> set[str]:
-    """Rewrite every date that more than one write has added to, and return those dates.
 
-    The result takes the place of the old files only if it has the same number of rows.
-    """
-    writes = Counter(date_of(folder) for folder in store.listing(table).folders)
-    scattered = {date for date, count in writes.items() if count > 1}
-    if scattered:
-        rows = store.read(table, scattered)
-        store.replace(table, rows, scattered, expected_count=rows.count())
-    return scattered
+def compact(store: Store, table: Table) -> list[str]:
+    """Rewrite the dates that lie in several folders or share one, and return the old folders."""
+    folders = store.listing(table).folders
+    spans = Counter(map(span_of, folders))
+    untidy = [(first, last) for (first, last), count in spans.items() if count > 1 or first < last]
+    rewritten = folders_within(folders, untidy)
+    if rewritten:
+        lay_out_by_date(store, table, store.read_folders(table, rewritten), rewritten)
+    return rewritten

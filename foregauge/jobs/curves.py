@@ -11,7 +11,7 @@ curves are read, so a city that is added late gets the whole history of its plac
 """
 
 from dataclasses import dataclass
-from datetime import date, timedelta
+from datetime import date
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -31,7 +31,8 @@ from foregauge.schemas import (
     Table,
     struct_of,
 )
-from foregauge.sources.store import Listing, Store, date_of
+from foregauge.sources.layout import Span, folders_within, single_days, span_of
+from foregauge.sources.store import Listing, Store
 
 SUMS = {"error_sum": DOUBLE, "scored_count": LONG, "samples_count": LONG}
 CURVE_SUMS = Table(
@@ -60,8 +61,8 @@ class _Change:
         added, removed = [self.store.read_folders(self.table, f) for f in (self.added, self.removed)]
         return added.withColumn("sign", F.lit(1)).union(removed.withColumn("sign", F.lit(-1)))
 
-    def rows_on(self, state: Listing, dates: set[str]) -> DataFrame:
-        return self.store.read_folders(self.table, [f for f in state.folders if date_of(f) in dates])
+    def rows_within(self, state: Listing, spans: list[Span]) -> DataFrame:
+        return self.store.read_folders(self.table, folders_within(state.folders, spans))
 
 
 def refresh_curves(
@@ -79,10 +80,11 @@ def refresh_curves(
     target_date = F.col("time").cast("date").cast("string")
     leads_by_date = dict(changed_forecasts.groupBy(target_date).max("lead_time").collect())
     longest_lead = covered.notes.get("longest_lead", 0)
-    fetch_dates = _fetch_dates({date_of(f) for f in actuals.added | actuals.removed}, longest_lead)
+    fetch_spans = [_fetch_span(folder, longest_lead) for folder in actuals.added | actuals.removed]
 
-    pairs = _signed_errors(changed_forecasts, actuals.rows_on(actuals.now, set(leads_by_date)))
-    waiting = forecasts.rows_on(forecasts.before, fetch_dates).where(looks_ahead())
+    observed = actuals.rows_within(actuals.now, single_days(leads_by_date))
+    waiting = forecasts.rows_within(forecasts.before, fetch_spans).where(looks_ahead())
+    pairs = _signed_errors(changed_forecasts, observed)
     pairs = pairs.union(_signed_errors(waiting, actuals.signed_rows()))
     sums = (
         pairs.unionByName(store.read_folders(CURVE_SUMS, covered.folders))
@@ -116,11 +118,11 @@ def _change(store: Store, table: Table, covered: Listing) -> _Change:
     return _Change(store, table, before, store.listing(table))
 
 
-def _fetch_dates(target_dates: set[str], longest_lead: int) -> set[str]:
-    """The dates on which a forecast for one of the target dates can have been fetched."""
-    days_back = range(longest_lead // HOURS_PER_DAY + 2)
-    targets = [date.fromisoformat(text) for text in target_dates]
-    return {str(target - timedelta(days)) for target in targets for days in days_back}
+def _fetch_span(actuals_folder: str, longest_lead: int) -> Span:
+    """The dates on which a forecast for one of the actuals in a folder can have been fetched."""
+    first, last = span_of(actuals_folder)
+    earliest = date.fromisoformat(first).toordinal() - (longest_lead // HOURS_PER_DAY + 1)
+    return date.fromordinal(max(1, earliest)).isoformat(), last
 
 
 def _signed_errors(forecasts: DataFrame, actuals: DataFrame) -> DataFrame:

@@ -1,46 +1,50 @@
-"""Unique keys on Parquet tables, which cannot enforce them on their own."""
+"""Unique keys on Parquet tables, which cannot enforce them on their own.
 
-from collections.abc import Sequence
+Only the folders of a batch's dates are opened, so the cost follows the batch and not the table.
+"""
+
+from collections.abc import Callable, Iterable, Sequence
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
-from foregauge.operators.facts import unseen
-from foregauge.operators.selection import keep_one
-from foregauge.schemas import TIMESTAMP, Table
-from foregauge.sources.store import Store, Written, dates_in, layout_date
+from foregauge.operators.selection import keep_one, unseen
+from foregauge.schemas import Table
+from foregauge.sources.layout import count_by_date, folders_within, single_days
+from foregauge.sources.store import Store, Written
 
 
-def stored_beside(store: Store, table: Table, batch: DataFrame) -> DataFrame:
-    """The stored rows that can share a key with the batch: those of its dates and time span.
+def folders_on(store: Store, table: Table, dates: Iterable[str]) -> list[str]:
+    """The folders that can hold rows of some dates: all of them if the table has no dates."""
+    folders = store.listing(table).folders
+    return folders_within(folders, single_days(dates)) if table.dated_by else folders
 
-    This is what keeps the cost of a load in step with the batch and not with the table.
-    """
-    if not store.listing(table).folders:
-        return store.read_folders(table, [])
-    if not table.dated_by:
-        return store.read(table)
-    moment = F.col(table.dated_by)
-    by_date = batch.groupBy(layout_date(table)).agg(F.min(moment), F.max(moment))
-    spans = by_date.select([by_date[name].cast("string") for name in by_date.columns]).collect()
-    if not spans:
-        return store.read_folders(table, [])
-    dates, firsts, lasts = zip(*spans)
-    in_span = moment.between(F.lit(min(firsts)).cast(TIMESTAMP), F.lit(max(lasts)).cast(TIMESTAMP))
-    return store.read(table, set(dates)).where(in_span)
+
+def stored_on(store: Store, table: Table, dates: Iterable[str]) -> DataFrame:
+    """The rows in those folders; none if the table is absent."""
+    return store.read_folders(table, folders_on(store, table, dates))
 
 
 def insert_new(
-    store: Store, table: Table, batch: DataFrame, arrival: Sequence[str] = ()
+    store: Store,
+    table: Table,
+    batch: DataFrame,
+    arrival: Sequence[str] = (),
+    also_seen: Callable[[Iterable[str]], DataFrame] | None = None,
 ) -> Written:
     """Append the rows whose key is not stored, so that the first write of a key always wins.
 
     Of several rows with one key, the first by ``arrival`` is taken. Leave that out for a batch
-    that is unique by key.
+    that is unique by key. ``also_seen`` supplies further rows that count as stored, by date.
     """
-    stored = stored_beside(store, table, batch)
+    sizes = count_by_date(table, batch)
+    if table.dated_by and not sizes:
+        store.create(table)
+        return Written([], 0)
+    seen = stored_on(store, table, sizes).select(*table.key)
+    if also_seen:
+        seen = seen.union(also_seen(sizes).select(*table.key))
     firsts = keep_one(batch, table.key, arrival) if arrival else batch
-    return store.append(table, unseen(firsts, stored, table.key))
+    return store.append(table, unseen(firsts, seen, table.key), sizes)
 
 
 def upsert(store: Store, table: Table, batch: DataFrame, arrival: Sequence[str] = ()) -> None:
@@ -48,10 +52,11 @@ def upsert(store: Store, table: Table, batch: DataFrame, arrival: Sequence[str]
 
     Only the dates that hold a replaced key are rewritten; all others are appended to.
     """
-    key = list(table.key)
-    batch_keys = batch.select(key).distinct()
-    clashes = dates_in(table, stored_beside(store, table, batch).join(batch_keys, key, "left_semi"))
-    store.create(table)
-    kept = unseen(store.read(table, clashes), batch_keys, key)
-    lasts = keep_one(batch, key, arrival, "last") if arrival else batch
-    store.replace(table, kept.unionByName(lasts.select(table.columns)), clashes)
+    sizes = count_by_date(table, batch)
+    batch_keys = batch.select(*table.key).distinct()
+    replaced = stored_on(store, table, sizes).join(batch_keys, list(table.key), "left_semi")
+    rewritten = folders_on(store, table, count_by_date(table, replaced))
+    stored = store.read_folders(table, rewritten)
+    lasts = keep_one(batch, table.key, arrival, "last") if arrival else batch
+    merged = unseen(stored, batch_keys, table.key).unionByName(lasts.select(table.columns))
+    store.replace(table, merged, sizes + count_by_date(table, stored), rewritten)

@@ -29,7 +29,8 @@ KeyedWrite = Callable[[Store, Table, DataFrame, Sequence[str]], object]
 def add_cities(store: Store, entries: DataFrame) -> DataFrame:
     """Add the listed places that the city table lacks, and return the cities that were added."""
     store.create(DIM_CITIES)
-    return store.append(DIM_CITIES, new_cities(entries, store.read(DIM_CITIES))).rows
+    added = store.append(DIM_CITIES, new_cities(entries, store.read(DIM_CITIES)))
+    return store.read_folders(DIM_CITIES, added.folders)
 
 
 def load_snapshots(store: Store, snapshots: DataFrame, strict: bool = False) -> None:

@@ -46,11 +46,6 @@ def stack_facts(batches: Mapping[str, DataFrame]) -> DataFrame:
     return stack(batches, "fact")
 
 
-def unseen(batch: DataFrame, stored: DataFrame, key: Sequence[str]) -> DataFrame:
-    """The rows of a batch whose key is not stored."""
-    return batch.join(stored.select(*key), list(key), "left_anti").select(batch.columns)
-
-
 def nearest_lead_actuals(readings: DataFrame, arrival: Sequence[str]) -> DataFrame:
     """One actual per place and hour, also where a fetch has no row for its own hour.
 

@@ -1,4 +1,4 @@
-"""Choosing one row per key."""
+"""Choosing rows by key, and stacking frames."""
 
 from collections.abc import Sequence
 from functools import reduce
@@ -30,6 +30,11 @@ def keep_one(
     return chosen.select(*key, "chosen.*", *counts).select(*rows.columns, *counts)
 
 
+def unseen(batch: DataFrame, stored: DataFrame, key: Sequence[str]) -> DataFrame:
+    """The rows of a batch whose key is not stored."""
+    return batch.join(stored.select(*key), list(key), "left_anti").select(batch.columns)
+
+
 def stack(frames: dict[str, DataFrame], label: str) -> DataFrame:
     """All rows of several frames, with each frame's name in the first column, ``label``.
 

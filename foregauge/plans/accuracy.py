@@ -24,7 +24,8 @@ from foregauge.operators import pairing
 from foregauge.operators.cities import CITY_COLUMNS, named, only_at
 from foregauge.plans.inputs import Inputs
 from foregauge.schemas import DIM_CITIES, FACT_ACTUAL, FACT_FORECAST, LONG, PLACE, TEMPERATURE
-from foregauge.sources.tables import DateSpan, read_table
+from foregauge.sources.layout import EARLIEST_DATE
+from foregauge.sources.tables import read_table
 
 HOURS_BEFORE = "how_many_hours_before"
 DEFAULT_CITY = "Velmora"
@@ -179,9 +180,10 @@ def _history(spark: SparkSession, data_dir: str, city_name: str, hour: datetime
     at_city = only_at(cities)
     day = utc_moment(hour).date().isoformat()
     at_hour = F.col("time") == timestamp_literal(hour)
-    actuals = at_city(read_table(spark, data_dir, FACT_ACTUAL, {day}).where(at_hour))
-    forecasts = at_city(read_table(spark, data_dir, FACT_FORECAST, DateSpan(last=day)).where(at_hour))
-    pairs = pairing.pair(actuals.join(cities, PLACE), forecasts, carry=CITY_COLUMNS)
+    actuals = read_table(spark, data_dir, FACT_ACTUAL, [(day, day)]).where(at_hour)
+    forecasts = read_table(spark, data_dir, FACT_FORECAST, [(EARLIEST_DATE, day)]).where(at_hour)
+    located = at_city(actuals).join(cities, PLACE)
+    pairs = pairing.pair(located, at_city(forecasts), carry=CITY_COLUMNS)
     return pairing.verifiable(pairs).select(
         "time",
         "longitude",

@@ -28,8 +28,9 @@ def import_city_list(
     spark: SparkSession, data_dir: str, json_path: str, one_array: bool = False
 ) -> DataFrame:
     """Make a JSON city list the one of the data folder, and mark its unusable entries."""
-    entries = read_city_list(spark, json_path, one_array)
-    return check_city_list(open_store(spark, data_dir).replace(CITY_CONFIG, entries).rows)
+    store = open_store(spark, data_dir)
+    store.replace(CITY_CONFIG, read_city_list(spark, json_path, one_array))
+    return check_city_list(store.read(CITY_CONFIG))
 
 
 def build_fetch_requests(spark: SparkSession, data_dir: str) -> DataFrame:

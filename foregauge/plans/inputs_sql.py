@@ -28,7 +28,9 @@ CLAMPED = ", ".join(
         clamped("precipitation_probability", 0, 100),
     ]
 )
-WITHOUT_NAN = ", ".join(f"nullif({name}, 'NaN'::DOUBLE) AS {name}" for name in MEASURES)
+WITHOUT_NAN = ", ".join(
+    f"CASE WHEN NOT isnan({name}) THEN {name} END AS {name}" for name in MEASURES
+)
 
 READINGS = f"(SELECT * REPLACE ({WITHOUT_NAN}) FROM raw_readings)"
 USABLE_READINGS = f"""(

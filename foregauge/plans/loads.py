@@ -27,13 +27,8 @@ from foregauge.schemas import (
     STAR_TABLES,
 )
 from foregauge.session import side_by_side
-from foregauge.sources.tables import (
-    DateSpan,
-    adopt_tables,
-    archived_files,
-    open_store,
-    read_table,
-)
+from foregauge.sources.layout import LATEST_DATE
+from foregauge.sources.tables import adopt_tables, archived_files, open_store, read_table
 
 
 def run_etl(
@@ -50,7 +45,7 @@ def run_etl(
     """
     store = open_store(spark, output_dir)
     adopt_tables(store, data_dir, STAR_TABLES)
-    days = DateSpan(first=utc_moment(since).date().isoformat()) if since else None
+    days = [(utc_moment(since).date().isoformat(), LATEST_DATE)] if since else None
     snapshots = read_table(spark, data_dir, RAW_SNAPSHOTS, days)
     if since:
         snapshots = snapshots.where(F.col("fetched_at") >= timestamp_literal(since))

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from foregauge.operators import cleaning, facts
 from foregauge.operators.cities import with_city
-from foregauge.operators.selection import keep_one, stack
+from foregauge.operators.selection import keep_one, stack, unseen
 from foregauge.plans.inputs import Inputs
 from foregauge.schemas import (
     BOOLEAN,
@@ -52,8 +52,8 @@ def reject_out_of_range(
         partial(store.replace, READINGS_IN_RANGE, flagged.where(passed)),
         partial(store.replace, READINGS_OUT_OF_RANGE, flagged.where(~passed)),
     ]
-    accepted, rejected = side_by_side(spark, writes)
-    return accepted.rows.unionByName(rejected.rows)
+    side_by_side(spark, writes)
+    return store.read(READINGS_IN_RANGE).union(store.read(READINGS_OUT_OF_RANGE))
 
 
 def handle_missing(spark: SparkSession, data_dir: str, drop: bool = False) -> DataFrame:
@@ -107,5 +107,5 @@ def new_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     for fact, batch in facts.split_facts(facts.with_lead_time(keyed)).items():
         key = FACT_TABLES[fact].key
         firsts = keep_one(batch.select(columns), key, ["first_reading_id"])
-        additions[fact] = facts.unseen(firsts, inputs.facts[fact], key)
+        additions[fact] = unseen(firsts, inputs.facts[fact], key)
     return facts.stack_facts(additions)

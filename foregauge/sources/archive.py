@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from foregauge.schemas import INT, SNAPSHOT_TYPES, TIMESTAMP, struct_of
+from foregauge.session import empty_frame
 from foregauge.sources.files import Folder
 
 DAY_FOLDERS = ["year", "month", "day"]
@@ -55,7 +56,7 @@ def read_daily_archive(
     days = _day_folders(folder)
     paths = [folder / name for date, name in days.items() if dates is None or date in dates]
     if not paths:
-        return spark.createDataFrame([], DAILY_ARCHIVE).limit(0)
+        return empty_frame(spark, DAILY_ARCHIVE)
     return spark.read.options(basePath=folder.path, **EXACT_CLOCK).json(paths, DAILY_ARCHIVE)
 
 

@@ -15,19 +15,19 @@ writer at a time.
 import json
 import logging
 import uuid
-from collections.abc import Container, Iterable, Mapping
+from collections.abc import Collection, Iterable, Mapping
 from dataclasses import asdict, dataclass, field
 
-from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from foregauge.schemas import Table
+from foregauge.session import empty_frame
 from foregauge.sources.files import Folder
+from foregauge.sources.layout import LAYOUT_DATE, Span, folders_within, layout_date, with_folder
 
 log = logging.getLogger(__name__)
 
-LAYOUT_DATE = "layout_date"
-
 
 class MissingTableError(LookupError):
     """The table was never created, or has been dropped."""
@@ -45,32 +45,11 @@ class Listing:
 
 @dataclass(frozen=True)
 class Written:
-    """The outcome of one write."""
+    """What one write added to a table."""
 
-    store: "Store"
-    table: Table
     folders: list[str]
     count: int
 
-    @property
-    def rows(self) -> DataFrame:
-        return self.store.read_folders(self.table, self.folders)
-
-
-def layout_date(table: Table) -> Column:
-    """The date of the folder that a row of a dated table belongs in."""
-    return F.col(table.dated_by).cast("date").alias(LAYOUT_DATE)
-
-
-def dates_in(table: Table, rows: DataFrame) -> set[str]:
-    """The ISO dates of the folders that ``rows`` belong in: one value per calendar day."""
-    return {row[0] for row in rows.select(layout_date(table).cast("string")).distinct().collect()}
-
-
-def date_of(folder: str) -> str:
-    """The ISO date of a listed folder; empty for a table without dates."""
-    return folder.partition(f"/{LAYOUT_DATE}=")[2]
-
 
 class Store:
     """The tables under one root folder."""
@@ -94,57 +73,56 @@ class Store:
         if current.exists:
             self._publish(table, Listing(current.number + 1))
 
-    def read(self, table: Table, dates: Container[str] | None = None) -> DataFrame:
-        """The table as it is now, or only its folders of some ISO dates."""
+    def read(self, table: Table, spans: Iterable[Span] | None = None) -> DataFrame:
+        """The table as it is now, or only the folders that can hold dates from some spans."""
         current = self.listing(table)
         if not current.exists:
             raise MissingTableError(f"{self.root.path} holds no table {table.name}")
-        wanted = [name for name in current.folders if dates is None or date_of(name) in dates]
-        return self.read_folders(table, wanted)
+        folders = current.folders if spans is None else folders_within(current.folders, spans)
+        return self.read_folders(table, folders)
 
     def read_folders(self, table: Table, folders: Iterable[str]) -> DataFrame:
         """The rows in some of the folders that a listing names."""
         paths = [self.root / f"{table.name}/{name}" for name in folders]
         if not paths:
-            nulls = [F.lit(None).cast(column.dataType).alias(column.name) for column in table.schema]
-            return self.spark.range(0).select(nulls).limit(0)
+            return empty_frame(self.spark, table.schema)
         return self.spark.read.schema(table.schema).parquet(*paths)
 
-    def append(self, table: Table, rows: DataFrame) -> Written:
-        """Add rows, creating the table if it is absent."""
-        return self.replace(table, rows, dates=())
+    def append(
+        self, table: Table, rows: DataFrame, sizes: Mapping[str, int] | None = None
+    ) -> Written:
+        """Add rows to the table, which is created if it is absent."""
+        return self.replace(table, rows, sizes, folders=())
 
     def replace(
         self,
         table: Table,
         rows: DataFrame,
-        dates: Container[str] | None = None,
+        sizes: Mapping[str, int] | None = None,
+        folders: Collection[str] | None = None,
         notes: Mapping[str, int] | None = None,
         expected_count: int | None = None,
     ) -> Written:
-        """Put rows in place of the whole table, or of some dates.
+        """Put rows in place of the whole table, or of some of its ``folders``.
 
-        Columns are matched by name. Rows of any other date are added to what it holds. If other
-        than ``expected_count`` rows were written, the table stays as it was.
+        Columns are matched by name. Every date gets a folder, unless ``sizes`` tells about how
+        many rows each has. If other than ``expected_count`` rows were written, the table stays
+        as it was.
         """
         current = self.listing(table)
-        kept = [] if dates is None else [f for f in current.folders if date_of(f) not in dates]
-        folder = f"write={current.number + 1:06d}-{uuid.uuid4().hex[:8]}"
-        figures = self._write(table, rows, folder, current.notes.get("last_id", 0))
-        written = figures.pop("rows")
-        if expected_count not in (None, written):
-            raise RuntimeError(f"{table.name}: wrote {written} rows instead of {expected_count}")
-        if not written:
-            added, figures = [], {}
-        elif table.dated_by:
-            added = self._date_folders(table, folder)
-        else:
-            added = [folder]
-        noted = {**current.notes, **figures, **(notes or {})}
+        write = f"write={current.number + 1:06d}-{uuid.uuid4().hex[:8]}"
+        figures = self._write(table, rows, write, sizes or {}, current.notes.get("last_id", 0))
+        count = figures.pop("count")
+        if expected_count not in (None, count):
+            raise RuntimeError(f"{table.name}: wrote {count} rows instead of {expected_count}")
+
+        added = (self._date_folders(table, write) or [write]) if count else []
+        kept = [] if folders is None else sorted(set(current.folders) - set(folders))
+        noted = {**current.notes, **(figures if count else {}), **(notes or {})}
         if not current.exists or kept + added != current.folders or noted != current.notes:
             self._publish(table, Listing(current.number + 1, True, kept + added, noted))
-        log.info("%s: wrote %d rows", table.name, written)
-        return Written(self, table, added, written)
+        log.info("%s: wrote %d rows", table.name, count)
+        return Written(added, count)
 
     def listing(self, table: Table) -> Listing:
         """The table's current state."""
@@ -175,27 +153,32 @@ class Store:
                 unused.append(write)
         return [self.root / f"{table.name}/{name}" for name in unused]
 
-    def _write(self, table: Table, rows: DataFrame, folder: str, last_id: int) -> dict[str, int]:
+    def _write(
+        self, table: Table, rows: DataFrame, write: str, sizes: Mapping[str, int], last_id: int
+    ) -> dict[str, int]:
         """Write few, evenly sized files, sorted by key so that scans can skip row groups.
 
         Rebalancing merges small dates and splits large ones, so a busy date is not one task.
         """
         unnumbered = table.row_id if table.row_id not in rows.columns else None
-        given = [name for name in table.columns if name != unnumbered]
+        rows = rows.select([name for name in table.columns if name != unnumbered])
         by_date = [LAYOUT_DATE] if table.dated_by else []
-        rows = rows.select(*given, layout_date(table)) if by_date else rows.select(given)
-        rows = rows.hint("rebalance", *by_date)
-        if order := by_date + [name for name in table.key if name in given]:
+        if by_date:
+            dated = with_folder(table, rows, sizes).withColumn("own_date", layout_date(table))
+            rows = dated.hint("rebalance", "own_date")
+        else:
+            rows = rows.hint("rebalance")
+        if order := by_date + [name for name in table.key if name != unnumbered]:
             rows = rows.sortWithinPartitions(order)
 
-        figures = [F.count("*").alias("rows")]
+        figures = [F.count("*").alias("count")]
         if unnumbered:
             # Numbered after the last shuffle, so a retried task redoes exactly its own range.
             rows = rows.withColumn(unnumbered, F.monotonically_increasing_id() + (last_id + 1))
             figures.append(F.max(unnumbered).alias("last_id"))
         observation = Observation()
         writer = rows.select(table.columns + by_date).observe(observation, *figures).write
-        writer.partitionBy(by_date).parquet(self.root / f"{table.name}/{folder}")
+        writer.partitionBy(by_date).parquet(self.root / f"{table.name}/{write}")
         return dict(observation.get)
 
     def _date_folders(self, table: Table, write: str) -> list[str]:

@@ -1,7 +1,6 @@
 """Access to the tables of a data folder, as DataFrames or through SQL."""
 
-from collections.abc import Container, Iterable, Mapping, Sequence
-from dataclasses import dataclass
+from collections.abc import Iterable, Mapping, Sequence
 from datetime import datetime
 from functools import partial
 
@@ -11,20 +10,10 @@ from foregauge.functions.clock import timestamp_literal
 from foregauge.schemas import ARCHIVE_FILES, STAR_TABLES, Table
 from foregauge.session import output_folder, side_by_side
 from foregauge.sources.archive import read_file_tree
+from foregauge.sources.layout import Span, count_by_date
 from foregauge.sources.store import Store
 
 
-@dataclass(frozen=True)
-class DateSpan(Container):
-    """The ISO dates from ``first`` to ``last``; either end may be open."""
-
-    first: str | None = None
-    last: str | None = None
-
-    def __contains__(self, date: str) -> bool:
-        return (self.first or date) <= date <= (self.last or date)
-
-
 def export_name(table: Table) -> str:
     """The name of the file or folder that holds a table as plain Parquet."""
     return f"{table.name}.parquet"
@@ -36,18 +25,18 @@ def has_table(spark: SparkSession, data_dir: str, table: Table) -> bool:
 
 
 def read_table(
-    spark: SparkSession, data_dir: str, table: Table, dates: Container[str] | None = None
+    spark: SparkSession, data_dir: str, table: Table, spans: Iterable[Span] | None = None
 ) -> DataFrame:
     """A table with its declared schema: the stored one if there is one, else the exported one.
 
-    ``dates`` spares a store the folders of other dates. An export has no such folders, so the
-    caller still filters the rows.
+    ``spans`` lets a store skip the folders of other dates. It is no filter: some rows of other
+    dates may remain.
     """
     store = Store(spark, data_dir)
     if not store.exists(table) and store.root.has(export_name(table)):
         reader = spark.read.schema(table.schema)
         return reader.parquet(store.root / export_name(table), recursiveFileLookup=True)
-    return store.read(table, dates)
+    return store.read(table, spans)
 
 
 def archived_files(spark: SparkSession, data_dir: str, archive_dir: str | None) -> DataFrame:
@@ -62,19 +51,16 @@ def open_store(spark: SparkSession, output_dir: str | None) -> Store:
     return Store(spark, output_folder(spark, output_dir))
 
 
-def adopt_tables(
-    store: Store, data_dir: str, tables: Iterable[Table], recount: bool = False
-) -> None:
+def adopt_tables(store: Store, data_dir: str, tables: Iterable[Table]) -> None:
     """Start each table that the store never had as a copy of the one in ``data_dir``, or empty.
 
-    A table that was dropped comes back empty, so its old rows do not return. With ``recount``,
-    a copy is accepted only if it has as many rows as its source.
+    A table that was dropped comes back empty, so its old rows do not return.
     """
 
     def adopt(table: Table) -> None:
         if not store.listing(table).number and has_table(store.spark, data_dir, table):
             rows = read_table(store.spark, data_dir, table)
-            store.replace(table, rows, expected_count=rows.count() if recount else None)
+            store.replace(table, rows, count_by_date(table, rows))
         else:
             store.create(table)
 

@@ -6,7 +6,7 @@ without one would hold the whole history on the executors. A table laid out by d
 batch open just the days it touches, and makes a replayed batch harmless.
 """
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterable
 from dataclasses import replace
 from functools import partial
 
@@ -14,9 +14,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from foregauge.jobs.curves import refresh_curves
-from foregauge.jobs.keyed import insert_new, stored_beside
+from foregauge.jobs.keyed import folders_on, insert_new, stored_on
 from foregauge.operators import facts
-from foregauge.operators.selection import keep_one
 from foregauge.schemas import (
     ACTUAL,
     BOOLEAN,
@@ -32,7 +31,8 @@ from foregauge.schemas import (
     struct_of,
 )
 from foregauge.session import side_by_side, staged
-from foregauge.sources.store import Store, dates_in
+from foregauge.sources.layout import Span, count_by_date, layout_date, single_days
+from foregauge.sources.store import Store
 
 NUMBERED_FACT = struct_of(reading_id=LONG, **READING_TYPES, lead_time=LONG)
 TEMPERATURE_FACT = struct_of(
@@ -70,7 +70,7 @@ FETCH_HEALTH = Table(
 
 
 def keep_first_seen(
-    store: Store, readings: DataFrame, already_seen: Callable[[Table, set[str]], DataFrame]
+    store: Store, readings: DataFrame, already_seen: Callable[[Table, list[Span]], DataFrame]
 ) -> None:
     """Store the first reading of every key that neither came earlier nor is in a fact table.
 
@@ -78,12 +78,10 @@ def keep_first_seen(
     """
 
     def pass_on(fact: str, batch: DataFrame) -> None:
-        table = FACT_TABLES[fact]
-        stored = already_seen(table, dates_in(table, batch))
-        passed = stored_beside(store, FIRST_SEEN[fact], batch)
-        seen = stored.select(*table.key).union(passed.select(*table.key))
-        firsts = keep_one(batch, table.key, ["reading_id"])
-        store.append(FIRST_SEEN[fact], facts.unseen(firsts, seen, table.key))
+        def in_fact_table(dates: Iterable[str]) -> DataFrame:
+            return already_seen(FACT_TABLES[fact], single_days(dates))
+
+        insert_new(store, FIRST_SEEN[fact], batch, ["reading_id"], also_seen=in_fact_table)
 
     with staged(readings) as cached:
         batches = facts.split_facts(cached).items()
@@ -103,20 +101,24 @@ def add_to_curves(store: Store, arrivals: DataFrame) -> None:
 
 def merge_latest(store: Store, forecasts: DataFrame) -> None:
     """Rewrite the target dates of a batch with the newer of the stored and the arriving version."""
-    store.create(LATEST_FORECAST)
     with staged(forecasts.select(LATEST_FORECAST.columns)) as batch:
-        dates = dates_in(LATEST_FORECAST, batch)
-        versions = store.read(LATEST_FORECAST, dates).union(batch)
+        sizes = count_by_date(LATEST_FORECAST, batch)
+        folders = folders_on(store, LATEST_FORECAST, sizes)
+        stored = store.read_folders(LATEST_FORECAST, folders)
         earliest_arrival = F.bitwise_not("reading_id")
-        store.replace(LATEST_FORECAST, facts.newest_versions(versions, [earliest_arrival]), dates)
+        newest = facts.newest_versions(stored.union(batch), tie_break=[earliest_arrival])
+        sizes |= count_by_date(LATEST_FORECAST, stored)
+        store.replace(LATEST_FORECAST, newest, sizes, folders)
 
 
 def update_fetch_health(store: Store, outcomes: DataFrame) -> None:
     """Log the outcome of each request, and count the days of the batch anew from that log."""
     with staged(outcomes) as batch:
-        dates = dates_in(REQUEST_OUTCOMES, batch)
+        sizes = count_by_date(REQUEST_OUTCOMES, batch)
         insert_new(store, REQUEST_OUTCOMES, batch, ["fetch_time"])
-    collectors = store.read(REQUEST_OUTCOMES, dates).groupBy("fetch_time", "collector_id").agg(
+    is_touched = layout_date(FETCH_HEALTH).cast("string").isin(*sizes)
+    requests = stored_on(store, REQUEST_OUTCOMES, sizes).where(is_touched)
+    collectors = requests.groupBy("fetch_time", "collector_id").agg(
         F.count("*").alias("requests"), F.count_if(~F.col("answered")).alias("failures")
     )
     hours = collectors.groupBy("fetch_time").agg(
@@ -126,4 +128,6 @@ def update_fetch_health(store: Store, outcomes: DataFrame) -> None:
         (F.sum("requests") - F.count("*")).alias("rerun_count"),
         F.count_if(F.col("failures") == F.col("requests")).alias("unserved_count"),
     )
-    store.replace(FETCH_HEALTH, hours, dates)
+    folders = folders_on(store, FETCH_HEALTH, sizes)
+    other_days = store.read_folders(FETCH_HEALTH, folders).where(~is_touched)
+    store.replace(FETCH_HEALTH, other_days.unionByName(hours), sizes, folders)
