@@ -4,7 +4,7 @@ Spark's ``date_trunc``, ``date_format`` and ``timestampdiff`` pass naive timesta
 session's time zone, which shifts them around daylight saving changes. Nothing here does.
 """
 
-from datetime import datetime, timedelta
+from datetime import date, datetime, timedelta
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -15,6 +15,7 @@ from foregauge.schemas import TIMESTAMP
 TIME_PATTERN = r"\A(?!0000)\d{4}-\d\d-\d\dT\d\d:\d\d(?::\d\d)?\z"
 STAMP_PATTERN = r"\A(\d{4}-\d\d-\d\d)_(\d\d)-(\d\d)\z"
 
+EPOCH = date(1970, 1, 1)
 HOURS_PER_DAY = 24
 MICROS_PER_HOUR = 3_600_000_000
 
@@ -51,6 +52,11 @@ def floor_to_hour(moment: Column) -> Column:
     return F.make_timestamp_ntz(*_down_to_hour(moment), F.lit(0), F.lit(0))
 
 
+def epoch_hour(moment: Column) -> Column:
+    """The number of the hour that a moment lies in, counted from the start of 1970."""
+    return F.unix_date(moment.cast("date")) * HOURS_PER_DAY + F.hour(moment)
+
+
 def micros_between(start: Column, end: Column) -> Column:
     """The exact distance from ``start`` to ``end``."""
     return F.call_function("div", end - start, F.expr("INTERVAL '0.000001' SECOND"))

@@ -1,5 +1,7 @@
 """Texts for the dashboard, and the file names of the raw archive."""
 
+from decimal import Decimal
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -18,16 +20,17 @@ def city_title(city_name: Column) -> Column:
 
 
 def lead_label(lead_time: Column) -> Column:
-    return F.format_string("Forecast error with %dh lead time", lead_time)
+    return F.concat(F.lit("Forecast error with "), lead_time.cast("string"), F.lit("h lead time"))
 
 
 def error_text(error: Column) -> Column:
     """An error with one decimal and its unit; halves go to the even digit.
 
-    The cast to nine decimals comes first, so that summation order cannot tip a half.
+    It is first cut to nine decimals, so that summation order cannot tip a half.
     """
-    tenths = F.bround(error.try_cast("decimal(38, 9)"), 1)
-    return F.coalesce(F.concat(tenths.cast("string"), F.lit("°C")), F.lit(NO_DATA))
+    tenths = F.rint(F.rint(error * 1e9) / 1e8).try_cast("long")
+    number = (tenths * F.lit(Decimal("0.1"))).cast("string")
+    return F.coalesce(F.concat(number, F.lit("°C")), F.lit(NO_DATA))
 
 
 def archive_file_name(fetch_time: Column) -> Column:

@@ -6,6 +6,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 EARTH_RADIUS_M = 6_371_000.0
+AXES = ("x", "y", "z")
 
 
 def distance_m(first: Column, second: Column) -> Column:
@@ -30,12 +31,9 @@ def metres_to_chord(metres: float) -> float:
     return 2 * EARTH_RADIUS_M * math.sin(min(metres / (2 * EARTH_RADIUS_M), math.pi / 2))
 
 
-def position(latitude: Column, longitude: Column) -> dict[str, Column]:
-    """x, y and z in metres from the Earth's centre. Poles and longitude 180 are nothing special."""
+def position(latitude: Column, longitude: Column) -> Column:
+    """A struct of x, y and z in metres from the Earth's centre."""
     north, east = F.radians(latitude), F.radians(longitude)
     from_axis = EARTH_RADIUS_M * F.cos(north)
-    return {
-        "x": from_axis * F.cos(east),
-        "y": from_axis * F.sin(east),
-        "z": EARTH_RADIUS_M * F.sin(north),
-    }
+    values = [from_axis * F.cos(east), from_axis * F.sin(east), EARTH_RADIUS_M * F.sin(north)]
+    return F.struct(*[value.alias(axis) for axis, value in zip(AXES, values)])

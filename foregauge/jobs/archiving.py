@@ -1,28 +1,20 @@
 """Fetching responses and keeping them, before anything is made of their content."""
 
 import logging
+from dataclasses import replace
 from datetime import datetime
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from foregauge.functions.labels import archive_file_name
-from foregauge.jobs.keyed import stored_on, upsert
+from foregauge.jobs.keyed import stored_beside, upsert
 from foregauge.operators.cities import forecast_requests
 from foregauge.operators.responses import was_answered, with_fetch_time
 from foregauge.operators.selection import unseen
-from foregauge.schemas import (
-    INT,
-    LONG,
-    RAW_SNAPSHOTS,
-    SNAPSHOT_TYPES,
-    STRING,
-    TIMESTAMP,
-    Table,
-    struct_of,
-)
+from foregauge.schemas import INT, LONG, RAW_SNAPSHOTS, STRING, TIMESTAMP, Table, struct_of
 from foregauge.sources.archive import append_to_daily_archive, read_daily_archive
-from foregauge.sources.layout import count_by_date
+from foregauge.sources.layout import Footprint
 from foregauge.sources.service import Transport, send_requests
 from foregauge.sources.store import Store
 
@@ -32,14 +24,8 @@ DAILY_ARCHIVE_FOLDER = "daily_archive"
 LOCATIONS_PER_REQUEST = 100
 
 # The snapshot table as the fetch writes it. Other jobs read its first five columns.
-FETCH_LOG = Table(
-    RAW_SNAPSHOTS.name,
-    struct_of(
-        **SNAPSHOT_TYPES, fetch_time=TIMESTAMP, location_count=LONG, attempts=INT, error=STRING
-    ),
-    key=RAW_SNAPSHOTS.key,
-    dated_by=RAW_SNAPSHOTS.dated_by,
-    row_id="snapshot_id",
+FETCH_LOG = replace(RAW_SNAPSHOTS, row_id="snapshot_id").extended(
+    fetch_time=TIMESTAMP, location_count=LONG, attempts=INT, error=STRING
 )
 HOURLY_ARCHIVE = Table(
     "hourly_archive",
@@ -72,7 +58,7 @@ def archive_by_hour(store: Store, snapshots: DataFrame) -> None:
     """Keep each collector's last answer of every hour. A replayed older one replaces nothing."""
     key = list(HOURLY_ARCHIVE.key)
     answers = with_fetch_time(snapshots.where(was_answered()))
-    archived = stored_on(store, HOURLY_ARCHIVE, count_by_date(RAW_SNAPSHOTS, snapshots))
+    archived = stored_beside(store, HOURLY_ARCHIVE, Footprint.of(snapshots, "fetched_at"))
     compared = answers.join(archived.select(*key, F.col("snapshot_id").alias("kept")), key, "left")
     newer = compared.where(F.isnull("kept") | (F.col("snapshot_id") > F.col("kept")))
     named = newer.withColumn("file_name", archive_file_name(F.col("fetch_time")))
@@ -81,7 +67,7 @@ def archive_by_hour(store: Store, snapshots: DataFrame) -> None:
 
 def archive_by_day(snapshots: DataFrame, archive_dir: str) -> None:
     """Add every answer that the gzip archive lacks, looking only at the days they belong to."""
-    days = count_by_date(RAW_SNAPSHOTS, snapshots)
+    days = Footprint.of(snapshots, "fetched_at").rows_by_date
     archived = read_daily_archive(snapshots.sparkSession, archive_dir, days)
     answers = with_fetch_time(snapshots.where(was_answered()))
     append_to_daily_archive(unseen(answers, archived, RAW_SNAPSHOTS.key), archive_dir)

@@ -77,7 +77,7 @@ def refresh_curves(
         return
 
     changed_forecasts = forecasts.signed_rows().where(looks_ahead())
-    target_date = F.col("time").cast("date").cast("string")
+    target_date = F.col("time").cast("date")
     leads_by_date = dict(changed_forecasts.groupBy(target_date).max("lead_time").collect())
     longest_lead = covered.notes.get("longest_lead", 0)
     fetch_spans = [_fetch_span(folder, longest_lead) for folder in actuals.added | actuals.removed]
@@ -121,8 +121,8 @@ def _change(store: Store, table: Table, covered: Listing) -> _Change:
 def _fetch_span(actuals_folder: str, longest_lead: int) -> Span:
     """The dates on which a forecast for one of the actuals in a folder can have been fetched."""
     first, last = span_of(actuals_folder)
-    earliest = date.fromisoformat(first).toordinal() - (longest_lead // HOURS_PER_DAY + 1)
-    return date.fromordinal(max(1, earliest)).isoformat(), last
+    earliest = first.toordinal() - (longest_lead // HOURS_PER_DAY + 1)
+    return date.fromordinal(max(1, earliest)), last
 
 
 def _signed_errors(forecasts: DataFrame, actuals: DataFrame) -> DataFrame:

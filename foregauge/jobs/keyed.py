@@ -1,27 +1,24 @@
 """Unique keys on Parquet tables, which cannot enforce them on their own.
 
-Only the folders of a batch's dates are opened, so the cost follows the batch and not the table.
+A batch is compared only with the stored rows of its own hours, so the cost of a load follows
+the batch and not the table.
 """
 
-from collections.abc import Callable, Iterable, Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from foregauge.operators.selection import keep_one, unseen
-from foregauge.schemas import Table
-from foregauge.sources.layout import count_by_date, folders_within, single_days
+from foregauge.schemas import STRING, Table
+from foregauge.sources.layout import Footprint, Span, folders_within, layout_date, single_days
 from foregauge.sources.store import Store, Written
 
 
-def folders_on(store: Store, table: Table, dates: Iterable[str]) -> list[str]:
-    """The folders that can hold rows of some dates: all of them if the table has no dates."""
-    folders = store.listing(table).folders
-    return folders_within(folders, single_days(dates)) if table.dated_by else folders
-
-
-def stored_on(store: Store, table: Table, dates: Iterable[str]) -> DataFrame:
-    """The rows in those folders; none if the table is absent."""
-    return store.read_folders(table, folders_on(store, table, dates))
+def stored_beside(store: Store, table: Table, footprint: Footprint) -> DataFrame:
+    """The stored rows that can share a key with a batch; none if the table is absent."""
+    folders = folders_within(store.listing(table).folders, footprint.spans)
+    return footprint.thin_out(store.read_folders(table, folders), table.dated_by)
 
 
 def insert_new(
@@ -29,34 +26,56 @@ def insert_new(
     table: Table,
     batch: DataFrame,
     arrival: Sequence[str] = (),
-    also_seen: Callable[[Iterable[str]], DataFrame] | None = None,
+    also_seen: Callable[[list[Span]], DataFrame] | None = None,
 ) -> Written:
     """Append the rows whose key is not stored, so that the first write of a key always wins.
 
     Of several rows with one key, the first by ``arrival`` is taken. Leave that out for a batch
-    that is unique by key. ``also_seen`` supplies further rows that count as stored, by date.
+    that is unique by key. ``also_seen`` reads, by date, further rows that count as stored.
     """
-    sizes = count_by_date(table, batch)
-    if table.dated_by and not sizes:
-        store.create(table)
+    store.create(table)
+    firsts = keep_one(batch, table.key, arrival) if arrival else batch
+    if not table.dated_by:
+        return store.append(table, unseen(firsts, store.read(table), table.key))
+
+    footprint = Footprint.of(batch, table.dated_by)
+    if not footprint.rows_by_hour:
         return Written([], 0)
-    seen = stored_on(store, table, sizes).select(*table.key)
+    seen = stored_beside(store, table, footprint)
     if also_seen:
-        seen = seen.union(also_seen(sizes).select(*table.key))
-    firsts = keep_one(batch, table.key, arrival) if arrival else batch
-    return store.append(table, unseen(firsts, seen, table.key), sizes)
+        elsewhere = footprint.thin_out(also_seen(footprint.spans), table.dated_by)
+        seen = seen.unionByName(elsewhere, allowMissingColumns=True)
+    return store.append(table, unseen(firsts, seen, table.key), footprint.rows_by_date)
 
 
-def upsert(store: Store, table: Table, batch: DataFrame, arrival: Sequence[str] = ()) -> None:
+def upsert(store: Store, table: Table, batch: DataFrame, arrival: Sequence[str]) -> DataFrame:
     """Insert new keys and replace stored ones, whole, by the last row in ``arrival`` order.
 
-    Only the dates that hold a replaced key are rewritten; all others are appended to.
+    Only the dates that hold a replaced key are rewritten; all others are appended to. Returns
+    the table afterwards, with each row's ``action``: inserted, updated or kept.
     """
-    sizes = count_by_date(table, batch)
-    batch_keys = batch.select(*table.key).distinct()
-    replaced = stored_on(store, table, sizes).join(batch_keys, list(table.key), "left_semi")
-    rewritten = folders_on(store, table, count_by_date(table, replaced))
+    footprint = Footprint.of(batch, table.dated_by)
+    batch_keys = keep_one(batch.select(*table.key), table.key, table.key)
+    replaced = stored_beside(store, table, footprint).join(batch_keys, list(table.key), "left_semi")
+    dates = [day for (day,) in replaced.select(layout_date(table)).distinct().collect()]
+    before = store.listing(table).folders
+    rewritten = folders_within(before, single_days(dates))
+
     stored = store.read_folders(table, rewritten)
-    lasts = keep_one(batch, table.key, arrival, "last") if arrival else batch
-    merged = unseen(stored, batch_keys, table.key).unionByName(lasts.select(table.columns))
-    store.replace(table, merged, sizes + count_by_date(table, stored), rewritten)
+    merged = _merge(table, stored, keep_one(batch, table.key, arrival, "last"))
+    sizes = footprint.rows_by_date + Footprint.of(stored, table.dated_by).rows_by_date
+
+    # The new files keep the action as a record. Readers of the table do not ask for it.
+    with_action = table.extended(action=STRING)
+    written = store.replace(with_action, merged, sizes, rewritten)
+    untouched = store.read_folders(table, set(before) - set(rewritten))
+    return store.read_folders(with_action, written.folders).union(untouched.select("*", F.lit("kept")))
+
+
+def _merge(table: Table, stored: DataFrame, batch: DataFrame) -> DataFrame:
+    values = F.struct([name for name in table.columns if name not in table.key])
+    old, new = stored.select(*table.key, values.alias("old")), batch.select(*table.key, values.alias("new"))
+    action = F.when(F.isnull("new"), "kept").when(F.isnull("old"), "inserted").otherwise("updated")
+    both = old.join(new, list(table.key), "full")
+    chosen = both.withColumns({"winner": F.coalesce("new", "old"), "action": action})
+    return chosen.select(*table.key, "winner.*", "action")

@@ -6,6 +6,7 @@ adds only what its table lacks, so a load that stopped anywhere is finished by r
 
 from collections.abc import Callable, Collection, Sequence
 from functools import partial
+from typing import TypeVar
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -23,7 +24,8 @@ from foregauge.sources.store import Store
 NULL_KEY = "null_key"
 POSITION = ["location_pos", "hour_pos"]
 
-KeyedWrite = Callable[[Store, Table, DataFrame, Sequence[str]], object]
+Outcome = TypeVar("Outcome")
+KeyedWrite = Callable[[Store, Table, DataFrame, Sequence[str]], Outcome]
 
 
 def add_cities(store: Store, entries: DataFrame) -> DataFrame:
@@ -50,9 +52,9 @@ def load_readings(store: Store, readings: DataFrame, facts: Collection[str] = FA
     _write_readings(store, readings, insert_new, facts)
 
 
-def merge_readings(store: Store, readings: DataFrame) -> None:
-    """Upsert raw readings into the fact tables. The last reading of a key replaces the stored."""
-    _write_readings(store, readings, upsert, FACT_TABLES)
+def merge_readings(store: Store, readings: DataFrame) -> DataFrame:
+    """Upsert raw readings, the last of a key winning. Returns both tables with an ``action``."""
+    return stack_facts(_write_readings(store, readings, upsert, FACT_TABLES))
 
 
 def stored_facts(store: Store) -> DataFrame:
@@ -73,21 +75,21 @@ def _load_responses(
 
 
 def _write_readings(
-    store: Store, readings: DataFrame, write: KeyedWrite, facts: Collection[str]
-) -> None:
+    store: Store, readings: DataFrame, write: KeyedWrite[Outcome], facts: Collection[str]
+) -> dict[str, Outcome]:
     keyless = readings.where(~cleaning.has_key()).withColumn("reason", F.lit(NULL_KEY))
     set_aside = partial(quarantine, store, quarantines.REJECTED_READINGS, keyless)
     with staged(prepare(cleaning.usable(readings))) as batch:
         writes = _fact_writes(store, batch, ["reading_id"], write, facts)
-        side_by_side(store.spark, [*writes, set_aside])
+        return dict(zip(facts, side_by_side(store.spark, [*writes, set_aside])))
 
 
 def _fact_writes(
     store: Store,
     readings: DataFrame,
     arrival: Sequence[str],
-    write: KeyedWrite,
+    write: KeyedWrite[Outcome],
     facts: Collection[str],
-) -> list[Callable[[], object]]:
+) -> list[Callable[[], Outcome]]:
     batches = split_facts(readings.select(*dict.fromkeys([*FACT_COLUMNS, *arrival])))
     return [partial(write, store, FACT_TABLES[fact], batches[fact], arrival) for fact in facts]

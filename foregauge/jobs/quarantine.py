@@ -13,7 +13,6 @@ from foregauge.schemas import (
     RAW_SNAPSHOTS,
     STRING,
     Table,
-    struct_of,
 )
 from foregauge.sources.store import Store
 
@@ -25,8 +24,7 @@ class RejectedInputError(ValueError):
 
 
 def _quarantine_of(source: Table, name: str, key: str, dated_by: str | None = None) -> Table:
-    columns = {column.name: column.dataType for column in source.schema}
-    return Table(name, struct_of(**columns, reason=STRING), [key], dated_by)
+    return Table(name, source.extended(reason=STRING).schema, [key], dated_by)
 
 
 REJECTED_SNAPSHOTS = _quarantine_of(RAW_SNAPSHOTS, "rejected_snapshots", "snapshot_id", "fetched_at")

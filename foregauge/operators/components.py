@@ -7,7 +7,7 @@ passes grows with the logarithm of the longest chain, and the number of edges ne
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from foregauge.session import cut_lineage
+from foregauge.session import write_out
 
 
 def connected_components(links: DataFrame) -> DataFrame:
@@ -18,9 +18,9 @@ def connected_components(links: DataFrame) -> DataFrame:
     """
     one, other = links.columns
     downward = links.select(F.greatest(one, other).alias("node"), F.least(one, other).alias("root"))
-    edges = cut_lineage(downward.where(F.col("node") != F.col("root")).distinct())
+    edges = write_out(downward.where(F.col("node") != F.col("root")).distinct())
     while not _are_stars(edges):
-        edges = cut_lineage(_small_star(_large_star(edges)))
+        edges = write_out(_small_star(_large_star(edges)))
     return edges
 
 

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from foregauge.functions.clock import whole_hours_between
 from foregauge.operators import cleaning, responses
 from foregauge.operators.selection import keep_one, stack
-from foregauge.schemas import ACTUAL, FORECAST, PLACE, TARGET
+from foregauge.schemas import ACTUAL, FORECAST, PLACE, SERIES
 
 
 def with_lead_time(readings: DataFrame) -> DataFrame:
@@ -53,7 +53,7 @@ def nearest_lead_actuals(readings: DataFrame, arrival: Sequence[str]) -> DataFra
     the same hour, the smallest lead wins, and then the earliest fetch.
     """
     upcoming = readings.where(F.col("lead_time") >= 0)
-    offers = keep_one(upcoming, [*PLACE, "fetch_time"], ["time", *arrival])
+    offers = keep_one(upcoming, SERIES, ["time", *arrival])
     return _best_offers(offers, PLACE)
 
 
@@ -75,13 +75,5 @@ def split_by_nearest_lead(marked: DataFrame, place: Sequence[str]) -> dict[str,
     }
 
 
-def newest_versions(
-    forecasts: DataFrame, tie_break: Sequence[Column] = (), count_as: str | None = None
-) -> DataFrame:
-    """The most recently fetched version of every place and hour, whole."""
-    order = ["fetch_time", *tie_break]
-    return keep_one(forecasts.where(looks_ahead()), TARGET, order, "last", count_as)
-
-
 def _best_offers(offers: DataFrame, place: Sequence[str]) -> DataFrame:
     return keep_one(offers, [*place, "time"], ["lead_time", "fetch_time"])

@@ -87,7 +87,8 @@ def decode_bodies(rows: DataFrame, earlier_reason: Column) -> DataFrame:
 def check_series(series: DataFrame) -> DataFrame:
     """Check decoded locations. Adds ``fetch_time``, ``reason`` and ``timed``.
 
-    ``timed`` is ``hourly`` with parsed times; the original stays for the quarantine.
+    ``timed`` is ``hourly`` with parsed times. Only a rejected row keeps the original, for the
+    quarantine.
     """
     parsed = series.withColumns(
         {"fetch_time": parse_stamp(F.col("fetch_stamp")), "timed": _timed(F.col("hourly"))}
@@ -96,7 +97,8 @@ def check_series(series: DataFrame) -> DataFrame:
     fault = _first_fault(lambda test: test(location))
     reason = F.when(F.col("fetch_time").isNull(), BAD_STAMP).otherwise(fault)
     verdict = _computed_once(reason=reason, timed=F.col("timed"))
-    return parsed.select(*series.columns, "fetch_time", verdict)
+    judged = parsed.select(*series.columns, "fetch_time", verdict)
+    return judged.withColumn("hourly", F.when(F.isnotnull("reason"), F.col("hourly")))
 
 
 def check_lists(series: DataFrame) -> DataFrame:

@@ -4,30 +4,36 @@ from collections.abc import Sequence
 from functools import reduce
 from typing import Literal
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+Keep = Literal["first", "last"]
+
 
 def keep_one(
-    rows: DataFrame,
-    key: Sequence[str],
-    order: Sequence[str | Column],
-    keep: Literal["first", "last"] = "first",
-    count_as: str | None = None,
+    rows: DataFrame, key: Sequence[str], order: Sequence[str | Column], keep: Keep = "first"
 ) -> DataFrame:
     """The first or last row of each key by ``order``, whole, whatever order the rows lie in.
 
-    This is an aggregation, not a window: every task reduces its own copies of a key to one
-    before the shuffle, so a key with very many copies costs no more than any other.
-    ``count_as`` names an extra column for the number of rows that had the key.
+    Spark applies the limit before the shuffle too, so each task sends one row per key and a key
+    with very many copies costs no more than any other. A join on the key reuses the shuffle.
+    """
+    direction = {"first": F.asc, "last": F.desc}[keep]
+    turn = F.row_number().over(Window.partitionBy(*key).orderBy(*map(direction, order)))
+    return rows.withColumn("turn", turn).where("turn = 1").drop("turn")
+
+
+def keep_one_and_count(
+    rows: DataFrame, key: Sequence[str], order: str, count_as: str, keep: Keep = "first"
+) -> DataFrame:
+    """As :func:`keep_one`, with the number of rows that had the key.
+
+    Counting in a window would bring all copies of a key into one task, so this aggregates.
     """
     choose = {"first": F.min_by, "last": F.max_by}[keep]
-    others = [name for name in rows.columns if name not in key]
-    counts = {count_as: F.count("*").alias(count_as)} if count_as else {}
-    chosen = rows.groupBy(*key).agg(
-        choose(F.struct(others), F.struct(*order)).alias("chosen"), *counts.values()
-    )
-    return chosen.select(*key, "chosen.*", *counts).select(*rows.columns, *counts)
+    others = F.struct([name for name in rows.columns if name not in key])
+    chosen = rows.groupBy(*key).agg(choose(others, order).alias("one"), F.count("*").alias(count_as))
+    return chosen.select(*key, "one.*", count_as).select(*rows.columns, count_as)
 
 
 def unseen(batch: DataFrame, stored: DataFrame, key: Sequence[str]) -> DataFrame:

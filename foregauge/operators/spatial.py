@@ -9,18 +9,17 @@ ones are divided and judged again. No candidate is ever left out.
 
 import math
 import operator
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from foregauge.functions.sphere import chord_to_metres, distance_m, metres_to_chord, position
+from foregauge.functions.sphere import AXES, chord_to_metres, distance_m, metres_to_chord, position
 from foregauge.operators.components import connected_components
 from foregauge.schemas import PLACE
-from foregauge.session import cut_lineage
+from foregauge.session import write_out
 
-AXES = ("x", "y", "z")
 SMALL_CELL = 64
 DIVISION = 4
 
@@ -38,32 +37,24 @@ def nearest_within(
     reach = metres_to_chord(radius_m + 1)
     side = 2 * reach
     members = _points(cities, ["city_id", *PLACE])
-    origins = _points(places, PLACE).select(F.col("point").alias("origin"), "spot")
-    probes = _cells_touching(origins, F.col("spot"), F.col("spot"), reach, side, "cell")
-
-    def offer(city: Column) -> Column:
-        distance = distance_m(F.col("origin"), city)
-        return F.struct(distance.alias("distance_m"), city["city_id"].alias("city_id"))
+    origins = _points(places, PLACE).withColumnRenamed("point", "origin")
+    probes = _with_cells_around(origins, F.col("spot"), reach, side)
 
     offers = []
     while True:
         members = members.withColumn("cell", _cell(F.col("spot"), side))
         cells = _summarise(members)
-        crowded = (F.col("size") > small_cell) & F.lit(side > SLACK_M)
-        opened = members.join(cells.where(~crowded), "cell", "left_semi").drop("spot")
-        offers.append(probes.join(opened, "cell").select("origin", offer(F.col("point"))))
-        if cells.where(crowded).isEmpty():
+        is_crowded = (F.col("size") > small_cell) & F.lit(side > SLACK_M)
+        opened = members.join(cells.where(~is_crowded), "cell", "left_semi")
+        offers.append(probes.join(opened, "cell").select("origin", _offer(F.col("point"))))
+        if cells.where(is_crowded).isEmpty():
             break
 
-        judged = probes.join(cells.where(crowded), "cell").withColumn("offer", offer(F.col("anchor")))
-        judged = cut_lineage(judged.withColumn("best", F.min("offer").over(Window.partitionBy("origin"))))
+        judged = write_out(_judge_probes(probes, cells.where(is_crowded), radius_m))
         offers.append(judged.select("origin", "best"))
-        bound = _least_metres(F.col("spot"), F.col("spot"), F.col("low"), F.col("high"))
-        at_best = F.struct(bound.alias("distance_m"), F.col("anchor.city_id"))
-        promising = judged.where((bound <= radius_m) & (at_best < F.col("best")))
-
+        promising = judged.where("may_be_better").select("origin", "spot", "cell")
         side /= DIVISION
-        members = cut_lineage(members.join(promising.select("cell").distinct(), "cell", "left_semi"))
+        members = write_out(members.join(promising.select("cell").distinct(), "cell", "left_semi"))
         parts = members.select("cell", _cell(F.col("spot"), side).alias("part")).distinct()
         probes = promising.join(parts, "cell").select("origin", "spot", F.col("part").alias("cell"))
 
@@ -75,52 +66,76 @@ def nearest_within(
 def group_by_links(places: DataFrame, link_m: int, small_cell: int = SMALL_CELL) -> DataFrame:
     """Add ``group``, equal for all places that chains of steps of at most ``link_m`` connect.
 
-    The first cells are so small that their members are all linked to each other. So the graph
-    has a node per cell and not per place, and two cells need just one link between them.
+    A place's home cell is so small that all its members are linked to each other. So the graph
+    has a node per home and not per place, and two homes need just one link between them.
     """
     side = metres_to_chord(link_m + 0.25) / math.sqrt(3)
-    spot = F.struct(*[value.alias(axis) for axis, value in position(*map(F.col, PLACE)).items()])
-    roots = connected_components(_linked_cells(_points(places, PLACE), link_m, side, small_cell))
-    rooted = places.withColumn("node", _cell(spot, side)).join(roots, "node", "left")
+    roots = connected_components(_linked_homes(_points(places, PLACE), link_m, side, small_cell))
+    housed = places.withColumn("node", _cell(position(*map(F.col, PLACE)), side))
+    rooted = housed.join(roots, "node", "left")
     return rooted.select(*places.columns, F.coalesce("root", "node").alias("group"))
 
 
-def _linked_cells(points: DataFrame, link_m: int, side: float, small_cell: int) -> DataFrame:
+def _offer(city: Column) -> Column:
+    """What a city offers to an origin, as a struct in which the better offer is the smaller."""
+    distance = distance_m(F.col("origin"), city)
+    return F.struct(distance.alias("distance_m"), city["city_id"].alias("city_id"))
+
+
+def _judge_probes(probes: DataFrame, cells: DataFrame, radius_m: int) -> DataFrame:
+    """Each origin's ``best`` anchor, and whether a cell ``may_be_better`` than that."""
+    best = F.min(_offer(F.col("anchor"))).over(Window.partitionBy("origin"))
+    bound = _least_metres(F.col("spot"), F.col("spot"), F.col("low"), F.col("high"))
+    at_best = F.struct(bound.alias("distance_m"), F.col("anchor.city_id"))
+    may_be_better = (bound <= radius_m) & (at_best < F.col("best"))
+    compared = probes.join(cells, "cell").withColumn("best", best)
+    return compared.select("origin", "spot", "cell", "best", may_be_better.alias("may_be_better"))
+
+
+def _linked_homes(points: DataFrame, link_m: int, side: float, small_cell: int) -> DataFrame:
     """The pairs of cells of the given side that have a link between them."""
     home = _cell(F.col("spot"), side)
     members = points.withColumns({"cell": home, "home": home})
-    pairs = _neighbouring(_summarise(members, ["home"]), metres_to_chord(link_m + 1))
+    pairs = _neighbouring(_summarise(members, ["home"]), metres_to_chord(link_m + 1) + side)
 
-    one, other = F.col("one"), F.col("other")
-    homes = [one["home"].alias("one_home"), other["home"].alias("other_home")]
-    bound = _least_metres(one["low"], one["high"], other["low"], other["high"])
-    comparisons = one["size"].cast("double") * other["size"]
     links = []
     while True:
-        anchored = distance_m(one["anchor"], other["anchor"]) <= link_m
-        pairs = cut_lineage(pairs.where(bound <= link_m).select(one, other, *homes, anchored.alias("linked")))
-        settled = pairs.where("linked").select("one_home", "other_home")
-        doubtful = pairs.where(~F.col("linked")).join(settled, settled.columns, "left_anti")
-        crowded = (comparisons > small_cell**2) & F.lit(side > SLACK_M)
-
-        opened = _join_both(doubtful.where(~crowded), members.select("cell", "point"))
-        links += [settled, opened.where(distance_m(one, other) <= link_m).select(settled.columns)]
-        doubtful = doubtful.where(crowded)
-        if doubtful.isEmpty():
+        judged = write_out(_judge_pairs(pairs, link_m))
+        linked = judged.where("linked").select("one_home", "other_home")
+        doubtful = judged.where(~F.col("linked")).join(linked, linked.columns, "left_anti")
+        is_crowded = (F.col("comparisons") > small_cell**2) & F.lit(side > SLACK_M)
+        opened = _open_both(doubtful.where(~is_crowded), members.select("cell", "point"))
+        near = opened.where(distance_m(F.col("one"), F.col("other")) <= link_m)
+        links += [linked, near.select(linked.columns)]
+        crowded = doubtful.where(is_crowded)
+        if crowded.isEmpty():
             return reduce(DataFrame.union, links)
 
         side /= DIVISION
-        involved = doubtful.select(F.explode(F.array(one["cell"], other["cell"])).alias("cell"))
-        members = members.join(involved.distinct(), "cell", "left_semi")
-        members = cut_lineage(members.withColumns({"whole": F.col("cell"), "cell": _cell(F.col("spot"), side)}))
+        involved = crowded.select(F.explode(F.array("one.cell", "other.cell")).alias("cell"))
+        remaining = members.join(involved, "cell", "left_semi").withColumn("whole", F.col("cell"))
+        members = write_out(remaining.withColumn("cell", _cell(F.col("spot"), side)))
         parts = _summarise(members, ["whole", "home"])
-        pairs = _join_both(doubtful, parts.select("whole", F.struct(parts.drop("whole").columns)))
+        pairs = _open_both(crowded, parts.select("whole", F.struct("*")))
+
+
+def _judge_pairs(pairs: DataFrame, link_m: int) -> DataFrame:
+    """The pairs of cells that may have a link, and whether their anchors are ``linked``."""
+    one, other = F.col("one"), F.col("other")
+    bound = _least_metres(one["low"], one["high"], other["low"], other["high"])
+    return pairs.where(bound <= link_m).select(
+        one,
+        other,
+        one["home"].alias("one_home"),
+        other["home"].alias("other_home"),
+        (distance_m(one["anchor"], other["anchor"]) <= link_m).alias("linked"),
+        (one["size"].cast("double") * other["size"]).alias("comparisons"),
+    )
 
 
 def _points(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
     """The columns as a struct ``point``, and the position in space as a struct ``spot``."""
-    axes = position(*map(F.col, PLACE))
-    spot = F.struct(*[value.alias(axis) for axis, value in axes.items()])
+    spot = position(*map(F.col, PLACE))
     return rows.select(F.struct(*columns).alias("point"), spot.alias("spot"))
 
 
@@ -131,7 +146,7 @@ def _cell(spot: Column, side: float) -> Column:
 def _summarise(members: DataFrame, carry: Sequence[str] = ()) -> DataFrame:
     """Each cell's ``size``, the ``low`` and ``high`` corner of its box, and its ``anchor``."""
 
-    def corner(extreme) -> Column:
+    def corner(extreme: Callable[[str], Column]) -> Column:
         return F.struct(*[extreme(f"spot.{axis}").alias(axis) for axis in AXES])
 
     return members.groupBy("cell", *carry).agg(
@@ -142,27 +157,27 @@ def _summarise(members: DataFrame, carry: Sequence[str] = ()) -> DataFrame:
     )
 
 
-def _cells_touching(
-    rows: DataFrame, low: Column, high: Column, reach: float, side: float, name: str
-) -> DataFrame:
-    """Repeat each row for every cell within reach of its box: few, as cells are twice as wide."""
-    touching = rows
+def _with_cells_around(rows: DataFrame, spot: Column, reach: float, side: float) -> DataFrame:
+    """Repeat each row for every ``cell`` within reach: eight, if cells are twice that wide."""
+    around = rows
     for axis in AXES:
-        first, last = F.floor((low[axis] - reach) / side), F.floor((high[axis] + reach) / side)
-        touching = touching.withColumn(axis, F.explode_outer(F.sequence(first, last)))
-    return touching.select(*rows.columns, F.struct(*AXES).alias(name))
+        first, last = F.floor((spot[axis] - reach) / side), F.floor((spot[axis] + reach) / side)
+        around = around.withColumn(axis, F.explode_outer(F.sequence(first, last)))
+    return around.select(*rows.columns, F.struct(*AXES).alias("cell"))
 
 
 def _neighbouring(cells: DataFrame, reach: float) -> DataFrame:
-    """Cells within reach of each other, as ``one`` and ``other``. Geometry bounds their number."""
+    """Cells whose low corners may be within reach, as ``one`` and ``other``.
+
+    Only so many cells fit around another, so the pairs grow no faster than the cells.
+    """
     side = 2 * reach
-    ones = cells.select(F.struct("*").alias("one"))
-    around = _cells_touching(ones, F.col("one.low"), F.col("one.high"), reach + side / 2, side, "block")
-    others = cells.select(F.struct("*").alias("other"), _cell(F.col("low"), side).alias("block"))
-    return around.join(others, "block").where(F.col("one.cell") < F.col("other.cell"))
+    ones = _with_cells_around(cells.select(F.struct("*").alias("one")), F.col("one.low"), reach, side)
+    others = cells.select(F.struct("*").alias("other"), _cell(F.col("low"), side).alias("cell"))
+    return ones.join(others, "cell").where(F.col("one.cell") < F.col("other.cell"))
 
 
-def _join_both(pairs: DataFrame, contents: DataFrame) -> DataFrame:
+def _open_both(pairs: DataFrame, contents: DataFrame) -> DataFrame:
     """Replace ``one`` and ``other`` by what their cells hold, given as (cell, content) rows."""
     for end in ("one", "other"):
         keyed = pairs.withColumn("opened", F.col(f"{end}.cell")).drop(end)

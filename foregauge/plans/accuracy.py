@@ -6,7 +6,7 @@ while ``samples_count`` counts all pairs. City names are compared exactly, and c
 share a name are pooled.
 """
 
-from datetime import datetime
+from datetime import date, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -24,7 +24,6 @@ from foregauge.operators import pairing
 from foregauge.operators.cities import CITY_COLUMNS, named, only_at
 from foregauge.plans.inputs import Inputs
 from foregauge.schemas import DIM_CITIES, FACT_ACTUAL, FACT_FORECAST, LONG, PLACE, TEMPERATURE
-from foregauge.sources.layout import EARLIEST_DATE
 from foregauge.sources.tables import read_table
 
 HOURS_BEFORE = "how_many_hours_before"
@@ -178,10 +177,10 @@ def _totals_by_name(inputs: Inputs, measure: str) -> DataFrame:
 def _history(spark: SparkSession, data_dir: str, city_name: str, hour: datetime | str) -> DataFrame:
     cities = named(read_table(spark, data_dir, DIM_CITIES), city_name)
     at_city = only_at(cities)
-    day = utc_moment(hour).date().isoformat()
+    day = utc_moment(hour).date()
     at_hour = F.col("time") == timestamp_literal(hour)
     actuals = read_table(spark, data_dir, FACT_ACTUAL, [(day, day)]).where(at_hour)
-    forecasts = read_table(spark, data_dir, FACT_FORECAST, [(EARLIEST_DATE, day)]).where(at_hour)
+    forecasts = read_table(spark, data_dir, FACT_FORECAST, [(date.min, day)]).where(at_hour)
     located = at_city(actuals).join(cities, PLACE)
     pairs = pairing.pair(located, at_city(forecasts), carry=CITY_COLUMNS)
     return pairing.verifiable(pairs).select(

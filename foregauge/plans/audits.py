@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from foregauge.functions.clock import whole_hours_between
+from foregauge.functions.labels import fetch_time_in_path
 from foregauge.operators import cleaning, facts, responses, spatial
 from foregauge.operators.profiling import estimate_distinct, profile
 from foregauge.operators.selection import keep_one, stack
@@ -21,7 +22,8 @@ from foregauge.schemas import (
     TARGET,
     VERSION,
 )
-from foregauge.session import cut_lineage
+from foregauge.session import write_out
+from foregauge.sources.layout import Footprint
 from foregauge.sources.tables import read_table
 
 
@@ -81,14 +83,22 @@ def reconcile_archive(spark: SparkSession, data_dir: str) -> DataFrame:
     Absent readings mean that the file was never loaded. Different ones mean that another
     response came first, or that a rerun replaced the file after its load.
     """
-    files = responses.check_archive_files(read_table(spark, data_dir, ARCHIVE_FILES))
-    listed = facts.readings_in(files, keep_empty=True)
+    files = read_table(spark, data_dir, ARCHIVE_FILES)
+    listed = facts.readings_in(responses.check_archive_files(files), keep_empty=True)
     readings = keep_one(listed, [*VERSION, "file_path"], ["location_pos", "hour_pos"])
 
+    # The paths alone tell which stored hours can matter, without opening a body.
+    stamps = files.select(fetch_time_in_path(F.col("file_path")).alias("fetch_time"))
+    fetch_hours = Footprint.of(stamps, "fetch_time")
+    nearby = {}
+    for fact, hours in {ACTUAL: fetch_hours.widened(1), FORECAST: fetch_hours}.items():
+        table = FACT_TABLES[fact]
+        nearby[fact] = hours.thin_out(read_table(spark, data_dir, table, hours.spans), table.dated_by)
+
     # An actual has no version: it is looked up by place and hour, whichever fetch it came from.
     version = F.when(F.col("fact") == ACTUAL, F.col("time")).otherwise(F.col("fetch_time"))
     kinds = readings.withColumn("fact", F.when(facts.is_actual(), ACTUAL).otherwise(FORECAST))
-    stored = facts.stack_facts(Inputs(spark, data_dir).facts).select(
+    stored = facts.stack_facts(nearby).select(
         *TARGET, "fact", version.alias("version"), F.struct(MEASURES).alias("stored")
     )
     compared = kinds.withColumn("version", version).join(stored, [*TARGET, "version", "fact"], "left")
@@ -106,7 +116,7 @@ def match_unknown_places(spark: SparkSession, data_dir: str, radius_m: int = 25_
     inputs = Inputs(spark, data_dir)
     counts = [F.count_if(F.col("fact") == fact).alias(f"{fact}_count") for fact in FACT_TABLES]
     places = facts.stack_facts(inputs.facts).groupBy(PLACE).agg(*counts)
-    unknown = cut_lineage(places.join(inputs.cities, PLACE, "left_anti"))
+    unknown = write_out(places.join(inputs.cities, PLACE, "left_anti"))
     nearest = spatial.nearest_within(unknown, inputs.cities, radius_m)
     suggestions = nearest.join(inputs.cities.select("city_id", "city_name"), "city_id")
     matched = unknown.join(suggestions, PLACE, "left")
@@ -120,7 +130,7 @@ def group_drifted_places(spark: SparkSession, data_dir: str, link_m: int = 3_000
     """
     inputs = Inputs(spark, data_dir)
     seen = inputs.cities.unionByName(inputs.all_facts.select(PLACE), allowMissingColumns=True)
-    places = cut_lineage(seen.groupBy(PLACE).agg(F.min("city_id").alias("own_city_id")))
+    places = write_out(seen.groupBy(PLACE).agg(F.min("city_id").alias("own_city_id")))
     members = spatial.group_by_links(places, link_m)
     groups = members.groupBy("group").agg(
         F.min(F.struct(PLACE)).alias("first"),

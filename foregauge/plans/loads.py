@@ -5,7 +5,7 @@ that the data folder already holds; the data folder itself is only read. For day
 pass the same folder as both. Running a job again changes nothing.
 """
 
-from datetime import datetime
+from datetime import date, datetime
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -13,21 +13,18 @@ from pyspark.sql import functions as F
 
 from foregauge.functions.clock import timestamp_literal, utc_moment
 from foregauge.jobs import city_keyed, loading
-from foregauge.operators import cleaning, facts
 from foregauge.operators.selection import stack
 from foregauge.plans.inputs import Inputs
 from foregauge.schemas import (
     ACTUAL,
     CITY_CONFIG,
     DIM_CITIES,
-    FACT_COLUMNS,
     FACT_TABLES,
     RAW_READINGS,
     RAW_SNAPSHOTS,
     STAR_TABLES,
 )
 from foregauge.session import side_by_side
-from foregauge.sources.layout import LATEST_DATE
 from foregauge.sources.tables import adopt_tables, archived_files, open_store, read_table
 
 
@@ -45,7 +42,7 @@ def run_etl(
     """
     store = open_store(spark, output_dir)
     adopt_tables(store, data_dir, STAR_TABLES)
-    days = [(utc_moment(since).date().isoformat(), LATEST_DATE)] if since else None
+    days = [(utc_moment(since).date(), date.max)] if since else None
     snapshots = read_table(spark, data_dir, RAW_SNAPSHOTS, days)
     if since:
         snapshots = snapshots.where(F.col("fetched_at") >= timestamp_literal(since))
@@ -72,19 +69,7 @@ def upsert_facts(spark: SparkSession, data_dir: str, output_dir: str | None = No
     """
     store = open_store(spark, output_dir)
     adopt_tables(store, data_dir, FACT_TABLES.values())
-    before = {fact: store.read(table) for fact, table in FACT_TABLES.items()}
-    readings = read_table(spark, data_dir, RAW_READINGS)
-    loading.merge_readings(store, readings)
-
-    batches = facts.split_facts(facts.with_lead_time(readings.where(cleaning.has_key())))
-    merged = {}
-    for fact, table in FACT_TABLES.items():
-        key = list(table.key)
-        stored = before[fact].select(*key, F.lit("updated").alias("action"))
-        touched = batches[fact].select(key).distinct().join(stored, key, "left")
-        after = store.read(table).join(touched.fillna({"action": "inserted"}), key, "left")
-        merged[fact] = after.fillna({"action": "kept"}).select(*FACT_COLUMNS, "action")
-    return facts.stack_facts(merged)
+    return loading.merge_readings(store, read_table(spark, data_dir, RAW_READINGS))
 
 
 def backfill_from_archive(

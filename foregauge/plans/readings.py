@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from foregauge.operators import cleaning, facts
 from foregauge.operators.cities import with_city
-from foregauge.operators.selection import keep_one, stack, unseen
+from foregauge.operators.selection import keep_one, keep_one_and_count, stack, unseen
 from foregauge.plans.inputs import Inputs
 from foregauge.schemas import (
     BOOLEAN,
@@ -70,14 +70,15 @@ def interpolate_missing(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def dedup_keep_first(spark: SparkSession, data_dir: str) -> DataFrame:
     """The first reading per place and hour within each fetch, which leaves all versions intact."""
-    return keep_one(Inputs(spark, data_dir).usable_readings, VERSION, ARRIVAL, count_as="copies")
+    readings = Inputs(spark, data_dir).usable_readings
+    return keep_one_and_count(readings, VERSION, "reading_id", "copies")
 
 
 def dedup_keep_last(spark: SparkSession, data_dir: str) -> DataFrame:
     """The most recently received actual of each place and hour, whichever fetch brought it."""
     readings = facts.with_lead_time(Inputs(spark, data_dir).usable_readings)
     actuals = readings.where(facts.is_actual()).drop("lead_time")
-    return keep_one(actuals, TARGET, ARRIVAL, "last", count_as="copies")
+    return keep_one_and_count(actuals, TARGET, "reading_id", "copies", keep="last")
 
 
 def nearest_lead_actual(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -3,14 +3,16 @@
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from foregauge.operators.facts import looks_ahead, newest_versions
+from foregauge.operators.facts import looks_ahead
+from foregauge.operators.selection import keep_one_and_count
 from foregauge.plans.inputs import Inputs
 from foregauge.schemas import PLACE, TARGET, TEMPERATURE
 
 
 def latest_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     """The newest version for every place and hour, and how many versions there are."""
-    return newest_versions(Inputs(spark, data_dir).forecasts, count_as="version_count")
+    versions = Inputs(spark, data_dir).forecasts.where(looks_ahead())
+    return keep_one_and_count(versions, TARGET, "fetch_time", "version_count", keep="last")
 
 
 def day_ahead_forecast(spark: SparkSession, data_dir: str, least_lead: int = 24) -> DataFrame:

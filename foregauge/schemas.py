@@ -6,7 +6,7 @@ lead. A reading with lead 0 is the *actual*; any other is one version of a *fore
 """
 
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import types as T
 
@@ -33,7 +33,7 @@ FORECAST_DAYS = 16
 PLACE = ["latitude", "longitude"]
 SERIES = [*PLACE, "fetch_time"]
 TARGET = [*PLACE, "time"]
-VERSION = [*TARGET, "fetch_time"]
+VERSION = [*SERIES, "time"]
 
 BOOLEAN = T.BooleanType()
 DOUBLE = T.DoubleType()
@@ -67,6 +67,10 @@ class Table:
     def columns(self) -> list[str]:
         return self.schema.fieldNames()
 
+    def extended(self, **columns: T.DataType) -> "Table":
+        """The same table with further columns, which readers of this one do not see."""
+        return replace(self, schema=T.StructType([*self.schema, *struct_of(**columns)]))
+
 
 MEASURE_TYPES = dict.fromkeys(MEASURES, DOUBLE)
 PLACE_TYPES = dict.fromkeys(PLACE, DOUBLE)

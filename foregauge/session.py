@@ -73,6 +73,17 @@ def cut_lineage(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+def write_out(rows: DataFrame) -> DataFrame:
+    """As :func:`cut_lineage`, but through Parquet, which also resets Spark's size estimate.
+
+    Use it in loops with joins. A checkpoint inherits the estimate, which every join squares,
+    until merely computing it takes longer than the job.
+    """
+    folder = output_folder(rows.sparkSession, None)
+    rows.write.parquet(folder)
+    return rows.sparkSession.read.schema(rows.schema).parquet(folder)
+
+
 @contextmanager
 def staged(rows: DataFrame) -> Iterator[DataFrame]:
     """Compute ``rows`` once and cache them for the length of a block that reads them often."""

@@ -1,6 +1,7 @@
 """The raw archive: responses as the service sent them, kept so that they can be replayed."""
 
 from collections.abc import Container
+from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -49,19 +50,19 @@ def append_to_daily_archive(snapshots: DataFrame, archive_dir: str) -> None:
 
 
 def read_daily_archive(
-    spark: SparkSession, archive_dir: str, dates: Container[str] | None = None
+    spark: SparkSession, archive_dir: str, dates: Container[date] | None = None
 ) -> DataFrame:
-    """The archived snapshots of all days, or of some ISO dates without opening the others."""
+    """The archived snapshots of all days, or of some dates without opening the others."""
     folder = Folder(spark, archive_dir)
     days = _day_folders(folder)
-    paths = [folder / name for date, name in days.items() if dates is None or date in dates]
+    paths = [folder / name for day, name in days.items() if dates is None or day in dates]
     if not paths:
         return empty_frame(spark, DAILY_ARCHIVE)
     return spark.read.options(basePath=folder.path, **EXACT_CLOCK).json(paths, DAILY_ARCHIVE)
 
 
-def _day_folders(folder: Folder) -> dict[str, str]:
-    """The ``year=/month=/day=`` folders that exist, by ISO date."""
+def _day_folders(folder: Folder) -> dict[date, str]:
+    """The ``year=/month=/day=`` folders that exist, by date."""
     found = [[]]
     for level in DAY_FOLDERS:
         found = [
@@ -70,8 +71,6 @@ def _day_folders(folder: Folder) -> dict[str, str]:
             for name in folder.names_in("/".join(parts))
             if name.startswith(f"{level}=")
         ]
-    numbers = [[int(name.partition("=")[2]) for name in parts] for parts in found]
     return {
-        f"{year:04d}-{month:02d}-{day:02d}": "/".join(parts)
-        for (year, month, day), parts in zip(numbers, found)
+        date(*[int(name.partition("=")[2]) for name in parts]): "/".join(parts) for parts in found
     }

@@ -2,26 +2,66 @@
 
 A day normally has a folder of its own, ``layout_date=2026-07-30``. Quiet days would each leave a
 tiny file that way, so neighbouring ones share a folder: ``layout_date=2011-01-03..2019-04-02``.
-Dates are ISO texts throughout, which sort like the dates themselves.
+Everything that is collected or broadcast here is bounded by the calendar, not by the data.
 """
 
 import bisect
 import itertools
 from collections import Counter
 from collections.abc import Iterable, Mapping
+from dataclasses import dataclass
+from datetime import date, timedelta
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from foregauge.schemas import STRING, Table, struct_of
+from foregauge.functions.clock import EPOCH, HOURS_PER_DAY, epoch_hour
+from foregauge.schemas import STRING, Table
 
 LAYOUT_DATE = "layout_date"
 MOST_ROWS_IN_SHARED_FOLDER = 1_000_000
-EARLIEST_DATE, LATEST_DATE = "0001-01-01", "9999-12-31"
+
+# A batch with more hours than this is a backfill, for which a filter on them saves little.
+MOST_HOURS_IN_FILTER = 2_000
 
 # A first and a last date, both included.
-Span = tuple[str, str]
+Span = tuple[date, date]
+
+
+@dataclass(frozen=True)
+class Footprint:
+    """Where in time a batch lies: its number of rows in each hour since 1970."""
+
+    rows_by_hour: Mapping[int, int]
+
+    @classmethod
+    def of(cls, rows: DataFrame, timestamp: str) -> "Footprint":
+        return cls(dict(rows.groupBy(epoch_hour(F.col(timestamp))).count().dropna().collect()))
+
+    @property
+    def rows_by_date(self) -> Counter[date]:
+        sizes = Counter()
+        for hour, count in self.rows_by_hour.items():
+            sizes[EPOCH + timedelta(hour // HOURS_PER_DAY)] += count
+        return sizes
+
+    @property
+    def spans(self) -> list[Span]:
+        return single_days(self.rows_by_date)
+
+    def widened(self, hours: int) -> "Footprint":
+        """The footprint together with the hours around it."""
+        around = {hour + step: 0 for hour in self.rows_by_hour for step in range(-hours, hours + 1)}
+        return Footprint({**around, **self.rows_by_hour})
+
+    def thin_out(self, rows: DataFrame, timestamp: str) -> DataFrame:
+        """Drop rows of other hours ahead of a join that they cannot take part in."""
+        if len(self.rows_by_hour) > MOST_HOURS_IN_FILTER:
+            return rows
+        hours = ", ".join(map(str, self.rows_by_hour)) or "NULL"
+        numbered = rows.withColumn("epoch_hour", epoch_hour(F.col(timestamp)))
+        return numbered.where(f"epoch_hour IN ({hours})").drop("epoch_hour")
 
 
 def layout_date(table: Table) -> Column:
@@ -29,45 +69,42 @@ def layout_date(table: Table) -> Column:
     return F.col(table.dated_by).cast("date").alias(LAYOUT_DATE)
 
 
-def count_by_date(table: Table, rows: DataFrame) -> Counter[str]:
-    """The number of rows on each date: one entry per calendar day, however many rows there are."""
-    if not table.dated_by:
-        return Counter()
-    counts = rows.groupBy(layout_date(table)).count()
-    return Counter(dict(counts.select(F.col(LAYOUT_DATE).cast(STRING), "count").collect()))
+def into_folders(table: Table, rows: DataFrame, sizes: Mapping[date, int]) -> DataFrame:
+    """Bring each date's rows together and name their folder in ``layout_date``.
 
-
-def with_folder(table: Table, rows: DataFrame, sizes: Mapping[str, int]) -> DataFrame:
-    """Add the folder of each row. Only dates that ``sizes`` shows to be small share one."""
-    own = layout_date(table).cast(STRING)
+    Rebalancing merges small dates and splits large ones, so a busy date is not one task. Only
+    dates that ``sizes`` shows to be small share a folder.
+    """
+    by_date = rows.select("*", layout_date(table)).hint("rebalance", LAYOUT_DATE)
     shared = shared_folders(sizes)
     if not shared:
-        return rows.withColumn(LAYOUT_DATE, own)
-    calendar = rows.sparkSession.createDataFrame(
-        pa.table({"quiet_date": list(shared), "shared_folder": list(shared.values())}),
-        struct_of(quiet_date=STRING, shared_folder=STRING),
-    )
-    is_quiet = layout_date(table) == F.col("quiet_date").cast("date")
-    placed = rows.join(F.broadcast(calendar), is_quiet, "left")
-    return placed.select(*rows.columns, F.coalesce("shared_folder", own).alias(LAYOUT_DATE))
+        return by_date
+    calendar = pa.table({LAYOUT_DATE: list(shared), "shared_folder": list(shared.values())})
+    placed = by_date.join(F.broadcast(rows.sparkSession.createDataFrame(calendar)), LAYOUT_DATE, "left")
+    folder = F.coalesce("shared_folder", F.col(LAYOUT_DATE).cast(STRING))
+    return placed.select(*rows.columns, folder.alias(LAYOUT_DATE))
 
 
-def shared_folders(sizes: Mapping[str, int]) -> dict[str, str]:
+def shared_folders(sizes: Mapping[date, int]) -> dict[date, str]:
     """The folder of each date that fits into one together with its neighbours."""
-    groups, room = [], 0
-    for date, size in sorted(sizes.items()):
+    groups, room = [], -1
+    for day, size in sorted(sizes.items()):
         if size > room:
             groups.append([])
             room = MOST_ROWS_IN_SHARED_FOLDER
-        groups[-1].append(date)
+        groups[-1].append(day)
         room -= size
-    return {date: f"{dates[0]}..{dates[-1]}" for dates in groups if dates[1:] for date in dates}
+    return {day: f"{days[0]}..{days[-1]}" for days in groups if len(days) > 1 for day in days}
 
 
 def span_of(folder: str) -> Span:
     """The first and the last date that a folder can hold."""
     first, _, last = folder.partition(f"/{LAYOUT_DATE}=")[2].partition("..")
-    return first, last or first
+    return date.fromisoformat(first), date.fromisoformat(last or first)
+
+
+def single_days(dates: Iterable[date]) -> list[Span]:
+    return [(day, day) for day in dates]
 
 
 def folders_within(folders: Iterable[str], spans: Iterable[Span]) -> list[str]:
@@ -82,8 +119,3 @@ def folders_within(folders: Iterable[str], spans: Iterable[Span]) -> list[str]:
         return started > 0 and reaches[started - 1] >= first
 
     return [folder for folder in folders if is_within(folder)]
-
-
-def single_days(dates: Iterable[str]) -> list[Span]:
-    """Each date as a span."""
-    return [(date, date) for date in dates]

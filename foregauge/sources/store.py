@@ -17,6 +17,7 @@ import logging
 import uuid
 from collections.abc import Collection, Iterable, Mapping
 from dataclasses import asdict, dataclass, field
+from datetime import date
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -24,7 +25,7 @@ from pyspark.sql import functions as F
 from foregauge.schemas import Table
 from foregauge.session import empty_frame
 from foregauge.sources.files import Folder
-from foregauge.sources.layout import LAYOUT_DATE, Span, folders_within, layout_date, with_folder
+from foregauge.sources.layout import LAYOUT_DATE, Span, folders_within, into_folders
 
 log = logging.getLogger(__name__)
 
@@ -89,7 +90,7 @@ class Store:
         return self.spark.read.schema(table.schema).parquet(*paths)
 
     def append(
-        self, table: Table, rows: DataFrame, sizes: Mapping[str, int] | None = None
+        self, table: Table, rows: DataFrame, sizes: Mapping[date, int] | None = None
     ) -> Written:
         """Add rows to the table, which is created if it is absent."""
         return self.replace(table, rows, sizes, folders=())
@@ -98,7 +99,7 @@ class Store:
         self,
         table: Table,
         rows: DataFrame,
-        sizes: Mapping[str, int] | None = None,
+        sizes: Mapping[date, int] | None = None,
         folders: Collection[str] | None = None,
         notes: Mapping[str, int] | None = None,
         expected_count: int | None = None,
@@ -154,20 +155,13 @@ class Store:
         return [self.root / f"{table.name}/{name}" for name in unused]
 
     def _write(
-        self, table: Table, rows: DataFrame, write: str, sizes: Mapping[str, int], last_id: int
+        self, table: Table, rows: DataFrame, write: str, sizes: Mapping[date, int], last_id: int
     ) -> dict[str, int]:
-        """Write few, evenly sized files, sorted by key so that scans can skip row groups.
-
-        Rebalancing merges small dates and splits large ones, so a busy date is not one task.
-        """
+        """Write few, evenly sized files, sorted by key so that scans can skip row groups."""
         unnumbered = table.row_id if table.row_id not in rows.columns else None
         rows = rows.select([name for name in table.columns if name != unnumbered])
         by_date = [LAYOUT_DATE] if table.dated_by else []
-        if by_date:
-            dated = with_folder(table, rows, sizes).withColumn("own_date", layout_date(table))
-            rows = dated.hint("rebalance", "own_date")
-        else:
-            rows = rows.hint("rebalance")
+        rows = into_folders(table, rows, sizes) if by_date else rows.hint("rebalance")
         if order := by_date + [name for name in table.key if name != unnumbered]:
             rows = rows.sortWithinPartitions(order)
 

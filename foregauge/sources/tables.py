@@ -10,7 +10,7 @@ from foregauge.functions.clock import timestamp_literal
 from foregauge.schemas import ARCHIVE_FILES, STAR_TABLES, Table
 from foregauge.session import output_folder, side_by_side
 from foregauge.sources.archive import read_file_tree
-from foregauge.sources.layout import Span, count_by_date
+from foregauge.sources.layout import Footprint, Span
 from foregauge.sources.store import Store
 
 
@@ -60,7 +60,8 @@ def adopt_tables(store: Store, data_dir: str, tables: Iterable[Table]) -> None:
     def adopt(table: Table) -> None:
         if not store.listing(table).number and has_table(store.spark, data_dir, table):
             rows = read_table(store.spark, data_dir, table)
-            store.replace(table, rows, count_by_date(table, rows))
+            sizes = Footprint.of(rows, table.dated_by).rows_by_date if table.dated_by else None
+            store.replace(table, rows, sizes)
         else:
             store.create(table)
 

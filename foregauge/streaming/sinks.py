@@ -6,7 +6,7 @@ without one would hold the whole history on the executors. A table laid out by d
 batch open just the days it touches, and makes a replayed batch harmless.
 """
 
-from collections.abc import Callable, Iterable
+from collections.abc import Callable
 from dataclasses import replace
 from functools import partial
 
@@ -14,8 +14,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from foregauge.jobs.curves import refresh_curves
-from foregauge.jobs.keyed import folders_on, insert_new, stored_on
+from foregauge.jobs.keyed import insert_new, stored_beside
 from foregauge.operators import facts
+from foregauge.operators.selection import keep_one, unseen
 from foregauge.schemas import (
     ACTUAL,
     BOOLEAN,
@@ -31,7 +32,7 @@ from foregauge.schemas import (
     struct_of,
 )
 from foregauge.session import side_by_side, staged
-from foregauge.sources.layout import Span, count_by_date, layout_date, single_days
+from foregauge.sources.layout import Footprint, Span, folders_within
 from foregauge.sources.store import Store
 
 NUMBERED_FACT = struct_of(reading_id=LONG, **READING_TYPES, lead_time=LONG)
@@ -78,9 +79,7 @@ def keep_first_seen(
     """
 
     def pass_on(fact: str, batch: DataFrame) -> None:
-        def in_fact_table(dates: Iterable[str]) -> DataFrame:
-            return already_seen(FACT_TABLES[fact], single_days(dates))
-
+        in_fact_table = partial(already_seen, FACT_TABLES[fact])
         insert_new(store, FIRST_SEEN[fact], batch, ["reading_id"], also_seen=in_fact_table)
 
     with staged(readings) as cached:
@@ -89,10 +88,10 @@ def keep_first_seen(
 
 
 def add_to_curves(store: Store, arrivals: DataFrame) -> None:
-    """Remember the facts that arrived, and count the pairs that they complete."""
+    """Remember the facts that arrived, each once, and count the pairs that they complete."""
     with staged(arrivals) as cached:
         inserts = [
-            partial(insert_new, store, table, cached.where(F.col("fact") == fact), ["fetch_time"])
+            partial(insert_new, store, table, cached.where(F.col("fact") == fact))
             for fact, table in ARRIVED.items()
         ]
         side_by_side(store.spark, inserts)
@@ -100,34 +99,49 @@ def add_to_curves(store: Store, arrivals: DataFrame) -> None:
 
 
 def merge_latest(store: Store, forecasts: DataFrame) -> None:
-    """Rewrite the target dates of a batch with the newer of the stored and the arriving version."""
+    """Keep the newer of the stored and the arriving version. Of one fetch, the first reading."""
+    newest_last = ["fetch_time", F.bitwise_not("reading_id")]
     with staged(forecasts.select(LATEST_FORECAST.columns)) as batch:
-        sizes = count_by_date(LATEST_FORECAST, batch)
-        folders = folders_on(store, LATEST_FORECAST, sizes)
-        stored = store.read_folders(LATEST_FORECAST, folders)
-        earliest_arrival = F.bitwise_not("reading_id")
-        newest = facts.newest_versions(stored.union(batch), tie_break=[earliest_arrival])
-        sizes |= count_by_date(LATEST_FORECAST, stored)
-        store.replace(LATEST_FORECAST, newest, sizes, folders)
+        _rewrite(
+            store,
+            LATEST_FORECAST,
+            Footprint.of(batch, "time"),
+            lambda stored: keep_one(stored.union(batch), TARGET, newest_last, "last"),
+        )
 
 
 def update_fetch_health(store: Store, outcomes: DataFrame) -> None:
-    """Log the outcome of each request, and count the days of the batch anew from that log."""
+    """Log the outcome of each request, and count the hours of the batch anew from that log."""
     with staged(outcomes) as batch:
-        sizes = count_by_date(REQUEST_OUTCOMES, batch)
+        footprint = Footprint.of(batch, "fetch_time")
         insert_new(store, REQUEST_OUTCOMES, batch, ["fetch_time"])
-    is_touched = layout_date(FETCH_HEALTH).cast("string").isin(*sizes)
-    requests = stored_on(store, REQUEST_OUTCOMES, sizes).where(is_touched)
+    hours = _count_requests(stored_beside(store, REQUEST_OUTCOMES, footprint))
+    _rewrite(
+        store,
+        FETCH_HEALTH,
+        footprint,
+        lambda stored: unseen(stored, hours, FETCH_HEALTH.key).unionByName(hours),
+    )
+
+
+def _rewrite(
+    store: Store, table: Table, footprint: Footprint, change: Callable[[DataFrame], DataFrame]
+) -> None:
+    """Replace the folders that a batch touches by what ``change`` makes of their rows."""
+    folders = folders_within(store.listing(table).folders, footprint.spans)
+    stored = store.read_folders(table, folders)
+    sizes = footprint.rows_by_date | Footprint.of(stored, table.dated_by).rows_by_date
+    store.replace(table, change(stored), sizes, folders)
+
+
+def _count_requests(requests: DataFrame) -> DataFrame:
     collectors = requests.groupBy("fetch_time", "collector_id").agg(
         F.count("*").alias("requests"), F.count_if(~F.col("answered")).alias("failures")
     )
-    hours = collectors.groupBy("fetch_time").agg(
+    return collectors.groupBy("fetch_time").agg(
         F.sum("requests").alias("request_count"),
         F.sum("failures").alias("failed_count"),
         F.count("*").alias("collector_count"),
         (F.sum("requests") - F.count("*")).alias("rerun_count"),
         F.count_if(F.col("failures") == F.col("requests")).alias("unserved_count"),
     )
-    folders = folders_on(store, FETCH_HEALTH, sizes)
-    other_days = store.read_folders(FETCH_HEALTH, folders).where(~is_touched)
-    store.replace(FETCH_HEALTH, other_days.unionByName(hours), sizes, folders)
