@@ -47,7 +47,8 @@ def fetch(
     """Request every listed point, log all outcomes, archive the answers and return the log rows."""
     requests = forecast_requests(entries, most_locations=LOCATIONS_PER_REQUEST)
     answers = send_requests(requests, transport, first_pause_s=first_pause_s, run_at=run_at)
-    logged = store.read_folders(FETCH_LOG, store.append(FETCH_LOG, with_fetch_time(answers)).folders)
+    written = store.append(FETCH_LOG, with_fetch_time(answers))
+    logged = store.read_folders(FETCH_LOG, written.folders)
     archive_by_day(logged, store.root / DAILY_ARCHIVE_FOLDER)
     if failed := logged.where(~was_answered()).count():
         log.warning("%d requests failed; see %s", failed, store.root / FETCH_LOG.name)

@@ -75,7 +75,7 @@ def migrate(store: Store, stored: Mapping[str, DataFrame], cities: DataFrame) ->
         per_place = facts.stack_facts(stored).groupBy("fact", *PLACE)
         unknown = per_place.agg(F.count("*").alias("row_count")).join(cities, PLACE, "left_anti")
         if store.replace(PLACES_WITHOUT_CITY, unknown).count:
-            log.warning("Rows without a city are counted in %s", store.root / PLACES_WITHOUT_CITY.name)
+            log.warning("Some rows have no city; see %s", store.root / PLACES_WITHOUT_CITY.name)
 
     side_by_side(store.spark, [*[partial(copy, fact) for fact in stored], report])
 

@@ -58,7 +58,8 @@ class _Change:
         return set(self.before.folders) - set(self.now.folders)
 
     def signed_rows(self) -> DataFrame:
-        added, removed = [self.store.read_folders(self.table, f) for f in (self.added, self.removed)]
+        added = self.store.read_folders(self.table, self.added)
+        removed = self.store.read_folders(self.table, self.removed)
         return added.withColumn("sign", F.lit(1)).union(removed.withColumn("sign", F.lit(-1)))
 
     def rows_within(self, state: Listing, spans: list[Span]) -> DataFrame:
@@ -72,7 +73,8 @@ def refresh_curves(
     covered = store.listing(CURVE_SUMS)
     if not all(_can_trace(store, table, covered) for table in (actual_table, forecast_table)):
         covered = Listing()
-    actuals, forecasts = [_change(store, table, covered) for table in (actual_table, forecast_table)]
+    actuals = _change(store, actual_table, covered)
+    forecasts = _change(store, forecast_table, covered)
     if covered.exists and actuals.before == actuals.now and forecasts.before == forecasts.now:
         return
 

@@ -69,12 +69,14 @@ def upsert(store: Store, table: Table, batch: DataFrame, arrival: Sequence[str])
     with_action = table.extended(action=STRING)
     written = store.replace(with_action, merged, sizes, rewritten)
     untouched = store.read_folders(table, set(before) - set(rewritten))
-    return store.read_folders(with_action, written.folders).union(untouched.select("*", F.lit("kept")))
+    changed = store.read_folders(with_action, written.folders)
+    return changed.unionByName(untouched.withColumn("action", F.lit("kept")))
 
 
 def _merge(table: Table, stored: DataFrame, batch: DataFrame) -> DataFrame:
     values = F.struct([name for name in table.columns if name not in table.key])
-    old, new = stored.select(*table.key, values.alias("old")), batch.select(*table.key, values.alias("new"))
+    old = stored.select(*table.key, values.alias("old"))
+    new = batch.select(*table.key, values.alias("new"))
     action = F.when(F.isnull("new"), "kept").when(F.isnull("old"), "inserted").otherwise("updated")
     both = old.join(new, list(table.key), "full")
     chosen = both.withColumns({"winner": F.coalesce("new", "old"), "action": action})

@@ -27,7 +27,9 @@ def _quarantine_of(source: Table, name: str, key: str, dated_by: str | None = No
     return Table(name, source.extended(reason=STRING).schema, [key], dated_by)
 
 
-REJECTED_SNAPSHOTS = _quarantine_of(RAW_SNAPSHOTS, "rejected_snapshots", "snapshot_id", "fetched_at")
+REJECTED_SNAPSHOTS = _quarantine_of(
+    RAW_SNAPSHOTS, "rejected_snapshots", "snapshot_id", "fetched_at"
+)
 REJECTED_FILES = _quarantine_of(ARCHIVE_FILES, "rejected_files", "file_path")
 REJECTED_SERIES = _quarantine_of(LOCATION_SERIES, "rejected_series", "series_id")
 REJECTED_READINGS = _quarantine_of(RAW_READINGS, "rejected_readings", "reading_id", "fetch_time")

@@ -40,7 +40,8 @@ def error_intervals(
 
     is_original = F.col("resample") == 0
     weight = F.when(is_original, 1).otherwise(_poisson(F.col("bits")))
-    weighted = repeated.withColumn("bits", F.xxhash64("draw", "resample")).withColumn("weight", weight)
+    drawn = repeated.withColumn("bits", F.xxhash64("draw", "resample"))
+    weighted = drawn.withColumn("weight", weight)
     totals = weighted.groupBy(by, "resample").agg(
         F.sum("weight").alias("place_count"),
         F.sum(F.col("weight") * F.col("pair_count")).alias("samples_count"),

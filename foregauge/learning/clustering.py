@@ -18,7 +18,9 @@ from foregauge.session import cut_lineage
 Centre = Sequence[float]
 
 
-def k_means(points: DataFrame, features: Sequence[str], k: int, tolerance: float = 0.01) -> DataFrame:
+def k_means(
+    points: DataFrame, features: Sequence[str], k: int, tolerance: float = 0.01
+) -> DataFrame:
     """Add ``cluster`` and ``centre_distance``.
 
     There are ``k`` clusters unless there are fewer distinct points. They are numbered from 0 by
@@ -29,7 +31,8 @@ def k_means(points: DataFrame, features: Sequence[str], k: int, tolerance: float
     seeds = _starting_centres(points, features, k)
     while True:
         centres = _cluster_means(points, features, seeds)
-        outlier = _farthest(points, features, list(centres.values())) if 0 < len(centres) < k else None
+        lacks_cluster = 0 < len(centres) < k
+        outlier = _farthest(points, features, list(centres.values())) if lacks_cluster else None
         moved = max((math.dist(seeds[seed], centre) for seed, centre in centres.items()), default=0)
         if outlier is None and moved <= tolerance / 2:
             break

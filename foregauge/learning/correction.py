@@ -50,7 +50,7 @@ def fit_bias(pairs: DataFrame) -> BiasModel:
     terms = _terms()
     size = len(terms)
     values = [*terms, ORDINARY_ERROR.clamp(signed_error())]
-    named = pairs.select(*PLACE, *[value.alias(f"v{number}") for number, value in enumerate(values)])
+    named = pairs.select(*PLACE, *[value.alias(f"v{i}") for i, value in enumerate(values)])
     indexes = list(itertools.combinations_with_replacement(range(size + 1), 2))
     sums = [F.expr(f"sum(v{i} * v{j}) AS s{i}_{j}") for i, j in indexes]
     per_place = cut_lineage(named.groupBy(PLACE).agg(*sums))

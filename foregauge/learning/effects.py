@@ -20,7 +20,9 @@ def adjust_for_lead(cells: DataFrame) -> DataFrame:
     """
     cells = cut_lineage(cells)
     days, effects = _lead_effects(cells)
-    effect_of = F.map_from_arrays(F.lit(days).cast("array<long>"), F.lit(effects).cast("array<double>"))
+    effect_of = F.map_from_arrays(
+        F.lit(days).cast("array<long>"), F.lit(effects).cast("array<double>")
+    )
     explained = F.col("samples_count") * effect_of[F.col("lead_day")]
     count = F.sum("samples_count")
     return cells.groupBy("city_id").agg(

@@ -107,7 +107,9 @@ def interpolate(readings: DataFrame, measures: Sequence[str] = SCALAR_MEASURES)
         return F.when(F.isnull(name), earlier + (later - earlier) * share)
 
     estimated = timed.withColumns({f"{name}_estimate": estimate(name) for name in measures})
-    filled = estimated.withColumns({name: F.coalesce(name, f"{name}_estimate") for name in measures})
+    filled = estimated.withColumns(
+        {name: F.coalesce(name, f"{name}_estimate") for name in measures}
+    )
     count = _count_true({name: F.isnotnull(f"{name}_estimate") for name in measures})
     return filled.select(*readings.columns, count.alias("filled_count"))
 

@@ -52,4 +52,5 @@ def _with_slices(rows: DataFrame, value: str) -> DataFrame:
     cuts = sorted(set(quantiles)) or [0.0]
     buckets = Bucketizer(splits=[-math.inf, *cuts, math.inf], inputCol=value, outputCol="bucket")
     bucketed = buckets.transform(rows).withColumn("on_cut", F.col(value).isin(cuts))
-    return bucketed.withColumn("slice", (2 * F.col("bucket")).cast("int") - F.col("on_cut").cast("int"))
+    number = 2 * F.col("bucket").cast("int") - F.col("on_cut").cast("int")
+    return bucketed.withColumn("slice", number)

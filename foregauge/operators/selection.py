@@ -32,7 +32,8 @@ def keep_one_and_count(
     """
     choose = {"first": F.min_by, "last": F.max_by}[keep]
     others = F.struct([name for name in rows.columns if name not in key])
-    chosen = rows.groupBy(*key).agg(choose(others, order).alias("one"), F.count("*").alias(count_as))
+    count = F.count("*").alias(count_as)
+    chosen = rows.groupBy(*key).agg(choose(others, order).alias("one"), count)
     return chosen.select(*key, "one.*", count_as).select(*rows.columns, count_as)
 
 

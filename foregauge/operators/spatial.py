@@ -172,7 +172,8 @@ def _neighbouring(cells: DataFrame, reach: float) -> DataFrame:
     Only so many cells fit around another, so the pairs grow no faster than the cells.
     """
     side = 2 * reach
-    ones = _with_cells_around(cells.select(F.struct("*").alias("one")), F.col("one.low"), reach, side)
+    packed = cells.select(F.struct("*").alias("one"))
+    ones = _with_cells_around(packed, F.col("one.low"), reach, side)
     others = cells.select(F.struct("*").alias("other"), _cell(F.col("low"), side).alias("cell"))
     return ones.join(others, "cell").where(F.col("one.cell") < F.col("other.cell"))
 

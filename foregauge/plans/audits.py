@@ -93,7 +93,8 @@ def reconcile_archive(spark: SparkSession, data_dir: str) -> DataFrame:
     nearby = {}
     for fact, hours in {ACTUAL: fetch_hours.widened(1), FORECAST: fetch_hours}.items():
         table = FACT_TABLES[fact]
-        nearby[fact] = hours.thin_out(read_table(spark, data_dir, table, hours.spans), table.dated_by)
+        rows = read_table(spark, data_dir, table, hours.spans)
+        nearby[fact] = hours.thin_out(rows, table.dated_by)
 
     # An actual has no version: it is looked up by place and hour, whichever fetch it came from.
     version = F.when(F.col("fact") == ACTUAL, F.col("time")).otherwise(F.col("fetch_time"))
@@ -101,7 +102,8 @@ def reconcile_archive(spark: SparkSession, data_dir: str) -> DataFrame:
     stored = facts.stack_facts(nearby).select(
         *TARGET, "fact", version.alias("version"), F.struct(MEASURES).alias("stored")
     )
-    compared = kinds.withColumn("version", version).join(stored, [*TARGET, "version", "fact"], "left")
+    key = [*TARGET, "version", "fact"]
+    compared = kinds.withColumn("version", version).join(stored, key, "left")
     same = F.struct(MEASURES) == F.col("stored")
     return compared.groupBy("file_path", "fetch_time").agg(
         F.count("time").alias("reading_count"),

@@ -80,7 +80,9 @@ def partitioned_archive(
     archive_dir = open_store(spark, output_dir).root / archiving.DAILY_ARCHIVE_FOLDER
     archiving.archive_by_day(read_table(spark, data_dir, RAW_SNAPSHOTS), archive_dir)
     entries = read_daily_archive(spark, archive_dir)
-    return entries.select("snapshot_id", "collector_id", "fetch_time", *DAY_FOLDERS, *_body_digest())
+    return entries.select(
+        "snapshot_id", "collector_id", "fetch_time", *DAY_FOLDERS, *_body_digest()
+    )
 
 
 def _body_digest() -> list[Column]:

@@ -114,7 +114,8 @@ def resume_interrupted_load(
     loading.load_readings(store, readings)
     moments["rows_after"] = loading.stored_facts(store)
 
-    by_date = stack(moments, "moment").groupBy("fact", F.col("time").cast("date").alias("target_date"))
+    target_date = F.col("time").cast("date").alias("target_date")
+    by_date = stack(moments, "moment").groupBy("fact", target_date)
     return by_date.agg(*[F.count_if(F.col("moment") == name).alias(name) for name in moments])
 
 

@@ -90,9 +90,9 @@ def skill_against_persistence(
 def daily_extremes_error(spark: SparkSession, data_dir: str) -> DataFrame:
     """The error of forecast daily highs and lows by days ahead, over days with all 24 hours."""
     inputs = Inputs(spark, data_dir)
-    day = F.col("time").cast("date")
-    ahead = inputs.forecasts.withColumn("days_ahead", F.datediff(day, F.col("fetch_time").cast("date")))
-    predicted = _whole_days(ahead.where(F.col("days_ahead") >= 1), [*SERIES, "days_ahead"], "predicted")
+    days_ahead = F.datediff(F.col("time").cast("date"), F.col("fetch_time").cast("date"))
+    ahead = inputs.forecasts.withColumn("days_ahead", days_ahead).where(days_ahead >= 1)
+    predicted = _whole_days(ahead, [*SERIES, "days_ahead"], "predicted")
     compared = predicted.join(_whole_days(inputs.actuals, PLACE, "actual"), [*PLACE, "day"])
     errors = [
         F.avg(F.abs(F.col(f"predicted_{end}") - F.col(f"actual_{end}"))).alias(f"{end}_mae")

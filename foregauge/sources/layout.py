@@ -79,8 +79,10 @@ def into_folders(table: Table, rows: DataFrame, sizes: Mapping[date, int]) -> Da
     shared = shared_folders(sizes)
     if not shared:
         return by_date
-    calendar = pa.table({LAYOUT_DATE: list(shared), "shared_folder": list(shared.values())})
-    placed = by_date.join(F.broadcast(rows.sparkSession.createDataFrame(calendar)), LAYOUT_DATE, "left")
+    calendar = rows.sparkSession.createDataFrame(
+        pa.table({LAYOUT_DATE: list(shared), "shared_folder": list(shared.values())})
+    )
+    placed = by_date.join(F.broadcast(calendar), LAYOUT_DATE, "left")
     folder = F.coalesce("shared_folder", F.col(LAYOUT_DATE).cast(STRING))
     return placed.select(*rows.columns, folder.alias(LAYOUT_DATE))
 

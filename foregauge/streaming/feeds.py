@@ -27,7 +27,8 @@ def read_feed(
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
     # The file source takes a folder or a pattern, so a single file is given as a pattern.
-    return reader.parquet(folder / (f"{{{name}}}" if folder.has_file(name) else name), recursiveFileLookup=True)
+    source = f"{{{name}}}" if folder.has_file(name) else name
+    return reader.parquet(folder / source, recursiveFileLookup=True)
 
 
 def run_stream(name: str, stream: DataFrame, store: Store, sink: Sink, every: str | None) -> None:
