@@ -11,7 +11,7 @@ from foregauge.functions.labels import archive_file_name
 from foregauge.jobs.keyed import stored_beside, upsert
 from foregauge.operators.cities import forecast_requests
 from foregauge.operators.responses import was_answered, with_fetch_time
-from foregauge.operators.selection import unseen
+from foregauge.operators.selection import keep_one, unseen
 from foregauge.schemas import INT, LONG, RAW_SNAPSHOTS, STRING, TIMESTAMP, Table, struct_of
 from foregauge.sources.archive import append_to_daily_archive, read_daily_archive
 from foregauge.sources.layout import Footprint
@@ -59,8 +59,9 @@ def archive_by_hour(store: Store, snapshots: DataFrame) -> None:
     """Keep each collector's last answer of every hour. A replayed older one replaces nothing."""
     key = list(HOURLY_ARCHIVE.key)
     answers = with_fetch_time(snapshots.where(was_answered()))
+    lasts = keep_one(answers, key, ["snapshot_id"], "last")
     archived = stored_beside(store, HOURLY_ARCHIVE, Footprint.of(snapshots, "fetched_at"))
-    compared = answers.join(archived.select(*key, F.col("snapshot_id").alias("kept")), key, "left")
+    compared = lasts.join(archived.select(*key, F.col("snapshot_id").alias("kept")), key, "left")
     newer = compared.where(F.isnull("kept") | (F.col("snapshot_id") > F.col("kept")))
     named = newer.withColumn("file_name", archive_file_name(F.col("fetch_time")))
     upsert(store, HOURLY_ARCHIVE, named.select(HOURLY_ARCHIVE.columns), ["snapshot_id"])

@@ -49,7 +49,7 @@ CITY_ACTUALS = Table(
 CITY_FORECASTS = Table(
     "city_forecast",
     _schema(FORECAST),
-    key=["city_id", "target_time", "fetch_time"],
+    key=["city_id", "fetch_time", "target_time"],
     dated_by="fetch_time",
     row_id="id",
 )
@@ -93,7 +93,7 @@ def load_strictly(store: Store, readings: DataFrame, cities: DataFrame) -> dict[
     )
     located = with_city(cleaning.without_nan(readings), cities, ["city_id"])
     checked = located.withColumn("reason", reason)
-    version = ["city_id", "time", "fetch_time"]
+    version = ["city_id", "fetch_time", "time"]
     unique = facts.with_lead_time(keep_one(accepted(checked).drop(*PLACE), version, ["reading_id"]))
 
     with staged(facts.mark_nearest_lead(unique, ["city_id"])) as marked:

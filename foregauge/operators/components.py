@@ -7,6 +7,7 @@ passes grows with the logarithm of the longest chain, and the number of edges ne
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from foregauge.operators.lookup import look_up
 from foregauge.session import write_out
 
 
@@ -24,31 +25,28 @@ def connected_components(links: DataFrame) -> DataFrame:
     return edges
 
 
-def _both_ways(edges: DataFrame) -> DataFrame:
-    return edges.union(edges.select("root", "node"))
-
-
-def _with_lowest(edges: DataFrame, downward: DataFrame) -> DataFrame:
-    """Add the smallest of each node and its neighbours: a join, so that a hub is not one task."""
-    lowest = downward.groupBy("node").agg(F.min("root").alias("lowest"))
-    return edges.join(lowest, "node", "left").withColumn("lowest", F.coalesce("lowest", "node"))
+def _lowest_neighbours(edges: DataFrame) -> DataFrame:
+    return edges.groupBy("node").agg(F.min("root").alias("lowest"))
 
 
 def _large_star(edges: DataFrame) -> DataFrame:
-    """Point each node's larger neighbours at its smallest one."""
-    upward = edges.select(F.col("root").alias("node"), F.col("node").alias("larger"))
-    return _with_lowest(upward, edges).select("larger", "lowest").toDF("node", "root")
+    """Point each node's larger neighbours at its smallest one. A hub can have very many."""
+    upward = edges.select("root", "node").toDF("node", "larger")
+    found = look_up(upward, _lowest_neighbours(edges), ["node"], spread_by=["larger"])
+    return found.select("larger", F.coalesce("lowest", "node")).toDF("node", "root")
 
 
 def _small_star(edges: DataFrame) -> DataFrame:
     """Point each node and its smaller neighbours at the smallest of them."""
     moved = F.when(F.col("root") == F.col("lowest"), F.col("node")).otherwise(F.col("root"))
-    return _with_lowest(edges, edges).select(moved, "lowest").toDF("node", "root").distinct()
+    found = edges.join(_lowest_neighbours(edges), "node")
+    return found.select(moved, "lowest").toDF("node", "root").distinct()
 
 
 def _are_stars(edges: DataFrame) -> bool:
     """Whether every node that has a smaller neighbour has no other."""
-    around = _both_ways(edges).groupBy("node").agg(
+    both_ways = edges.union(edges.select("root", "node"))
+    around = both_ways.groupBy("node").agg(
         F.count("*").alias("degree"), F.max(F.col("root") < F.col("node")).alias("has_smaller")
     )
     return around.where(F.col("has_smaller") & (F.col("degree") > 1)).isEmpty()

@@ -9,14 +9,13 @@ from pyspark.sql import functions as F
 from foregauge.session import cut_lineage, task_count
 
 BROADCAST_LIMIT_BYTES = 64 * 2**20
-BYTES_PER_FIELD = 16
+BYTES_PER_FIELD = 8
 
 
 def measured_bytes(rows: DataFrame) -> int:
-    """The size in memory of rows of numbers and texts, counted rather than estimated."""
-    texts = [F.sum(F.octet_length(name)) for name, kind in rows.dtypes if kind == "string"]
-    count, *text_bytes = rows.agg(F.count("*"), *texts).first()
-    return count * len(rows.columns) * BYTES_PER_FIELD + sum(size or 0 for size in text_bytes)
+    """The size of the rows, counted rather than estimated: compressed files say little about it."""
+    size = F.octet_length(F.to_json(F.struct("*"))) + BYTES_PER_FIELD * len(rows.columns)
+    return rows.agg(F.sum(size)).first()[0] or 0
 
 
 def look_up(

@@ -24,27 +24,28 @@ def with_ranks(
     it are added. A value with very many ties becomes a cut and gets a slice of its own, in
     which all ranks are 1, so ``spread_ties_by`` can share that slice between tasks.
     """
-    ranked = _with_slices(cut_lineage(rows), value)
-    spread = [F.when(F.col("on_cut"), F.col(spread_ties_by))] if spread_ties_by else []
-    in_slice = Window.partitionBy("group", "slice", *spread).orderBy(value)
-    up_to_slice = Window.partitionBy("group").orderBy("slice")
+    sliced = _with_slices(cut_lineage(rows), value)
+    apart = [F.when(F.col("on_cut"), F.col(spread_ties_by))] if spread_ties_by else []
+    in_slice = Window.partitionBy("part", *apart).orderBy(value)
 
-    sliced = ranked
+    ranked = sliced
     for name, within in groups.items():
-        group = F.struct(F.isnull("slice").alias("unranked"), *within).alias("group")
-        sizes = sliced.groupBy(group, "slice").count()
-        offsets = sizes.select(
-            "group", "slice", (F.sum("count").over(up_to_slice) - F.col("count")).alias("offset")
-        )
-        ranked = (
-            ranked.select("*", group)
-            .join(offsets, ["group", "slice"])
-            .withColumn(name, F.col("offset") + F.rank().over(in_slice))
-            .drop("group", "offset")
-        )
+        part = F.struct(*within, "slice").alias("part")
+        locally = ranked.select("*", part).withColumn(name, F.rank().over(in_slice))
+        # The window comes first: after the join it would reuse a shuffle that gathers the ties.
+        placed = locally.join(_rows_before(sliced, within).select(part, "offset"), "part")
+        ranked = placed.withColumn(name, F.col("offset") + F.col(name)).drop("part", "offset")
     return ranked.select(*rows.columns, *groups)
 
 
+def _rows_before(sliced: DataFrame, within: Sequence[str]) -> DataFrame:
+    """The ``offset`` of each slice of a group. A group has one row per slice here, so few."""
+    sizes = sliced.groupBy(*within, "slice").count()
+    # Every count is positive; the test only gives the window a key when there are no groups.
+    up_to_slice = Window.partitionBy(F.col("count") > 0, *within).orderBy("slice")
+    return sizes.withColumn("offset", F.sum("count").over(up_to_slice) - F.col("count"))
+
+
 def _with_slices(rows: DataFrame, value: str) -> DataFrame:
     """Add ``slice``, which never falls as the value rises, and ``on_cut``."""
     count = max(2, task_count(rows.sparkSession))

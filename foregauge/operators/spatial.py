@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 
 from foregauge.functions.sphere import AXES, chord_to_metres, distance_m, metres_to_chord, position
 from foregauge.operators.components import connected_components
+from foregauge.operators.lookup import look_up
 from foregauge.schemas import PLACE
 from foregauge.session import write_out
 
@@ -43,18 +44,19 @@ def nearest_within(
     offers = []
     while True:
         members = members.withColumn("cell", _cell(F.col("spot"), side))
-        cells = _summarise(members)
         is_crowded = (F.col("size") > small_cell) & F.lit(side > SLACK_M)
-        opened = members.join(cells.where(~is_crowded), "cell", "left_semi")
+        crowded = _summarise(members).where(is_crowded)
+        is_done = crowded.isEmpty()
+        opened = members if is_done else _marked(members, crowded).where(~F.col("marked"))
         offers.append(probes.join(opened, "cell").select("origin", _offer(F.col("point"))))
-        if cells.where(is_crowded).isEmpty():
+        if is_done:
             break
 
-        judged = write_out(_judge_probes(probes, cells.where(is_crowded), radius_m))
+        judged = write_out(_judge_probes(probes, crowded, radius_m))
         offers.append(judged.select("origin", "best"))
         promising = judged.where("may_be_better").select("origin", "spot", "cell")
         side /= DIVISION
-        members = write_out(members.join(promising.select("cell").distinct(), "cell", "left_semi"))
+        members = write_out(_marked(members, promising).where("marked").drop("marked"))
         parts = members.select("cell", _cell(F.col("spot"), side).alias("part")).distinct()
         probes = promising.join(parts, "cell").select("origin", "spot", F.col("part").alias("cell"))
 
@@ -88,7 +90,7 @@ def _judge_probes(probes: DataFrame, cells: DataFrame, radius_m: int) -> DataFra
     bound = _least_metres(F.col("spot"), F.col("spot"), F.col("low"), F.col("high"))
     at_best = F.struct(bound.alias("distance_m"), F.col("anchor.city_id"))
     may_be_better = (bound <= radius_m) & (at_best < F.col("best"))
-    compared = probes.join(cells, "cell").withColumn("best", best)
+    compared = look_up(probes, cells, ["cell"], ["origin"], "inner").withColumn("best", best)
     return compared.select("origin", "spot", "cell", "best", may_be_better.alias("may_be_better"))
 
 
@@ -113,8 +115,9 @@ def _linked_homes(points: DataFrame, link_m: int, side: float, small_cell: int)
 
         side /= DIVISION
         involved = crowded.select(F.explode(F.array("one.cell", "other.cell")).alias("cell"))
-        remaining = members.join(involved, "cell", "left_semi").withColumn("whole", F.col("cell"))
-        members = write_out(remaining.withColumn("cell", _cell(F.col("spot"), side)))
+        remaining = _marked(members, involved).where("marked").drop("marked")
+        divided = {"whole": F.col("cell"), "cell": _cell(F.col("spot"), side)}
+        members = write_out(remaining.withColumns(divided))
         parts = _summarise(members, ["whole", "home"])
         pairs = _open_both(crowded, parts.select("whole", F.struct("*")))
 
@@ -157,6 +160,12 @@ def _summarise(members: DataFrame, carry: Sequence[str] = ()) -> DataFrame:
     )
 
 
+def _marked(members: DataFrame, chosen: DataFrame) -> DataFrame:
+    """Add ``marked``: whether a member's cell, which may hold very many, is among the chosen."""
+    marks = chosen.select("cell", F.lit(True).alias("marked")).distinct()
+    return look_up(members, marks, ["cell"], ["point"]).fillna({"marked": False})
+
+
 def _with_cells_around(rows: DataFrame, spot: Column, reach: float, side: float) -> DataFrame:
     """Repeat each row for every ``cell`` within reach: eight, if cells are twice that wide."""
     around = rows

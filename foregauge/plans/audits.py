@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from foregauge.functions.clock import whole_hours_between
 from foregauge.functions.labels import fetch_time_in_path
 from foregauge.operators import cleaning, facts, responses, spatial
+from foregauge.operators.lookup import look_up
 from foregauge.operators.profiling import estimate_distinct, profile
 from foregauge.operators.selection import keep_one, stack
 from foregauge.operators.timeline import find_gaps
@@ -133,11 +134,12 @@ def group_drifted_places(spark: SparkSession, data_dir: str, link_m: int = 3_000
     inputs = Inputs(spark, data_dir)
     seen = inputs.cities.unionByName(inputs.all_facts.select(PLACE), allowMissingColumns=True)
     places = write_out(seen.groupBy(PLACE).agg(F.min("city_id").alias("own_city_id")))
-    members = spatial.group_by_links(places, link_m)
+    members = write_out(spatial.group_by_links(places, link_m))
     groups = members.groupBy("group").agg(
         F.min(F.struct(PLACE)).alias("first"),
         F.count("*").alias("group_size"),
         F.min("own_city_id").alias("city_id"),
     )
     named_after = [F.col(f"first.{name}").alias(f"group_{name}") for name in PLACE]
-    return members.join(groups, "group").select(*PLACE, *named_after, "group_size", "city_id")
+    grouped = look_up(members, groups, ["group"], spread_by=PLACE)
+    return grouped.select(*PLACE, *named_after, "group_size", "city_id")

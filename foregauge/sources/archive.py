@@ -1,8 +1,11 @@
 """The raw archive: responses as the service sent them, kept so that they can be replayed."""
 
+import gzip
+import zlib
 from collections.abc import Container
 from datetime import date
 
+import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -18,20 +21,26 @@ EXACT_CLOCK = {"timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"}
 def read_file_tree(spark: SparkSession, root: str) -> DataFrame:
     """Every file under ``root`` as ``file_path`` and ``body``: whole, and decompressed.
 
-    A file that cannot be decompressed keeps its row, with a null body, so that it is reported.
-    Spark lists neither empty files nor those whose names begin with a dot or an underscore.
+    A damaged gzip file keeps its row, with a null body, so that it is reported. Spark's text
+    reader could only fail on it or skip it silently. Spark lists neither empty files nor those
+    whose names begin with a dot or an underscore.
     """
-    prefix = Folder(spark, root).absolute_path()
-    uri_path = F.parse_url(F.col("_metadata.file_path"), F.lit("PATH"))
-    path = F.url_decode(F.replace(uri_path, F.lit("+"), F.lit("%2B")))
-    file_path = F.substr(path, F.lit(len(prefix) + 2)).alias("file_path")
 
-    def reader():
-        return spark.read.options(recursiveFileLookup=True, ignoreCorruptFiles=True)
-
-    listed = reader().format("binaryFile").load(root).select(file_path)
-    bodies = reader().text(root, wholetext=True).select(file_path, F.col("value").alias("body"))
-    return listed.join(bodies, "file_path", "left")
+    def unpack(content: bytes | None) -> bytes | None:
+        try:
+            return content and gzip.decompress(content)
+        except (OSError, EOFError, zlib.error):
+            return None
+
+    @F.pandas_udf("binary")
+    def unpack_all(contents: pd.Series) -> pd.Series:
+        return contents.map(unpack)
+
+    is_packed, content = F.col("path").endswith(".gz"), F.col("content")
+    body = F.when(is_packed, unpack_all(F.when(is_packed, content))).otherwise(content)
+    file_path = F.substr("path", F.lit(len(Folder(spark, root).url()) + 2))
+    files = spark.read.load(root, format="binaryFile", recursiveFileLookup=True)
+    return files.select(file_path.alias("file_path"), body.cast("string").alias("body"))
 
 
 def append_to_daily_archive(snapshots: DataFrame, archive_dir: str) -> None:

@@ -16,9 +16,9 @@ class Folder:
     def __truediv__(self, name: str) -> str:
         return f"{self.path}/{name}"
 
-    def absolute_path(self) -> str:
-        """The path without scheme and host, resolved against the working directory."""
-        return self._fs.makeQualified(self._at("")).toUri().getPath()
+    def url(self) -> str:
+        """The path as Spark reports it: absolute, and with its scheme."""
+        return self._fs.makeQualified(self._at("")).toString().rstrip("/")
 
     def has(self, name: str) -> bool:
         return self._fs.exists(self._at(name))

@@ -7,6 +7,7 @@ Everything that is collected or broadcast here is bounded by the calendar, not b
 
 import bisect
 import itertools
+import math
 from collections import Counter
 from collections.abc import Iterable, Mapping
 from dataclasses import dataclass
@@ -18,6 +19,7 @@ from pyspark.sql import functions as F
 
 from foregauge.functions.clock import EPOCH, HOURS_PER_DAY, epoch_hour
 from foregauge.schemas import STRING, Table
+from foregauge.session import task_count
 
 LAYOUT_DATE = "layout_date"
 MOST_ROWS_IN_SHARED_FOLDER = 1_000_000
@@ -72,10 +74,11 @@ def layout_date(table: Table) -> Column:
 def into_folders(table: Table, rows: DataFrame, sizes: Mapping[date, int]) -> DataFrame:
     """Bring each date's rows together and name their folder in ``layout_date``.
 
-    Rebalancing merges small dates and splits large ones, so a busy date is not one task. Only
-    dates that ``sizes`` shows to be small share a folder.
+    A date that ``sizes`` shows to be busy is cut into slices, and only dates that it shows to be
+    quiet share a folder. Rebalancing then merges small tasks and splits any that are still large.
     """
-    by_date = rows.select("*", layout_date(table)).hint("rebalance", LAYOUT_DATE)
+    sliced = rows.select("*", layout_date(table), _slice(table, rows, sizes).alias("slice"))
+    by_date = sliced.hint("rebalance", LAYOUT_DATE, "slice").drop("slice")
     shared = shared_folders(sizes)
     if not shared:
         return by_date
@@ -121,3 +124,12 @@ def folders_within(folders: Iterable[str], spans: Iterable[Span]) -> list[str]:
         return started > 0 and reaches[started - 1] >= first
 
     return [folder for folder in folders if is_within(folder)]
+
+
+def _slice(table: Table, rows: DataFrame, sizes: Mapping[date, int]) -> Column:
+    """Divides dates with more than a task's share of the rows, and keeps each series whole."""
+    share = sum(sizes.values()) / task_count(rows.sparkSession)
+    busy = [day for day, size in sizes.items() if size > share]
+    slices = max((math.ceil(2 * sizes[day] / share) for day in busy), default=1)
+    series = table.key[:-1] or rows.columns[:1]
+    return F.when(layout_date(table).isin(busy), F.pmod(F.hash(*series), slices))

@@ -21,7 +21,7 @@ def export_name(table: Table) -> str:
 
 def has_table(spark: SparkSession, data_dir: str, table: Table) -> bool:
     store = Store(spark, data_dir)
-    return store.root.has(export_name(table)) or store.exists(table)
+    return store.exists(table) or _is_only_exported(store, table)
 
 
 def read_table(
@@ -33,7 +33,7 @@ def read_table(
     dates may remain.
     """
     store = Store(spark, data_dir)
-    if not store.exists(table) and store.root.has(export_name(table)):
+    if _is_only_exported(store, table):
         reader = spark.read.schema(table.schema)
         return reader.parquet(store.root / export_name(table), recursiveFileLookup=True)
     return store.read(table, spans)
@@ -89,5 +89,10 @@ def run_sql(
     return spark.sql(sql, args=[_bound(value) for value in values])
 
 
+def _is_only_exported(store: Store, table: Table) -> bool:
+    """An export is out of date once a store beside it has the table, or has dropped it."""
+    return not store.listing(table).number and store.root.has(export_name(table))
+
+
 def _bound(value: object) -> object:
     return timestamp_literal(value) if isinstance(value, datetime) else value

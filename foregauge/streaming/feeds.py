@@ -4,7 +4,7 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from foregauge.schemas import Table
+from foregauge.schemas import RAW_SNAPSHOTS, Table
 from foregauge.sources.files import Folder
 from foregauge.sources.store import Store
 from foregauge.sources.tables import export_name
@@ -23,12 +23,16 @@ def read_feed(
     No file is too old: by default Spark would skip those a week older than the newest.
     """
     folder, name = Folder(spark, data_dir), export_name(table)
+    if folder.has_file(name):
+        # The file source takes a folder or a pattern, so a single file is given as a pattern.
+        name = "{" + name + "}"
+    elif table is RAW_SNAPSHOTS and not folder.has(name):
+        # The fetch only ever adds files to its stored log, so that can be followed as well.
+        name = table.name
     reader = spark.readStream.schema(table.schema).option("maxFileAge", "36500d")
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    # The file source takes a folder or a pattern, so a single file is given as a pattern.
-    source = f"{{{name}}}" if folder.has_file(name) else name
-    return reader.parquet(folder / source, recursiveFileLookup=True)
+    return reader.parquet(folder / name, recursiveFileLookup=True)
 
 
 def run_stream(name: str, stream: DataFrame, store: Store, sink: Sink, every: str | None) -> None:

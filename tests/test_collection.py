@@ -12,7 +12,7 @@ import pytest
 
 from foregauge.jobs import archiving
 from foregauge.operators.cities import forecast_requests
-from foregauge.plans import collection, loads
+from foregauge.plans import collection, loads, streams
 from foregauge.schemas import CITY_CONFIG, MEASURES, RAW_SNAPSHOTS
 from foregauge.sources.archive import read_daily_archive, read_file_tree
 from foregauge.sources.service import http_transport, send_requests
@@ -87,6 +87,7 @@ def test_fetched_responses_are_numbered_archived_and_loadable(spark, store):
     assert values(archived, "fetched_at") == [at(5.25), at(5.75)]
     facts = loads.run_etl(spark, store.root.path, store.root.path)
     assert values(facts, "fact", "temperature_2m") == [("actual", 1.0), ("forecast", 1.0)]
+    assert_same_table(streams.stream_ingest(spark, store.root.path), facts)
 
 
 def test_only_a_newer_answer_replaces_the_entry_of_its_hour(spark, store):
