@@ -8,7 +8,7 @@ share a name are pooled.
 
 from datetime import date, datetime
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from foregauge.functions import labels
@@ -20,6 +20,7 @@ from foregauge.functions.errors import (
     pooled_error_and_samples,
     signed_error,
 )
+from foregauge.jobs.city_keyed import CITY_ACTUALS, CITY_FORECASTS
 from foregauge.operators import pairing
 from foregauge.operators.cities import CITY_COLUMNS, named, only_at
 from foregauge.plans.inputs import Inputs
@@ -126,14 +127,18 @@ def forecast_error(spark: SparkSession, data_dir: str, measure: str = TEMPERATUR
     """The error of every forecast version of any lead, by city id. Positive means too high."""
     inputs = Inputs(spark, data_dir)
     actuals = inputs.at_cities(inputs.actuals)
-    return pairing.pair(actuals, inputs.forecasts, measure, carry=["city_id"]).select(
-        "city_id",
-        F.col("lead_time").alias("lead_time_hours"),
-        "predicted",
-        "actual",
-        signed_error().alias("error"),
-        absolute_error().alias("abs_error"),
+    pairs = pairing.pair(actuals, inputs.forecasts, measure, carry=["city_id"])
+    return pairs.select("city_id", F.col("lead_time").alias("lead_time_hours"), *_errors())
+
+
+def pair_by_city_id(spark: SparkSession, data_dir: str, measure: str = TEMPERATURE) -> DataFrame:
+    """The rows of ``forecast_error`` with their key, from a store's city-keyed fact tables."""
+    actuals = read_table(spark, data_dir, CITY_ACTUALS).select(
+        "city_id", F.col("observed_time").alias("target_time"), F.col(measure).alias("actual")
     )
+    forecasts = read_table(spark, data_dir, CITY_FORECASTS).withColumn("predicted", F.col(measure))
+    pairs = forecasts.join(actuals, ["city_id", "target_time"])
+    return pairs.select("city_id", "target_time", "fetch_time", "lead_time_hours", *_errors())
 
 
 def error_by_horizon(spark: SparkSession, data_dir: str, measure: str = TEMPERATURE) -> DataFrame:
@@ -161,6 +166,11 @@ def headline_errors(spark: SparkSession, data_dir: str, measure: str = TEMPERATU
     return by_city.fillna(0, [f"samples_{lead}h" for lead in HEADLINE_LEADS])
 
 
+def _errors() -> list[Column | str]:
+    signed, absolute = signed_error().alias("error"), absolute_error().alias("abs_error")
+    return ["predicted", "actual", signed, absolute]
+
+
 def _curve(spark: SparkSession, data_dir: str, city_name: str, measure: str) -> DataFrame:
     inputs = Inputs(spark, data_dir)
     at_city = only_at(named(inputs.cities, city_name))

@@ -16,11 +16,14 @@ from foregauge.plans.inputs import Inputs
 from foregauge.schemas import (
     ACTUAL,
     ARCHIVE_FILES,
+    CITY_CONFIG,
     FACT_TABLES,
     FORECAST,
     MEASURES,
     PLACE,
+    RAW_SNAPSHOTS,
     TARGET,
+    TEMPERATURE,
     VERSION,
 )
 from foregauge.session import write_out
@@ -62,7 +65,6 @@ def verification_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     inputs = Inputs(spark, data_dir)
     hours = inputs.forecasts.where(facts.looks_ahead()).groupBy(TARGET).count()
     observed = inputs.actuals.select(*TARGET, F.lit(True).alias("verified"))
-    newest = inputs.actuals.groupBy(PLACE).agg(F.max("time").alias("newest_actual"))
     state = (
         F.when(F.col("verified"), "verified")
         .when(F.col("time") < F.col("newest_actual"), "missed")
@@ -72,12 +74,57 @@ def verification_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
         F.sum(F.when(state == name, F.col("count")).otherwise(0)).alias(f"{name}_count")
         for name in ("verified", "missed", "pending")
     ]
-    judged = hours.join(observed, TARGET, "left").join(newest, PLACE, "left")
+    judged = hours.join(observed, TARGET, "left").join(inputs.newest_actuals, PLACE, "left")
     counts = judged.groupBy(PLACE).agg(F.sum("count").alias("forecast_count"), *by_state)
     located = inputs.cities.select(*PLACE, "city_id").join(counts, PLACE, "right")
     return located.withColumn("verified_share", F.col("verified_count") / F.col("forecast_count"))
 
 
+def actual_spikes(
+    spark: SparkSession, data_dir: str, jump: float = 10.0, measure: str = TEMPERATURE
+) -> DataFrame:
+    """Actuals that lie more than ``jump`` above or below both neighbouring hours.
+
+    A clamped outlier passes the range rules, yet spoils the score of every forecast for its hour.
+    Each value is sent to its two neighbours, so no window has to hold a place's history.
+    """
+    measured = Inputs(spark, data_dir).actuals.where(F.isnotnull(measure))
+    shared = measured.withColumn("shift", F.explode(F.lit([-1, 0, 1])))
+    receiver = F.col("time") + F.make_dt_interval(hours="shift")
+    values = [
+        F.max(F.when(F.col("shift") == shift, F.col(measure))).alias(name)
+        for name, shift in {"value_before": 1, "value": 0, "value_after": -1}.items()
+    ]
+    hours = shared.groupBy(*PLACE, receiver.alias("time")).agg(*values)
+    rise, fall = F.col("value") - F.col("value_before"), F.col("value") - F.col("value_after")
+    return hours.where(((rise > jump) & (fall > jump)) | ((rise < -jump) & (fall < -jump)))
+
+
+def response_completeness(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per sound response, how many of its collector's places it lacks, and how many it adds.
+
+    Both at once suggest that the service's grid has moved, before any report loses a city to it.
+    """
+    listing = ["collector_id", *PLACE]
+    listed = read_table(spark, data_dir, CITY_CONFIG).select(listing).dropna().distinct()
+    checked = responses.check_snapshots(read_table(spark, data_dir, RAW_SNAPSHOTS))
+    locations = responses.explode_locations(responses.accepted(checked))
+    answered = locations.select("snapshot_id", "fetch_time", *listing).distinct()
+
+    compared = answered.join(listed.withColumn("is_listed", F.lit(True)), listing, "left")
+    counts = compared.groupBy("snapshot_id", "collector_id", "fetch_time").agg(
+        F.count("*").alias("place_count"), F.count("is_listed").alias("found")
+    )
+    list_sizes = listed.groupBy("collector_id").count()
+    sized = look_up(counts, list_sizes, ["collector_id"], spread_by=["snapshot_id"])
+    return sized.withColumns(
+        {
+            "missing_count": F.coalesce("count", F.lit(0)) - F.col("found"),
+            "unlisted_count": F.col("place_count") - F.col("found"),
+        }
+    ).drop("count", "found")
+
+
 def reconcile_archive(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per archived file, how many of its readings are stored the same, differently or not at all.
 

@@ -5,6 +5,7 @@ The two spatial statements measure every distance, which only small tables allow
 
 from foregauge.plans.inputs_sql import (
     DECODED_FILES,
+    DECODED_SNAPSHOTS,
     READINGS,
     STORED_FACTS,
     USABLE_READINGS,
@@ -70,6 +71,30 @@ LEFT JOIN dim_cities USING (latitude, longitude)
 WHERE f.lead_time > 0 GROUP BY latitude, longitude, city_id
 """
 
+ACTUAL_SPIKES = """
+SELECT latitude, longitude, a.time, b.temperature_2m AS value_before, a.temperature_2m AS value,
+    c.temperature_2m AS value_after
+FROM fact_actual a
+JOIN fact_actual b USING (latitude, longitude) JOIN fact_actual c USING (latitude, longitude)
+WHERE b.time = a.time - INTERVAL 1 HOUR AND c.time = a.time + INTERVAL 1 HOUR
+    AND abs(value - value_before) > 10 AND abs(value - value_after) > 10
+    AND (value > value_before) = (value > value_after)
+"""
+
+RESPONSE_COMPLETENESS = f"""
+WITH {DECODED_SNAPSHOTS}, answered AS (
+    SELECT source AS snapshot_id, fetch_time, list(DISTINCT [latitude, longitude]) AS places
+    FROM sound_locations GROUP BY ALL
+), lists AS (
+    SELECT collector_id, list(DISTINCT [latitude, longitude]) AS wanted FROM city_config
+    WHERE latitude IS NOT NULL AND longitude IS NOT NULL GROUP BY ALL
+)
+SELECT snapshot_id, collector_id, fetch_time, len(places) AS place_count,
+    len([one FOR one IN coalesce(wanted, []) IF NOT list_contains(places, one)]) AS missing_count,
+    len([one FOR one IN places IF list_contains(wanted, one) IS NOT TRUE]) AS unlisted_count
+FROM answered JOIN raw_snapshots USING (snapshot_id) LEFT JOIN lists USING (collector_id)
+"""
+
 RECONCILE_ARCHIVE = f"""
 WITH {DECODED_FILES}, firsts AS (
     FROM sound_readings QUALIFY row_number() OVER (

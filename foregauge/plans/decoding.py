@@ -3,7 +3,7 @@
 Input that a step cannot use goes to a quarantine table in ``output_dir``, with the reason.
 """
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from foregauge.functions.clock import hours_between, parse_stamp, parse_time
@@ -23,6 +23,7 @@ from foregauge.schemas import (
     LONG,
     PLACE,
     RAW_SNAPSHOTS,
+    READING_COLUMNS,
     SERIES,
     VERSION,
 )
@@ -51,6 +52,16 @@ def validate_snapshots(
     return verdicts.select("snapshot_id", "reason", *counts)
 
 
+def read_snapshots(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every reading of every sound response, as it was sent and with where in it it stands.
+
+    Nothing is clamped or deduplicated, so a stored value can be traced to its source.
+    """
+    checked = responses.check_snapshots(read_table(spark, data_dir, RAW_SNAPSHOTS))
+    readings = responses.explode_hours(responses.explode_locations(responses.accepted(checked)))
+    return readings.select("snapshot_id", "location_pos", "hour_pos", *READING_COLUMNS)
+
+
 def read_archive_files(
     spark: SparkSession,
     data_dir: str,
@@ -62,7 +73,7 @@ def read_archive_files(
     The files are those under ``archive_dir``, plain or gzip, or else the ``archive_files`` table.
     """
 
-    def outline(location):
+    def outline(location: Column) -> Column:
         times = location["hourly"]["time"]
         return F.struct(
             location["latitude"].alias("latitude"),

@@ -8,6 +8,7 @@ from foregauge.plans.inputs_sql import (
     FACT,
     KIND,
     LEAD,
+    READING,
     parsed_stamp,
     parsed_time,
 )
@@ -25,6 +26,13 @@ SELECT snapshot_id, CASE WHEN {ANSWERED} THEN v.reason ELSE 'fetch_failed' END A
 FROM raw_snapshots LEFT JOIN verdicts v ON source = snapshot_id
 """
 
+READ_SNAPSHOTS = f"""
+WITH {DECODED_SNAPSHOTS}
+SELECT source AS snapshot_id, location_pos::INT AS location_pos, (hour_pos - 1)::INT AS hour_pos,
+    {READING}
+FROM sound_hours
+"""
+
 READ_ARCHIVE_FILES = f"""
 WITH {DECODED_FILES}
 SELECT source AS file_path, location_pos::INT AS location_pos, fetch_time, latitude, longitude,

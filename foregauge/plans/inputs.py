@@ -48,6 +48,11 @@ class Inputs:
         """The actuals and every forecast version as one table."""
         return self.actuals.unionByName(self.forecasts)
 
+    @property
+    def newest_actuals(self) -> DataFrame:
+        """The time of each place's ``newest_actual``."""
+        return self.actuals.groupBy(PLACE).agg(F.max("time").alias("newest_actual"))
+
     @cached_property
     def raw_readings(self) -> DataFrame:
         return read_table(self.spark, self.data_dir, RAW_READINGS)

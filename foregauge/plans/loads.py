@@ -5,6 +5,7 @@ that the data folder already holds; the data folder itself is only read. For day
 pass the same folder as both. Running a job again changes nothing.
 """
 
+from collections.abc import Sequence
 from datetime import date, datetime
 from functools import partial
 
@@ -13,6 +14,7 @@ from pyspark.sql import functions as F
 
 from foregauge.functions.clock import timestamp_literal, utc_moment
 from foregauge.jobs import city_keyed, loading
+from foregauge.jobs.archiving import DAILY_ARCHIVE_FOLDER
 from foregauge.operators.selection import stack
 from foregauge.plans.inputs import Inputs
 from foregauge.schemas import (
@@ -25,6 +27,7 @@ from foregauge.schemas import (
     STAR_TABLES,
 )
 from foregauge.session import side_by_side
+from foregauge.sources.archive import read_daily_archive
 from foregauge.sources.tables import adopt_tables, archived_files, open_store, read_table
 
 
@@ -88,6 +91,20 @@ def backfill_from_archive(
     return loading.stored_facts(store)
 
 
+def replay_daily_archive(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, days: Sequence[str] = ()
+) -> DataFrame:
+    """Load the responses of some ISO ``days``, or of all, from the data folder's gzip archive.
+
+    This restores facts that were lost or dropped. Returns both fact tables.
+    """
+    store = open_store(spark, output_dir)
+    dates = {date.fromisoformat(day) for day in days} or None
+    archived = read_daily_archive(spark, f"{data_dir}/{DAILY_ARCHIVE_FOLDER}", dates)
+    loading.load_snapshots(store, archived.select(RAW_SNAPSHOTS.columns))
+    return loading.stored_facts(store)
+
+
 def seed_cities(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Add the listed places that are no city yet. Returns all cities, the added ones ``is_new``."""
     store = open_store(spark, output_dir)

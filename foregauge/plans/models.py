@@ -6,18 +6,21 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from foregauge.functions.clock import HOURS_PER_DAY, timestamp_literal
-from foregauge.functions.errors import absolute_error, error_totals
+from foregauge.functions.errors import absolute_error, error_totals, signed_error
 from foregauge.learning.bootstrap import error_intervals
 from foregauge.learning.calibration import with_isotonic_fit
 from foregauge.learning.clustering import k_means
 from foregauge.learning.correction import fit_bias
 from foregauge.learning.effects import adjust_for_lead
 from foregauge.operators import pairing
-from foregauge.operators.facts import looks_ahead
+from foregauge.operators.lookup import look_up
 from foregauge.plans.inputs import Inputs
-from foregauge.schemas import PLACE, TEMPERATURE
+from foregauge.schemas import PLACE, TEMPERATURE, VERSION
+from foregauge.session import cut_lineage
 
 CLUSTERED_DAYS = 3
+DEFAULT_CUT = "2026-07-27 00:00:00"
+FEWEST_ERRORS_IN_TAIL = 5
 
 
 def bootstrap_error_intervals(
@@ -72,25 +75,34 @@ def fit_error_growth(spark: SparkSession, data_dir: str, measure: str = TEMPERAT
 
 
 def learn_temperature_correction(
-    spark: SparkSession, data_dir: str, cut: datetime | str = "2026-07-27 00:00:00"
+    spark: SparkSession, data_dir: str, cut: datetime | str = DEFAULT_CUT
 ) -> DataFrame:
     """Forecasts fetched from ``cut`` on, corrected by the bias learnt from the hours before it.
 
     ``actual_temp`` is there to judge the correction by, and plays no part in it.
     """
-    inputs = Inputs(spark, data_dir)
-    start = timestamp_literal(cut)
-    model = fit_bias(inputs.scored_pairs().where(F.col("time") < start))
-    newer = inputs.forecasts.where(
-        looks_ahead() & F.isnotnull(TEMPERATURE) & (F.col("fetch_time") >= start)
-    )
-    return model.correct(pairing.pair(inputs.actuals, newer, how="left")).select(
-        "time",
-        *PLACE,
-        "fetch_time",
-        "lead_time",
-        *[F.col(name).alias(f"{name}_temp") for name in ("predicted", "actual", "corrected")],
+    past, newer = _split_at(Inputs(spark, data_dir), cut)
+    return _with_temperatures(fit_bias(past).correct(newer), "corrected")
+
+
+def temperature_intervals(
+    spark: SparkSession, data_dir: str, cut: datetime | str = DEFAULT_CUT, coverage: float = 0.9
+) -> DataFrame:
+    """Forecasts fetched from ``cut`` on, each with a range that should hold the actual.
+
+    The range spans the middle ``coverage`` of the errors that its lead day had before the cut.
+    It is null for a lead day with too few of them to tell.
+    """
+    past, newer = _split_at(Inputs(spark, data_dir), cut)
+    tail = (1 - coverage) / 2
+    ends = F.percentile_approx(signed_error(), [tail, 1 - tail])
+    known = F.when(F.count("*") * tail >= FEWEST_ERRORS_IN_TAIL, ends).alias("ends")
+    spreads = cut_lineage(past.groupBy("lead_day").agg(known))
+    predicted, errors = F.col("predicted"), F.col("ends")
+    ranged = look_up(newer, spreads, ["lead_day"], spread_by=VERSION).withColumns(
+        {"lowest": predicted - errors[1], "highest": predicted - errors[0]}
     )
+    return _with_temperatures(ranged, "lowest", "highest")
 
 
 def calibrate_rain_probability(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -107,3 +119,17 @@ def calibrate_rain_probability(spark: SparkSession, data_dir: str) -> DataFrame:
         successes="wet_count",
         name="calibrated_chance",
     )
+
+
+def _split_at(inputs: Inputs, cut: datetime | str) -> tuple[DataFrame, DataFrame]:
+    """The pairs of the hours before the cut, and the forecasts fetched since, paired or not."""
+    start = timestamp_literal(cut)
+    is_new = F.isnotnull(TEMPERATURE) & (F.col("fetch_time") >= start)
+    newer = pairing.pair(inputs.actuals, inputs.forecasts.where(is_new), how="left")
+    return inputs.scored_pairs().where(F.col("time") < start), pairing.verifiable(newer)
+
+
+def _with_temperatures(forecasts: DataFrame, *estimates: str) -> DataFrame:
+    names = ["predicted", "actual", *estimates]
+    temperatures = [F.col(name).alias(f"{name}_temp") for name in names]
+    return forecasts.select("time", *PLACE, "fetch_time", "lead_time", *temperatures)

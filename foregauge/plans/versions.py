@@ -3,10 +3,12 @@
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from foregauge.functions.errors import absolute_error, signed_error
+from foregauge.operators import pairing
 from foregauge.operators.facts import looks_ahead
-from foregauge.operators.selection import keep_one_and_count
+from foregauge.operators.selection import keep_one, keep_one_and_count, unseen
 from foregauge.plans.inputs import Inputs
-from foregauge.schemas import PLACE, TARGET, TEMPERATURE
+from foregauge.schemas import FACT_COLUMNS, PLACE, TARGET, TEMPERATURE
 
 
 def latest_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -60,3 +62,56 @@ def forecast_revisions(spark: SparkSession, data_dir: str, measure: str = TEMPER
         F.count_if("reverses").alias("reversals"),
     )
     return revisions.where(F.col("version_count") > 1)
+
+
+def hindsight_revisions(
+    spark: SparkSession, data_dir: str, measure: str = TEMPERATURE
+) -> DataFrame:
+    """How far the service later revises the value that was stored as the actual.
+
+    An actual is the service's own estimate and not a measurement. The versions with a negative
+    lead show how firm it is, and so how small a forecast error can still be told from noise.
+    """
+    inputs = Inputs(spark, data_dir)
+    pairs = pairing.scorable(pairing.pair(inputs.actuals, inputs.forecasts, measure))
+    hours_later = -F.col("lead_time")
+    return pairs.where(hours_later > 0).groupBy(hours_later.alias("hours_later")).agg(
+        F.count("*").alias("samples_count"),
+        F.avg((signed_error() != 0).cast("int")).alias("revised_share"),
+        F.avg(signed_error()).alias("mean_revision"),
+        F.avg(absolute_error()).alias("mean_abs_revision"),
+    )
+
+
+def lagged_ensemble_skill(
+    spark: SparkSession, data_dir: str, members: int = 3, measure: str = TEMPERATURE
+) -> DataFrame:
+    """Per lead day, whether the mean of the last few versions beats the newest one alone.
+
+    Both are scored on the versions that have enough predecessors. A positive ``skill`` means
+    that successive versions jump by more than they improve, so that averaging them pays.
+    """
+    recent = Window.partitionBy(TARGET).orderBy("fetch_time").rowsBetween(1 - members, 0)
+    blended = Inputs(spark, data_dir).scored_pairs(measure).withColumns(
+        {"blend": F.avg("predicted").over(recent), "blended": F.count("*").over(recent)}
+    )
+    errors = blended.where(F.col("blended") == members).groupBy("lead_day").agg(
+        F.count("*").alias("samples_count"),
+        F.avg(absolute_error()).alias("newest_mae"),
+        F.avg(F.abs(F.col("blend") - F.col("actual"))).alias("blend_mae"),
+    )
+    return errors.withColumn("skill", 1 - F.try_divide("blend_mae", "newest_mae"))
+
+
+def fill_missed_actuals(spark: SparkSession, data_dir: str, within_hours: int = 6) -> DataFrame:
+    """Stand-ins for the actuals of missed runs: the version fetched closest to each such hour.
+
+    An hour was missed if it has no actual although its place has a later one. Of two versions
+    that are equally close, the one fetched afterwards wins. Nothing is stored.
+    """
+    inputs = Inputs(spark, data_dir)
+    distance = F.abs("lead_time")
+    close = inputs.forecasts.where(distance <= within_hours)
+    closest = keep_one(close, TARGET, [-distance, "fetch_time"], "last")
+    unobserved = unseen(closest, inputs.actuals, TARGET).join(inputs.newest_actuals, PLACE)
+    return unobserved.where(F.col("time") < F.col("newest_actual")).select(FACT_COLUMNS)

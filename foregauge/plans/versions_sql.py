@@ -1,6 +1,6 @@
 """The results of :mod:`foregauge.plans.versions` in DuckDB's SQL."""
 
-from foregauge.plans.inputs_sql import FACT
+from foregauge.plans.inputs_sql import FACT, PAIRS_OF_ANY_LEAD, SCORED_PAIRS
 
 LATEST_FORECAST = f"""
 SELECT {FACT}, count(*) OVER target AS version_count FROM fact_forecast WHERE lead_time > 0
@@ -36,3 +36,29 @@ SELECT time, latitude, longitude, len(versions) AS version_count,
     len([i FOR i IN range(1, len(rises)) IF rises[i] <> rises[i + 1]]) AS reversals
 FROM signed
 """
+
+HINDSIGHT_REVISIONS = f"""
+SELECT -lead_time AS hours_later, count(*) AS samples_count, avg((miss > 0)::INT) AS revised_share,
+    avg(predicted - actual) AS mean_revision, avg(miss) AS mean_abs_revision
+FROM {PAIRS_OF_ANY_LEAD} WHERE lead_time < 0 AND miss IS NOT NULL GROUP BY ALL
+"""
+
+LAGGED_ENSEMBLE_SKILL = f"""
+WITH blended AS (
+    SELECT *, (predicted + lag(predicted) OVER target + lag(predicted, 2) OVER target) / 3 AS blend
+    FROM {SCORED_PAIRS}
+    WINDOW target AS (PARTITION BY time, latitude, longitude ORDER BY fetch_time)
+)
+SELECT lead_day, count(*) AS samples_count, avg(miss) AS newest_mae,
+    avg(abs(blend - actual)) AS blend_mae, 1 - blend_mae / nullif(newest_mae, 0) AS skill
+FROM blended WHERE blend IS NOT NULL GROUP BY lead_day
+"""
+
+FILL_MISSED_ACTUALS = f"""
+SELECT {FACT} FROM fact_forecast f ANTI JOIN fact_actual USING (time, latitude, longitude)
+WHERE abs(lead_time) <= 6 AND EXISTS (
+    FROM fact_actual a
+    WHERE a.latitude = f.latitude AND a.longitude = f.longitude AND a.time > f.time)
+QUALIFY row_number() OVER (
+    PARTITION BY time, latitude, longitude ORDER BY abs(lead_time), fetch_time DESC) = 1
+"""

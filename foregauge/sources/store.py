@@ -21,6 +21,7 @@ from datetime import date
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from foregauge.schemas import Table
 from foregauge.session import empty_frame
@@ -142,17 +143,17 @@ class Store:
         """Whether folders of an earlier state are still there to be read."""
         return all(self.root.has(f"{table.name}/{name}") for name in folders)
 
-    def unused_folders(self, table: Table) -> list[str]:
+    def unused_folders(self) -> list[str]:
         """Paths left by replaced, dropped or failed writes. Ask while no job is writing."""
-        listed = set(self.listing(table).folders)
-        in_use = {name.partition("/")[0] for name in listed}
         unused = []
-        for write in self.root.names_in(table.name):
-            if write in in_use:
-                unused += [name for name in self._date_folders(table, write) if name not in listed]
-            elif write.startswith("write="):
-                unused.append(write)
-        return [self.root / f"{table.name}/{name}" for name in unused]
+        for table in [Table(name, StructType()) for name in self.root.names_in("")]:
+            listed = set(self.listing(table).folders)
+            for write in self.root.names_in(table.name):
+                if write.startswith("write="):
+                    parts = set(self._date_folders(table, write) or [write])
+                    stale = sorted(parts - listed) if parts & listed else [write]
+                    unused += [self.root / f"{table.name}/{name}" for name in stale]
+        return unused
 
     def _write(
         self, table: Table, rows: DataFrame, write: str, sizes: Mapping[date, int], last_id: int

@@ -50,7 +50,7 @@ def test_corrections_on_both_sides_replace_what_was_counted(spark, store, refres
 def test_compaction_changes_no_curve(spark, store, refreshed, cleaned_up):
     store.append(FACT_FORECAST, frame(spark, FACT_FORECAST, [fact(9, 1, 0.0)]))
     assert compact(store, FACT_FORECAST)
-    for folder in store.unused_folders(FACT_FORECAST) if cleaned_up else []:
+    for folder in store.unused_folders() if cleaned_up else []:
         shutil.rmtree(folder)
     assert refreshed() == [(1, 1.0, 1), (2, None, 1)]
 

@@ -42,6 +42,7 @@ def data_dir(request) -> str:
         models.city_and_lead_effects,
         models.cluster_error_curves,
         models.learn_temperature_correction,
+        models.temperature_intervals,
         models.calibrate_rain_probability,
     ],
 )
@@ -208,3 +209,21 @@ def test_the_correction_learns_only_from_hours_before_the_cut(spark, tmp_path):
     unseen_place, *known_place = [corrected for _, corrected in results["plain"]]
     assert 1 < unseen_place < 3
     assert known_place == pytest.approx([10.0] * 76, abs=0.2)
+
+
+def test_ranges_hold_about_as_many_unseen_actuals_as_promised(spark, large_sample_dir):
+    ranged = models.temperature_intervals(spark, large_sample_dir, coverage=0.8)
+    inside = F.col("actual_temp").between(F.col("lowest_temp"), F.col("highest_temp"))
+    (held,) = ranged.agg(F.avg(inside.cast("int"))).first()
+    assert held == pytest.approx(0.8, abs=0.04)
+
+
+def test_a_range_follows_the_past_errors_of_its_own_lead_day(spark, tmp_path):
+    past = [fact(hour, 1, 11.0 + hour % 2) for hour in range(200)] + [fact(5, 30, 0.0)]
+    data_dir = write_tables(
+        tmp_path,
+        fact_actual=[fact(hour, 0, 10.0 if hour < 200 else -40.0) for hour in range(400)],
+        fact_forecast=[*past, fact(300, 2, 20.0), fact(300, 30, 21.0), fact(300, 3, None)],
+    )
+    ranged = models.temperature_intervals(spark, data_dir, at(200))
+    assert values(ranged, "lowest_temp", "highest_temp") == [(18.0, 19.0), (None, None)]

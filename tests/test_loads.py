@@ -8,7 +8,7 @@ from hypothesis import strategies as st
 
 from foregauge.jobs import city_keyed, loading
 from foregauge.jobs.quarantine import REJECTED_READINGS, REJECTED_SNAPSHOTS, RejectedInputError
-from foregauge.plans import loads, readings, upkeep, upkeep_sql
+from foregauge.plans import accuracy, accuracy_sql, collection, loads, readings, upkeep, upkeep_sql
 from foregauge.schemas import (
     ACTUAL,
     DIM_CITIES,
@@ -85,6 +85,15 @@ def test_the_hourly_job_can_skip_older_responses(spark, tmp_path):
     assert values(facts, "temperature_2m") == [2, 30]
 
 
+def test_single_days_can_be_replayed_from_the_archive(spark, tmp_path, output_dir):
+    rows = [snapshot(hour, hour + 0.1, location(hour, [hour])) for hour in (1, 30, 50)]
+    collection.partitioned_archive(spark, write_tables(tmp_path, raw_snapshots=rows), output_dir)
+    facts = loads.replay_daily_archive(spark, output_dir, output_dir, ["2026-07-31", "2020-01-01"])
+    assert values(facts, "temperature_2m") == [30]
+    facts = loads.replay_daily_archive(spark, output_dir, output_dir)
+    assert values(facts, "temperature_2m") == [1, 30, 50]
+
+
 def test_strict_mode_stores_no_fact_if_one_response_is_unusable(spark, store):
     rows = [snapshot(1, 0, location(0, [1, 2])), snapshot(2, 0, "[]")]
     with pytest.raises(RejectedInputError):
@@ -147,6 +156,9 @@ def test_migration_numbers_every_row_and_reports_the_rest(spark, request, store,
     everything = run_sql(data_dir, "FROM fact_actual UNION ALL FROM fact_forecast")
     assert expected.num_rows + set_aside == everything.num_rows
 
+    pairs = accuracy.pair_by_city_id(spark, store.root.path).drop("target_time", "fetch_time")
+    assert_same_table(pairs, run_sql(data_dir, accuracy_sql.FORECAST_ERROR))
+
 
 def test_a_later_migration_keeps_ids_and_numbers_on(spark, store):
     cities = frame(spark, DIM_CITIES, [city(1, "A")])

@@ -51,7 +51,7 @@ def test_dropping_deletes_no_file_and_brings_no_row_back(spark, store):
     store.create(DIM_CITIES)
     assert store.read(DIM_CITIES).isEmpty()
     assert files_in(store) == files
-    assert store.unused_folders(DIM_CITIES) == [str(path.parent) for path in files]
+    assert store.unused_folders() == [str(path.parent) for path in files]
 
 
 def test_a_failed_write_leaves_the_table_as_it_was(spark, store):
@@ -110,7 +110,7 @@ def test_an_upsert_rewrites_only_dates_with_a_replaced_key(spark, store):
     assert values(merged, "temperature_2m", "action") == expected
     assert_same_table(store.read(FACT_ACTUAL), merged.drop("action"))
     assert {first, second, third} & set(store.listing(FACT_ACTUAL).folders) == {first, third}
-    assert store.unused_folders(FACT_ACTUAL) == [store.root / f"fact_actual/{second}"]
+    assert store.unused_folders() == [store.root / f"fact_actual/{second}"]
 
 
 def test_compaction_leaves_one_folder_per_date_and_the_same_rows(spark, store):
