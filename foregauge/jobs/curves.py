@@ -11,12 +11,11 @@ curves are read, so a city that is added late gets the whole history of its plac
 """
 
 from dataclasses import dataclass
-from datetime import date
+from datetime import date, timedelta
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from foregauge.functions.clock import HOURS_PER_DAY
 from foregauge.functions.errors import absolute_error
 from foregauge.operators.facts import looks_ahead
 from foregauge.schemas import (
@@ -80,11 +79,12 @@ def refresh_curves(
 
     changed_forecasts = forecasts.signed_rows().where(looks_ahead())
     target_date = F.col("time").cast("date")
-    leads_by_date = dict(changed_forecasts.groupBy(target_date).max("lead_time").collect())
-    longest_lead = covered.notes.get("longest_lead", 0)
-    fetch_spans = [_fetch_span(folder, longest_lead) for folder in actuals.added | actuals.removed]
+    days_apart = F.abs(F.datediff(target_date, F.col("fetch_time").cast("date")))
+    reach_by_date = dict(changed_forecasts.groupBy(target_date).agg(F.max(days_apart)).collect())
+    reach = covered.notes.get("reach_in_days", 0)
+    fetch_spans = [_around(span_of(folder), reach) for folder in actuals.added | actuals.removed]
 
-    observed = actuals.rows_within(actuals.now, single_days(leads_by_date))
+    observed = actuals.rows_within(actuals.now, single_days(reach_by_date))
     waiting = forecasts.rows_within(forecasts.before, fetch_spans).where(looks_ahead())
     pairs = _signed_errors(changed_forecasts, observed)
     pairs = pairs.union(_signed_errors(waiting, actuals.signed_rows()))
@@ -96,7 +96,7 @@ def refresh_curves(
     notes = {
         actual_table.name: actuals.now.number,
         forecast_table.name: forecasts.now.number,
-        "longest_lead": max([longest_lead, *leads_by_date.values()]),
+        "reach_in_days": max([reach, *reach_by_date.values()]),
     }
     store.replace(CURVE_SUMS, sums.where(F.col("samples_count") > 0), notes=notes)
 
@@ -120,11 +120,11 @@ def _change(store: Store, table: Table, covered: Listing) -> _Change:
     return _Change(store, table, before, store.listing(table))
 
 
-def _fetch_span(actuals_folder: str, longest_lead: int) -> Span:
-    """The dates on which a forecast for one of the actuals in a folder can have been fetched."""
-    first, last = span_of(actuals_folder)
-    earliest = first.toordinal() - (longest_lead // HOURS_PER_DAY + 1)
-    return date.fromordinal(max(1, earliest)), last
+def _around(span: Span, days: int) -> Span:
+    """The fetch dates that can hold a forecast for a span, if none reaches beyond ``days``."""
+    first, last = span
+    reach = timedelta(days)
+    return first - min(reach, first - date.min), last + min(reach, date.max - last)
 
 
 def _signed_errors(forecasts: DataFrame, actuals: DataFrame) -> DataFrame:

@@ -1,10 +1,12 @@
 """Collecting forecasts: the city list, the requests made from it, and the raw archive."""
 
 import uuid
+from datetime import datetime, timezone
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from foregauge.functions.clock import utc_moment
 from foregauge.jobs import archiving
 from foregauge.operators.cities import check_city_list, forecast_requests
 from foregauge.operators.responses import was_answered
@@ -43,17 +45,20 @@ def fetch_snapshots(
     data_dir: str,
     service: str | Transport,
     output_dir: str | None = None,
+    run_at: datetime | str | None = None,
     first_pause_s: float = 1.0,
 ) -> DataFrame:
     """Fetch the forecast of every listed city, archive the answers and record the failures.
 
-    ``service`` is the URL of the forecast endpoint, or a transport that reaches it. Returns
-    one row per request. Run it hourly, followed by ``run_etl`` on the same output folder.
+    ``service`` is the URL of the forecast endpoint, or a transport that reaches it. ``run_at``
+    replaces the clock. Returns one row per request. Run it hourly, followed by ``run_etl`` on
+    the same output folder.
     """
     transport = http_transport(service) if isinstance(service, str) else service
     entries = read_table(spark, data_dir, CITY_CONFIG)
     store = open_store(spark, output_dir)
-    logged = archiving.fetch(store, entries, transport, first_pause_s=first_pause_s)
+    started = utc_moment(run_at or datetime.now(timezone.utc))
+    logged = archiving.fetch(store, entries, transport, started, first_pause_s)
     return logged.select("*", was_answered().alias("archived"), *_body_digest()).drop("body")
 
 

@@ -49,11 +49,7 @@ SELECT 'fact_forecast', count(*), NULL,
 FROM fact_forecast
 """
 
-PUBLISH_TO_DATABASE = f"""
-SELECT table_name, layout_date, count(*) AS row_count, count(*) AS inserted_count,
-    0::BIGINT AS updated_count
-FROM (
-    SELECT 'fact_' || fact AS table_name, {_LAYOUT_DATE} FROM {STORED_FACTS}
-    UNION ALL SELECT 'dim_cities', NULL FROM dim_cities
-) GROUP BY table_name, layout_date
-"""
+PUBLISH_TO_DATABASE = " UNION ALL ".join(
+    f"SELECT '{name}' AS table_name, count(*) AS row_count, count(*) AS sent_count FROM {name}"
+    for name in ("dim_cities", "fact_actual", "fact_forecast")
+)

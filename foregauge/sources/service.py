@@ -5,7 +5,7 @@ import urllib.error
 import urllib.parse
 import urllib.request
 from collections.abc import Callable, Iterator, Mapping
-from datetime import datetime, timezone
+from datetime import datetime
 from http.client import HTTPException
 
 import pyarrow as pa
@@ -48,10 +48,10 @@ def http_transport(url: str, timeout_s: float = 30.0) -> Transport:
 def send_requests(
     requests: DataFrame,
     transport: Transport,
+    run_at: datetime,
     connections: int | None = None,
     most_attempts: int = 3,
     first_pause_s: float = 1.0,
-    run_at: datetime | None = None,
 ) -> DataFrame:
     """Send each request and return one row with its last response, or with what went wrong.
 
@@ -60,7 +60,6 @@ def send_requests(
     ``fetched_at``, so a run that crosses the hour still belongs to one fetch hour. The responses
     are checkpointed: using the result never sends a request again.
     """
-    fetched_at = run_at or datetime.now(timezone.utc).replace(tzinfo=None)
     arrow_schema = to_arrow_schema(RESPONSE)
 
     def ask(request: dict) -> dict:
@@ -84,7 +83,7 @@ def send_requests(
     def ask_all(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for request in batch.to_pylist():
-                row = {**request, "fetched_at": fetched_at, **ask(request)}
+                row = {**request, "fetched_at": run_at, **ask(request)}
                 yield pa.RecordBatch.from_pylist([row], arrow_schema)
 
     tasks = connections or requests.sparkSession.sparkContext.defaultParallelism

@@ -34,8 +34,8 @@ def read_table(
     """
     store = Store(spark, data_dir)
     if _is_only_exported(store, table):
-        reader = spark.read.schema(table.schema)
-        return reader.parquet(store.root / export_name(table), recursiveFileLookup=True)
+        exported = spark.read.schema(table.schema).parquet(store.root / export_name(table))
+        return exported.select(table.columns)
     return store.read(table, spans)
 
 

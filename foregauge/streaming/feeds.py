@@ -22,17 +22,17 @@ def read_feed(
 
     No file is too old: by default Spark would skip those a week older than the newest.
     """
+    reader = spark.readStream.schema(table.schema).option("maxFileAge", "36500d")
+    if files_per_batch:
+        reader = reader.option("maxFilesPerTrigger", files_per_batch)
     folder, name = Folder(spark, data_dir), export_name(table)
+    if table is RAW_SNAPSHOTS and not folder.has(name):
+        # The fetch only ever adds files to its stored log, so that can be followed as well.
+        return reader.parquet(folder / table.name, recursiveFileLookup=True)
     if folder.has_file(name):
         # The file source takes a folder or a pattern, so a single file is given as a pattern.
         name = "{" + name + "}"
-    elif table is RAW_SNAPSHOTS and not folder.has(name):
-        # The fetch only ever adds files to its stored log, so that can be followed as well.
-        name = table.name
-    reader = spark.readStream.schema(table.schema).option("maxFileAge", "36500d")
-    if files_per_batch:
-        reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    return reader.parquet(folder / name, recursiveFileLookup=True)
+    return reader.parquet(folder / name).select(table.columns)
 
 
 def run_stream(name: str, stream: DataFrame, store: Store, sink: Sink, every: str | None) -> None:

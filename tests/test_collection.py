@@ -44,7 +44,7 @@ def test_passing_faults_are_retried_and_lasting_ones_recorded(spark, tmp_path):
 
     entries = [entry(number, "A", (float(number), 0.5), number) for number in (1, 2, 3, 4)]
     requests = forecast_requests(frame(spark, CITY_CONFIG, entries))
-    answers = send_requests(requests, service, connections=2, first_pause_s=0)
+    answers = send_requests(requests, service, at(0), connections=2, first_pause_s=0)
     assert values(answers, "collector_id", "http_status", "attempts", "error") == [
         (1, 200, 1, None),
         (2, 200, 2, None),
