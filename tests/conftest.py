@@ -8,6 +8,8 @@ from foregauge.session import build_session
 from foregauge.sources.store import Store
 from tests.awkward import write_awkward_tables
 
+JVM_OPTIONS = "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC -Xmn400m"
+
 settings.register_profile(
     "spark",
     deadline=None,
@@ -28,7 +30,10 @@ def spark():
             "spark.sql.shuffle.partitions": "8",
             "spark.sql.session.timeZone": "Europe/Warsaw",
             "spark.ui.showConsoleProgress": "false",
+            # Thousands of tiny jobs run fastest with quick compilation and small allocations.
             "spark.driver.memory": "4g",
+            "spark.driver.extraJavaOptions": JVM_OPTIONS,
+            "spark.buffer.pageSize": "1m",
         },
     )
     session.sparkContext.setLogLevel("ERROR")

@@ -1,6 +1,7 @@
 """Every result that SQL can state is compared with DuckDB's answer."""
 
 import importlib
+from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 
@@ -17,13 +18,28 @@ def statement_of(plan) -> str | None:
 STATED = [pytest.param(plan, id=name) for name, plan in commands().items() if statement_of(plan)]
 
 
-@pytest.fixture(scope="session")
-def empty_dir(tmp_path_factory) -> str:
-    return write_tables(tmp_path_factory.mktemp("empty"))
+@pytest.fixture(scope="module")
+def folders(sample_dir, awkward_dir, tmp_path_factory) -> dict[str, str]:
+    empty_dir = write_tables(tmp_path_factory.mktemp("empty"))
+    return {"sample": sample_dir, "awkward": awkward_dir, "empty": empty_dir}
 
 
-@pytest.mark.parametrize("tables", ["sample_dir", "awkward_dir", "empty_dir"])
+@pytest.fixture(scope="module")
+def results(request, spark, folders):
+    """The selected cases, run several at a time: one small job leaves most cores idle."""
+
+    def compute(plan, tables):
+        return plan(spark.newSession(), folders[tables]).toArrow()
+
+    selected = [item for item in request.session.items if item.module is request.module]
+    cases = [item.callspec.params for item in selected]
+    pool = ThreadPoolExecutor(6)
+    yield {(case["plan"], case["tables"]): pool.submit(compute, **case) for case in cases}
+    pool.shutdown(cancel_futures=True)
+
+
+@pytest.mark.parametrize("tables", ["sample", "awkward", "empty"])
 @pytest.mark.parametrize("plan", STATED)
-def test_result_equals_sql(spark, request, plan, tables):
-    data_dir = request.getfixturevalue(tables)
-    assert_same_table(plan(spark, data_dir), run_sql(data_dir, statement_of(plan)))
+def test_result_equals_sql(results, folders, plan, tables):
+    expected = run_sql(folders[tables], statement_of(plan))
+    assert_same_table(results[plan, tables].result(), expected)

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 
 from foregauge.cli import commands
 from foregauge.operators import facts, responses
-from foregauge.plans import accuracy, city_scores, explore, readings, scores, versions
+from foregauge.plans import accuracy, city_scores, explore, readings, scores, upkeep, versions
 from foregauge.schemas import RAW_SNAPSHOTS
 from foregauge.sources.tables import read_table
 
@@ -26,8 +26,12 @@ def explained(rows: DataFrame, mode: str = "simple") -> str:
 
 
 @pytest.mark.parametrize("report", REPORTS)
-def test_reports_stay_in_the_jvm_and_force_no_broadcast(spark, sample_dir, report):
-    plan = explained(report(spark, sample_dir))
+def test_reports_stay_in_the_jvm_and_force_no_broadcast(spark, sample_dir, output_dir, report):
+    data_dir = sample_dir
+    if report is accuracy.pair_by_city_id:
+        upkeep.city_keyed_facts(spark, sample_dir, output_dir)
+        data_dir = output_dir
+    plan = explained(report(spark, data_dir))
     assert not re.search("Python|Arrow|Cartesian|Broadcast", plan)
     assert "SinglePartition" not in plan or report is explore.rainy_low_pressure_count
 
