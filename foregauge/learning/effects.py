@@ -7,7 +7,7 @@ solved directly, and nothing has to iterate.
 """
 
 import numpy as np
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from foregauge.session import cut_lineage
@@ -19,11 +19,8 @@ def adjust_for_lead(cells: DataFrame) -> DataFrame:
     ``cells`` has ``error_sum`` and ``samples_count`` per ``city_id`` and ``lead_day``.
     """
     cells = cut_lineage(cells)
-    days, effects = _lead_effects(cells)
-    effect_of = F.map_from_arrays(
-        F.lit(days).cast("array<long>"), F.lit(effects).cast("array<double>")
-    )
-    explained = F.col("samples_count") * effect_of[F.col("lead_day")]
+    by_day = [F.when(_on(day), effect) for day, effect in _lead_effects(cells).items()]
+    explained = F.col("samples_count") * F.coalesce(*by_day, F.lit(0.0))
     count = F.sum("samples_count")
     return cells.groupBy("city_id").agg(
         count.alias("samples_count"),
@@ -32,36 +29,29 @@ def adjust_for_lead(cells: DataFrame) -> DataFrame:
     )
 
 
-def _lead_effects(cells: DataFrame) -> tuple[list[int], list[float]]:
-    """The lead days and their effects. What is collected is the horizon in days, squared."""
-    cell = F.struct("lead_day", F.col("samples_count").cast("double").alias("pairs"), "error_sum")
-    cities = cells.groupBy("city_id").agg(
-        F.collect_list(cell).alias("cells"), F.sum("samples_count").alias("city_pairs")
-    )
-    products = cities.withColumn("row", F.explode("cells")).withColumn("column", F.explode("cells"))
-    row, column = F.col("row"), F.col("column")
-    excess = row["error_sum"] * column["pairs"] - column["error_sum"] * row["pairs"]
-    entries = (
-        products.groupBy(row["lead_day"], column["lead_day"])
-        .agg(
-            F.sum(row["pairs"] * column["pairs"] / F.col("city_pairs")),
-            F.sum(excess / F.col("city_pairs")),
-        )
-        .collect()
-    )
+def _lead_effects(cells: DataFrame) -> dict[int, float]:
+    """The effect of each lead day. Windows and collected rows number the days of the horizon."""
+    days = sorted(day for (day,) in cells.select("lead_day").distinct().collect())
+    if not days:
+        return {}
+    city, pairs = Window.partitionBy("city_id"), F.col("samples_count")
+    city_pairs = F.sum(pairs).over(city)
+    shares = [F.sum(F.when(_on(day), pairs).otherwise(0)).over(city) / city_pairs for day in days]
+    city_mean = F.sum("error_sum").over(city) / city_pairs
+    terms = [F.col("error_sum") - pairs * city_mean, *[pairs * share for share in shares]]
 
-    days = sorted({entry[0] for entry in entries})
-    index = {day: position for position, day in enumerate(days)}
-    shared, excesses = np.zeros((len(days), len(days))), np.zeros(len(days))
-    for row_day, column_day, weight, excess_sum in entries:
-        shared[index[row_day], index[column_day]] = weight
-        excesses[index[row_day]] += excess_sum
-    return days, _solve(shared, excesses).tolist()
+    named = cells.select("lead_day", *[term.alias(f"term{i}") for i, term in enumerate(terms)])
+    equations = np.array(sorted(named.groupBy("lead_day").sum(*named.columns[1:]).collect()))
+    return dict(zip(days, _solve(shared=equations[:, 2:], excesses=equations[:, 1]).tolist()))
 
 
 def _solve(shared: np.ndarray, excesses: np.ndarray) -> np.ndarray:
     """Solve the equations so that the effects average 0 within each set of connected days."""
     pairs = shared.sum(axis=1)
-    connected = np.linalg.matrix_power(shared > 0, max(1, len(pairs)))
+    connected = np.linalg.matrix_power(shared > 0, len(pairs))
     averages_zero = connected * np.outer(pairs, pairs) / (connected @ pairs)[:, None]
     return np.linalg.solve(np.diag(pairs) - shared + averages_zero, excesses)
+
+
+def _on(day: int) -> Column:
+    return F.col("lead_day") == day

@@ -3,8 +3,8 @@
 Every write is an ordinary Spark write into a new folder. Only when it has succeeded does a
 small JSON listing name the folders that now make up the table::
 
-    <root>/fact_forecast/write=000007-3fa2c1d0/layout_date=2026-07-30/part-*.parquet
-    <root>/fact_forecast/_listings/000007.json
+    <root>/fact_forecast/write=00000007-3fa2c1d0/layout_date=2026-07-30/part-*.parquet
+    <root>/fact_forecast/_listings/000000/00000007.json
 
 So readers see a write wholly or not at all, a DataFrame keeps showing the table as it was when
 it was read, and a load opens only the dates it touches. Nothing is overwritten or deleted:
@@ -112,7 +112,7 @@ class Store:
         as it was.
         """
         current = self.listing(table)
-        write = f"write={current.number + 1:06d}-{uuid.uuid4().hex[:8]}"
+        write = f"write={current.number + 1:08d}-{uuid.uuid4().hex[:8]}"
         figures = self._write(table, rows, write, sizes or {}, current.notes.get("last_id", 0))
         count = figures.pop("count")
         if expected_count not in (None, count):
@@ -128,9 +128,12 @@ class Store:
 
     def listing(self, table: Table) -> Listing:
         """The table's current state."""
-        names = self.root.names_in(f"{table.name}/_listings")
-        numbers = [int(name.removesuffix(".json")) for name in names if name.endswith(".json")]
-        return self.past_listing(table, max(numbers)) if numbers else Listing()
+        listings = f"{table.name}/_listings"
+        for hundred in reversed(self.root.names_in(listings)):
+            for name in reversed(self.root.names_in(f"{listings}/{hundred}")):
+                if name.endswith(".json"):
+                    return self.past_listing(table, int(name.removesuffix(".json")))
+        return Listing()
 
     def past_listing(self, table: Table, number: int) -> Listing | None:
         """An earlier state of the table, unless its listing is gone."""
@@ -186,4 +189,5 @@ class Store:
 
 
 def _listing_file(table: Table, number: int) -> str:
-    return f"{table.name}/_listings/{number:06d}.json"
+    """Listings are filed by the hundred, so the newest is found quickly after years of loads."""
+    return f"{table.name}/_listings/{number // 100:06d}/{number:08d}.json"

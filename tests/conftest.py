@@ -23,9 +23,9 @@ settings.load_profile("spark")
 
 @pytest.fixture(scope="session")
 def spark():
-    """A session in a zone with daylight saving, which no result may depend on."""
+    """A session that retries failed tasks, in a time zone that no result may depend on."""
     session = build_session(
-        "local[*]",
+        "local[*,2]",
         {
             "spark.sql.shuffle.partitions": "8",
             "spark.sql.session.timeZone": "Europe/Warsaw",

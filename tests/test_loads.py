@@ -5,10 +5,21 @@ from pathlib import Path
 import pytest
 from hypothesis import given
 from hypothesis import strategies as st
+from pyspark import TaskContext
+from pyspark.sql import functions as F
 
 from foregauge.jobs import city_keyed, loading
 from foregauge.jobs.quarantine import REJECTED_READINGS, REJECTED_SNAPSHOTS, RejectedInputError
-from foregauge.plans import accuracy, accuracy_sql, collection, loads, readings, upkeep, upkeep_sql
+from foregauge.plans import (
+    accuracy,
+    accuracy_sql,
+    collection,
+    loads,
+    loads_sql,
+    readings,
+    upkeep,
+    upkeep_sql,
+)
 from foregauge.schemas import (
     ACTUAL,
     DIM_CITIES,
@@ -19,6 +30,7 @@ from foregauge.schemas import (
     STAR_TABLES,
 )
 from foregauge.sources.store import Store
+from foregauge.sources.tables import adopt_tables, read_table
 from tests.building import (
     at,
     city,
@@ -120,6 +132,19 @@ def test_a_load_that_crashed_between_its_writes_is_finished_by_a_rerun(spark, st
     assert values(store.read(REJECTED_READINGS), "reading_id", "reason") == [(3, "null_key")]
 
 
+def test_tasks_that_fail_once_lose_and_double_nothing(spark, awkward_dir, store):
+    @F.udf("long")
+    def on_second_attempt(reading_id):
+        if not TaskContext.get().attemptNumber():
+            raise ConnectionError("executor lost")
+        return reading_id
+
+    adopt_tables(store, awkward_dir, [FACT_ACTUAL, FACT_FORECAST])
+    batch = read_table(spark, awkward_dir, RAW_READINGS)
+    loading.load_readings(store, batch.withColumn("reading_id", on_second_attempt("reading_id")))
+    assert_same_table(loading.stored_facts(store), run_sql(awkward_dir, loads_sql.LOAD_FACTS))
+
+
 def test_a_dropped_table_is_not_taken_over_again(spark, tmp_path, output_dir):
     stored = {"fact_actual": [fact(1, 0, 1.0)], "fact_forecast": [fact(1, 1, 2.0)]}
     data_dir = write_tables(tmp_path, **stored, raw_readings=[reading(1, 5, 1, 3.0)])

@@ -72,6 +72,14 @@ def test_a_reader_keeps_the_state_it_read(spark, store):
     assert values(store.read(FACT_ACTUAL), "temperature_2m") == [6.0]
 
 
+def test_the_newest_listing_is_found_among_many_and_drafts_are_ignored(store):
+    for _ in range(51):
+        store.create(DIM_CITIES)
+        store.drop(DIM_CITIES)
+    store.root.create_text("dim_cities/_listings/000002/00000200.json.left.draft", "half writ")
+    assert store.listing(DIM_CITIES).number == 102
+
+
 def test_a_listing_is_never_replaced_by_a_second_writer(store):
     store.root.create_text("listing.json", "first")
     with pytest.raises(FileExistsError):
