@@ -11,9 +11,14 @@ from typing import TypeVar
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from foregauge.jobs import quarantine as quarantines
 from foregauge.jobs.keyed import insert_new, upsert
-from foregauge.jobs.quarantine import fail_if_rejected, quarantine
+from foregauge.jobs.quarantine import (
+    REJECTED_FILES,
+    REJECTED_READINGS,
+    REJECTED_SNAPSHOTS,
+    fail_if_rejected,
+    quarantine,
+)
 from foregauge.operators import cleaning, responses
 from foregauge.operators.cities import new_cities
 from foregauge.operators.facts import prepare, readings_in, split_facts, stack_facts
@@ -35,16 +40,20 @@ def add_cities(store: Store, entries: DataFrame) -> DataFrame:
     return store.read_folders(DIM_CITIES, added.folders)
 
 
-def load_snapshots(store: Store, snapshots: DataFrame, strict: bool = False) -> None:
+def load_snapshots(
+    store: Store, snapshots: DataFrame, strict: bool = False, optional: Collection[str] = ()
+) -> None:
     """Load the sound responses and quarantine the others. The earliest snapshot of a key wins."""
-    checked = responses.check_snapshots(snapshots)
-    _load_responses(store, checked, ["snapshot_id"], quarantines.REJECTED_SNAPSHOTS, strict)
+    checked = responses.check_snapshots(snapshots, optional)
+    _load_responses(store, checked, ["snapshot_id"], REJECTED_SNAPSHOTS, strict)
 
 
-def load_archive_files(store: Store, files: DataFrame, strict: bool = False) -> None:
+def load_archive_files(
+    store: Store, files: DataFrame, strict: bool = False, optional: Collection[str] = ()
+) -> None:
     """Load archived files all at once, with the result of loading them one by one in time order."""
-    checked = responses.check_archive_files(files)
-    _load_responses(store, checked, ["fetch_time", "file_path"], quarantines.REJECTED_FILES, strict)
+    checked = responses.check_archive_files(files, optional)
+    _load_responses(store, checked, ["fetch_time", "file_path"], REJECTED_FILES, strict)
 
 
 def load_readings(store: Store, readings: DataFrame, facts: Collection[str] = FACT_TABLES) -> None:
@@ -78,7 +87,7 @@ def _write_readings(
     store: Store, readings: DataFrame, write: KeyedWrite[Outcome], facts: Collection[str]
 ) -> dict[str, Outcome]:
     keyless = readings.where(~cleaning.has_key()).withColumn("reason", F.lit(NULL_KEY))
-    set_aside = partial(quarantine, store, quarantines.REJECTED_READINGS, keyless)
+    set_aside = partial(quarantine, store, REJECTED_READINGS, keyless)
     with staged(prepare(cleaning.usable(readings))) as batch:
         writes = _fact_writes(store, batch, ["reading_id"], write, facts)
         return dict(zip(facts, side_by_side(store.spark, [*writes, set_aside])))

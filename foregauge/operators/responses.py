@@ -6,7 +6,7 @@ That matters because Spark is silent about bad input: ``from_json`` answers it w
 """
 
 import operator
-from collections.abc import Callable
+from collections.abc import Callable, Collection
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame
@@ -15,7 +15,7 @@ from pyspark.sql import types as T
 
 from foregauge.functions.clock import floor_to_hour, parse_stamp, parse_time
 from foregauge.functions.labels import fetch_time_in_path
-from foregauge.schemas import HOURLY_LISTS, LOCATION, MEASURES, PLACE, STRING, struct_of
+from foregauge.schemas import DOUBLE, HOURLY_LISTS, LOCATION, MEASURES, PLACE, STRING, struct_of
 
 FETCH_FAILED = "fetch_failed"
 BAD_PATH = "bad_path"
@@ -44,20 +44,25 @@ def with_fetch_time(snapshots: DataFrame) -> DataFrame:
     return snapshots.withColumn("fetch_time", floor_to_hour(F.col("fetched_at")))
 
 
-def check_snapshots(snapshots: DataFrame) -> DataFrame:
+def check_snapshots(snapshots: DataFrame, optional: Collection[str] = ()) -> DataFrame:
     """Decode responses. Adds ``fetch_time`` and the columns of :func:`decode_bodies`."""
-    return decode_bodies(with_fetch_time(snapshots), F.when(~was_answered(), FETCH_FAILED))
+    failed = F.when(~was_answered(), FETCH_FAILED)
+    return decode_bodies(with_fetch_time(snapshots), failed, optional)
 
 
-def check_archive_files(files: DataFrame) -> DataFrame:
+def check_archive_files(files: DataFrame, optional: Collection[str] = ()) -> DataFrame:
     """Decode archived files. Adds ``fetch_time`` and the columns of :func:`decode_bodies`."""
     dated = files.withColumn("fetch_time", fetch_time_in_path(F.col("file_path")))
-    return decode_bodies(dated, F.when(F.col("fetch_time").isNull(), BAD_PATH))
+    return decode_bodies(dated, F.when(F.col("fetch_time").isNull(), BAD_PATH), optional)
 
 
-def decode_bodies(rows: DataFrame, earlier_reason: Column) -> DataFrame:
+def decode_bodies(
+    rows: DataFrame, earlier_reason: Column, optional: Collection[str] = ()
+) -> DataFrame:
     """Decode ``body`` into ``locations``, with parsed times, or give the first ``reason`` not to.
 
+    A location may lack the list of an ``optional`` measure, whose values are then null.
+
     Only a rejected row keeps its body, for the quarantine. A sound body is parsed once. One
     that does not fit the schema is parsed again without it, to tell broken JSON from a field of
     the wrong type.
@@ -65,9 +70,10 @@ def decode_bodies(rows: DataFrame, earlier_reason: Column) -> DataFrame:
     body = F.when(earlier_reason.isNull(), F.col("body"))
     typed = _with_objects(rows, "typed", body, LOCATION)
     unfit = F.when(F.col("typed").isNull(), body)
-    parsed = _with_objects(typed, "untyped", unfit, T.StructType()).withColumn(
-        "timed", F.transform("typed", lambda one: one.withField("hourly", _timed(one["hourly"])))
+    timed = F.transform(
+        "typed", lambda one: one.withField("hourly", _timed(one["hourly"], optional))
     )
+    parsed = _with_objects(typed, "untyped", unfit, T.StructType()).withColumn("timed", timed)
 
     fault = (
         F.when(F.col("typed").isNotNull(), _first_fault(lambda test: F.exists("timed", test)))
@@ -163,8 +169,13 @@ def _computed_once(**columns: Column) -> Column:
     return F.inline(F.array(F.struct(*[value.alias(name) for name, value in columns.items()])))
 
 
-def _timed(hourly: Column) -> Column:
-    return hourly.withField("time", F.transform(hourly["time"], parse_time))
+def _timed(hourly: Column, optional: Collection[str] = ()) -> Column:
+    """The lists with their times parsed, and with nulls for the optional ones that are absent."""
+    timed = hourly.withField("time", F.transform(hourly["time"], parse_time))
+    for name in optional:
+        nulls = F.array_repeat(F.lit(None).cast(DOUBLE), F.size(hourly["time"]))
+        timed = timed.withField(name, F.coalesce(hourly[name], nulls))
+    return timed
 
 
 def _first_fault(in_some_location: Callable[[Callable[[Column], Column]], Column]) -> Column:

@@ -37,11 +37,13 @@ def run_etl(
     output_dir: str | None = None,
     since: datetime | str | None = None,
     strict: bool = False,
+    optional_measures: Sequence[str] = (),
 ) -> DataFrame:
     """The hourly job: check and flatten the responses, and add unseen cities and facts.
 
     ``since`` leaves out the responses that were fetched before it. With ``strict``, one
-    unusable response stops the load instead of going to the quarantine. Returns both fact tables.
+    unusable response stops the load instead of going to the quarantine. A response may lack the
+    ``optional_measures``, which are then stored as null. Returns both fact tables.
     """
     store = open_store(spark, output_dir)
     adopt_tables(store, data_dir, STAR_TABLES)
@@ -50,7 +52,7 @@ def run_etl(
     if since:
         snapshots = snapshots.where(F.col("fetched_at") >= timestamp_literal(since))
     steps = [
-        partial(loading.load_snapshots, store, snapshots, strict),
+        partial(loading.load_snapshots, store, snapshots, strict, optional_measures),
         partial(loading.add_cities, store, read_table(spark, data_dir, CITY_CONFIG)),
     ]
     side_by_side(spark, steps)
@@ -81,13 +83,16 @@ def backfill_from_archive(
     output_dir: str | None = None,
     archive_dir: str | None = None,
     strict: bool = False,
+    optional_measures: Sequence[str] = (),
 ) -> DataFrame:
     """Rebuild both fact tables from archived files, and return them.
 
     The files are those under ``archive_dir``, plain or gzip, or else the ``archive_files`` table.
+    ``strict`` and ``optional_measures`` are as for ``run_etl``.
     """
     store = open_store(spark, output_dir)
-    loading.load_archive_files(store, archived_files(spark, data_dir, archive_dir), strict)
+    files = archived_files(spark, data_dir, archive_dir)
+    loading.load_archive_files(store, files, strict, optional_measures)
     return loading.stored_facts(store)
 
 

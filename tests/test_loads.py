@@ -97,6 +97,17 @@ def test_the_hourly_job_can_skip_older_responses(spark, tmp_path):
     assert values(facts, "temperature_2m") == [2, 30]
 
 
+def test_only_optional_measures_may_be_absent(spark, tmp_path):
+    rows = []
+    for hour, absent in enumerate(["rain", "pressure_msl", None]):
+        body = location(hour, [hour])
+        body["hourly"].pop(absent, None)
+        rows.append(snapshot(hour, hour, body))
+    data_dir = write_tables(tmp_path, raw_snapshots=rows)
+    facts = loads.run_etl(spark, data_dir, optional_measures=["rain"])
+    assert values(facts, "temperature_2m", "rain") == [(0, None), (2, 1)]
+
+
 def test_single_days_can_be_replayed_from_the_archive(spark, tmp_path, output_dir):
     rows = [snapshot(hour, hour + 0.1, location(hour, [hour])) for hour in (1, 30, 50)]
     collection.partitioned_archive(spark, write_tables(tmp_path, raw_snapshots=rows), output_dir)
