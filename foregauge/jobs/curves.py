@@ -39,6 +39,18 @@ CURVE_SUMS = Table(
 )
 
 
+@dataclass(frozen=True)
+class CurveTables:
+    """Two fact tables, and the table of sums that follows them and no others."""
+
+    actuals: Table
+    forecasts: Table
+    sums: Table
+
+
+STAR_CURVES = CurveTables(FACT_ACTUAL, FACT_FORECAST, CURVE_SUMS)
+
+
 @dataclass(frozen=True)
 class _Change:
     """A fact table between the state that the sums cover and its present one."""
@@ -65,15 +77,13 @@ class _Change:
         return self.store.read_folders(self.table, folders_within(state.folders, spans))
 
 
-def refresh_curves(
-    store: Store, actual_table: Table = FACT_ACTUAL, forecast_table: Table = FACT_FORECAST
-) -> None:
+def refresh_curves(store: Store, tables: CurveTables = STAR_CURVES) -> None:
     """Bring the stored sums up to date with the fact tables; the first call reads all of them."""
-    covered = store.listing(CURVE_SUMS)
-    if not all(_can_trace(store, table, covered) for table in (actual_table, forecast_table)):
+    covered = store.listing(tables.sums)
+    if not all(_can_trace(store, table, covered) for table in (tables.actuals, tables.forecasts)):
         covered = Listing()
-    actuals = _change(store, actual_table, covered)
-    forecasts = _change(store, forecast_table, covered)
+    actuals = _change(store, tables.actuals, covered)
+    forecasts = _change(store, tables.forecasts, covered)
     if covered.exists and actuals.before == actuals.now and forecasts.before == forecasts.now:
         return
 
@@ -89,22 +99,22 @@ def refresh_curves(
     pairs = _signed_errors(changed_forecasts, observed)
     pairs = pairs.union(_signed_errors(waiting, actuals.signed_rows()))
     sums = (
-        pairs.unionByName(store.read_folders(CURVE_SUMS, covered.folders))
+        pairs.unionByName(store.read_folders(tables.sums, covered.folders))
         .groupBy(*CURVE_SUMS.key)
         .agg(*[F.sum(name).alias(name) for name in SUMS])
     )
     notes = {
-        actual_table.name: actuals.now.number,
-        forecast_table.name: forecasts.now.number,
+        tables.actuals.name: actuals.now.number,
+        tables.forecasts.name: forecasts.now.number,
         "reach_in_days": max([reach, *reach_by_date.values()]),
     }
-    store.replace(CURVE_SUMS, sums.where(F.col("samples_count") > 0), notes=notes)
+    store.replace(tables.sums, sums.where(F.col("samples_count") > 0), notes=notes)
 
 
-def stored_curves(store: Store, cities: DataFrame) -> DataFrame:
+def stored_curves(store: Store, cities: DataFrame, tables: CurveTables = STAR_CURVES) -> DataFrame:
     """The mean absolute temperature error and the number of pairs per city and lead."""
     error = F.try_divide(F.greatest("error_sum", F.lit(0.0)), F.col("scored_count"))
-    sums = store.read(CURVE_SUMS).join(cities, PLACE)
+    sums = store.read(tables.sums).join(cities, PLACE)
     return sums.select("city_id", "lead_time", error.alias("error"), "samples_count")
 
 

@@ -64,11 +64,13 @@ def fit_error_growth(spark: SparkSession, data_dir: str, measure: str = TEMPERAT
     error, days = absolute_error(), F.col("lead_time") / HOURS_PER_DAY
     slope = F.regr_slope(error, days)
     unexplained = F.var_pop(error) - slope * F.covar_pop(error, days)
+    # Of a perfect fit this leaves floating-point noise, which the root would magnify.
+    residual = F.when(unexplained > 1e-14 * F.var_pop(error), F.sqrt(unexplained)).otherwise(0.0)
     lines = inputs.scored_pairs(measure).groupBy(PLACE).agg(
         F.count("*").alias("samples_count"),
         slope.alias("growth_per_day"),
         (F.avg(error) - slope * F.avg(days)).alias("base_error"),
-        F.sqrt(F.greatest(unexplained, F.lit(0.0))).alias("residual_rmse"),
+        residual.alias("residual_rmse"),
         (F.min("lead_time") < F.max("lead_time")).alias("has_slope"),
     )
     return inputs.by_city_id(lines.where("has_slope").drop("has_slope"))

@@ -3,7 +3,8 @@
 Each saves its progress in ``output_dir`` and goes on from there when it is started again. By
 default it works through the files that are there, ``files_per_batch`` at a time or all at once,
 and returns its table. With ``every`` set to an interval such as ``"1 hour"`` it keeps running.
-Nothing is dropped for being late.
+Nothing is dropped for being late. Where the first row of a key wins, files must appear in the
+order of their ids, as they do when ids are given out on arrival.
 """
 
 from functools import partial
@@ -11,7 +12,7 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 
 from foregauge.jobs import loading
-from foregauge.jobs.curves import CURVE_SUMS, stored_curves
+from foregauge.jobs.curves import stored_curves
 from foregauge.operators import cleaning, facts, responses
 from foregauge.plans.accuracy import HOURS_BEFORE
 from foregauge.schemas import DIM_CITIES, FACT_TABLES, FORECAST, RAW_READINGS, RAW_SNAPSHOTS
@@ -62,14 +63,14 @@ def stream_error_curves(
 ) -> DataFrame:
     """Keep every city's error curve current while forecasts and actuals arrive in any order."""
     store = open_store(spark, output_dir)
-    store.create(CURVE_SUMS)
+    store.create(sinks.ARRIVED_CURVES.sums)
     feeds = {
         fact: read_feed(spark, data_dir, table, files_per_batch).select(sinks.ARRIVED[fact].columns)
         for fact, table in FACT_TABLES.items()
     }
     feeds[FORECAST] = feeds[FORECAST].where(facts.looks_ahead())
     run_stream("error_curves", facts.stack_facts(feeds), store, sinks.add_to_curves, every)
-    curves = stored_curves(store, read_table(spark, data_dir, DIM_CITIES))
+    curves = stored_curves(store, read_table(spark, data_dir, DIM_CITIES), sinks.ARRIVED_CURVES)
     return curves.withColumnRenamed("lead_time", HOURS_BEFORE)
 
 

@@ -13,7 +13,7 @@ from functools import partial
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from foregauge.jobs.curves import refresh_curves
+from foregauge.jobs.curves import CURVE_SUMS, CurveTables, refresh_curves
 from foregauge.jobs.keyed import insert_new, stored_beside
 from foregauge.operators import facts
 from foregauge.operators.selection import keep_one, unseen
@@ -48,6 +48,9 @@ ARRIVED = {
     fact: replace(table, name=f"arrived_{fact}", schema=TEMPERATURE_FACT)
     for fact, table in FACT_TABLES.items()
 }
+ARRIVED_CURVES = CurveTables(
+    ARRIVED[ACTUAL], ARRIVED[FORECAST], replace(CURVE_SUMS, name="arrived_curve_sums")
+)
 LATEST_FORECAST = Table("latest_forecast", NUMBERED_FACT, key=TARGET, dated_by="time")
 REQUEST_OUTCOMES = Table(
     "request_outcomes",
@@ -95,7 +98,7 @@ def add_to_curves(store: Store, arrivals: DataFrame) -> None:
             for fact, table in ARRIVED.items()
         ]
         side_by_side(store.spark, inserts)
-    refresh_curves(store, ARRIVED[ACTUAL], ARRIVED[FORECAST])
+    refresh_curves(store, ARRIVED_CURVES)
 
 
 def merge_latest(store: Store, forecasts: DataFrame) -> None:

@@ -98,9 +98,10 @@ def deliver(folder: Path, table: Table, rows: Iterable[dict]) -> None:
     landing = folder / f"{table.name}.parquet"
     landing.mkdir(parents=True, exist_ok=True)
     number = len(list(landing.iterdir()))
-    path = landing / f"delivery-{number}.parquet"
-    pq.write_table(arrow_table(table, rows), path)
-    os.utime(path, (0, at(720 * number).timestamp()))
+    draft = landing / ".draft"
+    pq.write_table(arrow_table(table, rows), draft)
+    os.utime(draft, (0, at(720 * number).timestamp()))
+    draft.rename(landing / f"delivery-{number}.parquet")
 
 
 def values(rows: DataFrame, *columns: str) -> list:

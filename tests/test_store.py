@@ -11,6 +11,7 @@ from foregauge.jobs.keyed import insert_new, upsert
 from foregauge.schemas import DIM_CITIES, FACT_ACTUAL
 from foregauge.sources import layout
 from foregauge.sources.store import MissingTableError
+from foregauge.sources.tables import adopt_tables, read_table
 from tests.building import city, fact, frame, values
 from tests.comparing import assert_same_table
 
@@ -42,6 +43,17 @@ def test_columns_are_matched_by_name(spark, store):
     assert_same_table(store.read(FACT_ACTUAL), rows)
 
 
+def test_an_export_in_partition_folders_is_read_until_the_store_takes_over(spark, store):
+    rows = actuals(spark, {1: 5.0, 25: 6.0})
+    exported = rows.withColumn("batch", F.lit(1)).write.partitionBy("batch", "latitude")
+    exported.parquet(store.root / "fact_actual.parquet")
+    assert_same_table(read_table(spark, store.root.path, FACT_ACTUAL), rows)
+    adopt_tables(store, store.root.path, [FACT_ACTUAL])
+    store.drop(FACT_ACTUAL)
+    with pytest.raises(MissingTableError):
+        read_table(spark, store.root.path, FACT_ACTUAL)
+
+
 def test_dropping_deletes_no_file_and_brings_no_row_back(spark, store):
     store.drop(DIM_CITIES)
     store.append(DIM_CITIES, frame(spark, DIM_CITIES, [city(1, "A")]))

@@ -1,5 +1,7 @@
 """Streams must end with the same table however they were cut into batches and restarted."""
 
+import time
+from concurrent.futures import ThreadPoolExecutor
 from pathlib import Path
 
 import pyarrow.parquet as pq
@@ -8,6 +10,7 @@ import pytest
 from foregauge.jobs.quarantine import REJECTED_SNAPSHOTS
 from foregauge.plans import streams, streams_sql
 from foregauge.schemas import FACT_ACTUAL, FACT_FORECAST, RAW_READINGS, RAW_SNAPSHOTS
+from foregauge.streaming.sinks import FETCH_HEALTH
 from tests.building import INPUT_TABLES, deliver, location, snapshot, values, write_tables
 from tests.comparing import assert_same_table, run_sql
 
@@ -66,3 +69,27 @@ def test_a_restart_does_not_read_finished_files_again(spark, tmp_path, store):
     facts = streams.stream_ingest(spark, str(tmp_path), store.root.path)
     assert values(facts, "temperature_2m") == [1.0, 3.0]
     assert values(store.read(REJECTED_SNAPSHOTS), "snapshot_id") == [4]
+
+
+def test_a_running_stream_picks_up_new_files(spark, tmp_path, store):
+    def wait_for_requests(count: int) -> None:
+        deadline = time.monotonic() + 300
+        while values(store.read(FETCH_HEALTH), "request_count") != [count]:
+            assert not running.done(), running.result()
+            assert time.monotonic() < deadline
+            time.sleep(0.2)
+
+    store.create(FETCH_HEALTH)
+    deliver(tmp_path, RAW_SNAPSHOTS, [snapshot(1, 0, None, None)])
+    with ThreadPoolExecutor(1) as pool:
+        folders = str(tmp_path), store.root.path
+        running = pool.submit(streams.stream_fetch_health, spark, *folders, every="1 second")
+        try:
+            wait_for_requests(1)
+            deliver(tmp_path, RAW_SNAPSHOTS, [snapshot(2, 0.5, "{}")])
+            wait_for_requests(2)
+        finally:
+            for query in spark.streams.active:
+                query.processAllAvailable()
+                query.stop()
+    assert values(running.result(), "failed_count", "rerun_count", "unserved_count") == [(1, 1, 0)]
