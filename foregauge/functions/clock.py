@@ -57,6 +57,11 @@ def epoch_hour(moment: Column) -> Column:
     return F.unix_date(moment.cast("date")) * HOURS_PER_DAY + F.hour(moment)
 
 
+def hour_bit(moment: Column) -> Column:
+    """One of 24 bits, by clock hour. Their ``bit_or`` tells cheaply which hours a group has."""
+    return F.call_function("shiftleft", F.lit(1), F.hour(moment))
+
+
 def micros_between(start: Column, end: Column) -> Column:
     """The exact distance from ``start`` to ``end``."""
     return F.call_function("div", end - start, F.expr("INTERVAL '0.000001' SECOND"))

@@ -39,7 +39,7 @@ def insert_new(
         return store.append(table, unseen(firsts, store.read(table), table.key))
 
     footprint = Footprint.of(batch, table.dated_by)
-    if not footprint.rows_by_hour:
+    if not footprint.hours:
         return Written([], 0)
     seen = stored_beside(store, table, footprint)
     if also_seen:

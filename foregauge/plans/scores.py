@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from foregauge.functions.clock import HOURS_PER_DAY
+from foregauge.functions.clock import HOURS_PER_DAY, hour_bit
 from foregauge.functions.errors import absolute_error, angle_between
 from foregauge.operators import pairing
 from foregauge.plans.inputs import Inputs
@@ -127,6 +127,6 @@ def _whole_days(readings: DataFrame, series: list[str], side: str) -> DataFrame:
     days = measured.groupBy(*series, F.col("time").cast("date").alias("day")).agg(
         F.max(TEMPERATURE).alias(f"{side}_high"),
         F.min(TEMPERATURE).alias(f"{side}_low"),
-        F.bit_or(F.expr("shiftleft(1, hour(time))")).alias("hours_seen"),
+        F.bit_or(hour_bit(F.col("time"))).alias("hours_seen"),
     )
     return days.where(F.bit_count("hours_seen") == HOURS_PER_DAY).drop("hours_seen")

@@ -17,7 +17,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from foregauge.functions.clock import EPOCH, HOURS_PER_DAY, epoch_hour
+from foregauge.functions.clock import EPOCH, HOURS_PER_DAY, epoch_hour, hour_bit
 from foregauge.schemas import STRING, Table
 from foregauge.session import task_count
 
@@ -33,35 +33,39 @@ Span = tuple[date, date]
 
 @dataclass(frozen=True)
 class Footprint:
-    """Where in time a batch lies: its number of rows in each hour since 1970."""
+    """Where in time a batch lies: its rows on each date, and its hours counted from 1970."""
 
-    rows_by_hour: Mapping[int, int]
+    rows_by_date: Counter[date]
+    hours: set[int]
 
     @classmethod
     def of(cls, rows: DataFrame, timestamp: str) -> "Footprint":
-        return cls(dict(rows.groupBy(epoch_hour(F.col(timestamp))).count().dropna().collect()))
-
-    @property
-    def rows_by_date(self) -> Counter[date]:
-        sizes = Counter()
-        for hour, count in self.rows_by_hour.items():
-            sizes[EPOCH + timedelta(hour // HOURS_PER_DAY)] += count
-        return sizes
+        """Collects one row per calendar day, however many rows the batch has."""
+        moment = F.col(timestamp)
+        by_date = rows.where(moment.isNotNull()).groupBy(moment.cast("date"))
+        days = by_date.agg(F.count("*"), F.bit_or(hour_bit(moment))).collect()
+        hours = {
+            (day - EPOCH).days * HOURS_PER_DAY + hour
+            for day, _, bits in days
+            for hour in range(HOURS_PER_DAY)
+            if bits >> hour & 1
+        }
+        return cls(Counter({day: count for day, count, _ in days}), hours)
 
     @property
     def spans(self) -> list[Span]:
-        return single_days(self.rows_by_date)
+        return single_days({EPOCH + timedelta(hour // HOURS_PER_DAY) for hour in self.hours})
 
-    def widened(self, hours: int) -> "Footprint":
+    def widened(self, by_hours: int) -> "Footprint":
         """The footprint together with the hours around it."""
-        around = {hour + step: 0 for hour in self.rows_by_hour for step in range(-hours, hours + 1)}
-        return Footprint({**around, **self.rows_by_hour})
+        steps = range(-by_hours, by_hours + 1)
+        return Footprint(self.rows_by_date, {hour + step for hour in self.hours for step in steps})
 
     def thin_out(self, rows: DataFrame, timestamp: str) -> DataFrame:
         """Drop rows of other hours ahead of a join that they cannot take part in."""
-        if len(self.rows_by_hour) > MOST_HOURS_IN_FILTER:
+        if len(self.hours) > MOST_HOURS_IN_FILTER:
             return rows
-        hours = ", ".join(map(str, self.rows_by_hour)) or "NULL"
+        hours = ", ".join(map(str, sorted(self.hours))) or "NULL"
         numbered = rows.withColumn("epoch_hour", epoch_hour(F.col(timestamp)))
         return numbered.where(f"epoch_hour IN ({hours})").drop("epoch_hour")
 
