@@ -42,11 +42,12 @@ def fetch(
     entries: DataFrame,
     transport: Transport,
     run_at: datetime,
+    connections: int,
     first_pause_s: float = 1.0,
 ) -> DataFrame:
     """Request every listed point, log all outcomes, archive the answers and return the log rows."""
     requests = forecast_requests(entries, most_locations=LOCATIONS_PER_REQUEST)
-    answers = send_requests(requests, transport, run_at, first_pause_s=first_pause_s)
+    answers = send_requests(requests, transport, run_at, connections, first_pause_s=first_pause_s)
     written = store.append(FETCH_LOG, with_fetch_time(answers))
     logged = store.read_folders(FETCH_LOG, written.folders)
     archive_by_day(logged, store.root / DAILY_ARCHIVE_FOLDER)

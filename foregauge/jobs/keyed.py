@@ -27,18 +27,20 @@ def insert_new(
     batch: DataFrame,
     arrival: Sequence[str] = (),
     also_seen: Callable[[list[Span]], DataFrame] | None = None,
+    footprint: Footprint | None = None,
 ) -> Written:
     """Append the rows whose key is not stored, so that the first write of a key always wins.
 
     Of several rows with one key, the first by ``arrival`` is taken. Leave that out for a batch
     that is unique by key. ``also_seen`` reads, by date, further rows that count as stored.
+    A ``footprint`` that is known to cover the batch saves a pass over it.
     """
     store.create(table)
     firsts = keep_one(batch, table.key, arrival) if arrival else batch
     if not table.dated_by:
         return store.append(table, unseen(firsts, store.read(table), table.key))
 
-    footprint = Footprint.of(batch, table.dated_by)
+    footprint = footprint or Footprint.of(batch, table.dated_by)
     if not footprint.hours:
         return Written([], 0)
     seen = stored_beside(store, table, footprint)

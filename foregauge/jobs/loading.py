@@ -22,8 +22,9 @@ from foregauge.jobs.quarantine import (
 from foregauge.operators import cleaning, responses
 from foregauge.operators.cities import new_cities
 from foregauge.operators.facts import prepare, readings_in, split_facts, stack_facts
-from foregauge.schemas import DIM_CITIES, FACT_COLUMNS, FACT_TABLES, Table
+from foregauge.schemas import ACTUAL, DIM_CITIES, FACT_TABLES, FORECAST, Table
 from foregauge.session import side_by_side, staged
+from foregauge.sources.layout import Footprint
 from foregauge.sources.store import Store
 
 NULL_KEY = "null_key"
@@ -78,8 +79,14 @@ def _load_responses(
     with staged(checked) as decoded:
         if strict:
             fail_if_rejected(decoded)
+        # An actual lies within an hour of its fetch, so the fetch times locate both batches.
+        fetched = Footprint.of(responses.accepted(decoded), "fetch_time", responses.reading_count())
+        footprints = {ACTUAL: fetched.widened(1), FORECAST: fetched}
         order = [*arrival, *POSITION]
-        writes = _fact_writes(store, readings_in(decoded), order, insert_new, FACT_TABLES)
+        writes = [
+            partial(insert_new, store, FACT_TABLES[fact], batch, order, footprint=footprints[fact])
+            for fact, batch in split_facts(readings_in(decoded)).items()
+        ]
         side_by_side(store.spark, [*writes, partial(quarantine, store, rejects, decoded)])
 
 
@@ -88,17 +95,10 @@ def _write_readings(
 ) -> dict[str, Outcome]:
     keyless = readings.where(~cleaning.has_key()).withColumn("reason", F.lit(NULL_KEY))
     set_aside = partial(quarantine, store, REJECTED_READINGS, keyless)
-    with staged(prepare(cleaning.usable(readings))) as batch:
-        writes = _fact_writes(store, batch, ["reading_id"], write, facts)
+    with staged(prepare(cleaning.usable(readings))) as cleaned:
+        batches = split_facts(cleaned)
+        writes = [
+            partial(write, store, FACT_TABLES[fact], batches[fact], ["reading_id"])
+            for fact in facts
+        ]
         return dict(zip(facts, side_by_side(store.spark, [*writes, set_aside])))
-
-
-def _fact_writes(
-    store: Store,
-    readings: DataFrame,
-    arrival: Sequence[str],
-    write: KeyedWrite[Outcome],
-    facts: Collection[str],
-) -> list[Callable[[], Outcome]]:
-    batches = split_facts(readings.select(*dict.fromkeys([*FACT_COLUMNS, *arrival])))
-    return [partial(write, store, FACT_TABLES[fact], batches[fact], arrival) for fact in facts]

@@ -122,6 +122,12 @@ def rejected(checked: DataFrame) -> DataFrame:
     return checked.where(F.col("reason").isNotNull())
 
 
+def reading_count() -> Column:
+    """The number of readings in a decoded response; null for a rejected one."""
+    hours = F.transform("locations", lambda one: F.size(one["hourly"]["time"]))
+    return F.aggregate(hours, F.lit(0).cast("long"), lambda total, more: total + more)
+
+
 def explode_locations(decoded: DataFrame) -> DataFrame:
     """One row per location of a response, with ``location_pos``, coordinates and ``hourly``."""
     each = decoded.select("*", F.posexplode("locations").alias("location_pos", "location"))

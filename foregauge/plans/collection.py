@@ -46,19 +46,21 @@ def fetch_snapshots(
     service: str | Transport,
     output_dir: str | None = None,
     run_at: datetime | str | None = None,
+    connections: int = 8,
     first_pause_s: float = 1.0,
 ) -> DataFrame:
     """Fetch the forecast of every listed city, archive the answers and record the failures.
 
-    ``service`` is the URL of the forecast endpoint, or a transport that reaches it. ``run_at``
-    replaces the clock. Returns one row per request. Run it hourly, followed by ``run_etl`` on
-    the same output folder.
+    ``service`` is the URL of the forecast endpoint, or a transport that reaches it. It gets at
+    most ``connections`` requests at a time, however large the cluster is. ``run_at`` replaces
+    the clock. Returns one row per request. Run it hourly, followed by ``run_etl`` on the same
+    output folder.
     """
     transport = http_transport(service) if isinstance(service, str) else service
     entries = read_table(spark, data_dir, CITY_CONFIG)
     store = open_store(spark, output_dir)
     started = utc_moment(run_at or datetime.now(timezone.utc))
-    logged = archiving.fetch(store, entries, transport, started, first_pause_s)
+    logged = archiving.fetch(store, entries, transport, started, connections, first_pause_s)
     return logged.select("*", was_answered().alias("archived"), *_body_digest()).drop("body")
 
 

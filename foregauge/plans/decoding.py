@@ -39,10 +39,9 @@ def validate_snapshots(
     The reasons, in order of precedence, are ``fetch_failed``, ``bad_json``, ``missing_field``,
     ``ragged`` and ``bad_time``. With ``strict``, any of them fails the job.
     """
-    hours = F.transform("locations", lambda one: F.size(one["hourly"]["time"]))
     counts = {
         "location_count": F.array_size("locations").cast(LONG),
-        "reading_count": F.aggregate(hours, F.lit(0).cast(LONG), lambda total, more: total + more),
+        "reading_count": responses.reading_count(),
     }
     checked = responses.check_snapshots(read_table(spark, data_dir, RAW_SNAPSHOTS))
     verdicts = cut_lineage(checked.withColumns(counts).drop("locations"))

@@ -81,7 +81,7 @@ def learn_temperature_correction(
 ) -> DataFrame:
     """Forecasts fetched from ``cut`` on, corrected by the bias learnt from the hours before it.
 
-    ``actual_temp`` is there to judge the correction by, and plays no part in it.
+    ``actual_temp`` is there to score the correction, and plays no part in it.
     """
     past, newer = _split_at(Inputs(spark, data_dir), cut)
     return _with_temperatures(fit_bias(past).correct(newer), "corrected")

@@ -39,11 +39,11 @@ class Footprint:
     hours: set[int]
 
     @classmethod
-    def of(cls, rows: DataFrame, timestamp: str) -> "Footprint":
-        """Collects one row per calendar day, however many rows the batch has."""
+    def of(cls, rows: DataFrame, timestamp: str, weight: Column | int = 1) -> "Footprint":
+        """Collects one row per calendar day. ``weight`` is how many rows each one stands for."""
         moment = F.col(timestamp)
         by_date = rows.where(moment.isNotNull()).groupBy(moment.cast("date"))
-        days = by_date.agg(F.count("*"), F.bit_or(hour_bit(moment))).collect()
+        days = by_date.agg(F.sum(F.lit(weight)), F.bit_or(hour_bit(moment))).collect()
         hours = {
             (day - EPOCH).days * HOURS_PER_DAY + hour
             for day, _, bits in days

@@ -49,7 +49,7 @@ def send_requests(
     requests: DataFrame,
     transport: Transport,
     run_at: datetime,
-    connections: int | None = None,
+    connections: int,
     most_attempts: int = 3,
     first_pause_s: float = 1.0,
 ) -> DataFrame:
@@ -86,6 +86,5 @@ def send_requests(
                 row = {**request, "fetched_at": run_at, **ask(request)}
                 yield pa.RecordBatch.from_pylist([row], arrow_schema)
 
-    tasks = connections or requests.sparkSession.sparkContext.defaultParallelism
-    spread = requests.repartition(tasks, "collector_id", "latitudes", "longitudes")
+    spread = requests.repartition(connections, "collector_id", "latitudes", "longitudes")
     return cut_lineage(spread.mapInArrow(ask_all, RESPONSE))

@@ -161,11 +161,17 @@ class Store:
     def _write(
         self, table: Table, rows: DataFrame, write: str, sizes: Mapping[date, int], last_id: int
     ) -> dict[str, int]:
-        """Write few, evenly sized files, sorted by key so that scans can skip row groups."""
+        """Write few, evenly sized files, sorted by key so that scans can skip row groups.
+
+        Rows with neither key nor date are written where they are, without a shuffle.
+        """
         unnumbered = table.row_id if table.row_id not in rows.columns else None
         rows = rows.select([name for name in table.columns if name != unnumbered])
         by_date = [LAYOUT_DATE] if table.dated_by else []
-        rows = into_folders(table, rows, sizes) if by_date else rows.hint("rebalance")
+        if by_date:
+            rows = into_folders(table, rows, sizes)
+        elif table.key:
+            rows = rows.hint("rebalance")
         if order := by_date + [name for name in table.key if name != unnumbered]:
             rows = rows.sortWithinPartitions(order)
 

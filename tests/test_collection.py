@@ -78,7 +78,7 @@ def test_fetched_responses_are_numbered_archived_and_loadable(spark, store):
         def service(parameters, body=body):
             return (502, "busy") if parameters["latitude"] == "0.0" else (200, body)
 
-        archiving.fetch(store, entries, service, run_at, first_pause_s=0)
+        archiving.fetch(store, entries, service, run_at, connections=2, first_pause_s=0)
 
     log = store.read(archiving.FETCH_LOG)
     assert len(set(values(log, "snapshot_id"))) == 4

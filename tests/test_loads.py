@@ -97,6 +97,13 @@ def test_the_hourly_job_can_skip_older_responses(spark, tmp_path):
     assert values(facts, "temperature_2m") == [2, 30]
 
 
+def test_an_actual_just_before_midnight_is_found_again_by_the_next_days_fetch(spark, store):
+    for fetch_hour in (23, 24):
+        response = snapshot(fetch_hour, fetch_hour, location(23.5, [fetch_hour]))
+        loading.load_snapshots(store, frame(spark, RAW_SNAPSHOTS, [response]))
+    assert values(loading.stored_facts(store), "fact", "temperature_2m") == [("actual", 23)]
+
+
 def test_only_optional_measures_may_be_absent(spark, tmp_path):
     rows = []
     for hour, absent in enumerate(["rain", "pressure_msl", None]):
