@@ -4,9 +4,6 @@ Errors at one place depend on each other, so pairs cannot be drawn one by one. I
 drawing from a list of places, each place gets an independent Poisson(1) weight in every
 resample, which needs no task to see them all (Chamandy et al., "Estimating Uncertainty for
 Massive Data Streams", 2012). The weights come from a hash, so retries and reruns agree.
-
-As in that paper, places are hashed into a fixed number of bundles that are drawn as one. A few
-thousand places hardly ever share a bundle, and millions cost no more than the bundles do.
 """
 
 import itertools
@@ -20,7 +17,6 @@ from foregauge.schemas import PLACE
 from foregauge.session import task_count
 
 FEWEST_PLACES = 20
-BUNDLES = 2**16
 
 # A higher Poisson(1) weight has a chance of one in ten billion.
 HIGHEST_WEIGHT = 12
@@ -36,14 +32,9 @@ def error_intervals(
     places = pairs.groupBy(by, *PLACE).agg(
         F.sum(absolute_error()).alias("error_sum"), F.count("*").alias("pair_count")
     )
-    bundle = F.pmod(F.xxhash64(by, *PLACE), BUNDLES)
-    bundles = places.groupBy(by, F.xxhash64(by, bundle, F.lit(seed)).alias("draw")).agg(
-        F.sum("error_sum").alias("error_sum"),
-        F.sum("pair_count").alias("pair_count"),
-        F.count("*").alias("places"),
-    )
+    seeded = places.withColumn("draw", F.xxhash64(by, *PLACE, F.lit(seed))).drop(*PLACE)
     # Few bytes but much work: without this, adaptive execution would make it a single task.
-    spread = bundles.repartition(task_count(pairs.sparkSession), "draw")
+    spread = seeded.repartition(task_count(pairs.sparkSession), "draw")
     repeated = spread.withColumn("resample", F.explode(F.sequence(F.lit(0), F.lit(resamples))))
 
     is_original = F.col("resample") == 0
@@ -51,7 +42,7 @@ def error_intervals(
     drawn = repeated.withColumn("bits", F.xxhash64("draw", "resample"))
     weighted = drawn.withColumn("weight", weight)
     totals = weighted.groupBy(by, "resample").agg(
-        F.sum("places").alias("place_count"),
+        F.count("*").alias("place_count"),
         F.sum(F.col("weight") * F.col("pair_count")).alias("samples_count"),
         F.sum(F.col("weight") * F.col("error_sum")).alias("error_sum"),
     )

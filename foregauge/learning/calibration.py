@@ -2,21 +2,20 @@
 
 Neighbours that are out of order may be pooled in any sequence with the same result. So each
 narrow band of values is pooled on its own first, and only the blocks that remain meet in a
-second pass per group. Both passes stream their rows.
+second pass per group. Their final rates then go back to the bands. Apart from sorting, the work
+is linear in the number of values.
 """
 
-import itertools
-from collections.abc import Iterator
-
+import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql.pandas.types import to_arrow_schema
 
 from foregauge.schemas import DOUBLE, LONG, struct_of
-from foregauge.session import cut_lineage
+from foregauge.session import cut_lineage, make_importable
 
 BLOCK = struct_of(group=LONG, band=DOUBLE, start=DOUBLE, trials=LONG, successes=LONG)
+STEP = struct_of(group=LONG, band=DOUBLE, start=DOUBLE, rate=DOUBLE)
 
 
 def with_isotonic_fit(
@@ -26,44 +25,45 @@ def with_isotonic_fit(
     trials: str,
     successes: str,
     name: str,
-    band_width: float = 0.01,
+    band_width: float = 2.0,
 ) -> DataFrame:
     """Add the least-squares success rate that never falls as ``value`` rises within a group.
 
     ``cells`` has one row per integer ``group`` and ``value``, with both counts.
     """
-    cells = cut_lineage(cells)
-    band = F.rint(F.col(value) / band_width)
-    blocks = cells.select(group, band, value, trials, successes).toDF(*BLOCK.fieldNames())
-    pooled = _pool(_pool(blocks).withColumn("band", F.lit(0.0)))
+    make_importable(cells.sparkSession)
+    banded = cut_lineage(cells).withColumn("band", F.rint(F.col(value) / band_width))
+    single = banded.select(group, "band", value, trials, successes).toDF(*BLOCK.fieldNames())
+    blocks = single.groupBy("group", "band").applyInArrow(_pooled_blocks, BLOCK)
+    steps = blocks.groupBy("group").applyInArrow(_final_rates, STEP)
+
+    # Every band starts with a step, so a cell finds its rate without looking beyond its band.
+    mixed = banded.unionByName(steps.toDF(group, "band", value, "rate"), allowMissingColumns=True)
+    reached = F.max("rate").over(Window.partitionBy(group, "band").orderBy(value))
+    return mixed.withColumn(name, reached).where(F.isnull("rate")).select(*cells.columns, name)
 
-    step = F.struct("start", (F.col("successes") / F.col("trials")).alias("rate"))
-    stairs = pooled.groupBy(F.col("group").alias(group)).agg(F.collect_list(step).alias("steps"))
-    reached = F.array_max(F.filter("steps", lambda one: one["start"] <= F.col(value)))
-    return cells.join(stairs, group).select(*cells.columns, reached["rate"].alias(name))
 
+def _pooled_blocks(blocks: pa.Table) -> pa.Table:
+    blocks = blocks.sort_by("start")
+    firsts, trials, successes = _pools(blocks)
+    starts = blocks.select(["group", "band", "start"]).take(firsts)
+    return starts.append_column("trials", [trials]).append_column("successes", [successes])
 
-def _pool(blocks: DataFrame) -> DataFrame:
-    """Merge blocks until the rates rise strictly within each group and band."""
-    arrow_schema = to_arrow_schema(BLOCK)
 
-    def rising(run: Iterator[dict]) -> list[dict]:
-        stack = []
-        for block in run:
-            while stack and (
-                stack[-1]["successes"] * block["trials"] >= block["successes"] * stack[-1]["trials"]
-            ):
-                below = stack.pop()
-                block = below | {key: below[key] + block[key] for key in ("trials", "successes")}
-            stack.append(block)
-        return stack
+def _final_rates(blocks: pa.Table) -> pa.Table:
+    blocks = blocks.sort_by("start")
+    firsts, trials, successes = _pools(blocks)
+    rates = np.repeat(successes / trials, np.diff(firsts, append=len(blocks)))
+    return blocks.select(["group", "band", "start"]).append_column("rate", [rates])
 
-    def pool_sorted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        rows = (row for batch in batches for row in batch.to_pylist())
-        runs = itertools.groupby(rows, lambda row: (row["group"], row["band"]))
-        pooled = (block for _, run in runs for block in rising(run))
-        while chunk := list(itertools.islice(pooled, 10_000)):
-            yield pa.RecordBatch.from_pylist(chunk, arrow_schema)
 
-    in_order = blocks.repartition("group", "band").sortWithinPartitions("group", "start")
-    return in_order.mapInArrow(pool_sorted, BLOCK)
+def _pools(blocks: pa.Table) -> np.ndarray:
+    """Merge sorted blocks until the rates rise strictly: each pool's first block and its counts."""
+    pools = []
+    counts = zip(blocks["trials"].to_numpy().tolist(), blocks["successes"].to_numpy().tolist())
+    for first, (trials, successes) in enumerate(counts):
+        while pools and pools[-1][2] * trials >= successes * pools[-1][1]:
+            first, more_trials, more_successes = pools.pop()
+            trials, successes = trials + more_trials, successes + more_successes
+        pools.append((first, trials, successes))
+    return np.array(pools).T

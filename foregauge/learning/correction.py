@@ -19,12 +19,9 @@ from foregauge.functions.clock import HOURS_PER_DAY
 from foregauge.functions.errors import FULL_CIRCLE, signed_error
 from foregauge.functions.ranges import Bounds
 from foregauge.operators.lookup import look_up
-from foregauge.schemas import FORECAST_DAYS, PLACE
+from foregauge.schemas import PLACE
 from foregauge.session import cut_lineage
 
-# A clamped outlier is off by tens of degrees, and must not steer a least-squares fit.
-ORDINARY_ERROR = Bounds(-8.0, 8.0)
-
 # How many pairs it takes before evidence counts as much as the assumption of no bias.
 SHARED_PRIOR_PAIRS = 10.0
 PLACE_PRIOR_PAIRS = 100.0
@@ -36,20 +33,22 @@ class BiasModel:
 
     weights: list[float]
     place_offsets: DataFrame
+    days_of_growth: int
 
     def correct(self, forecasts: DataFrame) -> DataFrame:
         """Add ``corrected``: ``predicted`` without its bias. An unseen place has no offset."""
         located = look_up(forecasts, self.place_offsets, PLACE, spread_by=["time", "fetch_time"])
-        local = F.coalesce("offset", F.lit(0.0)) * _growth()
-        corrected = F.col("predicted") - _weighted(_terms(), self.weights) - local
+        local = F.coalesce("offset", F.lit(0.0)) * _growth(self.days_of_growth)
+        shared = _weighted(_terms(self.days_of_growth), self.weights)
+        corrected = F.col("predicted") - shared - local
         return located.select(*forecasts.columns, corrected.alias("corrected"))
 
 
-def fit_bias(pairs: DataFrame) -> BiasModel:
+def fit_bias(pairs: DataFrame, largest_error: float, days_of_growth: int) -> BiasModel:
     """Fit the model to pairs that have both temperatures. Without any, it corrects nothing."""
-    terms = _terms()
+    terms = _terms(days_of_growth)
     size = len(terms)
-    values = [*terms, ORDINARY_ERROR.clamp(signed_error())]
+    values = [*terms, Bounds(-largest_error, largest_error).clamp(signed_error())]
     named = pairs.select(*PLACE, *[value.alias(f"v{i}") for i, value in enumerate(values)])
     indexes = list(itertools.combinations_with_replacement(range(size + 1), 2))
     sums = [F.expr(f"sum(v{i} * v{j}) AS s{i}_{j}") for i, j in indexes]
@@ -65,19 +64,19 @@ def fit_bias(pairs: DataFrame) -> BiasModel:
     # A place's offset multiplies the first term, so its sums with that term are all it needs.
     *with_terms, with_error = [F.col(f"s0_{j}") for j in range(size + 1)]
     offset = (with_error - _weighted(with_terms, weights)) / (with_terms[0] + PLACE_PRIOR_PAIRS)
-    return BiasModel(weights, per_place.select(*PLACE, offset.alias("offset")))
+    return BiasModel(weights, per_place.select(*PLACE, offset.alias("offset")), days_of_growth)
 
 
-def _growth() -> Column:
+def _growth(days: int) -> Column:
     """Bias builds up quickly at first and more slowly later: the root of the lead in days."""
-    return F.sqrt(F.least(F.col("lead_time") / HOURS_PER_DAY, F.lit(FORECAST_DAYS)))
+    return F.sqrt(F.least(F.col("lead_time") / HOURS_PER_DAY, F.lit(days)))
 
 
-def _terms() -> list[Column]:
+def _terms(days_of_growth: int) -> list[Column]:
     """The growth and a constant, each alone and times the daily cycle in local solar time."""
     angle = 2 * math.pi * (F.hour("time") / HOURS_PER_DAY + F.col("longitude") / FULL_CIRCLE)
     cycle = [F.lit(1.0), F.sin(angle), F.cos(angle)]
-    growth = _growth()
+    growth = _growth(days_of_growth)
     return [growth * wave for wave in cycle] + cycle
 
 

@@ -2,7 +2,7 @@
 
 from datetime import datetime
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from foregauge.functions.clock import HOURS_PER_DAY, timestamp_literal
@@ -15,12 +15,11 @@ from foregauge.learning.effects import adjust_for_lead
 from foregauge.operators import pairing
 from foregauge.operators.lookup import look_up
 from foregauge.plans.inputs import Inputs
-from foregauge.schemas import PLACE, TEMPERATURE, VERSION
+from foregauge.schemas import FORECAST_DAYS, PLACE, TEMPERATURE, VERSION
 from foregauge.session import cut_lineage
 
 CLUSTERED_DAYS = 3
 DEFAULT_CUT = "2026-07-27 00:00:00"
-FEWEST_ERRORS_IN_TAIL = 5
 
 
 def bootstrap_error_intervals(
@@ -77,14 +76,21 @@ def fit_error_growth(spark: SparkSession, data_dir: str, measure: str = TEMPERAT
 
 
 def learn_temperature_correction(
-    spark: SparkSession, data_dir: str, cut: datetime | str = DEFAULT_CUT
+    spark: SparkSession,
+    data_dir: str,
+    cut: datetime | str = DEFAULT_CUT,
+    largest_error: float = 8.0,
+    days_of_growth: int = FORECAST_DAYS,
 ) -> DataFrame:
     """Forecasts fetched from ``cut`` on, corrected by the bias learnt from the hours before it.
 
-    ``actual_temp`` is there to score the correction, and plays no part in it.
+    ``actual_temp`` is there to score the correction, and plays no part in it. In training, no
+    error counts for more than ``largest_error`` degrees, so that outliers do not steer the fit.
+    The bias is taken to stop growing at a lead of ``days_of_growth``.
     """
     past, newer = _split_at(Inputs(spark, data_dir), cut)
-    return _with_temperatures(fit_bias(past).correct(newer), "corrected")
+    model = fit_bias(past, largest_error, days_of_growth)
+    return model.correct(newer).select(_temperatures("corrected"))
 
 
 def temperature_intervals(
@@ -93,18 +99,18 @@ def temperature_intervals(
     """Forecasts fetched from ``cut`` on, each with a range that should hold the actual.
 
     The range spans the middle ``coverage`` of the errors that its lead day had before the cut.
-    It is null for a lead day with too few of them to tell.
+    ``past_error_count`` tells how many there were; without any, the range is null.
     """
     past, newer = _split_at(Inputs(spark, data_dir), cut)
     tail = (1 - coverage) / 2
-    ends = F.percentile_approx(signed_error(), [tail, 1 - tail])
-    known = F.when(F.count("*") * tail >= FEWEST_ERRORS_IN_TAIL, ends).alias("ends")
-    spreads = cut_lineage(past.groupBy("lead_day").agg(known))
+    ends = F.percentile_approx(signed_error(), [tail, 1 - tail]).alias("ends")
+    spreads = cut_lineage(past.groupBy("lead_day").agg(ends, F.count("*").alias("past_errors")))
     predicted, errors = F.col("predicted"), F.col("ends")
     ranged = look_up(newer, spreads, ["lead_day"], spread_by=VERSION).withColumns(
         {"lowest": predicted - errors[1], "highest": predicted - errors[0]}
     )
-    return _with_temperatures(ranged, "lowest", "highest")
+    count = F.coalesce("past_errors", F.lit(0)).alias("past_error_count")
+    return ranged.select(*_temperatures("lowest", "highest"), count)
 
 
 def calibrate_rain_probability(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -131,7 +137,7 @@ def _split_at(inputs: Inputs, cut: datetime | str) -> tuple[DataFrame, DataFrame
     return inputs.scored_pairs().where(F.col("time") < start), pairing.verifiable(newer)
 
 
-def _with_temperatures(forecasts: DataFrame, *estimates: str) -> DataFrame:
+def _temperatures(*estimates: str) -> list[Column | str]:
     names = ["predicted", "actual", *estimates]
     temperatures = [F.col(name).alias(f"{name}_temp") for name in names]
-    return forecasts.select("time", *PLACE, "fetch_time", "lead_time", *temperatures)
+    return ["time", *PLACE, "fetch_time", "lead_time", *temperatures]

@@ -1,10 +1,12 @@
 """The Spark session, and the few execution aids that jobs share."""
 
+import os
 import tempfile
 import uuid
 from collections.abc import Callable, Iterator, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
+from pathlib import Path
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
@@ -43,6 +45,15 @@ def is_local(spark: SparkSession) -> bool:
     return spark.sparkContext.master.startswith("local")
 
 
+def make_importable(spark: SparkSession) -> None:
+    """Let local workers import this package where it lies. A cluster gets it by ``--py-files``."""
+    if is_local(spark):
+        environment = spark.sparkContext.environment
+        known = filter(None, environment.get("PYTHONPATH", "").split(os.pathsep))
+        root = str(Path(__file__).resolve().parents[1])
+        environment["PYTHONPATH"] = os.pathsep.join(dict.fromkeys([*known, root]))
+
+
 def shared_folder(spark: SparkSession) -> str:
     """The folder that every executor can reach, as named by ``spark.checkpoint.dir``.
 

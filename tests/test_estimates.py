@@ -108,6 +108,17 @@ def test_intervals_agree_with_drawing_places_from_a_list(spark, data_dir):
     assert_same_table(models.bootstrap_error_intervals(spark, data_dir), intervals)
 
 
+def test_every_place_is_drawn_on_its_own(spark, tmp_path):
+    errors = {(0.23, 20.0): 0.0, (15.77, 20.0): 10.0} | {(30.0 + n, 0.0): 5.0 for n in range(18)}
+    data_dir = write_tables(
+        tmp_path,
+        fact_actual=[fact(1, 0, 0.0, place) for place in errors],
+        fact_forecast=[fact(1, 1, error, place) for place, error in errors.items()],
+    )
+    interval = models.bootstrap_error_intervals(spark, data_dir).first()
+    assert 4.0 <= interval.low <= 4.5 and 5.5 <= interval.high <= 6.0
+
+
 def test_city_effects_are_those_of_a_full_least_squares_fit(spark, data_dir):
     cells = run_sql(data_dir, models_sql.ERRORS_BY_PLACE_AND_LEAD_DAY).to_pandas().dropna()
     cities, days = pd.get_dummies(cells.city_id), pd.get_dummies(cells.lead_day)
@@ -187,6 +198,12 @@ def test_pooling_in_bands_first_changes_nothing(spark):
     assert [fit for _, fit in values(fitted, "x", "fit")] == isotonic_by_minimax(trials, wet)
 
 
+def test_calibration_copes_with_very_many_rising_values(spark):
+    cells = spark.range(200_000).selectExpr("1L day", "id / 2000 x", "200000L n", "id wet")
+    fitted = with_isotonic_fit(cells, "day", "x", "n", "wet", "fit")
+    assert fitted.where("fit = wet / n").count() == 200_000
+
+
 def test_the_correction_improves_forecasts_it_has_not_seen(spark, large_sample_dir):
     corrected = models.learn_temperature_correction(spark, large_sample_dir)
     before, after = corrected.selectExpr(
@@ -223,7 +240,8 @@ def test_a_range_follows_the_past_errors_of_its_own_lead_day(spark, tmp_path):
     data_dir = write_tables(
         tmp_path,
         fact_actual=[fact(hour, 0, 10.0 if hour < 200 else -40.0) for hour in range(400)],
-        fact_forecast=[*past, fact(300, 2, 20.0), fact(300, 30, 21.0), fact(300, 3, None)],
+        fact_forecast=past + [fact(300, *new) for new in [(2, 20), (30, 21), (50, 22), (3, None)]],
     )
     ranged = models.temperature_intervals(spark, data_dir, at(200))
-    assert values(ranged, "lowest_temp", "highest_temp") == [(18.0, 19.0), (None, None)]
+    expected = [(18.0, 19.0, 200), (31.0, 31.0, 1), (None, None, 0)]
+    assert values(ranged, "lowest_temp", "highest_temp", "past_error_count") == expected
