@@ -6,6 +6,7 @@ That matters because Spark is silent about bad input: ``from_json`` answers it w
 """
 
 import operator
+import uuid
 from collections.abc import Callable, Collection
 from functools import reduce
 
@@ -31,6 +32,8 @@ STRICT_JSON = {
     "allowNonNumericNumbers": "false",
     "columnNameOfCorruptRecord": "unreadable",
 }
+# Drawn anew by each process, so that no body can hold it.
+FENCE = uuid.uuid4().hex
 
 
 def was_answered() -> Column:
@@ -71,7 +74,8 @@ def decode_bodies(
     typed = _with_objects(rows, "typed", body, LOCATION)
     unfit = F.when(F.col("typed").isNull(), body)
     timed = F.transform(
-        "typed", lambda one: one.withField("hourly", _timed(one["hourly"], optional))
+        "typed",
+        lambda one: one.withField("hourly", _timed(one["hourly"], optional)).dropFields("fence"),
     )
     parsed = _with_objects(typed, "untyped", unfit, T.StructType()).withColumn("timed", timed)
 
@@ -148,21 +152,25 @@ def explode_hours(series: DataFrame, keep_empty: bool = False) -> DataFrame:
 def _with_objects(rows: DataFrame, name: str, body: Column, fields: T.StructType) -> DataFrame:
     """Add the objects in a body as an array; null unless it is one object or a list of some.
 
-    The JSON reader ignores whatever follows a complete value. Here the body is followed by a
-    null inside a list, so that trailing text breaks the parse or moves the null.
+    The JSON reader ignores whatever follows a complete value. So the body is parsed as the middle
+    of a list of three, between two fences. Anything but one complete value breaks the parse or
+    parts the fences.
     """
-    opening = F.when(body.rlike(r"\A\s*\["), '{"listed":[').otherwise('{"bare":[')
+    fence = f'{{"fence":"{FENCE}"}}'
+    is_list = body.rlike(r"\A\s*\[")
+    opening = F.when(is_list, f'{{"listed":[[{fence}],').otherwise(f'{{"bare":[{fence},')
+    closing = F.when(is_list, f",[{fence}]]}}").otherwise(f",{fence}]}}")
+    item = T.StructType([*fields, T.StructField("fence", STRING)])
     schema = struct_of(
-        listed=T.ArrayType(T.ArrayType(fields)), bare=T.ArrayType(fields), unreadable=STRING
+        listed=T.ArrayType(T.ArrayType(item)), bare=T.ArrayType(item), unreadable=STRING
     )
-    parsed = F.from_json(F.concat(opening, body, F.lit(",null]}")), schema, STRICT_JSON)
-
-    def content(wrapped: Column) -> Column:
-        return F.when((F.size(wrapped) == 2) & F.get(wrapped, 1).isNull(), F.get(wrapped, 0))
+    parsed = F.from_json(F.concat(opening, body, closing), schema, STRICT_JSON)
 
     envelope = F.col("envelope")
-    objects = F.coalesce(content(envelope["listed"]), F.array(content(envelope["bare"])))
-    whole = envelope["unreadable"].isNull() & (F.size(objects) > 0)
+    parts = F.coalesce(envelope["listed"], F.transform(envelope["bare"], lambda one: F.array(one)))
+    first, objects, last = [F.get(parts, position) for position in range(3)]
+    fenced = (F.get(first, 0)["fence"] == FENCE) & (F.get(last, 0)["fence"] == FENCE)
+    whole = envelope["unreadable"].isNull() & fenced & (F.size(objects) > 0)
     usable = whole & F.forall(objects, lambda one: one.isNotNull())
     return rows.withColumn("envelope", parsed).withColumn(name, F.when(usable, objects))
 

@@ -3,6 +3,8 @@
 import json
 
 import pytest
+from hypothesis import given
+from hypothesis import strategies as st
 
 from foregauge.jobs.quarantine import (
     REJECTED_FILES,
@@ -29,13 +31,14 @@ BODIES_BY_REASON = {
         [SOUND, SOUND],
         location(0, []),
         changed(rain=[1e3, -(10**30)], unknown=["extra"]),
-        SOUND | {"unreadable": "a field like any other", "listed": [None]},
+        SOUND | {"unreadable": "a field like any other", "listed": [None], "fence": [1]},
         "\r\n\t " + json.dumps([SOUND], indent=2, sort_keys=True) + "\n",
     ],
     "bad_json": [
         *["", " ", "null", "7", '"text"', "[]", "[1]", "<html></html>"],
         *[TEXT[:-1], TEXT[: len(TEXT) // 2], f"[{TEXT}", f"[{TEXT},]", f"[[{TEXT}]]"],
         *[TEXT + tail for tail in ["x", "}", "]", "]}", ",null", TEXT, "," + TEXT, '],"x":[1']],
+        *[TEXT + tail for tail in [",null]} <html>", ',null],"x":[1', f'],"bare":[{TEXT},{TEXT}']],
         *[f"[{TEXT}]" + tail for tail in ["]", ",[]", " trailing"]],
         *[TEXT.replace("1.5", word) for word in ["NaN", "Infinity", "01", "1.5,"]],
         TEXT.replace('"', "'"),
@@ -66,6 +69,28 @@ def test_the_first_fault_is_the_reason(spark, reason):
     assert verdicts == [(number, reason) for number in range(len(rows))]
 
 
+TAILS = st.lists(
+    st.sampled_from([*',]}[{" \n1', "null", ",null]}", '"x":', '"bare":[', '"listed":[', TEXT]),
+    max_size=6,
+).map("".join)
+
+
+@given(tails=st.lists(st.tuples(st.integers(0, 3), TAILS), min_size=100, max_size=100, unique=True))
+def test_cut_and_extended_bodies_are_judged_like_a_strict_parser_does(spark, tails):
+    def is_json(body: str) -> bool:
+        try:
+            return bool(json.loads(body))
+        except ValueError:
+            return False
+
+    bodies = [
+        whole[: len(whole) - cut] + tail for whole in (TEXT, f"[{TEXT}]") for cut, tail in tails
+    ]
+    rows = [snapshot(number, 0, body) for number, body in enumerate(bodies)]
+    verdicts = values(check_snapshots(frame(spark, RAW_SNAPSHOTS, rows)), "snapshot_id", "reason")
+    assert [reason != "bad_json" for _, reason in verdicts] == list(map(is_json, bodies))
+
+
 def test_a_failed_request_is_rejected_whatever_its_body(spark):
     rows = [snapshot(1, 0, SOUND, 400), snapshot(2, 0, SOUND, None), snapshot(3, 0, None)]
     rows.append(snapshot(4, 0, SOUND, 399))
