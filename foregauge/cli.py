@@ -107,6 +107,6 @@ def _option(parameter: inspect.Parameter) -> dict:
 
 def _plain_type(annotation: object) -> object:
     """The first alternative of an annotation, without its type arguments."""
-    if isinstance(annotation, types.UnionType):
+    if typing.get_origin(annotation) in (types.UnionType, typing.Union):
         annotation = typing.get_args(annotation)[0]
     return typing.get_origin(annotation) or annotation

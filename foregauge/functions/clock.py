@@ -36,6 +36,11 @@ def parse_time(text: Column) -> Column:
     return F.when(text.rlike(TIME_PATTERN), text.try_cast(TIMESTAMP))
 
 
+def format_time(moment: Column) -> Column:
+    """The text that :func:`parse_time` reads, without the seconds if they are zero."""
+    return F.regexp_replace(F.replace(moment.cast("string"), F.lit(" "), F.lit("T")), ":00$", "")
+
+
 def parse_stamp(text: Column) -> Column:
     """A fetch time, or null unless the stamp has the exact form and names a real moment."""
     as_time = F.regexp_replace(text, STAMP_PATTERN, "$1T$2:$3")

@@ -1,22 +1,32 @@
 """Fetching responses and keeping them, before anything is made of their content."""
 
 import logging
-from dataclasses import replace
-from datetime import datetime
+from datetime import datetime, timezone
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from foregauge.functions.clock import utc_moment
 from foregauge.functions.labels import archive_file_name
 from foregauge.jobs.keyed import stored_beside, upsert
 from foregauge.operators.cities import forecast_requests
 from foregauge.operators.responses import was_answered, with_fetch_time
 from foregauge.operators.selection import keep_one, unseen
-from foregauge.schemas import INT, LONG, RAW_SNAPSHOTS, STRING, TIMESTAMP, Table, struct_of
+from foregauge.schemas import (
+    HOURLY_ARCHIVE,
+    INT,
+    LONG,
+    RAW_SNAPSHOTS,
+    SERVICE_ANSWERS,
+    STRING,
+    TIMESTAMP,
+)
 from foregauge.sources.archive import append_to_daily_archive, read_daily_archive
 from foregauge.sources.layout import Footprint
-from foregauge.sources.service import Transport, send_requests
+from foregauge.sources.recording import RecordedService
+from foregauge.sources.service import LiveService, Transport, http_transport
 from foregauge.sources.store import Store
+from foregauge.sources.tables import adopt_tables, read_table
 
 log = logging.getLogger(__name__)
 
@@ -24,36 +34,52 @@ DAILY_ARCHIVE_FOLDER = "daily_archive"
 LOCATIONS_PER_REQUEST = 100
 
 # The snapshot table as the fetch writes it. Other jobs read its first five columns.
-FETCH_LOG = replace(RAW_SNAPSHOTS, row_id="snapshot_id").extended(
-    fetch_time=TIMESTAMP, location_count=LONG, attempts=INT, error=STRING
-)
-HOURLY_ARCHIVE = Table(
-    "hourly_archive",
-    struct_of(
-        collector_id=LONG, fetch_time=TIMESTAMP, snapshot_id=LONG, file_name=STRING, body=STRING
-    ),
-    key=["collector_id", "fetch_time"],
-    dated_by="fetch_time",
+FETCH_LOG = RAW_SNAPSHOTS.extended(
+    fetch_time=TIMESTAMP, request_no=LONG, location_count=LONG, attempts=INT, error=STRING
 )
+# Two logs that share an archive may use the same id for different responses.
+ARCHIVED_AS = ["snapshot_id", "collector_id", "fetched_at"]
+
+Service = LiveService | RecordedService
 
 
-def fetch(
-    store: Store,
-    entries: DataFrame,
-    transport: Transport,
-    run_at: datetime,
-    connections: int,
+def open_service(
+    spark: SparkSession,
+    data_dir: str,
+    service: str | Transport | None,
+    run_at: datetime | str | None = None,
+    connections: int = 8,
     first_pause_s: float = 1.0,
-) -> DataFrame:
-    """Request every listed point, log all outcomes, archive the answers and return the log rows."""
-    requests = forecast_requests(entries, most_locations=LOCATIONS_PER_REQUEST)
-    answers = send_requests(requests, transport, run_at, connections, first_pause_s=first_pause_s)
-    written = store.append(FETCH_LOG, with_fetch_time(answers))
-    logged = store.read_folders(FETCH_LOG, written.folders)
-    archive_by_day(logged, store.root / DAILY_ARCHIVE_FOLDER)
+) -> Service:
+    """The service at a URL or behind a transport, or else the data folder's recording of it."""
+    if service is None:
+        return RecordedService(read_table(spark, data_dir, SERVICE_ANSWERS))
+    transport = http_transport(service) if isinstance(service, str) else service
+    started = utc_moment(run_at or datetime.now(timezone.utc))
+    return LiveService(transport, started, connections, first_pause_s)
+
+
+def fetch(store: Store, entries: DataFrame, service: Service) -> DataFrame:
+    """Request every listed point, log all outcomes and archive the answers.
+
+    Returns the new rows of the log, and whether each is found ``archived``. Their ids go on from
+    the highest in the store's folder, by hour, collector and request.
+    """
+    adopt_tables(store, store.root.path, [RAW_SNAPSHOTS])
+    replies = service.replies(forecast_requests(entries, most_locations=LOCATIONS_PER_REQUEST))
+    numbered = replies.orderBy("fetched_at", "collector_id", "request_no").withColumn(
+        "snapshot_id", F.monotonically_increasing_id() + store.next_id(FETCH_LOG)
+    )
+    logged = store.read_folders(
+        FETCH_LOG, store.append(FETCH_LOG, with_fetch_time(numbered)).folders
+    )
+    archive_dir = store.root / DAILY_ARCHIVE_FOLDER
+    archive_by_day(logged, archive_dir)
     if failed := logged.where(~was_answered()).count():
         log.warning("%d requests failed; see %s", failed, store.root / FETCH_LOG.name)
-    return logged
+
+    kept = _archived_beside(logged, archive_dir).select(*ARCHIVED_AS, F.lit(True).alias("archived"))
+    return logged.join(kept, ARCHIVED_AS, "left").fillna(False, "archived")
 
 
 def archive_by_hour(store: Store, snapshots: DataFrame) -> None:
@@ -70,7 +96,11 @@ def archive_by_hour(store: Store, snapshots: DataFrame) -> None:
 
 def archive_by_day(snapshots: DataFrame, archive_dir: str) -> None:
     """Add every answer that the gzip archive lacks, looking only at the days they belong to."""
-    days = Footprint.of(snapshots, "fetched_at").rows_by_date
-    archived = read_daily_archive(snapshots.sparkSession, archive_dir, days)
     answers = with_fetch_time(snapshots.where(was_answered()))
-    append_to_daily_archive(unseen(answers, archived, RAW_SNAPSHOTS.key), archive_dir)
+    archived = _archived_beside(snapshots, archive_dir)
+    append_to_daily_archive(unseen(answers, archived, ARCHIVED_AS), archive_dir)
+
+
+def _archived_beside(snapshots: DataFrame, archive_dir: str) -> DataFrame:
+    days = Footprint.of(snapshots, "fetched_at").dates
+    return read_daily_archive(snapshots.sparkSession, archive_dir, days)

@@ -17,6 +17,7 @@ from foregauge.operators.selection import keep_one
 from foregauge.schemas import (
     ACTUAL,
     FORECAST,
+    INT,
     LONG,
     MEASURE_TYPES,
     PLACE,
@@ -54,6 +55,11 @@ CITY_FORECASTS = Table(
     row_id="id",
 )
 CITY_FACT_TABLES = {ACTUAL: CITY_ACTUALS, FORECAST: CITY_FORECASTS}
+# The strict load also stores how many measures of a row it filled, and how many are missing.
+WITH_GAP_COUNTS = {
+    fact: table.extended(filled_count=INT, missing_count=INT)
+    for fact, table in CITY_FACT_TABLES.items()
+}
 PLACES_WITHOUT_CITY = Table(
     "places_without_city",
     struct_of(fact=STRING, **PLACE_TYPES, row_count=LONG),
@@ -69,7 +75,7 @@ def migrate(store: Store, stored: Mapping[str, DataFrame], cities: DataFrame) ->
 
     def copy(fact: str) -> None:
         known = with_city(stored[fact], cities, ["city_id"]).where(F.isnotnull("city_id"))
-        _insert(store, fact, known)
+        _insert(store, CITY_FACT_TABLES, fact, known)
 
     def report() -> None:
         per_place = facts.stack_facts(stored).groupBy("fact", *PLACE)
@@ -80,11 +86,14 @@ def migrate(store: Store, stored: Mapping[str, DataFrame], cities: DataFrame) ->
     side_by_side(store.spark, [*[partial(copy, fact) for fact in stored], report])
 
 
-def load_strictly(store: Store, readings: DataFrame, cities: DataFrame) -> dict[str, int]:
+def load_strictly(
+    store: Store, readings: DataFrame, cities: DataFrame, gaps: str = "flag"
+) -> dict[str, int]:
     """Load raw readings without clamping, and return how many rows each rule rejected.
 
     A row is set aside if it has no time, no city, or a value out of range. Each fetch's row
     with the nearest lead becomes the actual, so a fetch that lacks its own hour still gives one.
+    ``gaps`` are treated before that choice, and rows that were set aside supply no values.
     """
     reason = (
         F.when(F.isnull("time"), "null_time")
@@ -95,10 +104,11 @@ def load_strictly(store: Store, readings: DataFrame, cities: DataFrame) -> dict[
     checked = located.withColumn("reason", reason)
     version = ["city_id", "fetch_time", "time"]
     unique = facts.with_lead_time(keep_one(accepted(checked).drop(*PLACE), version, ["reading_id"]))
+    treated = cleaning.treat_gaps(unique, gaps, series=["city_id", "fetch_time"])
 
-    with staged(facts.mark_nearest_lead(unique, ["city_id"])) as marked:
+    with staged(facts.mark_nearest_lead(treated, ["city_id"])) as marked:
         batches = facts.split_by_nearest_lead(marked, ["city_id"])
-        steps = [partial(_insert, store, fact, batch) for fact, batch in batches.items()]
+        steps = [partial(_insert, store, WITH_GAP_COUNTS, *batch) for batch in batches.items()]
         steps.append(partial(quarantine, store, REJECTED_READINGS, checked))
         *_, by_reason = side_by_side(store.spark, [*steps, partial(count_reasons, checked)])
 
@@ -110,16 +120,16 @@ def load_strictly(store: Store, readings: DataFrame, cities: DataFrame) -> dict[
     return dict(by_rule)
 
 
-def stored_city_facts(store: Store) -> DataFrame:
+def stored_city_facts(store: Store, tables: Mapping[str, Table] = CITY_FACT_TABLES) -> DataFrame:
     """Both city-keyed tables, with ``target_time`` for the hour of either kind of fact."""
     return facts.stack_facts(
         {
             fact: store.read(table).withColumnRenamed(TIME_COLUMNS[fact], "target_time")
-            for fact, table in CITY_FACT_TABLES.items()
+            for fact, table in tables.items()
         }
     )
 
 
-def _insert(store: Store, fact: str, rows: DataFrame) -> None:
+def _insert(store: Store, tables: Mapping[str, Table], fact: str, rows: DataFrame) -> None:
     renamed = rows.withColumnsRenamed({"time": TIME_COLUMNS[fact], "lead_time": "lead_time_hours"})
-    insert_new(store, CITY_FACT_TABLES[fact], renamed)
+    insert_new(store, tables[fact], renamed)

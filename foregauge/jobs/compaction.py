@@ -5,7 +5,7 @@ from collections import Counter
 from pyspark.sql import DataFrame
 
 from foregauge.schemas import Table
-from foregauge.sources.layout import folders_within, span_of
+from foregauge.sources.layout import date_of, folders_on
 from foregauge.sources.store import Store
 
 
@@ -17,11 +17,10 @@ def lay_out_by_date(
 
 
 def compact(store: Store, table: Table) -> list[str]:
-    """Rewrite the dates that lie in several folders or share one, and return the old folders."""
+    """Rewrite the dates that lie in several folders, and return the old folders."""
     folders = store.listing(table).folders
-    spans = Counter(map(span_of, folders))
-    untidy = [(first, last) for (first, last), count in spans.items() if count > 1 or first < last]
-    rewritten = folders_within(folders, untidy)
+    counts = Counter(map(date_of, folders))
+    rewritten = folders_on(folders, [day for day, count in counts.items() if count > 1])
     if rewritten:
         lay_out_by_date(store, table, store.read_folders(table, rewritten), rewritten)
     return rewritten

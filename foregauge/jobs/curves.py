@@ -5,13 +5,13 @@ fact table they cover. A refresh looks at what has changed since::
 
     change of the pairs = changed forecasts ⋈ actuals now + forecasts before ⋈ changed actuals
 
-Added rows count +1 and replaced or dropped ones -1. Sums and note are published together, so
-no pair is counted twice, whatever was interrupted or replayed. Cities are joined when the
-curves are read, so a city that is added late gets the whole history of its place.
+Added rows count +1 and replaced or dropped ones -1. A refresh appends just these signed sums, and
+compaction folds them. Sums and note are published together, so no pair is counted twice, whatever
+was interrupted or replayed. Cities are joined when the curves are read, so a city that is added
+late gets the whole history of its place.
 """
 
 from dataclasses import dataclass
-from datetime import date, timedelta
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -30,8 +30,9 @@ from foregauge.schemas import (
     Table,
     struct_of,
 )
-from foregauge.sources.layout import Span, folders_within, single_days, span_of
-from foregauge.sources.store import Listing, Store
+from foregauge.sources.layout import date_of, folders_on
+from foregauge.sources.store import Change, Store
+from foregauge.sources.tables import is_only_exported, read_table
 
 SUMS = {"error_sum": DOUBLE, "scored_count": LONG, "samples_count": LONG}
 CURVE_SUMS = Table(
@@ -51,100 +52,113 @@ class CurveTables:
 STAR_CURVES = CurveTables(FACT_ACTUAL, FACT_FORECAST, CURVE_SUMS)
 
 
-@dataclass(frozen=True)
-class _Change:
-    """A fact table between the state that the sums cover and its present one."""
-
-    store: Store
-    table: Table
-    before: Listing
-    now: Listing
-
-    @property
-    def added(self) -> set[str]:
-        return set(self.now.folders) - set(self.before.folders)
-
-    @property
-    def removed(self) -> set[str]:
-        return set(self.before.folders) - set(self.now.folders)
-
-    def signed_rows(self) -> DataFrame:
-        added = self.store.read_folders(self.table, self.added)
-        removed = self.store.read_folders(self.table, self.removed)
-        return added.withColumn("sign", F.lit(1)).union(removed.withColumn("sign", F.lit(-1)))
-
-    def rows_within(self, state: Listing, spans: list[Span]) -> DataFrame:
-        return self.store.read_folders(self.table, folders_within(state.folders, spans))
-
-
-def refresh_curves(store: Store, tables: CurveTables = STAR_CURVES) -> None:
-    """Bring the stored sums up to date with the fact tables; the first call reads all of them."""
-    covered = store.listing(tables.sums)
-    if not all(_can_trace(store, table, covered) for table in (tables.actuals, tables.forecasts)):
-        covered = Listing()
-    actuals = _change(store, tables.actuals, covered)
-    forecasts = _change(store, tables.forecasts, covered)
-    if covered.exists and actuals.before == actuals.now and forecasts.before == forecasts.now:
-        return
-
-    changed_forecasts = forecasts.signed_rows().where(looks_ahead())
-    target_date = F.col("time").cast("date")
-    days_apart = F.abs(F.datediff(target_date, F.col("fetch_time").cast("date")))
-    reach_by_date = dict(changed_forecasts.groupBy(target_date).agg(F.max(days_apart)).collect())
-    reach = covered.notes.get("reach_in_days", 0)
-    fetch_spans = [_around(span_of(folder), reach) for folder in actuals.added | actuals.removed]
-
-    observed = actuals.rows_within(actuals.now, single_days(reach_by_date))
-    waiting = forecasts.rows_within(forecasts.before, fetch_spans).where(looks_ahead())
-    pairs = _signed_errors(changed_forecasts, observed)
-    pairs = pairs.union(_signed_errors(waiting, actuals.signed_rows()))
-    sums = (
-        pairs.unionByName(store.read_folders(tables.sums, covered.folders))
-        .groupBy(*CURVE_SUMS.key)
-        .agg(*[F.sum(name).alias(name) for name in SUMS])
-    )
-    notes = {
-        tables.actuals.name: actuals.now.number,
-        tables.forecasts.name: forecasts.now.number,
-        "reach_in_days": max([reach, *reach_by_date.values()]),
-    }
-    store.replace(tables.sums, sums.where(F.col("samples_count") > 0), notes=notes)
-
-
-def stored_curves(store: Store, cities: DataFrame, tables: CurveTables = STAR_CURVES) -> DataFrame:
-    """The mean absolute temperature error and the number of pairs per city and lead."""
+def rebuild_curves(store: Store, source: Store, tables: CurveTables = STAR_CURVES) -> None:
+    """Replace the stored sums by those of all facts in ``source``, stored or exported."""
+    rows, notes = [], {}
+    for table in (tables.actuals, tables.forecasts):
+        change = source.change_since(table, {})
+        notes |= change.bookmark
+        if is_only_exported(source, table):
+            rows.append(read_table(source.spark, source.root.path, table))
+        else:
+            rows.append(source.read_folders(table, change.added))
+    actuals, forecasts = rows
+    pairs = _signed_errors(forecasts.withColumn("sign", F.lit(1)), actuals)
+    store.replace(tables.sums, _added_up(pairs), notes=notes)
+
+
+def refresh_curves(
+    store: Store, tables: CurveTables = STAR_CURVES, source: Store | None = None
+) -> None:
+    """Bring the sums up to date with the facts of ``source``, by default the same store.
+
+    They are rebuilt if there are none yet, or if the state that they cover has been cleaned up.
+    """
+    source = source or store
+    notes = store.listing(tables.sums).notes
+    actuals = source.change_since(tables.actuals, notes)
+    forecasts = source.change_since(tables.forecasts, notes)
+    changes = {tables.actuals: actuals, tables.forecasts: forecasts}
+    if not all(
+        one.before.number and source.holds(table, one.removed) for table, one in changes.items()
+    ):
+        rebuild_curves(store, source, tables)
+    elif any(one.added or one.removed for one in changes.values()):
+        pairs = _changed_pairs(source, tables, actuals, forecasts)
+        store.append(tables.sums, _added_up(pairs), notes=actuals.bookmark | forecasts.bookmark)
+
+
+def keep_curves_current(store: Store) -> None:
+    """Refresh the curves of a store that has any. Whatever changes its facts ends with this."""
+    if store.exists(CURVE_SUMS):
+        refresh_curves(store)
+
+
+def fold_curves(store: Store, sums: Table = CURVE_SUMS) -> None:
+    """Add up what the refreshes have appended, to one row per place and lead."""
+    folders = store.listing(sums).folders
+    if len(folders) > 1:
+        folded = _added_up(store.read_folders(sums, folders))
+        store.replace(sums, folded.where(F.col("samples_count") > 0), folders=folders)
+
+
+def curves_by(sums: DataFrame, *columns: str) -> DataFrame:
+    """The mean absolute temperature error and the number of pairs per lead, within ``columns``."""
+    totals = sums.groupBy(*columns, "lead_time").agg(*[F.sum(name).alias(name) for name in SUMS])
     error = F.try_divide(F.greatest("error_sum", F.lit(0.0)), F.col("scored_count"))
-    sums = store.read(tables.sums).join(cities, PLACE)
-    return sums.select("city_id", "lead_time", error.alias("error"), "samples_count")
-
+    paired = totals.where(F.col("samples_count") > 0)
+    return paired.select(*columns, "lead_time", error.alias("error"), "samples_count")
 
-def _can_trace(store: Store, table: Table, covered: Listing) -> bool:
-    """Whether the covered state of a fact table can still be read, after any clean-up."""
-    if store.past_listing(table, covered.notes.get(table.name, 0)) is None:
-        return False
-    return store.holds(table, _change(store, table, covered).removed)
 
-
-def _change(store: Store, table: Table, covered: Listing) -> _Change:
-    before = store.past_listing(table, covered.notes.get(table.name, 0)) or Listing()
-    return _Change(store, table, before, store.listing(table))
+def stored_curves(store: Store, cities: DataFrame, tables: CurveTables = STAR_CURVES) -> DataFrame:
+    """The curve of every city id."""
+    return curves_by(store.read(tables.sums).join(cities, PLACE), "city_id")
+
+
+def _changed_pairs(
+    source: Store, tables: CurveTables, actuals: Change, forecasts: Change
+) -> DataFrame:
+    """Each side's changed rows meet just the folders of the other that share dates with them."""
+    known = sorted(set(map(date_of, actuals.now.folders)))
+    needed = set()
+    for listing, folders in [
+        (forecasts.now, forecasts.added), (forecasts.before, forecasts.removed)
+    ]:
+        for folder in folders:
+            needed.update(listing.dates_reached(folder, known))
+    observed = source.read_folders(tables.actuals, folders_on(actuals.now.folders, needed))
+
+    changed_dates = set(map(date_of, actuals.added + actuals.removed))
+    waiting = source.read_folders(
+        tables.forecasts, forecasts.before.folders_reaching(changed_dates)
+    )
+    pairs = _signed_errors(_signed_rows(source, tables.forecasts, forecasts), observed)
+    return pairs.union(_signed_errors(waiting, _signed_rows(source, tables.actuals, actuals)))
 
 
-def _around(span: Span, days: int) -> Span:
-    """The fetch dates that can hold a forecast for a span, if none reaches beyond ``days``."""
-    first, last = span
-    reach = timedelta(days)
-    return first - min(reach, first - date.min), last + min(reach, date.max - last)
+def _signed_rows(source: Store, table: Table, change: Change) -> DataFrame:
+    """The rows that came and went. Those that only moved to another folder cancel out."""
+    scored = [*TARGET, "lead_time", TEMPERATURE]
+    added = source.read_folders(table, change.added).select(*scored, F.lit(1).alias("sign"))
+    if not change.removed:
+        return added
+    removed = source.read_folders(table, change.removed).select(*scored, F.lit(-1))
+    net = added.union(removed).groupBy(scored).agg(F.sum("sign").alias("sign"))
+    return net.where(F.col("sign") != 0)
 
 
 def _signed_errors(forecasts: DataFrame, actuals: DataFrame) -> DataFrame:
     """What each pair adds to the sums. One of the two sides has the ``sign`` column."""
     observed = actuals.drop("fetch_time", "lead_time").withColumnRenamed(TEMPERATURE, "actual")
-    pairs = forecasts.withColumnRenamed(TEMPERATURE, "predicted").join(observed, TARGET)
+    predicted = forecasts.where(looks_ahead()).withColumnRenamed(TEMPERATURE, "predicted")
     sign, error = F.col("sign").cast(LONG), absolute_error()
-    return pairs.select(
+    return predicted.join(observed, TARGET).select(
         *CURVE_SUMS.key,
         (sign * error).alias("error_sum"),
         F.when(error.isNull(), 0).otherwise(sign).alias("scored_count"),
         sign.alias("samples_count"),
     )
+
+
+def _added_up(sums: DataFrame) -> DataFrame:
+    return sums.groupBy(*CURVE_SUMS.key).agg(*[F.sum(name).alias(name) for name in SUMS])

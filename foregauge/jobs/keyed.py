@@ -5,19 +5,20 @@ the batch and not the table.
 """
 
 from collections.abc import Callable, Sequence
+from datetime import date
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from foregauge.operators.selection import keep_one, unseen
 from foregauge.schemas import STRING, Table
-from foregauge.sources.layout import Footprint, Span, folders_within, layout_date, single_days
+from foregauge.sources.layout import Footprint, folders_on, layout_date
 from foregauge.sources.store import Store, Written
 
 
 def stored_beside(store: Store, table: Table, footprint: Footprint) -> DataFrame:
     """The stored rows that can share a key with a batch; none if the table is absent."""
-    folders = folders_within(store.listing(table).folders, footprint.spans)
+    folders = folders_on(store.listing(table).folders, footprint.dates)
     return footprint.thin_out(store.read_folders(table, folders), table.dated_by)
 
 
@@ -26,7 +27,7 @@ def insert_new(
     table: Table,
     batch: DataFrame,
     arrival: Sequence[str] = (),
-    also_seen: Callable[[list[Span]], DataFrame] | None = None,
+    also_seen: Callable[[set[date]], DataFrame] | None = None,
     footprint: Footprint | None = None,
 ) -> Written:
     """Append the rows whose key is not stored, so that the first write of a key always wins.
@@ -45,7 +46,7 @@ def insert_new(
         return Written([], 0)
     seen = stored_beside(store, table, footprint)
     if also_seen:
-        elsewhere = footprint.thin_out(also_seen(footprint.spans), table.dated_by)
+        elsewhere = footprint.thin_out(also_seen(footprint.dates), table.dated_by)
         seen = seen.unionByName(elsewhere, allowMissingColumns=True)
     return store.append(table, unseen(firsts, seen, table.key), footprint.rows_by_date)
 
@@ -61,7 +62,7 @@ def upsert(store: Store, table: Table, batch: DataFrame, arrival: Sequence[str])
     replaced = stored_beside(store, table, footprint).join(batch_keys, list(table.key), "left_semi")
     dates = [day for (day,) in replaced.select(layout_date(table)).distinct().collect()]
     before = store.listing(table).folders
-    rewritten = folders_within(before, single_days(dates))
+    rewritten = folders_on(before, dates)
 
     stored = store.read_folders(table, rewritten)
     merged = _merge(table, stored, keep_one(batch, table.key, arrival, "last"))

@@ -4,15 +4,17 @@ The tables are written separately, with no transaction around them. None is need
 adds only what its table lacks, so a load that stopped anywhere is finished by running it again.
 """
 
-from collections.abc import Callable, Collection, Sequence
+from collections.abc import Callable, Collection, Mapping, Sequence
 from functools import partial
 from typing import TypeVar
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from foregauge.jobs.curves import keep_curves_current
 from foregauge.jobs.keyed import insert_new, upsert
 from foregauge.jobs.quarantine import (
+    REJECTED_ENTRIES,
     REJECTED_FILES,
     REJECTED_READINGS,
     REJECTED_SNAPSHOTS,
@@ -22,7 +24,7 @@ from foregauge.jobs.quarantine import (
 from foregauge.operators import cleaning, responses
 from foregauge.operators.cities import new_cities
 from foregauge.operators.facts import prepare, readings_in, split_facts, stack_facts
-from foregauge.schemas import ACTUAL, DIM_CITIES, FACT_TABLES, FORECAST, Table
+from foregauge.schemas import ACTUAL, DIM_CITIES, FACT_TABLES, FORECAST, LONG, Table
 from foregauge.session import side_by_side, staged
 from foregauge.sources.layout import Footprint
 from foregauge.sources.store import Store
@@ -30,6 +32,9 @@ from foregauge.sources.store import Store
 NULL_KEY = "null_key"
 POSITION = ["location_pos", "hour_pos"]
 
+# The files that a load of responses writes also say which response each row came from.
+TRACED_FACTS = {fact: table.extended(snapshot_id=LONG) for fact, table in FACT_TABLES.items()}
+
 Outcome = TypeVar("Outcome")
 KeyedWrite = Callable[[Store, Table, DataFrame, Sequence[str]], Outcome]
 
@@ -45,16 +50,21 @@ def load_snapshots(
     store: Store, snapshots: DataFrame, strict: bool = False, optional: Collection[str] = ()
 ) -> None:
     """Load the sound responses and quarantine the others. The earliest snapshot of a key wins."""
-    checked = responses.check_snapshots(snapshots, optional)
-    _load_responses(store, checked, ["snapshot_id"], REJECTED_SNAPSHOTS, strict)
+    with staged(responses.check_snapshots(snapshots, optional)) as decoded:
+        load_decoded(store, decoded, ["snapshot_id"], REJECTED_SNAPSHOTS, strict, TRACED_FACTS)
 
 
 def load_archive_files(
     store: Store, files: DataFrame, strict: bool = False, optional: Collection[str] = ()
 ) -> None:
     """Load archived files all at once, with the result of loading them one by one in time order."""
-    checked = responses.check_archive_files(files, optional)
-    _load_responses(store, checked, ["fetch_time", "file_path"], REJECTED_FILES, strict)
+    with staged(responses.check_archive_files(files, optional)) as decoded:
+        load_decoded(store, decoded, ["fetch_time", "file_path"], REJECTED_FILES, strict)
+
+
+def load_hourly_entries(store: Store, decoded: DataFrame) -> None:
+    """Load staged entries of the hourly archive, in the order of their hours and collectors."""
+    load_decoded(store, decoded, ["fetch_time", "collector_id"], REJECTED_ENTRIES)
 
 
 def load_readings(store: Store, readings: DataFrame, facts: Collection[str] = FACT_TABLES) -> None:
@@ -72,22 +82,32 @@ def stored_facts(store: Store) -> DataFrame:
     return stack_facts({fact: store.read(table) for fact, table in FACT_TABLES.items()})
 
 
-def _load_responses(
-    store: Store, checked: DataFrame, arrival: Sequence[str], rejects: Table, strict: bool
-) -> None:
-    """Decoded bodies are staged, not their readings: they are smaller and cheap to flatten."""
-    with staged(checked) as decoded:
-        if strict:
-            fail_if_rejected(decoded)
-        # An actual lies within an hour of its fetch, so the fetch times locate both batches.
-        fetched = Footprint.of(responses.accepted(decoded), "fetch_time", responses.reading_count())
-        footprints = {ACTUAL: fetched.widened(1), FORECAST: fetched}
-        order = [*arrival, *POSITION]
-        writes = [
-            partial(insert_new, store, FACT_TABLES[fact], batch, order, footprint=footprints[fact])
-            for fact, batch in split_facts(readings_in(decoded)).items()
-        ]
-        side_by_side(store.spark, [*writes, partial(quarantine, store, rejects, decoded)])
+def load_decoded(
+    store: Store,
+    decoded: DataFrame,
+    arrival: Sequence[str],
+    rejects: Table,
+    strict: bool = False,
+    tables: Mapping[str, Table] = FACT_TABLES,
+) -> dict[str, Footprint]:
+    """Load checked responses, and return where in each fact table their rows can be.
+
+    They are read several times, so stage them: they are smaller than their readings, and cheap
+    to flatten.
+    """
+    if strict:
+        fail_if_rejected(decoded)
+    # An actual lies within an hour of its fetch, so the fetch times locate both batches.
+    fetched = Footprint.of(responses.accepted(decoded), "fetch_time", responses.reading_count())
+    footprints = {ACTUAL: fetched.widened(1), FORECAST: fetched}
+    order = [*arrival, *POSITION]
+    writes = [
+        partial(insert_new, store, tables[fact], batch, order, footprint=footprints[fact])
+        for fact, batch in split_facts(readings_in(decoded)).items()
+    ]
+    side_by_side(store.spark, [*writes, partial(quarantine, store, rejects, decoded)])
+    keep_curves_current(store)
+    return footprints
 
 
 def _write_readings(
@@ -101,4 +121,6 @@ def _write_readings(
             partial(write, store, FACT_TABLES[fact], batches[fact], ["reading_id"])
             for fact in facts
         ]
-        return dict(zip(facts, side_by_side(store.spark, [*writes, set_aside])))
+        outcomes = side_by_side(store.spark, [*writes, set_aside])
+    keep_curves_current(store)
+    return dict(zip(facts, outcomes))

@@ -8,6 +8,7 @@ from foregauge.jobs.keyed import insert_new
 from foregauge.operators.responses import rejected
 from foregauge.schemas import (
     ARCHIVE_FILES,
+    HOURLY_ARCHIVE,
     LOCATION_SERIES,
     RAW_READINGS,
     RAW_SNAPSHOTS,
@@ -23,16 +24,16 @@ class RejectedInputError(ValueError):
     """Strict mode met input that cannot be loaded."""
 
 
-def _quarantine_of(source: Table, name: str, key: str, dated_by: str | None = None) -> Table:
-    return Table(name, source.extended(reason=STRING).schema, [key], dated_by)
+def _quarantine_of(source: Table, name: str, dated_by: str | None = None) -> Table:
+    key = source.key or [source.row_id]
+    return Table(name, source.extended(reason=STRING).schema, key, dated_by)
 
 
-REJECTED_SNAPSHOTS = _quarantine_of(
-    RAW_SNAPSHOTS, "rejected_snapshots", "snapshot_id", "fetched_at"
-)
-REJECTED_FILES = _quarantine_of(ARCHIVE_FILES, "rejected_files", "file_path")
-REJECTED_SERIES = _quarantine_of(LOCATION_SERIES, "rejected_series", "series_id")
-REJECTED_READINGS = _quarantine_of(RAW_READINGS, "rejected_readings", "reading_id", "fetch_time")
+REJECTED_SNAPSHOTS = _quarantine_of(RAW_SNAPSHOTS, "rejected_snapshots", "fetched_at")
+REJECTED_ENTRIES = _quarantine_of(HOURLY_ARCHIVE, "rejected_entries", "fetch_time")
+REJECTED_FILES = _quarantine_of(ARCHIVE_FILES, "rejected_files")
+REJECTED_SERIES = _quarantine_of(LOCATION_SERIES, "rejected_series")
+REJECTED_READINGS = _quarantine_of(RAW_READINGS, "rejected_readings", "fetch_time")
 
 
 def quarantine(store: Store, table: Table, checked: DataFrame) -> None:

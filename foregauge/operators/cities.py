@@ -15,17 +15,24 @@ from foregauge.operators.lookup import look_up
 from foregauge.operators.ranking import with_ranks
 from foregauge.operators.selection import keep_one
 from foregauge.schemas import DIM_CITIES, FORECAST_DAYS, MEASURES, PLACE
+from foregauge.session import cut_lineage
 
 CITY_COLUMNS = ["city_id", "city_name", "country"]
 MOST_PLACES_IN_FILTER = 32
 
 
+def on_globe(prefix: str = "") -> Column:
+    """Whether the coordinates with this prefix name a point on Earth. Never null."""
+    latitude, longitude = F.col(f"{prefix}latitude"), F.col(f"{prefix}longitude")
+    return (latitude.between(-90, 90) & longitude.between(-180, 180)).eqNullSafe(True)
+
+
 def check_city_list(entries: DataFrame) -> DataFrame:
     """Add ``problem``: ``bad_coordinates``, ``repeated`` or ``no_name``, the first that applies."""
     firsts = entries.groupBy(PLACE).agg(F.min("entry_id").alias("first_entry_id"))
-    marked = look_up(entries, firsts, PLACE, spread_by=["entry_id"])
+    marked = look_up(entries, cut_lineage(firsts), PLACE, spread_by=["entry_id"])
     problem = (
-        F.when(~(_on_globe("request_") & _on_globe()), "bad_coordinates")
+        F.when(~(on_globe("request_") & on_globe()), "bad_coordinates")
         .when(F.col("first_entry_id") < F.col("entry_id"), "repeated")
         .when(F.coalesce(F.trim("city_name"), F.lit("")) == "", "no_name")
     )
@@ -38,19 +45,20 @@ def forecast_requests(
     """Batch each collector's requestable points into parallel lists, in list order.
 
     Without ``most_locations`` a collector makes one request. With it, a longer list is divided
-    into several, which also bounds the size of a row.
+    into several, with a ``request_no`` from 0, which also bounds the size of a row.
     """
-    points = entries.where(_on_globe("request_")).select(
+    points = entries.where(on_globe("request_")).select(
         "collector_id", "entry_id", "request_latitude", "request_longitude"
     )
     request = ["collector_id"]
     if most_locations:
-        points = with_ranks(points, "entry_id", {"position": ["collector_id"]})
-        request.append(F.floor((F.col("position") - 1) / most_locations))
+        ranked = with_ranks(points, "entry_id", {"position": ["collector_id"]})
+        points = ranked.withColumn("request_no", F.floor((F.col("position") - 1) / most_locations))
+        request.append("request_no")
     point = F.struct("entry_id", "request_latitude", "request_longitude")
     batched = points.groupBy(request).agg(F.sort_array(F.collect_list(point)).alias("points"))
     return batched.select(
-        "collector_id",
+        *request,
         F.col("points.request_latitude").alias("latitudes"),
         F.col("points.request_longitude").alias("longitudes"),
         F.size("points").cast("long").alias("location_count"),
@@ -103,8 +111,3 @@ def only_at(
 def _equals(name: str, value: float) -> Column:
     """Parquet's filters tell 0.0 from -0.0, so a test for zero is kept away from the scan."""
     return F.col(name) == value if value else F.abs(name) == 0.0
-
-
-def _on_globe(prefix: str = "") -> Column:
-    latitude, longitude = F.col(f"{prefix}latitude"), F.col(f"{prefix}longitude")
-    return (latitude.between(-90, 90) & longitude.between(-180, 180)).eqNullSafe(True)

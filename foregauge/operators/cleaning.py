@@ -11,6 +11,8 @@ from foregauge.functions.clock import micros_between
 from foregauge.functions.ranges import CLAMPED_RANGES, VALID_RANGES, Bounds, nan_to_null
 from foregauge.schemas import MEASURES, SCALAR_MEASURES, SERIES, VERSION
 
+GAP_TREATMENTS = ("fill", "drop", "flag")
+
 
 def has_key() -> Column:
     """Whether a reading says where and when it applies. A null key would never match itself."""
@@ -83,14 +85,26 @@ def drop_incomplete(readings: DataFrame, measures: Sequence[str] = MEASURES) ->
     return readings.dropna(subset=list(measures))
 
 
-def interpolate(readings: DataFrame, measures: Sequence[str] = SCALAR_MEASURES) -> DataFrame:
+def treat_gaps(readings: DataFrame, how: str, series: Sequence[str] = SERIES) -> DataFrame:
+    """``fill`` the gaps, ``drop`` their rows or only ``flag`` them. Adds the counts of gaps."""
+    if how not in GAP_TREATMENTS:
+        raise ValueError(f"Gaps are treated by one of {GAP_TREATMENTS}, not by {how!r}.")
+    if how == "fill":
+        return flag_missing(interpolate(readings, series=series))
+    kept = drop_incomplete(readings) if how == "drop" else readings
+    return flag_missing(kept.withColumn("filled_count", F.lit(0)))
+
+
+def interpolate(
+    readings: DataFrame, measures: Sequence[str] = SCALAR_MEASURES, series: Sequence[str] = SERIES
+) -> DataFrame:
     """Fill gaps inside each series linearly in time, and add ``filled_count``.
 
     Gaps at either end stay. Wind directions are left out by default, because they wrap around.
     The readings must be unique by key, which bounds a window by the forecast horizon however
     busy its place is. Both neighbours come from one sort.
     """
-    in_order = Window.partitionBy(SERIES).orderBy("offset")
+    in_order = Window.partitionBy(*series).orderBy("offset")
     offset = F.col("offset")
     timed = readings.withColumn("offset", micros_between(F.col("fetch_time"), F.col("time")))
     timed = timed.withColumns(

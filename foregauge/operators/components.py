@@ -32,7 +32,7 @@ def _lowest_neighbours(edges: DataFrame) -> DataFrame:
 def _large_star(edges: DataFrame) -> DataFrame:
     """Point each node's larger neighbours at its smallest one. A hub can have very many."""
     upward = edges.select("root", "node").toDF("node", "larger")
-    found = look_up(upward, _lowest_neighbours(edges), ["node"], spread_by=["larger"])
+    found = look_up(upward, write_out(_lowest_neighbours(edges)), ["node"], spread_by=["larger"])
     return found.select("larger", F.coalesce("lowest", "node")).toDF("node", "root")
 
 

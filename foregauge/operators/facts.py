@@ -31,6 +31,10 @@ def is_actual() -> Column:
     return F.col("lead_time") == 0
 
 
+def kind_of_fact() -> Column:
+    return F.when(is_actual(), ACTUAL).otherwise(FORECAST).alias("fact")
+
+
 def looks_ahead() -> Column:
     """Whether a version was issued before its hour. Others are stored but predict nothing."""
     return F.col("lead_time") > 0

@@ -5,16 +5,22 @@ from typing import Literal
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from foregauge.session import cut_lineage, task_count
 
 BROADCAST_LIMIT_BYTES = 64 * 2**20
+BYTES_PER_ROW = 32
 BYTES_PER_FIELD = 8
+FIXED_WIDTH = (T.NumericType, T.BooleanType, T.DateType, T.TimestampNTZType)
 
 
 def measured_bytes(rows: DataFrame) -> int:
     """The size of the rows, counted rather than estimated: compressed files say little about it."""
-    size = F.octet_length(F.to_json(F.struct("*"))) + BYTES_PER_FIELD * len(rows.columns)
+    size = F.lit(BYTES_PER_ROW + BYTES_PER_FIELD * len(rows.columns))
+    for column in rows.schema:
+        if not isinstance(column.dataType, FIXED_WIDTH):
+            size += F.coalesce(F.octet_length(rows[column.name].cast("string")), F.lit(0))
     return rows.agg(F.sum(size)).first()[0] or 0
 
 
@@ -30,7 +36,8 @@ def look_up(
 
     A dimension measured to be small is broadcast, and the rows stay where they are. A larger
     one is joined by shuffle: each key with more than a task's share of the rows is cut into
-    slices by ``spread_by``, and its dimension row is sent to every slice.
+    slices by ``spread_by``, and its dimension row is sent to every slice. Measuring reads the
+    dimension, so one that is costly to compute should be stored first.
     """
     key = list(key)
     columns = rows.columns + [name for name in dimension.columns if name not in key]

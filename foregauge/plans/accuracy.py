@@ -6,7 +6,7 @@ while ``samples_count`` counts all pairs. City names are compared exactly, and c
 share a name are pooled.
 """
 
-from datetime import date, datetime
+from datetime import datetime
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -21,6 +21,7 @@ from foregauge.functions.errors import (
     signed_error,
 )
 from foregauge.jobs.city_keyed import CITY_ACTUALS, CITY_FORECASTS
+from foregauge.jobs.curves import CURVE_SUMS, curves_by
 from foregauge.operators import pairing
 from foregauge.operators.cities import CITY_COLUMNS, named, only_at
 from foregauge.plans.inputs import Inputs
@@ -41,6 +42,21 @@ def error_by_lead(
     return _curve(spark, data_dir, city_name, measure).orderBy(HOURS_BEFORE)
 
 
+def stored_error_by_lead(
+    spark: SparkSession,
+    data_dir: str,
+    city_name: str = DEFAULT_CITY,
+    summary_dir: str | None = None,
+) -> DataFrame:
+    """One city's temperature error curve from the stored summary, without reading any fact.
+
+    ``materialize_error_curves`` creates the summary, in the data folder or in ``summary_dir``.
+    """
+    at_city = only_at(named(read_table(spark, data_dir, DIM_CITIES), city_name))
+    curve = curves_by(at_city(read_table(spark, summary_dir or data_dir, CURVE_SUMS)))
+    return curve.withColumnRenamed("lead_time", HOURS_BEFORE).orderBy(HOURS_BEFORE)
+
+
 def mae_by_lead(
     spark: SparkSession, data_dir: str, city_name: str = "QUOL", measure: str = TEMPERATURE
 ) -> DataFrame:
@@ -117,7 +133,7 @@ def pair_forecasts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every forecast version of any lead beside its actual and its city, for further analysis."""
     inputs = Inputs(spark, data_dir)
     measures = {"temp": TEMPERATURE, "precipitation": "precipitation", "wind": "wind_speed_10m"}
-    actuals = inputs.at_cities(inputs.actuals)
+    actuals = inputs.city_actuals
     pairs = pairing.pair_columns(actuals, inputs.forecasts, measures, carry=CITY_COLUMNS)
     values = [f"{side}_{alias}" for alias in measures for side in ("predicted", "actual")]
     return pairs.select("time", *PLACE, "fetch_time", "lead_time", *CITY_COLUMNS, *values)
@@ -126,7 +142,7 @@ def pair_forecasts(spark: SparkSession, data_dir: str) -> DataFrame:
 def forecast_error(spark: SparkSession, data_dir: str, measure: str = TEMPERATURE) -> DataFrame:
     """The error of every forecast version of any lead, by city id. Positive means too high."""
     inputs = Inputs(spark, data_dir)
-    actuals = inputs.at_cities(inputs.actuals)
+    actuals = inputs.city_actuals
     pairs = pairing.pair(actuals, inputs.forecasts, measure, carry=["city_id"])
     return pairs.select("city_id", F.col("lead_time").alias("lead_time_hours"), *_errors())
 
@@ -144,7 +160,7 @@ def pair_by_city_id(spark: SparkSession, data_dir: str, measure: str = TEMPERATU
 def error_by_horizon(spark: SparkSession, data_dir: str, measure: str = TEMPERATURE) -> DataFrame:
     """The error curve of all cities together, per lead hour and per lead day."""
     inputs = Inputs(spark, data_dir)
-    pairs = pairing.pair(inputs.at_cities(inputs.actuals), inputs.forecasts, measure)
+    pairs = pairing.pair(inputs.city_actuals, inputs.forecasts, measure)
     totals = pairing.verifiable(pairs).groupBy("lead_time").agg(*error_totals())
     lead_time = F.col("lead_time")
     horizons = F.create_map(F.lit("hour"), lead_time, F.lit("day"), lead_day(lead_time))
@@ -189,8 +205,8 @@ def _history(spark: SparkSession, data_dir: str, city_name: str, hour: datetime
     at_city = only_at(cities)
     day = utc_moment(hour).date()
     at_hour = F.col("time") == timestamp_literal(hour)
-    actuals = read_table(spark, data_dir, FACT_ACTUAL, [(day, day)]).where(at_hour)
-    forecasts = read_table(spark, data_dir, FACT_FORECAST, [(date.min, day)]).where(at_hour)
+    actuals = read_table(spark, data_dir, FACT_ACTUAL, dates=[day]).where(at_hour)
+    forecasts = read_table(spark, data_dir, FACT_FORECAST, reaching=[day]).where(at_hour)
     located = at_city(actuals).join(cities, PLACE)
     pairs = pairing.pair(located, at_city(forecasts), carry=CITY_COLUMNS)
     return pairing.verifiable(pairs).select(

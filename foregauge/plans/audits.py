@@ -7,28 +7,27 @@ from pyspark.sql import functions as F
 
 from foregauge.functions.clock import whole_hours_between
 from foregauge.functions.labels import fetch_time_in_path
+from foregauge.jobs.reconciling import reconcile
 from foregauge.operators import cleaning, facts, responses, spatial
 from foregauge.operators.lookup import look_up
 from foregauge.operators.profiling import estimate_distinct, profile
-from foregauge.operators.selection import keep_one, stack
+from foregauge.operators.selection import stack
 from foregauge.operators.timeline import find_gaps
 from foregauge.plans.inputs import Inputs
 from foregauge.schemas import (
     ACTUAL,
-    ARCHIVE_FILES,
     CITY_CONFIG,
     FACT_TABLES,
     FORECAST,
-    MEASURES,
     PLACE,
     RAW_SNAPSHOTS,
     TARGET,
     TEMPERATURE,
     VERSION,
 )
-from foregauge.session import write_out
+from foregauge.session import cut_lineage, write_out
 from foregauge.sources.layout import Footprint
-from foregauge.sources.tables import read_table
+from foregauge.sources.tables import archived_files, read_table
 
 
 def profile_columns(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -63,8 +62,12 @@ def verification_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     An actual counts as lost once the place has a later one.
     """
     inputs = Inputs(spark, data_dir)
-    hours = inputs.forecasts.where(facts.looks_ahead()).groupBy(TARGET).count()
-    observed = inputs.actuals.select(*TARGET, F.lit(True).alias("verified"))
+    ahead = inputs.forecasts.where(facts.looks_ahead())
+    is_forecast = F.col("fact") == FORECAST
+    by_hour = facts.stack_facts({ACTUAL: inputs.actuals, FORECAST: ahead}).groupBy(TARGET)
+    hours = by_hour.agg(
+        F.count_if(is_forecast).alias("count"), F.bool_or(~is_forecast).alias("verified")
+    )
     state = (
         F.when(F.col("verified"), "verified")
         .when(F.col("time") < F.col("newest_actual"), "missed")
@@ -74,7 +77,7 @@ def verification_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
         F.sum(F.when(state == name, F.col("count")).otherwise(0)).alias(f"{name}_count")
         for name in ("verified", "missed", "pending")
     ]
-    judged = hours.join(observed, TARGET, "left").join(inputs.newest_actuals, PLACE, "left")
+    judged = inputs.with_newest_actual(hours.where(F.col("count") > 0))
     counts = judged.groupBy(PLACE).agg(F.sum("count").alias("forecast_count"), *by_state)
     located = inputs.cities.select(*PLACE, "city_id").join(counts, PLACE, "right")
     return located.withColumn("verified_share", F.col("verified_count") / F.col("forecast_count"))
@@ -115,7 +118,7 @@ def response_completeness(spark: SparkSession, data_dir: str) -> DataFrame:
     counts = compared.groupBy("snapshot_id", "collector_id", "fetch_time").agg(
         F.count("*").alias("place_count"), F.count("is_listed").alias("found")
     )
-    list_sizes = listed.groupBy("collector_id").count()
+    list_sizes = cut_lineage(listed.groupBy("collector_id").count())
     sized = look_up(counts, list_sizes, ["collector_id"], spread_by=["snapshot_id"])
     return sized.withColumns(
         {
@@ -125,40 +128,19 @@ def response_completeness(spark: SparkSession, data_dir: str) -> DataFrame:
     ).drop("count", "found")
 
 
-def reconcile_archive(spark: SparkSession, data_dir: str) -> DataFrame:
+def reconcile_archive(
+    spark: SparkSession, data_dir: str, archive_dir: str | None = None
+) -> DataFrame:
     """Per archived file, how many of its readings are stored the same, differently or not at all.
 
     Absent readings mean that the file was never loaded. Different ones mean that another
-    response came first, or that a rerun replaced the file after its load.
+    response came first, or that a rerun replaced the file after its load. The files are those
+    under ``archive_dir``, plain or gzip, or else the ``archive_files`` table.
     """
-    files = read_table(spark, data_dir, ARCHIVE_FILES)
-    listed = facts.readings_in(responses.check_archive_files(files), keep_empty=True)
-    readings = keep_one(listed, [*VERSION, "file_path"], ["location_pos", "hour_pos"])
-
-    # The paths alone tell which stored hours can matter, without opening a body.
+    files = archived_files(spark, data_dir, archive_dir)
     stamps = files.select(fetch_time_in_path(F.col("file_path")).alias("fetch_time"))
     fetch_hours = Footprint.of(stamps, "fetch_time")
-    nearby = {}
-    for fact, hours in {ACTUAL: fetch_hours.widened(1), FORECAST: fetch_hours}.items():
-        table = FACT_TABLES[fact]
-        rows = read_table(spark, data_dir, table, hours.spans)
-        nearby[fact] = hours.thin_out(rows, table.dated_by)
-
-    # An actual has no version: it is looked up by place and hour, whichever fetch it came from.
-    version = F.when(F.col("fact") == ACTUAL, F.col("time")).otherwise(F.col("fetch_time"))
-    kinds = readings.withColumn("fact", F.when(facts.is_actual(), ACTUAL).otherwise(FORECAST))
-    stored = facts.stack_facts(nearby).select(
-        *TARGET, "fact", version.alias("version"), F.struct(MEASURES).alias("stored")
-    )
-    key = [*TARGET, "version", "fact"]
-    compared = kinds.withColumn("version", version).join(stored, key, "left")
-    same = F.struct(MEASURES) == F.col("stored")
-    return compared.groupBy("file_path", "fetch_time").agg(
-        F.count("time").alias("reading_count"),
-        F.count_if(same).alias("same_count"),
-        F.count_if(~same).alias("different_count"),
-        (F.count("time") - F.count("stored")).alias("absent_count"),
-    )
+    return reconcile(responses.check_archive_files(files), "file_path", fetch_hours, data_dir)
 
 
 def match_unknown_places(spark: SparkSession, data_dir: str, radius_m: int = 25_000) -> DataFrame:
@@ -188,5 +170,5 @@ def group_drifted_places(spark: SparkSession, data_dir: str, link_m: int = 3_000
         F.min("own_city_id").alias("city_id"),
     )
     named_after = [F.col(f"first.{name}").alias(f"group_{name}") for name in PLACE]
-    grouped = look_up(members, groups, ["group"], spread_by=PLACE)
+    grouped = look_up(members, cut_lineage(groups), ["group"], spread_by=PLACE)
     return grouped.select(*PLACE, *named_after, "group_size", "city_id")

@@ -1,19 +1,18 @@
 """Collecting forecasts: the city list, the requests made from it, and the raw archive."""
 
 import uuid
-from datetime import datetime, timezone
+from datetime import datetime
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from foregauge.functions.clock import utc_moment
 from foregauge.jobs import archiving
+from foregauge.jobs.onboarding import onboard
 from foregauge.operators.cities import check_city_list, forecast_requests
-from foregauge.operators.responses import was_answered
-from foregauge.schemas import CITY_CONFIG, LONG, RAW_SNAPSHOTS
+from foregauge.schemas import CITY_CONFIG, HOURLY_ARCHIVE, LONG, RAW_SNAPSHOTS
 from foregauge.sources.archive import DAY_FOLDERS, read_daily_archive
 from foregauge.sources.city_list import read_city_list, write_city_list
-from foregauge.sources.service import Transport, http_transport
+from foregauge.sources.service import Transport
 from foregauge.sources.tables import open_store, read_table
 
 
@@ -35,6 +34,24 @@ def import_city_list(
     return check_city_list(store.read(CITY_CONFIG))
 
 
+def onboard_cities(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    json_path: str | None = None,
+    service: str | Transport | None = None,
+) -> DataFrame:
+    """Add cities by name, country and point, learning each one's place from the service.
+
+    The entries are those of the data folder's city list, or of the plain list in ``json_path``,
+    which then replaces the list in ``output_dir``. ``service`` is as for ``fetch_snapshots``.
+    Returns each entry's city and its ``status``: added, known, repeated (its new place was listed
+    before), unanswered or bad_coordinates.
+    """
+    asked = archiving.open_service(spark, data_dir, service)
+    return onboard(open_store(spark, output_dir), data_dir, asked, json_path)[1]
+
+
 def build_fetch_requests(spark: SparkSession, data_dir: str) -> DataFrame:
     """One batched forecast request per collector, with its points in list order."""
     return forecast_requests(read_table(spark, data_dir, CITY_CONFIG))
@@ -43,7 +60,7 @@ def build_fetch_requests(spark: SparkSession, data_dir: str) -> DataFrame:
 def fetch_snapshots(
     spark: SparkSession,
     data_dir: str,
-    service: str | Transport,
+    service: str | Transport | None = None,
     output_dir: str | None = None,
     run_at: datetime | str | None = None,
     connections: int = 8,
@@ -53,15 +70,13 @@ def fetch_snapshots(
 
     ``service`` is the URL of the forecast endpoint, or a transport that reaches it. It gets at
     most ``connections`` requests at a time, however large the cluster is. ``run_at`` replaces
-    the clock. Returns one row per request. Run it hourly, followed by ``run_etl`` on the same
-    output folder.
+    the clock. Without a service, every hour of the data folder's ``service_answers`` is replayed.
+    Returns one row per request. Run it hourly, followed by ``run_etl`` on the same output folder.
     """
-    transport = http_transport(service) if isinstance(service, str) else service
+    asked = archiving.open_service(spark, data_dir, service, run_at, connections, first_pause_s)
     entries = read_table(spark, data_dir, CITY_CONFIG)
-    store = open_store(spark, output_dir)
-    started = utc_moment(run_at or datetime.now(timezone.utc))
-    logged = archiving.fetch(store, entries, transport, started, connections, first_pause_s)
-    return logged.select("*", was_answered().alias("archived"), *_body_digest()).drop("body")
+    logged = archiving.fetch(open_store(spark, output_dir), entries, asked)
+    return logged.select("*", *_body_digest()).drop("body")
 
 
 def archive_snapshots(
@@ -73,7 +88,7 @@ def archive_snapshots(
     """
     store = open_store(spark, output_dir)
     archiving.archive_by_hour(store, read_table(spark, data_dir, RAW_SNAPSHOTS))
-    entries = store.read(archiving.HOURLY_ARCHIVE)
+    entries = store.read(HOURLY_ARCHIVE)
     return entries.select("collector_id", "fetch_time", "file_name", *_body_digest())
 
 

@@ -115,8 +115,8 @@ def transform_snapshots(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """The clean actuals and forecast versions in the decoded responses of many fetches."""
-    checked = cut_lineage(responses.check_series(read_table(spark, data_dir, LOCATION_SERIES)))
+    checked = responses.check_series(read_table(spark, data_dir, LOCATION_SERIES))
     quarantine(open_store(spark, output_dir), REJECTED_SERIES, checked)
     sound = responses.accepted(checked).select("series_id", *SERIES, F.col("timed").alias("hourly"))
     firsts = keep_one(responses.explode_hours(sound), VERSION, ["series_id", "hour_pos"])
-    return facts.stack_facts(facts.split_facts(facts.prepare(firsts).select(FACT_COLUMNS)))
+    return facts.prepare(firsts).select(facts.kind_of_fact(), *FACT_COLUMNS)

@@ -17,6 +17,7 @@ CITY_ACTUALS_SQL = """
     SELECT city_id, city_name, country, time, temperature_2m, precipitation, wind_speed_10m
     FROM fact_actual JOIN dim_cities USING (latitude, longitude)
     WHERE city_name = :city_name AND time >= :start AND time < :end
+        AND layout_date BETWEEN date(:start) AND date(:end)
 """
 CITY_ACTUALS_VALUES = {
     "city_name": "O'Drannick",

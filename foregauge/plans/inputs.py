@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from foregauge.operators import cleaning, pairing
+from foregauge.operators.lookup import look_up
 from foregauge.schemas import (
     ACTUAL,
     DIM_CITIES,
@@ -17,6 +18,7 @@ from foregauge.schemas import (
     RAW_READINGS,
     TEMPERATURE,
 )
+from foregauge.session import cut_lineage
 from foregauge.sources.tables import read_table
 
 
@@ -49,9 +51,9 @@ class Inputs:
         return self.actuals.unionByName(self.forecasts)
 
     @property
-    def newest_actuals(self) -> DataFrame:
-        """The time of each place's ``newest_actual``."""
-        return self.actuals.groupBy(PLACE).agg(F.max("time").alias("newest_actual"))
+    def city_actuals(self) -> DataFrame:
+        """The actuals at known cities, with the columns of their city."""
+        return look_up(self.actuals, self.cities, PLACE, spread_by=["time"], how="inner")
 
     @cached_property
     def raw_readings(self) -> DataFrame:
@@ -90,6 +92,11 @@ class Inputs:
             "lead_day", stated.alias("stated_probability"), (fallen > 0).cast("int").alias("wet")
         )
 
+    def with_newest_actual(self, hourly: DataFrame) -> DataFrame:
+        """Add the time of the ``newest_actual`` at each row's place, if it has any."""
+        newest = self.actuals.groupBy(PLACE).agg(F.max("time").alias("newest_actual"))
+        return look_up(hourly, cut_lineage(newest), PLACE, spread_by=["time"])
+
     def at_cities(self, by_place: DataFrame) -> DataFrame:
         """Add the city to rows that are few per place, and drop those that have none."""
         return by_place.join(self.cities, PLACE)

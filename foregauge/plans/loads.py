@@ -12,9 +12,13 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from foregauge.functions.clock import timestamp_literal, utc_moment
 from foregauge.jobs import city_keyed, loading
-from foregauge.jobs.archiving import DAILY_ARCHIVE_FOLDER
+from foregauge.jobs.archiving import DAILY_ARCHIVE_FOLDER, fetch, open_service
+from foregauge.jobs.load_log import LOAD_LOG, load_unlogged
+from foregauge.jobs.onboarding import onboard
+from foregauge.jobs.reconciling import HOURLY_ARCHIVE_CHECK, reconcile
+from foregauge.jobs.staging import STAGED_READINGS, stage
+from foregauge.operators.responses import decode_bodies
 from foregauge.operators.selection import stack
 from foregauge.plans.inputs import Inputs
 from foregauge.schemas import (
@@ -22,12 +26,15 @@ from foregauge.schemas import (
     CITY_CONFIG,
     DIM_CITIES,
     FACT_TABLES,
+    HOURLY_ARCHIVE,
     RAW_READINGS,
     RAW_SNAPSHOTS,
-    STAR_TABLES,
+    READING_COLUMNS,
 )
-from foregauge.session import side_by_side
+from foregauge.session import side_by_side, staged
 from foregauge.sources.archive import read_daily_archive
+from foregauge.sources.layout import Footprint
+from foregauge.sources.service import Transport
 from foregauge.sources.tables import adopt_tables, archived_files, open_store, read_table
 
 
@@ -35,30 +42,55 @@ def run_etl(
     spark: SparkSession,
     data_dir: str,
     output_dir: str | None = None,
-    since: datetime | str | None = None,
     strict: bool = False,
     optional_measures: Sequence[str] = (),
 ) -> DataFrame:
     """The hourly job: check and flatten the responses, and add unseen cities and facts.
 
-    ``since`` leaves out the responses that were fetched before it. With ``strict``, one
-    unusable response stops the load instead of going to the quarantine. A response may lack the
-    ``optional_measures``, which are then stored as null. Returns both fact tables.
+    It takes just the responses that no earlier run has logged, however old they are, and keeps
+    the stored error curves current. With ``strict``, one unusable response stops the load instead
+    of going to the quarantine. A response may lack the ``optional_measures``, which are then
+    stored as null. Returns both fact tables.
     """
     store = open_store(spark, output_dir)
-    adopt_tables(store, data_dir, STAR_TABLES)
-    days = [(utc_moment(since).date(), date.max)] if since else None
-    snapshots = read_table(spark, data_dir, RAW_SNAPSHOTS, days)
-    if since:
-        snapshots = snapshots.where(F.col("fetched_at") >= timestamp_literal(since))
     steps = [
-        partial(loading.load_snapshots, store, snapshots, strict, optional_measures),
-        partial(loading.add_cities, store, read_table(spark, data_dir, CITY_CONFIG)),
+        partial(load_new_snapshots, spark, data_dir, store.root.path, strict, optional_measures),
+        partial(seed_cities, spark, data_dir, store.root.path),
     ]
     side_by_side(spark, steps)
     return loading.stored_facts(store)
 
 
+def load_new_snapshots(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    strict: bool = False,
+    optional_measures: Sequence[str] = (),
+) -> DataFrame:
+    """Load facts as ``run_etl`` does, and return the log of all responses handled so far.
+
+    It counts per response the readings, the values that each rule clamped, the keys that were
+    added, and the readings that were ignored because their key was taken.
+    """
+    store = open_store(spark, output_dir)
+    adopt_tables(store, data_dir, FACT_TABLES.values())
+    load_unlogged(store, data_dir, strict, optional_measures)
+    return store.read(LOAD_LOG)
+
+
+def stage_readings(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Store new responses as ``location_series`` and ``raw_readings`` for the other jobs.
+
+    Nothing is clamped, filled or deduplicated. Returns all staged readings with their origin.
+    """
+    store = open_store(spark, output_dir)
+    stage(store, data_dir)
+    origin = ["snapshot_id", *loading.POSITION, "series_id", "reading_id"]
+    readings = store.read(STAGED_READINGS).where(F.isnotnull("snapshot_id"))
+    return readings.select(*origin, *READING_COLUMNS)
+
+
 def load_facts(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Add a batch of readings so that the first write of a key wins. Returns both fact tables."""
     store = open_store(spark, output_dir)
@@ -110,6 +142,25 @@ def replay_daily_archive(
     return loading.stored_facts(store)
 
 
+def replay_hourly_archive(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
+    """Restore both fact tables from a folder that ``archive_snapshots`` wrote, and return them.
+
+    The table ``hourly_archive_check`` then tells for each sound entry how many of its readings
+    are stored the same, differently or not at all.
+    """
+    store = open_store(spark, output_dir)
+    entries = read_table(spark, data_dir, HOURLY_ARCHIVE)
+    with staged(decode_bodies(entries, earlier_reason=F.lit(None))) as decoded:
+        loading.load_hourly_entries(store, decoded)
+        hours = Footprint.of(decoded, "fetch_time")
+        store.replace(
+            HOURLY_ARCHIVE_CHECK, reconcile(decoded, "collector_id", hours, store.root.path)
+        )
+    return loading.stored_facts(store)
+
+
 def seed_cities(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Add the listed places that are no city yet. Returns all cities, the added ones ``is_new``."""
     store = open_store(spark, output_dir)
@@ -142,14 +193,42 @@ def resume_interrupted_load(
 
 
 def run_city_keyed_etl(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, gaps: str = "flag"
 ) -> DataFrame:
     """The stricter load, into tables keyed by city id. Returns both of them.
 
     It rejects and logs impossible values instead of clamping them, and takes each fetch's
-    nearest lead as the actual.
+    nearest lead as the actual. ``gaps`` is one of fill, drop and flag.
     """
     store = open_store(spark, output_dir)
     inputs = Inputs(spark, data_dir)
-    city_keyed.load_strictly(store, inputs.raw_readings, inputs.cities)
+    city_keyed.load_strictly(store, inputs.raw_readings, inputs.cities, gaps)
     return city_keyed.stored_city_facts(store).drop("id")
+
+
+def collect_city_keyed_facts(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    json_path: str | None = None,
+    service: str | Transport | None = None,
+    run_at: datetime | str | None = None,
+    gaps: str = "fill",
+) -> DataFrame:
+    """The strict job end to end: add the listed cities, fetch, stage, check and load.
+
+    The options are those of ``onboard_cities``, ``fetch_snapshots`` and ``run_city_keyed_etl``.
+    Whatever an interrupted run has fetched is loaded by the next. Returns both city-keyed tables,
+    with how many measures of each row were filled and how many are missing.
+    """
+    store = open_store(spark, output_dir)
+    asked = open_service(spark, data_dir, service, run_at)
+    entries, _ = onboard(store, data_dir, asked, json_path)
+    fetch(store, entries, asked)
+    stage(store, store.root.path)
+
+    change = store.change_since(STAGED_READINGS, store.listing(city_keyed.CITY_FORECASTS).notes)
+    readings = store.read_folders(RAW_READINGS, change.added)
+    city_keyed.load_strictly(store, readings, store.read(DIM_CITIES), gaps)
+    store.note(city_keyed.CITY_FORECASTS, change.bookmark)
+    return city_keyed.stored_city_facts(store, city_keyed.WITH_GAP_COUNTS).drop("id")

@@ -1,6 +1,7 @@
 """The results of :mod:`foregauge.plans.loads` in DuckDB's SQL."""
 
 from foregauge.plans.inputs_sql import (
+    ANSWERED,
     DECODED_FILES,
     DECODED_SNAPSHOTS,
     FACT,
@@ -9,7 +10,9 @@ from foregauge.plans.inputs_sql import (
     LEAD,
     MEASURE_LIST,
     PREPARED_READINGS,
+    READING,
     STORED_FACTS,
+    decoded,
 )
 from foregauge.plans.readings_sql import REJECT_OUT_OF_RANGE
 
@@ -20,6 +23,48 @@ QUALIFY row_number() OVER (
     PARTITION BY {FACT_KEY} ORDER BY source NULLS FIRST, location_pos, hour_pos) = 1
 """
 
+LOAD_NEW_SNAPSHOTS = f"""
+WITH {DECODED_SNAPSHOTS}, winners AS (
+    FROM (FROM {STORED_FACTS} UNION ALL BY NAME FROM sound_readings)
+    QUALIFY row_number() OVER (PARTITION BY {FACT_KEY} ORDER BY source NULLS FIRST) = 1
+)
+SELECT snapshot_id, date_trunc('hour', any_value(fetched_at)) AS fetch_time,
+    snapshot_id IN (SELECT source FROM verdicts WHERE reason IS NULL) AS loaded,
+    count(time) AS reading_count,
+    count(*) FILTER (temperature_2m NOT BETWEEN -40 AND 60) AS temperature_clamped,
+    count(*) FILTER (relative_humidity_2m NOT BETWEEN 0 AND 100) AS humidity_clamped,
+    count(*) FILTER (precipitation_probability NOT BETWEEN 0 AND 100) AS probability_clamped,
+    coalesce(any_value(actuals), 0) AS actuals_added,
+    coalesce(any_value(forecasts), 0) AS forecasts_added,
+    count(time) - coalesce(any_value(actuals + forecasts), 0) AS ignored_count
+FROM raw_snapshots LEFT JOIN sound_hours ON source = snapshot_id
+LEFT JOIN (
+    SELECT source AS snapshot_id, count(*) FILTER (fact = 'actual') AS actuals,
+        count(*) FILTER (fact = 'forecast') AS forecasts
+    FROM winners GROUP BY source
+) USING (snapshot_id)
+GROUP BY snapshot_id
+"""
+
+STAGED_READINGS_WITHOUT_IDS = f"""
+WITH {DECODED_SNAPSHOTS}
+SELECT source AS snapshot_id, location_pos::INT AS location_pos, (hour_pos - 1)::INT AS hour_pos,
+    {READING}
+FROM sound_hours
+"""
+
+_HOURLY_ENTRIES = f"""(
+    SELECT snapshot_id AS source, date_trunc('hour', fetched_at) AS fetch_time, body
+    FROM raw_snapshots WHERE {ANSWERED}
+    QUALIFY snapshot_id = max(snapshot_id) OVER (PARTITION BY collector_id, fetch_time)
+)"""
+FACTS_OF_LAST_RESPONSE_PER_HOUR = f"""
+WITH {decoded(_HOURLY_ENTRIES)}
+SELECT fact, {FACT} FROM sound_readings JOIN raw_snapshots ON source = snapshot_id
+QUALIFY row_number() OVER (
+    PARTITION BY {FACT_KEY} ORDER BY fetch_time, collector_id, location_pos, hour_pos) = 1
+"""
+
 LOAD_FACTS = f"SELECT fact, {FACT} FROM {FACTS_AFTER_LOAD}"
 
 UPSERT_FACTS = f"""

@@ -24,7 +24,8 @@ from foregauge.schemas import (
     struct_of,
 )
 from foregauge.session import side_by_side
-from foregauge.sources.tables import open_store
+from foregauge.sources.layout import Footprint
+from foregauge.sources.tables import facts_around, open_store
 
 ARRIVAL = ["reading_id"]
 
@@ -101,12 +102,12 @@ def union_readings(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def new_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     """A preview of a load: the keys it would add, each with the reading that would supply it."""
-    inputs = Inputs(spark, data_dir)
-    keyed = inputs.raw_readings.where(cleaning.has_key())
+    keyed = Inputs(spark, data_dir).raw_readings.where(cleaning.has_key())
+    stored = facts_around(spark, data_dir, Footprint.of(keyed, "fetch_time"))
     columns = ["time", *PLACE, "fetch_time", F.col("reading_id").alias("first_reading_id")]
     additions = {}
     for fact, batch in facts.split_facts(facts.with_lead_time(keyed)).items():
         key = FACT_TABLES[fact].key
         firsts = keep_one(batch.select(columns), key, ["first_reading_id"])
-        additions[fact] = unseen(firsts, inputs.facts[fact], key)
+        additions[fact] = unseen(firsts, stored[fact], key)
     return facts.stack_facts(additions)

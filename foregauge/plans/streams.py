@@ -1,4 +1,4 @@
-"""Continuous jobs over tables that grow by new Parquet files.
+"""Continuous jobs over tables that grow: exports by new Parquet files, stored tables by commits.
 
 Each saves its progress in ``output_dir`` and goes on from there when it is started again. By
 default it works through the files that are there, ``files_per_batch`` at a time or all at once,
@@ -13,12 +13,13 @@ from pyspark.sql import DataFrame, SparkSession
 
 from foregauge.jobs import loading
 from foregauge.jobs.curves import stored_curves
-from foregauge.operators import cleaning, facts, responses
+from foregauge.operators import facts
 from foregauge.plans.accuracy import HOURS_BEFORE
 from foregauge.schemas import DIM_CITIES, FACT_TABLES, FORECAST, RAW_READINGS, RAW_SNAPSHOTS
-from foregauge.sources.tables import open_store, read_table
+from foregauge.sources.store import Store
+from foregauge.sources.tables import is_only_exported, open_store, read_table
 from foregauge.streaming import sinks
-from foregauge.streaming.feeds import read_feed, run_stream
+from foregauge.streaming.feeds import follow, read_commits, read_feed, run_stream
 
 
 def stream_ingest(
@@ -32,8 +33,7 @@ def stream_ingest(
     store = open_store(spark, output_dir)
     for table in FACT_TABLES.values():
         store.create(table)
-    snapshots = read_feed(spark, data_dir, RAW_SNAPSHOTS, files_per_batch)
-    run_stream("ingest", snapshots, store, loading.load_snapshots, every)
+    follow("ingest", data_dir, RAW_SNAPSHOTS, store, loading.load_snapshots, files_per_batch, every)
     return loading.stored_facts(store)
 
 
@@ -48,9 +48,8 @@ def stream_dedup(
     store = open_store(spark, output_dir)
     for table in sinks.FIRST_SEEN.values():
         store.create(table)
-    feed = read_feed(spark, data_dir, RAW_READINGS, files_per_batch)
     sink = partial(sinks.keep_first_seen, already_seen=partial(read_table, spark, data_dir))
-    run_stream("dedup", facts.with_lead_time(cleaning.usable(feed)), store, sink, every)
+    follow("dedup", data_dir, RAW_READINGS, store, sink, files_per_batch, every)
     return facts.stack_facts({fact: store.read(table) for fact, table in sinks.FIRST_SEEN.items()})
 
 
@@ -64,12 +63,24 @@ def stream_error_curves(
     """Keep every city's error curve current while forecasts and actuals arrive in any order."""
     store = open_store(spark, output_dir)
     store.create(sinks.ARRIVED_CURVES.sums)
-    feeds = {
-        fact: read_feed(spark, data_dir, table, files_per_batch).select(sinks.ARRIVED[fact].columns)
-        for fact, table in FACT_TABLES.items()
-    }
-    feeds[FORECAST] = feeds[FORECAST].where(facts.looks_ahead())
-    run_stream("error_curves", facts.stack_facts(feeds), store, sinks.add_to_curves, every)
+    source = Store(spark, data_dir)
+    if all(is_only_exported(source, table) for table in FACT_TABLES.values()):
+        feeds = {
+            fact: read_feed(spark, data_dir, table, files_per_batch)
+            for fact, table in FACT_TABLES.items()
+        }
+        feeds[FORECAST] = feeds[FORECAST].where(facts.looks_ahead())
+        arrivals = facts.stack_facts(feeds).select("fact", *sinks.TEMPERATURE_FACT.fieldNames())
+        run_stream("error_curves", arrivals, store, sinks.add_to_curves, every)
+    else:
+        commits = facts.stack_facts(
+            {
+                fact: read_commits(source, table, files_per_batch)
+                for fact, table in FACT_TABLES.items()
+            }
+        )
+        sink = partial(sinks.follow_with_curves, data_dir=data_dir)
+        run_stream("error_curves_of_store", commits, store, sink, every)
     curves = stored_curves(store, read_table(spark, data_dir, DIM_CITIES), sinks.ARRIVED_CURVES)
     return curves.withColumnRenamed("lead_time", HOURS_BEFORE)
 
@@ -84,9 +95,8 @@ def stream_latest_forecast(
     """Keep the newest forecast of every place and hour. A late, older fetch replaces nothing."""
     store = open_store(spark, output_dir)
     store.create(sinks.LATEST_FORECAST)
-    feed = read_feed(spark, data_dir, RAW_READINGS, files_per_batch)
-    forecasts = facts.prepare(cleaning.usable(feed)).where(facts.looks_ahead())
-    run_stream("latest_forecast", forecasts, store, sinks.merge_latest, every)
+    sink = sinks.merge_latest
+    follow("latest_forecast", data_dir, RAW_READINGS, store, sink, files_per_batch, every)
     return store.read(sinks.LATEST_FORECAST).drop("reading_id")
 
 
@@ -100,8 +110,6 @@ def stream_fetch_health(
     """Per fetch hour: requests, failures, reruns, and collectors that got no answer at all."""
     store = open_store(spark, output_dir)
     store.create(sinks.FETCH_HEALTH)
-    requests = responses.with_fetch_time(read_feed(spark, data_dir, RAW_SNAPSHOTS, files_per_batch))
-    outcomes = requests.withColumn("answered", responses.was_answered())
-    narrow = outcomes.select(sinks.REQUEST_OUTCOMES.columns)
-    run_stream("fetch_health", narrow, store, sinks.update_fetch_health, every)
+    sink = sinks.update_fetch_health
+    follow("fetch_health", data_dir, RAW_SNAPSHOTS, store, sink, files_per_batch, every)
     return store.read(sinks.FETCH_HEALTH)

@@ -7,6 +7,7 @@ from foregauge.plans.inputs_sql import (
     STORED_FACTS,
     USABLE_READINGS,
 )
+from foregauge.plans.loads_sql import RUN_ETL, SEED_CITIES, UPSERT_FACTS
 
 _LAYOUT_DATE = "(CASE WHEN fact = 'actual' THEN time ELSE fetch_time END)::DATE AS layout_date"
 
@@ -21,6 +22,34 @@ JOIN dim_cities USING (latitude, longitude)
 WHERE f.lead_time > 0 AND a.fact = 'actual' GROUP BY ALL
 """
 
+
+def _misses(facts: str, cities: str = "dim_cities") -> str:
+    return f"""(
+    WITH facts AS MATERIALIZED ({facts})
+    SELECT city_id, city_name, f.lead_time, abs(f.temperature_2m - a.temperature_2m) AS miss
+    FROM facts f JOIN facts a USING (time, latitude, longitude)
+    JOIN {cities} USING (latitude, longitude) WHERE f.lead_time > 0 AND a.fact = 'actual'
+)"""
+
+
+REFRESH_CURVES_AFTER_UPSERT = f"""
+SELECT city_id, lead_time, avg(miss) FILTER (merged) AS error,
+    count(*) FILTER (merged) AS samples_count, avg(miss) FILTER (NOT merged) AS previous_error,
+    count(*) FILTER (NOT merged) AS previous_samples
+FROM (
+    SELECT *, true AS merged FROM {_misses(UPSERT_FACTS)}
+    UNION ALL SELECT *, false FROM {_misses(STORED_FACTS)}
+) GROUP BY ALL HAVING samples_count > 0
+"""
+
+CURRENT_CITY_CURVE = f"""
+SELECT moment, lead_time AS how_many_hours_before, avg(miss) AS error, count(*) AS samples_count
+FROM (
+    SELECT *, 'before' AS moment FROM {_misses(STORED_FACTS)}
+    UNION ALL SELECT *, 'after' FROM {_misses(RUN_ETL, f"({SEED_CITIES})")}
+) WHERE city_name = 'Velmora' GROUP BY ALL
+"""
+
 COMPACT_FACTS = f"""
 SELECT fact, {_LAYOUT_DATE}, count(*) AS row_count,
     count(DISTINCT (latitude, longitude)) AS place_count,

@@ -113,5 +113,5 @@ def fill_missed_actuals(spark: SparkSession, data_dir: str, within_hours: int =
     distance = F.abs("lead_time")
     close = inputs.forecasts.where(distance <= within_hours)
     closest = keep_one(close, TARGET, [-distance, "fetch_time"], "last")
-    unobserved = unseen(closest, inputs.actuals, TARGET).join(inputs.newest_actuals, PLACE)
+    unobserved = inputs.with_newest_actual(unseen(closest, inputs.actuals, TARGET))
     return unobserved.where(F.col("time") < F.col("newest_actual")).select(FACT_COLUMNS)

@@ -31,11 +31,13 @@ HOURLY_LISTS = ["time", *MEASURES]
 FORECAST_DAYS = 16
 
 PLACE = ["latitude", "longitude"]
+POINT = ["request_latitude", "request_longitude"]
 SERIES = [*PLACE, "fetch_time"]
 TARGET = [*PLACE, "time"]
 VERSION = [*SERIES, "time"]
 
 BOOLEAN = T.BooleanType()
+DATE = T.DateType()
 DOUBLE = T.DoubleType()
 INT = T.IntegerType()
 LONG = T.LongType()
@@ -54,7 +56,8 @@ class Table:
 
     ``key`` names the columns that identify a row. ``dated_by`` names the timestamp whose date
     decides the folder a row is stored in; rows with one key must agree on it. ``row_id`` names
-    a column that the store numbers when the rows come without it.
+    a column that the store numbers when the rows come without it. ``reaches`` names a second
+    timestamp whose range of dates is recorded for every folder.
     """
 
     name: str
@@ -62,6 +65,7 @@ class Table:
     key: Sequence[str] = ()
     dated_by: str | None = None
     row_id: str | None = None
+    reaches: str | None = None
 
     @property
     def columns(self) -> list[str]:
@@ -105,12 +109,40 @@ CITY_CONFIG = Table(
     ),
     key=["entry_id"],
 )
+SERVICE_ANSWERS = Table(
+    "service_answers",
+    struct_of(
+        answer_id=LONG,
+        **dict.fromkeys(POINT, DOUBLE),
+        asked_at=TIMESTAMP,
+        attempt=INT,
+        http_status=INT,
+        body=STRING,
+    ),
+    key=["answer_id"],
+)
 RAW_SNAPSHOTS = Table(
-    "raw_snapshots", struct_of(**SNAPSHOT_TYPES), key=["snapshot_id"], dated_by="fetched_at"
+    "raw_snapshots",
+    struct_of(**SNAPSHOT_TYPES),
+    key=["snapshot_id"],
+    dated_by="fetched_at",
+    row_id="snapshot_id",
+)
+HOURLY_ARCHIVE = Table(
+    "hourly_archive",
+    struct_of(
+        collector_id=LONG, fetch_time=TIMESTAMP, snapshot_id=LONG, file_name=STRING, body=STRING
+    ),
+    key=["collector_id", "fetch_time"],
+    dated_by="fetch_time",
 )
 ARCHIVE_FILES = Table("archive_files", struct_of(file_path=STRING, body=STRING), key=["file_path"])
-LOCATION_SERIES = Table("location_series", struct_of(**SERIES_TYPES), key=["series_id"])
-RAW_READINGS = Table("raw_readings", struct_of(reading_id=LONG, **READING_TYPES))
+LOCATION_SERIES = Table(
+    "location_series", struct_of(**SERIES_TYPES), key=["series_id"], row_id="series_id"
+)
+RAW_READINGS = Table(
+    "raw_readings", struct_of(reading_id=LONG, **READING_TYPES), row_id="reading_id"
+)
 
 # The star schema.
 DIM_CITIES = Table(
@@ -119,7 +151,7 @@ DIM_CITIES = Table(
     key=PLACE,
 )
 FACT_ACTUAL = Table("fact_actual", FACT, key=TARGET, dated_by="time")
-FACT_FORECAST = Table("fact_forecast", FACT, key=VERSION, dated_by="fetch_time")
+FACT_FORECAST = Table("fact_forecast", FACT, key=VERSION, dated_by="fetch_time", reaches="time")
 
 ACTUAL = "actual"
 FORECAST = "forecast"

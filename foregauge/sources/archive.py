@@ -1,17 +1,19 @@
 """The raw archive: responses as the service sent them, kept so that they can be replayed."""
 
 import gzip
+import posixpath
 import zlib
-from collections.abc import Container
+from collections.abc import Container, Iterator
 from datetime import date
 
-import pandas as pd
+import pyarrow as pa
+from pyarrow import fs
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from foregauge.schemas import INT, SNAPSHOT_TYPES, TIMESTAMP, struct_of
-from foregauge.session import empty_frame
-from foregauge.sources.files import Folder
+from foregauge.session import cut_lineage, empty_frame, make_importable, task_count
+from foregauge.sources.files import Folder, arrow_file_system
 
 DAY_FOLDERS = ["year", "month", "day"]
 DAILY_ARCHIVE = struct_of(**SNAPSHOT_TYPES, fetch_time=TIMESTAMP, **dict.fromkeys(DAY_FOLDERS, INT))
@@ -21,26 +23,24 @@ EXACT_CLOCK = {"timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"}
 def read_file_tree(spark: SparkSession, root: str) -> DataFrame:
     """Every file under ``root`` as ``file_path`` and ``body``: whole, and decompressed.
 
-    A damaged gzip file keeps its row, with a null body, so that it is reported. Spark's text
-    reader could only fail on it or skip it silently. Spark lists neither empty files nor those
-    whose names begin with a dot or an underscore.
+    Spark's own readers pass over empty files and names that begin with a dot or an underscore,
+    and can only fail on a damaged gzip file or skip it. So the executors list and read the tree
+    themselves. A damaged file keeps its row, with a null body. No file is opened unless its body
+    is used.
     """
+    make_importable(spark)
+    url = Folder(spark, root).url()
 
-    def unpack(content: bytes | None) -> bytes | None:
-        try:
-            return content and gzip.decompress(content)
-        except (OSError, EOFError, zlib.error):
-            return None
+    @F.arrow_udf("binary")
+    def content_of(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        system, base = arrow_file_system(url)
+        for path in (path for batch in batches for path in batch.to_pylist()):
+            with system.open_input_file(f"{base}/{path}") as stream:
+                content = stream.read()
+            yield pa.array([_unpacked(content) if path.endswith(".gz") else content], pa.binary())
 
-    @F.pandas_udf("binary")
-    def unpack_all(contents: pd.Series) -> pd.Series:
-        return contents.map(unpack)
-
-    is_packed, content = F.col("path").endswith(".gz"), F.col("content")
-    body = F.when(is_packed, unpack_all(F.when(is_packed, content))).otherwise(content)
-    file_path = F.substr("path", F.lit(len(Folder(spark, root).url()) + 2))
-    files = spark.read.load(root, format="binaryFile", recursiveFileLookup=True)
-    return files.select(file_path.alias("file_path"), body.cast("string").alias("body"))
+    paths = _list_tree(spark, url).repartition(task_count(spark), "file_path")
+    return paths.withColumn("body", content_of("file_path").cast("string"))
 
 
 def append_to_daily_archive(snapshots: DataFrame, archive_dir: str) -> None:
@@ -83,3 +83,31 @@ def _day_folders(folder: Folder) -> dict[date, str]:
     return {
         date(*[int(name.partition("=")[2]) for name in parts]): "/".join(parts) for parts in found
     }
+
+
+def _list_tree(spark: SparkSession, url: str) -> DataFrame:
+    """The relative ``file_path`` of every file. All folders of one depth are listed at once."""
+
+    def entries_of(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        system, base = arrow_file_system(url)
+        for folder in (path for batch in batches for path in batch["file_path"].to_pylist()):
+            if entries := system.get_file_info(fs.FileSelector(posixpath.join(base, folder))):
+                paths = [posixpath.join(folder, entry.base_name) for entry in entries]
+                kinds = [entry.type == fs.FileType.Directory for entry in entries]
+                yield pa.record_batch({"file_path": paths, "is_folder": kinds})
+
+    folders = spark.range(1).select(F.lit("").alias("file_path"))
+    files = folders.limit(0)
+    while not folders.isEmpty():
+        dealt = folders.repartition(task_count(spark), "file_path")
+        level = cut_lineage(dealt.mapInArrow(entries_of, "file_path string, is_folder boolean"))
+        files = files.union(level.where("NOT is_folder").select("file_path"))
+        folders = level.where("is_folder")
+    return files
+
+
+def _unpacked(content: bytes) -> bytes | None:
+    try:
+        return gzip.decompress(content)
+    except (OSError, EOFError, zlib.error):
+        return None

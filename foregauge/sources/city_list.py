@@ -1,8 +1,14 @@
 """The hand-kept city list as JSON."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from foregauge.schemas import CITY_CONFIG
+from foregauge.schemas import CITY_CONFIG, LONG
+
+PLAIN_LIST = (
+    "array<struct<name string, city_name string, country string, latitude double, longitude double,"
+    " request_latitude double, request_longitude double>>"
+)
 
 
 def write_city_list(entries: DataFrame, folder: str) -> None:
@@ -17,3 +23,24 @@ def read_city_list(spark: SparkSession, path: str, one_array: bool = False) -> D
     skipping the entry would silently stop its city from being fetched.
     """
     return spark.read.json(path, CITY_CONFIG.schema, multiLine=one_array, mode="FAILFAST")
+
+
+def read_plain_list(spark: SparkSession, path: str) -> DataFrame:
+    """Read one file of ``name``, ``country`` and the ``latitude`` and ``longitude`` to ask for.
+
+    It is a JSON array or JSON lines, and may also use the field names of a full list. Its entries
+    are numbered in file order and all go to collector 1.
+    """
+    text = F.btrim("value", F.lit(" \t\r\n"))
+    from_lines = F.concat(F.lit("["), F.regexp_replace(text, r"\s*\n\s*", ","), F.lit("]"))
+    as_array = F.when(text.startswith("["), text).otherwise(from_lines)
+    entries = F.from_json(as_array, PLAIN_LIST, {"mode": "FAILFAST"})
+    each = spark.read.text(path, wholetext=True).select(F.posexplode(entries).alias("at", "one"))
+    return each.select(
+        (F.col("at") + 1).cast(LONG).alias("entry_id"),
+        F.lit(1).cast(LONG).alias("collector_id"),
+        F.coalesce("one.city_name", "one.name").alias("city_name"),
+        "one.country",
+        F.coalesce("one.request_latitude", "one.latitude").alias("request_latitude"),
+        F.coalesce("one.request_longitude", "one.longitude").alias("request_longitude"),
+    )

@@ -1,7 +1,9 @@
 """Folder listings and small text files on any file system that Spark can reach."""
 
+import re
 import uuid
 
+from pyarrow import fs
 from pyspark.sql import SparkSession
 
 
@@ -52,3 +54,10 @@ class Folder:
 
     def _at(self, name: str):
         return self._new_path(self / name)
+
+
+def arrow_file_system(url: str) -> tuple[fs.FileSystem, str]:
+    """Arrow's file system and path for a :meth:`Folder.url`, for tasks that open files."""
+    if url.startswith("file:"):
+        return fs.LocalFileSystem(), url.removeprefix("file:")
+    return fs.FileSystem.from_uri(re.sub("^s3[an]:", "s3:", url))

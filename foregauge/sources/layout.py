@@ -1,35 +1,27 @@
 """How the rows of a dated table are divided into folders.
 
-A day normally has a folder of its own, ``layout_date=2026-07-30``. Quiet days would each leave a
-tiny file that way, so neighbouring ones share a folder: ``layout_date=2011-01-03..2019-04-02``.
+Every write has one folder for each date among its rows, ``layout_date=2026-07-30``.
 Everything that is collected or broadcast here is bounded by the calendar, not by the data.
 """
 
-import bisect
-import itertools
 import math
 from collections import Counter
 from collections.abc import Iterable, Mapping
 from dataclasses import dataclass
 from datetime import date, timedelta
 
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from foregauge.functions.clock import EPOCH, HOURS_PER_DAY, epoch_hour, hour_bit
-from foregauge.schemas import STRING, Table
+from foregauge.schemas import Table
 from foregauge.session import task_count
 
 LAYOUT_DATE = "layout_date"
-MOST_ROWS_IN_SHARED_FOLDER = 1_000_000
 
 # A batch with more hours than this is a backfill, for which a filter on them saves little.
 MOST_HOURS_IN_FILTER = 2_000
 
-# A first and a last date, both included.
-Span = tuple[date, date]
-
 
 @dataclass(frozen=True)
 class Footprint:
@@ -53,8 +45,8 @@ class Footprint:
         return cls(Counter({day: count for day, count, _ in days}), hours)
 
     @property
-    def spans(self) -> list[Span]:
-        return single_days({EPOCH + timedelta(hour // HOURS_PER_DAY) for hour in self.hours})
+    def dates(self) -> set[date]:
+        return {EPOCH + timedelta(hour // HOURS_PER_DAY) for hour in self.hours}
 
     def widened(self, by_hours: int) -> "Footprint":
         """The footprint together with the hours around it."""
@@ -78,56 +70,20 @@ def layout_date(table: Table) -> Column:
 def into_folders(table: Table, rows: DataFrame, sizes: Mapping[date, int]) -> DataFrame:
     """Bring each date's rows together and name their folder in ``layout_date``.
 
-    A date that ``sizes`` shows to be busy is cut into slices, and only dates that it shows to be
-    quiet share a folder. Rebalancing then merges small tasks and splits any that are still large.
+    A date that ``sizes`` shows to be busy is cut into slices. Rebalancing then merges small tasks
+    and splits any that are still large.
     """
     sliced = rows.select("*", layout_date(table), _slice(table, rows, sizes).alias("slice"))
-    by_date = sliced.hint("rebalance", LAYOUT_DATE, "slice").drop("slice")
-    shared = shared_folders(sizes)
-    if not shared:
-        return by_date
-    calendar = rows.sparkSession.createDataFrame(
-        pa.table({LAYOUT_DATE: list(shared), "shared_folder": list(shared.values())})
-    )
-    placed = by_date.join(F.broadcast(calendar), LAYOUT_DATE, "left")
-    folder = F.coalesce("shared_folder", F.col(LAYOUT_DATE).cast(STRING))
-    return placed.select(*rows.columns, folder.alias(LAYOUT_DATE))
-
-
-def shared_folders(sizes: Mapping[date, int]) -> dict[date, str]:
-    """The folder of each date that fits into one together with its neighbours."""
-    groups, room = [], -1
-    for day, size in sorted(sizes.items()):
-        if size > room:
-            groups.append([])
-            room = MOST_ROWS_IN_SHARED_FOLDER
-        groups[-1].append(day)
-        room -= size
-    return {day: f"{days[0]}..{days[-1]}" for days in groups if len(days) > 1 for day in days}
-
-
-def span_of(folder: str) -> Span:
-    """The first and the last date that a folder can hold."""
-    first, _, last = folder.partition(f"/{LAYOUT_DATE}=")[2].partition("..")
-    return date.fromisoformat(first), date.fromisoformat(last or first)
-
-
-def single_days(dates: Iterable[date]) -> list[Span]:
-    return [(day, day) for day in dates]
-
-
-def folders_within(folders: Iterable[str], spans: Iterable[Span]) -> list[str]:
-    """The folders that can hold a date from any of the spans."""
-    ordered = sorted(spans)
-    starts = [first for first, _ in ordered]
-    reaches = list(itertools.accumulate((last for _, last in ordered), max))
-
-    def is_within(folder: str) -> bool:
-        first, last = span_of(folder)
-        started = bisect.bisect_right(starts, last)
-        return started > 0 and reaches[started - 1] >= first
-
-    return [folder for folder in folders if is_within(folder)]
+    return sliced.hint("rebalance", LAYOUT_DATE, "slice").drop("slice")
+
+
+def date_of(folder: str) -> date:
+    return date.fromisoformat(folder.rpartition(f"/{LAYOUT_DATE}=")[2])
+
+
+def folders_on(folders: Iterable[str], dates: Iterable[date]) -> list[str]:
+    wanted = set(dates)
+    return [folder for folder in folders if date_of(folder) in wanted]
 
 
 def _slice(table: Table, rows: DataFrame, sizes: Mapping[date, int]) -> Column:

@@ -5,14 +5,18 @@ import urllib.error
 import urllib.parse
 import urllib.request
 from collections.abc import Callable, Iterator, Mapping
+from dataclasses import dataclass
 from datetime import datetime
 from http.client import HTTPException
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 
-from foregauge.schemas import INT, LONG, STRING, TIMESTAMP, struct_of
+from foregauge.operators.cities import forecast_requests
+from foregauge.operators.selection import keep_one
+from foregauge.schemas import INT, LONG, POINT, STRING, TIMESTAMP, struct_of
 from foregauge.session import cut_lineage
 
 # Takes query parameters and returns the status and the body; raises if no answer came.
@@ -20,6 +24,7 @@ Transport = Callable[[Mapping[str, str]], tuple[int, str]]
 
 RESPONSE = struct_of(
     collector_id=LONG,
+    request_no=LONG,
     fetched_at=TIMESTAMP,
     http_status=INT,
     body=STRING,
@@ -27,9 +32,38 @@ RESPONSE = struct_of(
     attempts=INT,
     error=STRING,
 )
+MOST_ATTEMPTS = 3
 PASSING_FAULTS = frozenset({None, 408, 429, 500, 502, 503, 504})
 
 
+@dataclass(frozen=True)
+class LiveService:
+    """The forecast service behind a transport, as one run of a job asks it."""
+
+    transport: Transport
+    run_at: datetime
+    connections: int = 8
+    first_pause_s: float = 1.0
+
+    def replies(self, requests: DataFrame) -> DataFrame:
+        return send_requests(
+            requests,
+            self.transport,
+            self.run_at,
+            self.connections,
+            first_pause_s=self.first_pause_s,
+        )
+
+    def answers(self, entries: DataFrame) -> DataFrame:
+        """The answer for each listed point, asked alone so that no other point can spoil it."""
+        points = keep_one(entries, POINT, ["entry_id"]).withColumn(
+            "collector_id", F.col("entry_id")
+        )
+        replies = self.replies(forecast_requests(points))
+        answers = replies.join(points.select("collector_id", *POINT), "collector_id")
+        return answers.withColumnsRenamed({"collector_id": "answer_id", "fetched_at": "asked_at"})
+
+
 def http_transport(url: str, timeout_s: float = 30.0) -> Transport:
     """A transport that sends GET requests to ``url``."""
 
@@ -50,7 +84,7 @@ def send_requests(
     transport: Transport,
     run_at: datetime,
     connections: int,
-    most_attempts: int = 3,
+    most_attempts: int = MOST_ATTEMPTS,
     first_pause_s: float = 1.0,
 ) -> DataFrame:
     """Send each request and return one row with its last response, or with what went wrong.

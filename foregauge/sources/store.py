@@ -12,6 +12,7 @@ it was read, and a load opens only the dates it touches. Nothing is overwritten
 writer at a time.
 """
 
+import bisect
 import json
 import logging
 import uuid
@@ -23,10 +24,11 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from foregauge.schemas import Table
+from foregauge.functions.clock import EPOCH
+from foregauge.schemas import DATE, Table
 from foregauge.session import empty_frame
 from foregauge.sources.files import Folder
-from foregauge.sources.layout import LAYOUT_DATE, Span, folders_within, into_folders
+from foregauge.sources.layout import LAYOUT_DATE, date_of, folders_on, into_folders
 
 log = logging.getLogger(__name__)
 
@@ -37,12 +39,45 @@ class MissingTableError(LookupError):
 
 @dataclass(frozen=True)
 class Listing:
-    """One state of a table. ``notes`` hold whatever must change together with its rows."""
+    """One state of a table. ``notes`` hold whatever must change together with its rows.
+
+    ``reach`` has the first and the last day, counted from 1970, that each folder's rows reach.
+    """
 
     number: int = 0
     exists: bool = False
     folders: list[str] = field(default_factory=list)
     notes: dict[str, int] = field(default_factory=dict)
+    reach: dict[str, list[int]] = field(default_factory=dict)
+
+    def dates_reached(self, folder: str, dates: list[date]) -> list[date]:
+        """Those of some sorted dates that a folder can have rows for; all, if that is unknown."""
+        if folder not in self.reach:
+            return dates
+        first, last = self.reach[folder]
+        start = bisect.bisect_left(dates, first, key=_day_number)
+        return dates[start : bisect.bisect_right(dates, last, key=_day_number)]
+
+    def folders_reaching(self, dates: Iterable[date]) -> list[str]:
+        ordered = sorted(dates)
+        return [folder for folder in self.folders if self.dates_reached(folder, ordered)]
+
+
+@dataclass(frozen=True)
+class Change:
+    """A table between two states. A follower notes ``bookmark`` to go on from the later one."""
+
+    before: Listing
+    now: Listing
+    bookmark: dict[str, int]
+
+    @property
+    def added(self) -> list[str]:
+        return sorted(set(self.now.folders) - set(self.before.folders))
+
+    @property
+    def removed(self) -> list[str]:
+        return sorted(set(self.before.folders) - set(self.now.folders))
 
 
 @dataclass(frozen=True)
@@ -75,13 +110,25 @@ class Store:
         if current.exists:
             self._publish(table, Listing(current.number + 1))
 
-    def read(self, table: Table, spans: Iterable[Span] | None = None) -> DataFrame:
-        """The table as it is now, or only the folders that can hold dates from some spans."""
-        current = self.listing(table)
-        if not current.exists:
-            raise MissingTableError(f"{self.root.path} holds no table {table.name}")
-        folders = current.folders if spans is None else folders_within(current.folders, spans)
-        return self.read_folders(table, folders)
+    def read(
+        self,
+        table: Table,
+        dates: Iterable[date] | None = None,
+        reaching: Iterable[date] | None = None,
+    ) -> DataFrame:
+        """The table as it is now, or only its folders of some ``dates`` or ``reaching`` some."""
+        current = self._existing(table)
+        folders = current.folders if reaching is None else current.folders_reaching(reaching)
+        return self.read_folders(table, folders if dates is None else folders_on(folders, dates))
+
+    def read_with_dates(self, table: Table) -> DataFrame:
+        """A dated table with its partition column ``layout_date``, by which Spark skips folders."""
+        dated = table.extended(**{LAYOUT_DATE: DATE})
+        paths = [self.root / f"{table.name}/{name}" for name in self._existing(table).folders]
+        if not paths:
+            return empty_frame(self.spark, dated.schema)
+        reader = self.spark.read.schema(dated.schema).option("basePath", self.root / table.name)
+        return reader.parquet(*paths).select(dated.columns)
 
     def read_folders(self, table: Table, folders: Iterable[str]) -> DataFrame:
         """The rows in some of the folders that a listing names."""
@@ -91,10 +138,23 @@ class Store:
         return self.spark.read.schema(table.schema).parquet(*paths)
 
     def append(
-        self, table: Table, rows: DataFrame, sizes: Mapping[date, int] | None = None
+        self,
+        table: Table,
+        rows: DataFrame,
+        sizes: Mapping[date, int] | None = None,
+        notes: Mapping[str, int] | None = None,
     ) -> Written:
         """Add rows to the table, which is created if it is absent."""
-        return self.replace(table, rows, sizes, folders=())
+        return self.replace(table, rows, sizes, folders=(), notes=notes)
+
+    def note(self, table: Table, notes: Mapping[str, int]) -> None:
+        """Change the table's notes and none of its rows."""
+        current = self.listing(table)
+        if not notes.items() <= current.notes.items():
+            noted = {**current.notes, **notes}
+            self._publish(
+                table, Listing(current.number + 1, True, current.folders, noted, current.reach)
+            )
 
     def replace(
         self,
@@ -107,9 +167,9 @@ class Store:
     ) -> Written:
         """Put rows in place of the whole table, or of some of its ``folders``.
 
-        Columns are matched by name. Every date gets a folder, unless ``sizes`` tells about how
-        many rows each has. If other than ``expected_count`` rows were written, the table stays
-        as it was.
+        Columns are matched by name. ``sizes`` tells about how many rows each date has, so that
+        several tasks can write a busy one. If other than ``expected_count`` rows were written,
+        the table stays as it was. Replacing the whole table also clears its notes.
         """
         current = self.listing(table)
         write = f"write={current.number + 1:08d}-{uuid.uuid4().hex[:8]}"
@@ -120,9 +180,14 @@ class Store:
 
         added = (self._date_folders(table, write) or [write]) if count else []
         kept = [] if folders is None else sorted(set(current.folders) - set(folders))
-        noted = {**current.notes, **(figures if count else {}), **(notes or {})}
-        if not current.exists or kept + added != current.folders or noted != current.notes:
-            self._publish(table, Listing(current.number + 1, True, kept + added, noted))
+        noted = {**({} if folders is None else current.notes), **(notes or {})}
+        if count and table.row_id:
+            noted["last_id"] = max(figures["last_id"], noted.get("last_id", 0))
+        reach = {folder: current.reach[folder] for folder in kept if folder in current.reach}
+        if count and table.reaches:
+            reach |= _reach_of(added, figures["day_pairs"])
+        if not current.exists or sorted(current.folders) != kept + added or noted != current.notes:
+            self._publish(table, Listing(current.number + 1, True, kept + added, noted, reach))
         log.info("%s: wrote %d rows", table.name, count)
         return Written(added, count)
 
@@ -142,6 +207,21 @@ class Store:
             return None
         return Listing(**json.loads(self.root.read_text(name))["listing"])
 
+    def change_since(self, table: Table, notes: Mapping[str, int]) -> Change:
+        """What has changed since the bookmark among ``notes``; everything, if there is none."""
+        key = f"{self.root.url()}/{table.name}"
+        before = self.past_listing(table, notes.get(key, 0)) or Listing()
+        now = self.listing(table)
+        return Change(before, now, {key: now.number})
+
+    def next_id(self, table: Table) -> int:
+        """A row id above all that the table has."""
+        return self.listing(table).notes.get("last_id", 0) + 1
+
+    def listing_files(self, table: Table) -> str:
+        """A pattern for the table's listings, of which every commit adds one."""
+        return self.root / f"{table.name}/_listings/*/*.json"
+
     def holds(self, table: Table, folders: Iterable[str]) -> bool:
         """Whether folders of an earlier state are still there to be read."""
         return all(self.root.has(f"{table.name}/{name}") for name in folders)
@@ -158,9 +238,15 @@ class Store:
                     unused += [self.root / f"{table.name}/{name}" for name in stale]
         return unused
 
+    def _existing(self, table: Table) -> Listing:
+        current = self.listing(table)
+        if not current.exists:
+            raise MissingTableError(f"{self.root.path} holds no table {table.name}")
+        return current
+
     def _write(
         self, table: Table, rows: DataFrame, write: str, sizes: Mapping[date, int], last_id: int
-    ) -> dict[str, int]:
+    ) -> dict:
         """Write few, evenly sized files, sorted by key so that scans can skip row groups.
 
         Rows with neither key nor date are written where they are, without a shuffle.
@@ -179,7 +265,11 @@ class Store:
         if unnumbered:
             # Numbered after the last shuffle, so a retried task redoes exactly its own range.
             rows = rows.withColumn(unnumbered, F.monotonically_increasing_id() + (last_id + 1))
-            figures.append(F.max(unnumbered).alias("last_id"))
+        if table.row_id:
+            figures.append(F.max(table.row_id).alias("last_id"))
+        if table.reaches:
+            days = [F.unix_date(F.col(name).cast(DATE)) for name in (LAYOUT_DATE, table.reaches)]
+            figures.append(F.to_json(F.collect_set(F.array(days))).alias("day_pairs"))
         observation = Observation()
         writer = rows.select(table.columns + by_date).observe(observation, *figures).write
         writer.partitionBy(by_date).parquet(self.root / f"{table.name}/{write}")
@@ -194,6 +284,19 @@ class Store:
         self.root.create_text(_listing_file(table, listing.number), text)
 
 
+def _day_number(day: date) -> int:
+    return (day - EPOCH).days
+
+
+def _reach_of(folders: list[str], day_pairs: str) -> dict[str, list[int]]:
+    """The reach of new folders, from the pairs of a row's own day and the day it reaches."""
+    reached = {}
+    for own, other in json.loads(day_pairs):
+        reached.setdefault(own, []).append(other)
+    days = {folder: reached[_day_number(date_of(folder))] for folder in folders}
+    return {folder: [min(found), max(found)] for folder, found in days.items()}
+
+
 def _listing_file(table: Table, number: int) -> str:
     """Listings are filed by the hundred, so the newest is found quickly after years of loads."""
     return f"{table.name}/_listings/{number // 100:06d}/{number:08d}.json"

@@ -1,16 +1,16 @@
 """Access to the tables of a data folder, as DataFrames or through SQL."""
 
 from collections.abc import Iterable, Mapping, Sequence
-from datetime import datetime
+from datetime import date, datetime
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
 from foregauge.functions.clock import timestamp_literal
-from foregauge.schemas import ARCHIVE_FILES, STAR_TABLES, Table
+from foregauge.schemas import ACTUAL, ARCHIVE_FILES, FACT_TABLES, FORECAST, STAR_TABLES, Table
 from foregauge.session import output_folder, side_by_side
 from foregauge.sources.archive import read_file_tree
-from foregauge.sources.layout import Footprint, Span
+from foregauge.sources.layout import Footprint, layout_date
 from foregauge.sources.store import Store
 
 
@@ -19,24 +19,43 @@ def export_name(table: Table) -> str:
     return f"{table.name}.parquet"
 
 
+def is_only_exported(store: Store, table: Table) -> bool:
+    """An export is out of date once a store beside it has the table, or has dropped it."""
+    return not store.listing(table).number and store.root.has(export_name(table))
+
+
 def has_table(spark: SparkSession, data_dir: str, table: Table) -> bool:
     store = Store(spark, data_dir)
-    return store.exists(table) or _is_only_exported(store, table)
+    return store.exists(table) or is_only_exported(store, table)
 
 
 def read_table(
-    spark: SparkSession, data_dir: str, table: Table, spans: Iterable[Span] | None = None
+    spark: SparkSession,
+    data_dir: str,
+    table: Table,
+    dates: Iterable[date] | None = None,
+    reaching: Iterable[date] | None = None,
 ) -> DataFrame:
     """A table with its declared schema: the stored one if there is one, else the exported one.
 
-    ``spans`` lets a store skip the folders of other dates. It is no filter: some rows of other
-    dates may remain.
+    ``dates`` and ``reaching`` let a store skip folders, as in :meth:`Store.read`. They are no
+    filters: other rows may remain.
     """
     store = Store(spark, data_dir)
-    if _is_only_exported(store, table):
+    if is_only_exported(store, table):
         exported = spark.read.schema(table.schema).parquet(store.root / export_name(table))
         return exported.select(table.columns)
-    return store.read(table, spans)
+    return store.read(table, dates, reaching)
+
+
+def facts_around(spark: SparkSession, data_dir: str, fetches: Footprint) -> dict[str, DataFrame]:
+    """The facts that can share a key with readings of some fetches. An actual is within an hour."""
+    nearby = {}
+    for fact, hours in {ACTUAL: fetches.widened(1), FORECAST: fetches}.items():
+        table = FACT_TABLES[fact]
+        rows = read_table(spark, data_dir, table, hours.dates)
+        nearby[fact] = hours.thin_out(rows, table.dated_by)
+    return nearby
 
 
 def archived_files(spark: SparkSession, data_dir: str, archive_dir: str | None) -> DataFrame:
@@ -59,9 +78,7 @@ def adopt_tables(store: Store, data_dir: str, tables: Iterable[Table]) -> None:
 
     def adopt(table: Table) -> None:
         if not store.listing(table).number and has_table(store.spark, data_dir, table):
-            rows = read_table(store.spark, data_dir, table)
-            sizes = Footprint.of(rows, table.dated_by).rows_by_date if table.dated_by else None
-            store.replace(table, rows, sizes)
+            store.replace(table, read_table(store.spark, data_dir, table))
         else:
             store.create(table)
 
@@ -77,11 +94,12 @@ def run_sql(
 ) -> DataFrame:
     """Run SQL over the tables of a folder, which become temporary views under their names.
 
-    Values are bound to ``:name`` or ``?`` markers and never become part of the text.
+    Values are bound to ``:name`` or ``?`` markers and never become part of the text. A dated
+    table has one more column, ``layout_date``; a condition on it skips the other dates' folders.
     """
     for table in tables:
         if has_table(spark, data_dir, table):
-            read_table(spark, data_dir, table).createOrReplaceTempView(table.name)
+            _with_dates(Store(spark, data_dir), table).createOrReplaceTempView(table.name)
         else:
             spark.catalog.dropTempView(table.name)
     if isinstance(values, Mapping):
@@ -89,9 +107,11 @@ def run_sql(
     return spark.sql(sql, args=[_bound(value) for value in values])
 
 
-def _is_only_exported(store: Store, table: Table) -> bool:
-    """An export is out of date once a store beside it has the table, or has dropped it."""
-    return not store.listing(table).number and store.root.has(export_name(table))
+def _with_dates(store: Store, table: Table) -> DataFrame:
+    if table.dated_by and store.exists(table):
+        return store.read_with_dates(table)
+    rows = read_table(store.spark, store.root.path, table)
+    return rows.select("*", layout_date(table)) if table.dated_by else rows
 
 
 def _bound(value: object) -> object:

@@ -3,11 +3,13 @@
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamReader
 
-from foregauge.schemas import RAW_SNAPSHOTS, Table
+from foregauge.schemas import Table
 from foregauge.sources.files import Folder
-from foregauge.sources.store import Store
-from foregauge.sources.tables import export_name
+from foregauge.sources.store import Listing, Store
+from foregauge.sources.tables import export_name, is_only_exported
 
 PROGRESS_FOLDER = "_progress"
 
@@ -18,23 +20,52 @@ Sink = Callable[[Store, DataFrame], None]
 def read_feed(
     spark: SparkSession, data_dir: str, table: Table, files_per_batch: int | None = None
 ) -> DataFrame:
-    """The Parquet files of an exported table as they appear, oldest first.
-
-    No file is too old: by default Spark would skip those a week older than the newest.
-    """
-    reader = spark.readStream.schema(table.schema).option("maxFileAge", "36500d")
-    if files_per_batch:
-        reader = reader.option("maxFilesPerTrigger", files_per_batch)
+    """The Parquet files of an exported table as they appear, oldest first."""
+    reader = _file_reader(spark, files_per_batch).schema(table.schema)
     folder, name = Folder(spark, data_dir), export_name(table)
-    if table is RAW_SNAPSHOTS and not folder.has(name):
-        # The fetch only ever adds files to its stored log, so that can be followed as well.
-        return reader.parquet(folder / table.name, recursiveFileLookup=True)
     if folder.has_file(name):
         # The file source takes a folder or a pattern, so a single file is given as a pattern.
         name = "{" + name + "}"
     return reader.parquet(folder / name).select(table.columns)
 
 
+def read_commits(source: Store, table: Table, files_per_batch: int | None = None) -> DataFrame:
+    """The ``number`` of each listing of a stored table, as it is committed."""
+    reader = _file_reader(source.spark, files_per_batch).schema("listing struct<number: long>")
+    return reader.json(source.listing_files(table)).select("listing.number")
+
+
+def follow(
+    name: str,
+    data_dir: str,
+    table: Table,
+    store: Store,
+    sink: Sink,
+    files_per_batch: int | None,
+    every: str | None,
+) -> None:
+    """Run a stream of the rows that a table gains: new files of an export, or committed writes.
+
+    Files that a failed write left in a store are in no listing, and so never reach the sink.
+    """
+    source = Store(store.spark, data_dir)
+    if is_only_exported(source, table):
+        run_stream(
+            name, read_feed(store.spark, data_dir, table, files_per_batch), store, sink, every
+        )
+        return
+
+    def pass_on(target: Store, commits: DataFrame) -> None:
+        first, last = commits.agg(F.min("number"), F.max("number")).first()
+        before = source.past_listing(table, first - 1) or Listing()
+        added = set(source.past_listing(table, last).folders) - set(before.folders)
+        sink(target, Store(target.spark, data_dir).read_folders(table, sorted(added)))
+
+    run_stream(
+        f"{name}_of_store", read_commits(source, table, files_per_batch), store, pass_on, every
+    )
+
+
 def run_stream(name: str, stream: DataFrame, store: Store, sink: Sink, every: str | None) -> None:
     """Pass each micro-batch to ``sink``, going on from where the last run of this name stopped.
 
@@ -52,3 +83,9 @@ def run_stream(name: str, stream: DataFrame, store: Store, sink: Sink, every: st
         query.awaitTermination()
     finally:
         query.stop()
+
+
+def _file_reader(spark: SparkSession, files_per_batch: int | None) -> DataStreamReader:
+    """No file is too old for it: by default Spark would skip those a week older than the newest."""
+    reader = spark.readStream.option("maxFileAge", "36500d")
+    return reader.option("maxFilesPerTrigger", files_per_batch) if files_per_batch else reader

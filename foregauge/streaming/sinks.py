@@ -6,16 +6,18 @@ without one would hold the whole history on the executors. A table laid out by d
 batch open just the days it touches, and makes a replayed batch harmless.
 """
 
+import logging
 from collections.abc import Callable
 from dataclasses import replace
+from datetime import date
 from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from foregauge.jobs.curves import CURVE_SUMS, CurveTables, refresh_curves
+from foregauge.jobs.curves import CURVE_SUMS, STAR_CURVES, CurveTables, fold_curves, refresh_curves
 from foregauge.jobs.keyed import insert_new, stored_beside
-from foregauge.operators import facts
+from foregauge.operators import cleaning, facts, responses
 from foregauge.operators.selection import keep_one, unseen
 from foregauge.schemas import (
     ACTUAL,
@@ -32,16 +34,20 @@ from foregauge.schemas import (
     struct_of,
 )
 from foregauge.session import side_by_side, staged
-from foregauge.sources.layout import Footprint, Span, folders_within
+from foregauge.sources.layout import Footprint, folders_on
 from foregauge.sources.store import Store
 
+log = logging.getLogger(__name__)
+
+REFRESHES_BETWEEN_FOLDS = 24
+
 NUMBERED_FACT = struct_of(reading_id=LONG, **READING_TYPES, lead_time=LONG)
 TEMPERATURE_FACT = struct_of(
     **PLACE_TYPES, time=TIMESTAMP, fetch_time=TIMESTAMP, lead_time=LONG, temperature_2m=DOUBLE
 )
 
 FIRST_SEEN = {
-    fact: replace(table, name=f"first_seen_{fact}", schema=NUMBERED_FACT)
+    fact: Table(f"first_seen_{fact}", NUMBERED_FACT, table.key, table.dated_by, "reading_id")
     for fact, table in FACT_TABLES.items()
 }
 ARRIVED = {
@@ -74,7 +80,7 @@ FETCH_HEALTH = Table(
 
 
 def keep_first_seen(
-    store: Store, readings: DataFrame, already_seen: Callable[[Table, list[Span]], DataFrame]
+    store: Store, readings: DataFrame, already_seen: Callable[[Table, set[date]], DataFrame]
 ) -> None:
     """Store the first reading of every key that neither came earlier nor is in a fact table.
 
@@ -85,7 +91,10 @@ def keep_first_seen(
         in_fact_table = partial(already_seen, FACT_TABLES[fact])
         insert_new(store, FIRST_SEEN[fact], batch, ["reading_id"], also_seen=in_fact_table)
 
-    with staged(readings) as cached:
+    with staged(facts.with_lead_time(cleaning.usable(readings))) as cached:
+        passed = max(store.next_id(table) for table in FIRST_SEEN.values()) - 1
+        if passed and (late := cached.where(F.col("reading_id") < passed).count()):
+            log.warning("%d readings came after higher ids; keys passed on stay as they are", late)
         batches = facts.split_facts(cached).items()
         side_by_side(store.spark, [partial(pass_on, fact, batch) for fact, batch in batches])
 
@@ -98,11 +107,18 @@ def add_to_curves(store: Store, arrivals: DataFrame) -> None:
             for fact, table in ARRIVED.items()
         ]
         side_by_side(store.spark, inserts)
-    refresh_curves(store, ARRIVED_CURVES)
+    _refresh(store, ARRIVED_CURVES, store)
+
 
+def follow_with_curves(store: Store, _commits: DataFrame, data_dir: str) -> None:
+    """Count what the stored facts of ``data_dir`` have gained or lost, without copying them."""
+    tables = replace(STAR_CURVES, sums=ARRIVED_CURVES.sums)
+    _refresh(store, tables, Store(store.spark, data_dir))
 
-def merge_latest(store: Store, forecasts: DataFrame) -> None:
+
+def merge_latest(store: Store, readings: DataFrame) -> None:
     """Keep the newer of the stored and the arriving version. Of one fetch, the first reading."""
+    forecasts = facts.prepare(cleaning.usable(readings)).where(facts.looks_ahead())
     newest_last = ["fetch_time", F.bitwise_not("reading_id")]
     with staged(forecasts.select(LATEST_FORECAST.columns)) as batch:
         _rewrite(
@@ -113,9 +129,10 @@ def merge_latest(store: Store, forecasts: DataFrame) -> None:
         )
 
 
-def update_fetch_health(store: Store, outcomes: DataFrame) -> None:
+def update_fetch_health(store: Store, snapshots: DataFrame) -> None:
     """Log the outcome of each request, and count the hours of the batch anew from that log."""
-    with staged(outcomes) as batch:
+    outcomes = responses.with_fetch_time(snapshots).withColumn("answered", responses.was_answered())
+    with staged(outcomes.select(REQUEST_OUTCOMES.columns)) as batch:
         footprint = Footprint.of(batch, "fetch_time")
         insert_new(store, REQUEST_OUTCOMES, batch, ["fetch_time"])
     hours = _count_requests(stored_beside(store, REQUEST_OUTCOMES, footprint))
@@ -127,11 +144,18 @@ def update_fetch_health(store: Store, outcomes: DataFrame) -> None:
     )
 
 
+def _refresh(store: Store, tables: CurveTables, source: Store) -> None:
+    """A stream is the only writer of its sums, so it also folds them."""
+    refresh_curves(store, tables, source)
+    if len(store.listing(tables.sums).folders) > REFRESHES_BETWEEN_FOLDS:
+        fold_curves(store, tables.sums)
+
+
 def _rewrite(
     store: Store, table: Table, footprint: Footprint, change: Callable[[DataFrame], DataFrame]
 ) -> None:
     """Replace the folders that a batch touches by what ``change`` makes of their rows."""
-    folders = folders_within(store.listing(table).folders, footprint.spans)
+    folders = folders_on(store.listing(table).folders, footprint.dates)
     stored = store.read_folders(table, folders)
     sizes = footprint.rows_by_date | Footprint.of(stored, table.dated_by).rows_by_date
     store.replace(table, change(stored), sizes, folders)

@@ -16,6 +16,7 @@ from foregauge.schemas import MEASURES, Table
 
 INPUT_TABLES = [
     schemas.CITY_CONFIG,
+    schemas.SERVICE_ANSWERS,
     schemas.RAW_SNAPSHOTS,
     schemas.ARCHIVE_FILES,
     schemas.LOCATION_SERIES,
@@ -74,6 +75,26 @@ def snapshot(
     }
 
 
+def answer(
+    answer_id: int,
+    point: Place,
+    hour: float,
+    body: object,
+    status: int | None = 200,
+    attempt: int = 1,
+) -> dict:
+    asked = {"answer_id": answer_id, "asked_at": at(hour), "attempt": attempt}
+    return {**snapshot(answer_id, hour, body, status), **asked, **dict(zip(schemas.POINT, point))}
+
+
+def spoil(folder: str | Path, pattern: str = "**/*.parquet") -> None:
+    """Make files unreadable, to show that a job does not open them."""
+    paths = list(Path(folder).glob(pattern))
+    assert paths, f"nothing matches {pattern}"
+    for path in paths:
+        path.write_text("made unreadable for the test")
+
+
 def arrow_table(table: Table, rows: Iterable[dict]) -> pa.Table:
     return pa.Table.from_pylist(list(rows), to_arrow_schema(table.schema))
 

@@ -11,12 +11,14 @@ from pathlib import Path
 import pytest
 
 from foregauge.jobs import archiving
+from foregauge.jobs.quarantine import REJECTED_FILES, REJECTED_READINGS
 from foregauge.operators.cities import forecast_requests
-from foregauge.plans import collection, loads, streams
-from foregauge.schemas import CITY_CONFIG, MEASURES, RAW_SNAPSHOTS
+from foregauge.plans import audits, collection, loads, streams
+from foregauge.schemas import CITY_CONFIG, DIM_CITIES, MEASURES, RAW_SNAPSHOTS
 from foregauge.sources.archive import read_daily_archive, read_file_tree
-from foregauge.sources.service import http_transport, send_requests
-from tests.building import at, entry, frame, location, snapshot, values, write_tables
+from foregauge.sources.service import LiveService, http_transport, send_requests
+from foregauge.sources.store import Store
+from tests.building import answer, at, city, entry, frame, location, snapshot, values, write_tables
 from tests.comparing import assert_same_table
 
 ODD_BODIES = ["", "\n", "line\r\nbreaks\n", '"quoted" \\ °C   \0 😀', "null"]
@@ -78,7 +80,7 @@ def test_fetched_responses_are_numbered_archived_and_loadable(spark, store):
         def service(parameters, body=body):
             return (502, "busy") if parameters["latitude"] == "0.0" else (200, body)
 
-        archiving.fetch(store, entries, service, run_at, connections=2, first_pause_s=0)
+        archiving.fetch(store, entries, LiveService(service, run_at, 2, first_pause_s=0))
 
     log = store.read(archiving.FETCH_LOG)
     assert len(set(values(log, "snapshot_id"))) == 4
@@ -149,3 +151,118 @@ def test_the_fetch_reports_every_request(spark, tmp_path):
     data_dir = write_tables(tmp_path, city_config=[entry(1, "A"), entry(2, "B")])
     report = collection.fetch_snapshots(spark, data_dir, lambda parameters: (200, "°"))
     assert values(report, "location_count", "archived", "body_bytes") == [(2, True, 2)]
+
+
+def test_a_fetch_goes_on_from_an_export_in_its_folder(spark, tmp_path):
+    earlier = [snapshot(1, 1, location(1, [1.0])), snapshot(7, 2, location(2, [2.0]))]
+    folder = write_tables(tmp_path, city_config=[entry(1, "A")], raw_snapshots=earlier)
+    collection.partitioned_archive(spark, folder, folder)
+    body = json.dumps(location(3, [3.0]))
+    report = collection.fetch_snapshots(spark, folder, lambda _: (200, body), folder, run_at=at(3))
+    ((snapshot_id, archived),) = values(report, "snapshot_id", "archived")
+    assert snapshot_id > 7 and archived
+    assert read_daily_archive(spark, f"{folder}/{archiving.DAILY_ARCHIVE_FOLDER}").count() == 3
+    assert values(loads.run_etl(spark, folder, folder), "temperature_2m") == [1.0, 2.0, 3.0]
+
+
+def test_empty_and_oddly_placed_files_are_loaded_or_quarantined(spark, tmp_path, store):
+    name, root = "raw_weahter_2026-07-30_00-00.json", tmp_path / "raw"
+    for folder, text in {"_north": json.dumps(location(0, [4.0])), "south": ""}.items():
+        (root / folder).mkdir(parents=True)
+        (root / folder / name).write_text(text)
+    facts = loads.backfill_from_archive(spark, str(tmp_path), store.root.path, str(root))
+    assert values(facts, "temperature_2m") == [4.0]
+    assert values(store.read(REJECTED_FILES), "file_path", "reason") == [
+        (f"south/{name}", "bad_json")
+    ]
+    checked = audits.reconcile_archive(spark, store.root.path, str(root))
+    assert values(checked) == [(f"_north/{name}", at(0), 1, 1, 0, 0)]
+
+
+def test_a_recording_answers_retries_and_fails_like_the_service(spark, tmp_path):
+    a, b, c, d, silent = [(float(number), 0.0) for number in range(5)]
+    lists = {1: [a], 2: [b, a, b], 3: [a, c, d], 4: [a, d], 5: [silent, a]}
+    entries = [
+        entry(10 * one + place, "A", point, one)
+        for one in lists
+        for place, point in enumerate(lists[one])
+    ]
+    recording = [
+        answer(1, a, 0.2, "a"),
+        answer(2, a, 0.1, "recorded twice"),
+        answer(3, b, 0.1, "busy", 429),
+        answer(4, b, 0.2, "b", attempt=3),
+        answer(5, c, 0.1, "no", 403),
+        answer(6, c, 0.2, "never asked", attempt=2),
+        answer(7, d, 0.1, "down", 503),
+        answer(8, d, 0.2, "too late", attempt=4),
+        answer(9, a, 1.5, "later"),
+    ]
+    folder = write_tables(tmp_path, city_config=entries, service_answers=recording)
+    assert collection.fetch_snapshots(
+        spark, folder, output_dir=folder
+    ).where("archived").count() == 3
+    log = Store(spark, folder).read(archiving.FETCH_LOG).orderBy("snapshot_id")
+    assert log.select("http_status", "body", "attempts").collect() == [
+        (200, "a", 1),
+        (200, "[b,a,b]", 3),
+        (403, "no", 1),
+        (503, "down", 3),
+        (None, None, 3),
+        (200, "later", 1),
+        *[(None, None, 3)] * 4,
+    ]
+
+
+def test_a_city_gets_the_place_of_its_first_sound_answer(spark, tmp_path, store):
+    points = [(1.0, 1.0), (2.0, 2.0), (3.0, 3.0), (4.0, 4.0), (95.0, 5.0)]
+    recording = [
+        answer(1, points[0], 0, location(0, [1])),
+        answer(2, points[1], 0, "<html>"),
+        answer(3, points[1], 2, location(0, [1], (9.0, 9.0))),
+        answer(4, points[1], 1, location(0, [1], (2.5, 2.5)), attempt=7),
+        answer(5, points[2], 0, [location(0, [1], (2.5, 2.5)), location(0, [1])]),
+        answer(6, points[3], 0, location(0, [1]), 500),
+        answer(7, points[4], 0, location(0, [1])),
+    ]
+    entries = [entry(number, f"E{number}", point) for number, point in enumerate(points)]
+    folder = write_tables(
+        tmp_path, dim_cities=[city(7, "Old")], city_config=entries, service_answers=recording
+    )
+    assert values(collection.onboard_cities(spark, folder, store.root.path).drop("country")) == [
+        (0, "known", 7, "Old", 10.5, 20.25),
+        (1, "added", 8, "E1", 2.5, 2.5),
+        (2, "repeated", 8, "E1", 2.5, 2.5),
+        (3, "unanswered", None, None, None, None),
+        (4, "bad_coordinates", None, None, None, None),
+    ]
+    assert values(
+        collection.onboard_cities(spark, folder, store.root.path), "status"
+    ).count("known") == 3
+    assert store.read(DIM_CITIES).count() == 2
+
+
+def test_from_a_plain_city_file_to_city_keyed_facts(spark, tmp_path, store):
+    path = tmp_path / "cities.json"
+    path.write_text('{"name": "Łąka", "country": "PL", "latitude": 10.49, "longitude": 20.3}\n\n')
+    body = json.dumps(location(5, [10.0, None, 99.0, 16.0, None]))
+    folder = store.root.path
+    facts = loads.collect_city_keyed_facts(
+        spark, folder, folder, str(path), lambda _: (200, body), at(5.2)
+    )
+    assert values(store.read(DIM_CITIES)) == [(1, "Łąka", "PL", 20.25, 10.5)]
+    assert values(
+        facts, "lead_time_hours", "fact", "temperature_2m", "filled_count", "missing_count"
+    ) == [
+        (0, "actual", 10.0, 0, 0),
+        (1, "forecast", 12.0, 1, 0),
+        (3, "forecast", 16.0, 0, 0),
+        (4, "forecast", None, 0, 1),
+    ]
+    assert values(store.read(REJECTED_READINGS), "temperature_2m", "reason") == [
+        (99.0, "temperature_2m")
+    ]
+    for gaps, expected in {"drop": [10.0, 16.0], "flag": [10.0, 16.0, None, None]}.items():
+        assert values(
+            loads.run_city_keyed_etl(spark, folder, gaps=gaps), "temperature_2m"
+        ) == expected

@@ -5,10 +5,22 @@ import shutil
 import pytest
 
 from foregauge.jobs.compaction import compact
-from foregauge.jobs.curves import CURVE_SUMS, refresh_curves, stored_curves
+from foregauge.jobs.curves import CURVE_SUMS, fold_curves, refresh_curves, stored_curves
 from foregauge.jobs.keyed import upsert
-from foregauge.schemas import DIM_CITIES, FACT_ACTUAL, FACT_FORECAST
-from tests.building import city, fact, frame, values
+from foregauge.plans import accuracy, loads, streams, upkeep
+from foregauge.schemas import DIM_CITIES, FACT_ACTUAL, FACT_FORECAST, RAW_SNAPSHOTS
+from foregauge.sources.store import Store
+from tests.building import (
+    city,
+    fact,
+    frame,
+    location,
+    reading,
+    snapshot,
+    spoil,
+    values,
+    write_tables,
+)
 
 
 @pytest.fixture
@@ -58,3 +70,44 @@ def test_compaction_changes_no_curve(spark, store, refreshed, cleaned_up):
 def test_dropped_forecasts_leave_the_curves(store, refreshed):
     store.drop(FACT_FORECAST)
     assert refreshed() == []
+
+
+def test_a_small_batch_adds_a_few_sums_and_opens_no_other_date(spark, store, refreshed):
+    (first,) = store.listing(CURVE_SUMS).folders
+    spoil(store.root.path, "fact_*/*/layout_date=2026-07-[23]*/*.parquet")
+    store.append(FACT_ACTUAL, frame(spark, FACT_ACTUAL, [fact(48, 0, 4.0)]))
+    curve = refreshed()
+    (added,) = set(store.listing(CURVE_SUMS).folders) - {first}
+    assert values(store.read_folders(CURVE_SUMS, [added]), "lead_time") == [383]
+    fold_curves(store)
+    assert len(store.listing(CURVE_SUMS).folders) == 1
+    assert refreshed() == curve == [(1, 1.0, 1), (2, None, 1), (383, 3.0, 1)]
+
+
+def test_the_summary_and_the_stream_follow_a_store_beside_an_old_export(spark, tmp_path):
+    folder = write_tables(
+        tmp_path,
+        dim_cities=[city(1, "A")],
+        fact_actual=[fact(1, 0, 10.0)],
+        fact_forecast=[fact(1, 1, 11.0), fact(2, 1, 13.0), fact(3, 1, 15.0)],
+        raw_snapshots=[snapshot(1, 2, location(2, [10.0]))],
+        raw_readings=[reading(1, 1, 1, 14.0)],
+    )
+
+    def expect(error: float, samples: int) -> None:
+        streamed = streams.stream_error_curves(spark, folder, folder).drop("city_id")
+        stored = accuracy.stored_error_by_lead(spark, folder, "A")
+        assert values(stored) == values(streamed) == [(1, error, samples)]
+
+    upkeep.materialize_error_curves(spark, folder, folder)
+    expect(1.0, 1)
+    loads.run_etl(spark, folder, folder)
+    expect(2.0, 2)
+    loads.upsert_facts(spark, folder, folder)
+    Store(spark, folder).append(
+        RAW_SNAPSHOTS, frame(spark, RAW_SNAPSHOTS, [snapshot(2, 3, location(3, [10.0]))])
+    )
+    streams.stream_ingest(spark, folder, folder)
+    expect(4.0, 3)
+    spoil(folder, "fact_*/**/*.parquet")
+    assert values(accuracy.stored_error_by_lead(spark, folder, "A")) == [(1, 4.0, 3)]

@@ -9,7 +9,13 @@ from pyspark import TaskContext
 from pyspark.sql import functions as F
 
 from foregauge.jobs import city_keyed, loading
-from foregauge.jobs.quarantine import REJECTED_READINGS, REJECTED_SNAPSHOTS, RejectedInputError
+from foregauge.jobs.quarantine import (
+    REJECTED_ENTRIES,
+    REJECTED_READINGS,
+    REJECTED_SNAPSHOTS,
+    RejectedInputError,
+)
+from foregauge.jobs.reconciling import HOURLY_ARCHIVE_CHECK
 from foregauge.plans import (
     accuracy,
     accuracy_sql,
@@ -17,6 +23,7 @@ from foregauge.plans import (
     loads,
     loads_sql,
     readings,
+    streams_sql,
     upkeep,
     upkeep_sql,
 )
@@ -25,6 +32,7 @@ from foregauge.schemas import (
     DIM_CITIES,
     FACT_ACTUAL,
     FACT_FORECAST,
+    HOURLY_ARCHIVE,
     RAW_READINGS,
     RAW_SNAPSHOTS,
     STAR_TABLES,
@@ -32,14 +40,15 @@ from foregauge.schemas import (
 from foregauge.sources.store import Store
 from foregauge.sources.tables import adopt_tables, read_table
 from tests.building import (
-    at,
     city,
+    deliver,
     entry,
     fact,
     frame,
     location,
     reading,
     snapshot,
+    spoil,
     values,
     write_tables,
 )
@@ -91,10 +100,90 @@ def test_the_hourly_job_adds_cities_and_quarantines_responses(spark, tmp_path, s
     assert not spark.sparkContext._jsc.getPersistentRDDs(), "the staged batch was not released"
 
 
-def test_the_hourly_job_can_skip_older_responses(spark, tmp_path):
-    rows = [snapshot(hour, hour + 0.1, location(hour, [hour])) for hour in (1, 2, 30)]
-    facts = loads.run_etl(spark, write_tables(tmp_path, raw_snapshots=rows), since=at(2))
-    assert values(facts, "temperature_2m") == [2, 30]
+def test_the_hourly_job_opens_no_loaded_response_and_misses_no_late_one(spark, store):
+    def deliver_and_load(*rows: dict) -> list:
+        store.append(RAW_SNAPSHOTS, frame(spark, RAW_SNAPSHOTS, rows))
+        log = loads.load_new_snapshots(spark, store.root.path, store.root.path)
+        return values(log.drop("fetch_time", "humidity_clamped", "probability_clamped"))
+
+    first = deliver_and_load(snapshot(1, 0, location(0, [1, 99, None])), snapshot(2, 0, "{"))
+    assert first == [(1, True, 3, 1, 1, 2, 0), (2, False, 0, 0, 0, 0, 0)]
+    spoil(store.root / RAW_SNAPSHOTS.name)
+    five_weeks_late, rerun = snapshot(3, -840, location(-840, [3])), snapshot(
+        4, 0.5, location(0, [4] * 4)
+    )
+    assert deliver_and_load(five_weeks_late, rerun) == [
+        *first, (3, True, 1, 0, 1, 0, 0), (4, True, 4, 0, 0, 1, 3)
+    ]
+    assert values(loading.stored_facts(store), "temperature_2m") == [1, 3, 4, 60, None]
+
+
+@pytest.mark.parametrize("failing", ["fact_forecast", "load_log"])
+def test_a_stopped_hourly_job_is_finished_with_the_same_log(
+    spark, awkward_dir, output_dir, monkeypatch, failing
+):
+    append = Store.append
+
+    def crash(store, table, *arguments, **options):
+        if table.name == failing:
+            raise ConnectionError("storage went away")
+        return append(store, table, *arguments, **options)
+
+    with monkeypatch.context() as patch, pytest.raises(ConnectionError):
+        patch.setattr(Store, "append", crash)
+        loads.load_new_snapshots(spark, awkward_dir, output_dir)
+    log = loads.load_new_snapshots(spark, awkward_dir, output_dir)
+    assert_same_table(log, run_sql(awkward_dir, loads_sql.LOAD_NEW_SNAPSHOTS))
+    assert_same_table(
+        loading.stored_facts(Store(spark, output_dir)), run_sql(awkward_dir, loads_sql.RUN_ETL)
+    )
+
+
+@pytest.mark.parametrize("tables", ["sample_dir", "awkward_dir"])
+def test_staged_readings_are_numbered_in_order_and_load_like_responses(
+    spark, request, output_dir, tables
+):
+    data_dir = request.getfixturevalue(tables)
+    staged = loads.stage_readings(spark, data_dir, output_dir)
+    expected = run_sql(data_dir, loads_sql.STAGED_READINGS_WITHOUT_IDS)
+    assert_same_table(staged.drop("series_id", "reading_id"), expected)
+    for columns in (["series_id"], ["hour_pos", "reading_id"]):
+        ids = [
+            row[-1]
+            for row in values(staged.select("snapshot_id", "location_pos", *columns).distinct())
+        ]
+        assert ids == sorted(set(ids))
+    assert_same_table(
+        loads.load_facts(spark, output_dir), run_sql(data_dir, streams_sql.STREAM_INGEST)
+    )
+
+
+def test_staging_again_keeps_ids_and_numbers_on(spark, tmp_path, output_dir):
+    states = []
+    for rows in (
+        [snapshot(5, 0, [location(0, [1, 2]), location(0, [3])])],
+        [],
+        [snapshot(2**60, -99, location(0, [4]))],
+    ):
+        deliver(tmp_path, RAW_SNAPSHOTS, rows)
+        staged = loads.stage_readings(spark, str(tmp_path), output_dir)
+        states.append(values(staged, "reading_id", "series_id", "temperature_2m"))
+    assert states[0] == states[1] == states[2][:3]
+    assert [temperature for *_, temperature in states[2]] == [1, 2, 3, 4]
+
+
+def test_the_hourly_archive_restores_the_last_response_of_each_hour(spark, sample_dir, store):
+    collection.archive_snapshots(spark, sample_dir, store.root.path)
+    expected = run_sql(sample_dir, loads_sql.FACTS_OF_LAST_RESPONSE_PER_HOUR)
+    for _ in range(2):
+        assert_same_table(
+            loads.replay_hourly_archive(spark, store.root.path, store.root.path), expected
+        )
+    checked = store.read(HOURLY_ARCHIVE_CHECK)
+    assert set(values(checked, "absent_count")) == {0}
+    assert checked.count() + store.read(
+        REJECTED_ENTRIES
+    ).count() == store.read(HOURLY_ARCHIVE).count()
 
 
 def test_an_actual_just_before_midnight_is_found_again_by_the_next_days_fetch(spark, store):
@@ -168,6 +257,7 @@ def test_a_dropped_table_is_not_taken_over_again(spark, tmp_path, output_dir):
     data_dir = write_tables(tmp_path, **stored, raw_readings=[reading(1, 5, 1, 3.0)])
     loads.load_facts(spark, data_dir, output_dir)
     assert upkeep.drop_tables(spark, output_dir, ["fact_forecast"]).count() == 2
+    assert values(upkeep.compact_facts(spark, data_dir, output_dir), "fact") == ["actual"]
     assert values(loads.load_facts(spark, data_dir, output_dir), "temperature_2m") == [1.0, 3.0]
 
 

@@ -3,20 +3,41 @@
 import contextlib
 import io
 import re
+from functools import partial
 
 import pytest
 from pyspark.sql import DataFrame
 
 from foregauge.cli import commands
 from foregauge.operators import facts, responses
-from foregauge.plans import accuracy, city_scores, explore, readings, scores, upkeep, versions
+from foregauge.operators.lookup import look_up
+from foregauge.plans import (
+    accuracy,
+    audits,
+    city_scores,
+    decoding,
+    explore,
+    inputs,
+    readings,
+    scores,
+    upkeep,
+    versions,
+)
 from foregauge.schemas import RAW_SNAPSHOTS
 from foregauge.sources.tables import read_table
+from tests.building import at, city, fact, reading, spoil, values, write_tables
 
 pytestmark = pytest.mark.usefixtures("no_broadcasts")
 
 REPORT_MODULES = {module.__name__ for module in (accuracy, city_scores, explore, scores, versions)}
 REPORTS = [plan for plan in commands().values() if plan.__module__ in REPORT_MODULES]
+JOINING_HOURS_TO_PLACES = [
+    accuracy.pair_forecasts,
+    accuracy.forecast_error,
+    accuracy.error_by_horizon,
+    versions.fill_missed_actuals,
+    audits.verification_coverage,
+]
 
 
 def explained(rows: DataFrame, mode: str = "simple") -> str:
@@ -25,14 +46,21 @@ def explained(rows: DataFrame, mode: str = "simple") -> str:
     return text.getvalue()
 
 
-@pytest.mark.parametrize("report", REPORTS)
-def test_reports_stay_in_the_jvm_and_force_no_broadcast(spark, sample_dir, output_dir, report):
+@pytest.mark.parametrize("report", [*REPORTS, audits.verification_coverage])
+def test_reports_stay_in_the_jvm_and_broadcast_no_large_dimension(
+    spark, sample_dir, output_dir, monkeypatch, report
+):
+    monkeypatch.setattr(inputs, "look_up", partial(look_up, broadcast_limit=0))
     data_dir = sample_dir
     if report is accuracy.pair_by_city_id:
         upkeep.city_keyed_facts(spark, sample_dir, output_dir)
         data_dir = output_dir
+    if report is accuracy.stored_error_by_lead:
+        upkeep.materialize_error_curves(spark, sample_dir, output_dir)
+        report = partial(report, summary_dir=output_dir)
     plan = explained(report(spark, data_dir))
     assert not re.search("Python|Arrow|Cartesian|Broadcast", plan)
+    assert "slice#" in plan or report not in JOINING_HOURS_TO_PLACES
     assert "SinglePartition" not in plan or report is explore.rainy_low_pressure_count
 
 
@@ -69,3 +97,30 @@ def test_worst_misses_are_cut_before_the_shuffle(spark, sample_dir):
 
 def test_a_dimension_measured_to_be_small_spares_the_readings_a_shuffle(spark, sample_dir):
     assert "hashpartitioning" not in explained(readings.enrich_readings(spark, sample_dir))
+
+
+def test_the_transform_flattens_and_shuffles_once(spark, sample_dir):
+    plan = explained(decoding.transform_snapshots(spark, sample_dir))
+    assert [plan.count(step) for step in ("FileScan", "posexplode", "Exchange")] == [1, 1, 1]
+
+
+def test_questions_about_one_day_open_only_the_folders_that_reach_it(spark, tmp_path):
+    hours = range(12, 24 * 40, 24)
+    from_far_back = fact(36, 24 * 100, 7.0)
+    folder = write_tables(
+        tmp_path,
+        dim_cities=[city(1, "A")],
+        fact_actual=[fact(hour, 0, 1.0) for hour in hours],
+        fact_forecast=[from_far_back, *[fact(hour, 2, 3.0) for hour in hours]],
+        raw_readings=[reading(1, 36, 0, 1.0), reading(2, 36, 2, 1.0), reading(3, 36, 1, 1.0)],
+    )
+    upkeep.compact_facts(spark, folder, folder)
+    for month_and_day in ("07-30", "08-*", "09-*"):
+        spoil(folder, f"*/*/layout_date=2026-{month_and_day}/*.parquet")
+
+    assert values(accuracy.forecast_history(spark, folder, "A", at(36)), "predicted_temp") == [3, 7]
+    assert values(readings.new_keys(spark, folder), "first_reading_id") == [3]
+    day = explore.query_tables(
+        spark, folder, values={"city_name": "A", "start": at(24), "end": at(47)}
+    )
+    assert values(day, "time") == [at(36)]

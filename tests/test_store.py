@@ -8,11 +8,10 @@ from pyspark.sql import functions as F
 
 from foregauge.jobs.compaction import compact
 from foregauge.jobs.keyed import insert_new, upsert
-from foregauge.schemas import DIM_CITIES, FACT_ACTUAL
-from foregauge.sources import layout
+from foregauge.schemas import DIM_CITIES, FACT_ACTUAL, FACT_FORECAST
 from foregauge.sources.store import MissingTableError
 from foregauge.sources.tables import adopt_tables, read_table
-from tests.building import city, fact, frame, values
+from tests.building import at, city, fact, frame, values
 from tests.comparing import assert_same_table
 
 
@@ -99,20 +98,22 @@ def test_a_listing_is_never_replaced_by_a_second_writer(store):
     assert store.root.read_text("listing.json") == "first"
 
 
-def test_quiet_days_share_a_folder_and_busy_ones_do_not():
-    half = layout.MOST_ROWS_IN_SHARED_FOLDER // 2
-    sizes = {date(2026, 1, day): size for day, size in enumerate([9, half, half, 3 * half, 9], 1)}
-    assert layout.shared_folders(sizes) == dict.fromkeys(list(sizes)[:2], "2026-01-01..2026-01-02")
+def test_every_date_has_its_own_folder_that_plain_spark_can_filter(spark, store):
+    insert_new(store, FACT_ACTUAL, actuals(spark, {1: 5.0, 25: 6.0, 49: 7.0}))
+    assert dates_of(store) == ["2026-07-30", "2026-07-31", "2026-08-01"]
+    plain = spark.read.parquet(store.root / "fact_actual").where("layout_date = DATE '2026-07-31'")
+    assert values(plain, "temperature_2m") == [6.0]
 
 
-@pytest.mark.parametrize(
-    ("days", "expected"), [([], ""), ([(4, 4)], "b"), ([(1, 9), (2, 2)], "abc"), ([(6, 7)], "")]
-)
-def test_folders_are_found_by_their_dates(days, expected):
-    labels = {"a": "2026-01-01", "b": "2026-01-03..2026-01-05", "c": "2026-01-08"}
-    folders = [f"{write}/layout_date={label}" for write, label in labels.items()]
-    spans = [(date(2026, 1, first), date(2026, 1, last)) for first, last in days]
-    assert "".join(folder[0] for folder in layout.folders_within(folders, spans)) == expected
+def test_folders_are_found_by_the_dates_that_their_rows_reach(spark, store):
+    for row in [fact(30, 24, 1.0), fact(24 * 400, 24 * 399, 2.0), fact(47, -1, 3.0)]:
+        store.append(FACT_FORECAST, frame(spark, FACT_FORECAST, [row]))
+
+    def found(*days: date) -> list[float]:
+        return values(store.read(FACT_FORECAST, reaching=days), "temperature_2m")
+
+    assert found(at(30).date()) == [1.0, 3.0]
+    assert found(at(0).date(), at(24 * 400).date()) == [2.0]
 
 
 def test_a_load_does_not_open_other_dates(spark, store):
@@ -137,8 +138,8 @@ def test_compaction_leaves_one_folder_per_date_and_the_same_rows(spark, store):
     for batch in [{1: 1}, {2: None}, {25: 3, 49: 4}, {73: 5}]:
         insert_new(store, FACT_ACTUAL, actuals(spark, batch))
     before = store.read(FACT_ACTUAL)
-    assert "2026-07-31..2026-08-01" in dates_of(store)
-    assert len(compact(store, FACT_ACTUAL)) == 3
+    assert dates_of(store).count("2026-07-30") == 2
+    assert len(compact(store, FACT_ACTUAL)) == 2
     assert dates_of(store) == ["2026-07-30", "2026-07-31", "2026-08-01", "2026-08-02"]
     assert_same_table(store.read(FACT_ACTUAL), before)
     assert compact(store, FACT_ACTUAL) == []

@@ -11,7 +11,7 @@ from foregauge.jobs.quarantine import REJECTED_SNAPSHOTS
 from foregauge.plans import streams, streams_sql
 from foregauge.schemas import FACT_ACTUAL, FACT_FORECAST, RAW_READINGS, RAW_SNAPSHOTS
 from foregauge.streaming.sinks import FETCH_HEALTH
-from tests.building import INPUT_TABLES, deliver, location, snapshot, values, write_tables
+from tests.building import INPUT_TABLES, deliver, frame, location, snapshot, values, write_tables
 from tests.comparing import assert_same_table, run_sql
 
 # The tables that each stream follows, and the order in which their rows are delivered.
@@ -93,3 +93,16 @@ def test_a_running_stream_picks_up_new_files(spark, tmp_path, store):
                 query.processAllAvailable()
                 query.stop()
     assert values(running.result(), "failed_count", "rerun_count", "unserved_count") == [(1, 1, 0)]
+
+
+def test_a_stream_sees_only_committed_writes_of_a_store(spark, tmp_path, store):
+    def write(snapshot_id: int, expected_count: int) -> None:
+        rows = frame(spark, RAW_SNAPSHOTS, [snapshot(snapshot_id, snapshot_id, "{}")])
+        store.replace(RAW_SNAPSHOTS, rows, folders=(), expected_count=expected_count)
+
+    write(1, expected_count=1)
+    with pytest.raises(RuntimeError):
+        write(2, expected_count=0)
+    write(3, expected_count=1)
+    health = streams.stream_fetch_health(spark, store.root.path, str(tmp_path), files_per_batch=1)
+    assert [moment.hour for moment in values(health, "fetch_time")] == [1, 3]
