@@ -23,6 +23,9 @@ ALPHABET = "".join(CLASSES)
 CHARACTER = "[A-Za-z0-9+/_-]"
 PLAIN_WORD = f"(?<!{CHARACTER})[A-Za-z][a-z]{{1,23}}(?!{CHARACTER})"
 
+# What rulers and placeholders are drawn with.
+FILLERS = "-_/+xX0"
+
 # The weight of the transitions between classes. It lets a model that was trained on one language
 # accept the letter pairs of another.
 CLASS_WEIGHT = 0.5
@@ -48,7 +51,9 @@ def train_randomness_model(samples: DataFrame) -> RandomnessModel:
         "is_random", F.explode(_transitions(F.col("value"))).alias("transition")
     )
     counts = {True: Counter(), False: Counter()}
-    for is_random, transition, count in transitions.groupBy("is_random", "transition").count().collect():
+    for is_random, transition, count in transitions.groupBy(
+        "is_random", "transition"
+    ).count().collect():
         before, after = divmod(transition, len(ALPHABET))
         counts[is_random][ALPHABET[before], ALPHABET[after]] = count
     if not all(counts.values()):
@@ -65,7 +70,7 @@ def samples_from_corpus(
     """Labelled samples for a corpus that has none, from at most ``most_documents`` of its texts.
 
     Ordinary samples are three consecutive words, written in one of the usual styles of
-    identifiers. Random ones are their digests, in one of the usual encodings of keys.
+    identifiers, or a ruler. Random ones are their digests, in one of the usual encodings of keys.
     """
     chosen = fitting_sample(docs.select("doc_id", "text"), "doc_id", most_documents)
     words = chosen.select(F.regexp_extract_all(whole_text(), F.lit(PLAIN_WORD), 0).alias("words"))
@@ -77,7 +82,9 @@ def samples_from_corpus(
         F.struct(_as_identifier(phrase).alias("value"), F.lit(False).alias("is_random")),
         F.struct(_as_key(phrase).alias("value"), F.lit(True).alias("is_random")),
     )
-    return phrases.distinct().orderBy(F.hash(phrase), phrase).limit(most_per_label).select(F.inline(both))
+    return phrases.distinct().orderBy(
+        F.hash(phrase), phrase
+    ).limit(most_per_label).select(F.inline(both))
 
 
 def _as_identifier(phrase: Column) -> Column:
@@ -95,6 +102,9 @@ def _as_identifier(phrase: Column) -> Column:
         joined(phrase, "_"),
         joined(numbered, "-"),
         joined(phrase, "/"),
+        F.repeat(
+            F.substr(F.lit(FILLERS), (F.crc32(phrase) % len(FILLERS) + 1).cast("int"), F.lit(1)), 8
+        ),
     )
 
 
@@ -142,7 +152,9 @@ def _transition_chances(counts: Mapping[tuple[str, str], int]) -> list[float]:
         source, target = class_of[before], class_of[after]
         of_class = (between_classes[source, target] + 1) / (from_class[source] + len(CLASSES))
         coarse = of_class / len(target)
-        fine = (counts[before, after] + len(ALPHABET) * coarse) / (from_character[before] + len(ALPHABET))
+        fine = (counts[before, after] + len(ALPHABET) * coarse) / (
+            from_character[before] + len(ALPHABET)
+        )
         return CLASS_WEIGHT * coarse + (1 - CLASS_WEIGHT) * fine
 
     return [chance(before, after) for before in ALPHABET for after in ALPHABET]
