@@ -1,16 +1,14 @@
 """Running numpy code on executors, over Arrow batches of a bounded size."""
 
 import itertools
-import os
 from collections.abc import Callable, Iterable, Iterator
-from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from foregauge.session import is_local, task_count
+from foregauge.session import make_importable, task_count
 
 # Splitting text into words, n-grams or ids takes some thirty times its size in working memory.
 SLICE_BYTES = 4 * 2**20
@@ -21,7 +19,7 @@ BlockSearch = Callable[[pa.RecordBatch], Iterable[pa.RecordBatch]]
 
 def map_slices(rows: DataFrame, compute: BatchMapper, schema: str) -> DataFrame:
     """``mapInArrow`` over batches of at most ``SLICE_BYTES``, or of a single larger row."""
-    _make_importable(rows.sparkSession)
+    make_importable(rows.sparkSession)
     return rows.mapInArrow(lambda batches: iter(compute(_slices(batches))), schema)
 
 
@@ -33,7 +31,7 @@ def column_function(
     def over_slices(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         return map(compute, _slices(batches))
 
-    _make_importable(SparkSession.active())
+    make_importable(SparkSession.active())
     return F.arrow_udf(over_slices, result_type)
 
 
@@ -94,12 +92,3 @@ def _runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         changes = np.flatnonzero((block[1:] != block[:-1]) | (is_query[1:] != is_query[:-1])) + 1
         for start, end in itertools.pairwise([0, *changes, len(batch)]):
             yield batch.slice(start, end - start)
-
-
-def _make_importable(spark: SparkSession) -> None:
-    """Let local workers import this package where it lies. A cluster gets it by ``--py-files``."""
-    if is_local(spark):
-        environment = spark.sparkContext.environment
-        known = filter(None, environment.get("PYTHONPATH", "").split(os.pathsep))
-        root = str(Path(__file__).resolve().parents[2])
-        environment["PYTHONPATH"] = os.pathsep.join(dict.fromkeys([*known, root]))

@@ -33,7 +33,7 @@ SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+
 # Cutting a text can change its last two pre-tokens: "'re" becomes "'" and "r".
 UNSAFE_PIECES = 2
 REMEMBERED_PIECES = 2**18
-NONCHARACTER = "￿"
+NONCHARACTER = "\uffff"
 
 
 class ByteBpe:
@@ -42,7 +42,9 @@ class ByteBpe:
     def __init__(self, spark: SparkSession, path: str):
         self._ranks = spark.sparkContext.broadcast(Path(path).read_bytes())
 
-    def encode_documents(self, docs: DataFrame, chunk_length: int = 16_384, overlap: int = 256) -> DataFrame:
+    def encode_documents(
+        self, docs: DataFrame, chunk_length: int = 16_384, overlap: int = 256
+    ) -> DataFrame:
         """``doc_id`` and the ``ids`` of its whole text. Lengths count code points.
 
         Only texts of several chunks are shuffled. A null or empty text has no ids. Rows without
@@ -57,7 +59,9 @@ class ByteBpe:
         encoded = "doc_id long, chunk long, in_step boolean, ids array<int>"
 
         short = map_slices(texts.where(~is_long), lambda batches: encode(cut(batches)), encoded)
-        chunks = map_slices(texts.where(is_long), cut, "doc_id long, chunk long, is_last boolean, text string")
+        chunks = map_slices(
+            texts.where(is_long), cut, "doc_id long, chunk long, is_last boolean, text string"
+        )
         dealt = chunks.repartition(task_count(docs.sparkSession), "doc_id", "chunk")
         gathered = map_slices(dealt, encode, encoded).groupBy("doc_id").agg(
             F.every("in_step").alias("in_step"),
@@ -82,7 +86,9 @@ class ByteBpe:
             for row in batch.to_pylist():
                 text = row["text"]
                 start = codec.seam(text[:overlap]) if row["chunk"] else 0
-                end = len(text) if row["is_last"] else chunk_length + codec.seam(text[chunk_length:])
+                end = len(text) if row["is_last"] else chunk_length + codec.seam(
+                    text[chunk_length:]
+                )
                 pieces = codec.pieces_up_to(text[start:], end - start)
                 in_step.append(pieces is not None)
                 encoded.append(codec.encode([text[start:end]] if pieces is None else pieces))

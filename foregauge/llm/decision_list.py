@@ -65,7 +65,9 @@ def learn_rules(
     rules = []
     remaining = np.ones(len(is_bad), bool)
     while True:
-        place_in_class = np.where(is_bad, np.cumsum(remaining & is_bad), np.cumsum(remaining & ~is_bad))
+        place_in_class = np.where(
+            is_bad, np.cumsum(remaining & is_bad), np.cumsum(remaining & ~is_bad)
+        )
         pruning = remaining & (place_in_class % 3 == 0)
         conditions = _grow(examples, is_bad, remaining & ~pruning)
         if not conditions:
@@ -97,7 +99,9 @@ def _grow(examples: Examples, is_bad: np.ndarray, covered: np.ndarray) -> list[C
     return conditions
 
 
-def _best_cut(name: str, above: bool, values: np.ndarray, is_bad: np.ndarray) -> tuple[float, Condition]:
+def _best_cut(
+    name: str, above: bool, values: np.ndarray, is_bad: np.ndarray
+) -> tuple[float, Condition]:
     """The cut of one statistic with the highest FOIL gain, halfway between two of its values."""
     order = np.argsort(-values if above else values, kind="stable")
     values, bad_so_far = values[order], np.cumsum(is_bad[order])

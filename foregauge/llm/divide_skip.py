@@ -26,7 +26,9 @@ class InvertedIndex:
         # All lists lie in one sorted array, so that one call can probe many of them.
         self._postings = np.sort(lists * self._set_count + holders)
         self._holders = self._postings % self._set_count
-        self._starts = self._postings.searchsorted(np.arange(len(self._elements) + 1) * self._set_count)
+        self._starts = self._postings.searchsorted(
+            np.arange(len(self._elements) + 1) * self._set_count
+        )
 
     def search(
         self, query: np.ndarray, required: np.ndarray, wanted: np.ndarray
@@ -45,9 +47,14 @@ class InvertedIndex:
             return
 
         lengths = self._starts[lists + 1] - self._starts[lists]
-        long_count = min(threshold - 1, int(threshold / (PROBE_COST * math.log2(lengths.max()) + 1)))
+        long_count = min(
+            threshold - 1, int(threshold / (PROBE_COST * math.log2(lengths.max()) + 1))
+        )
         long, short = np.split(lists[np.argsort(-lengths, kind="stable")], [long_count])
-        merged = [self._holders[start:end] for start, end in zip(self._starts[short], self._starts[short + 1])]
+        merged = [
+            self._holders[start:end]
+            for start, end in zip(self._starts[short], self._starts[short + 1])
+        ]
         for found, counts in merge_skip(merged, threshold - long_count):
             hopeful = wanted[found] & (counts + long_count >= required[found])
             candidates = found[hopeful]
@@ -60,7 +67,9 @@ class InvertedIndex:
     def _probe(self, lists: np.ndarray, sets: np.ndarray) -> np.ndarray:
         """In how many of ``lists`` each set is."""
         sought = lists[:, None] * self._set_count + sets
-        return (self._postings.take(self._postings.searchsorted(sought), mode="clip") == sought).sum(axis=0)
+        return (
+            self._postings.take(self._postings.searchsorted(sought), mode="clip") == sought
+        ).sum(axis=0)
 
 
 def merge_skip(lists: list[np.ndarray], threshold: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:

@@ -45,7 +45,9 @@ def running_totals(values: Column) -> Column:
 
     def totals_from(items: Column, start: Column) -> Column:
         return F.aggregate(
-            items, F.array(start), lambda sums, item: F.array_append(sums, F.element_at(sums, -1) + item)
+            items,
+            F.array(start),
+            lambda sums, item: F.array_append(sums, F.element_at(sums, -1) + item),
         )
 
     def across(blocks: Column) -> Column:

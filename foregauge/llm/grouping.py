@@ -14,14 +14,16 @@ def with_group_totals(
     totals: Mapping[str, tuple[Column, Callable[[str], Column]]],
     having: Column | None = None,
 ) -> DataFrame:
-    """Add aggregates over all rows of the same non-null ``key``, keeping groups ``having`` holds for.
+    """Add aggregates over the rows of each non-null ``key``, and filter groups by ``having``.
 
     ``totals`` maps each new column to an aggregate and to the function that merges its partial
     results. Every group is salted by ``doc_id`` into as many slices as there are tasks, and only
     one row per slice ever meets in a task. All rows of a document fall into the same slice, so
     counts of distinct documents can be summed. The rows are read twice.
     """
-    salted = rows.withColumn("salt", F.pmod(F.xxhash64("doc_id"), F.lit(task_count(rows.sparkSession))))
+    salted = rows.withColumn(
+        "salt", F.pmod(F.xxhash64("doc_id"), F.lit(task_count(rows.sparkSession)))
+    )
     slices = salted.groupBy(*key, "salt").agg(
         *[partial.alias(name) for name, (partial, _) in totals.items()]
     )

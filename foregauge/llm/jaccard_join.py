@@ -54,17 +54,19 @@ class JaccardJoin:
         originals = self.copies.where(F.col("doc_id") == F.col("original")).select("doc_id")
         suspects = write_out(originals.join(self._loners, "doc_id", "anti"))
         self._sets = write_out(shingle_sets(filter_by_id(texts, suspects), similarity))
-        self._followers = write_out(_with_leaders(write_out(rarest_shingles(self._sets, similarity))))
+        self._followers = write_out(
+            _with_leaders(write_out(rarest_shingles(self._sets, similarity)))
+        )
 
     def pairs(self) -> DataFrame:
-        """Every link between originals, once: ``doc_id``, a larger ``other_id``, and ``jaccard``."""
+        """Each link between originals: ``doc_id``, a larger ``other_id``, and ``jaccard``."""
         teams = self._in_blocks(self._followers.withColumn("settled", F.lit(False)))
         links = self._search(teams, self._visits(teams), every_link=True)
         ends = "doc_id", "other_id"
         return links.select(F.least(*ends), F.greatest(*ends), "jaccard").toDF(*ends, "jaccard")
 
     def groups(self) -> DataFrame:
-        """Per ``doc_id``: ``n_shingles``, and ``component_id``, the smallest id that links reach."""
+        """Per ``doc_id``: ``n_shingles``, and as ``component_id`` the smallest id in its group."""
         sizes = self._loners.unionByName(self._sets.select("doc_id", "size"))
         roots = connected_components(self._spanning_links()).toDF("doc_id", "root")
         known = self.copies.join(sizes, "doc_id", "left").join(roots, "doc_id", "left")
@@ -74,7 +76,9 @@ class JaccardJoin:
             {"n_shingles": (F.max("size"), F.max), "reached": (F.min("root"), F.min)},
         )
         linked = F.when(F.col("n_shingles") > 0, F.coalesce("reached", "original"))
-        return shared_out.select("doc_id", "n_shingles", F.coalesce(linked, "doc_id").alias("component_id"))
+        return shared_out.select(
+            "doc_id", "n_shingles", F.coalesce(linked, "doc_id").alias("component_id")
+        )
 
     def _spanning_links(self) -> DataFrame:
         """Enough links to connect whatever all links connect."""
@@ -86,7 +90,9 @@ class JaccardJoin:
         linked = to_leaders.select(F.col("other_id").alias("doc_id"), F.lit(True).alias("settled"))
         marked = self._followers.join(linked, "doc_id", "left")
         teams = self._in_blocks(marked.withColumn("settled", F.coalesce("settled", leads)))
-        return to_leaders.union(self._search(teams, self._visits(teams))).select("doc_id", "other_id")
+        return to_leaders.union(self._search(teams, self._visits(teams))).select(
+            "doc_id", "other_id"
+        )
 
     def _in_blocks(self, followers: DataFrame) -> DataFrame:
         """Deal each ``team``, the settled or the unsettled followers of a leader, into blocks.
@@ -111,7 +117,9 @@ class JaccardJoin:
         Blocks and teams are matched by their rarest shingles, not single documents, so a shingle
         of a crowd has few rows. The lighter team visits the heavier one.
         """
-        teams = teams.withColumn("reach", self._similarity.largest_partner(F.col("size"), F.col("shared")))
+        teams = teams.withColumn(
+            "reach", self._similarity.largest_partner(F.col("size"), F.col("shared"))
+        )
         postings = teams.withColumn("shingle", F.explode("rarest"))
         guests = postings.select("shingle", "block", "team").distinct()
         extremes = [F.min("size").alias("size"), F.max("reach").alias("reach")]
@@ -135,8 +143,12 @@ class JaccardJoin:
     def _search(self, members: DataFrame, visits: DataFrame, every_link: bool = False) -> DataFrame:
         """The links from visiting ``doc_id`` to indexed ``other_id``."""
         visited = members.join(visits.select("block").distinct(), "block", "semi")
-        indexed = visited.select("doc_id", "group", "shared", "block", F.lit(False).alias("is_query"))
-        rows = indexed.unionByName(visits.withColumn("is_query", F.lit(True)), allowMissingColumns=True)
+        indexed = visited.select(
+            "doc_id", "group", "shared", "block", F.lit(False).alias("is_query")
+        )
+        rows = indexed.unionByName(
+            visits.withColumn("is_query", F.lit(True)), allowMissingColumns=True
+        )
         rows = write_out(rows)
         with_sets = rows.hint("shuffle_hash").join(filter_by_id(self._sets, rows), "doc_id")
         open_block = functools.partial(_BlockSearch, self._similarity, every_link)
@@ -158,7 +170,9 @@ def _with_leaders(candidates: DataFrame) -> DataFrame:
     A document that is alone with all of its rarest shingles has no partner and is left out.
     """
     standing = F.struct((F.col("size") - F.col("shared")).alias("own"), "doc_id")
-    postings = candidates.select("doc_id", standing.alias("standing"), F.explode("rarest").alias("shingle"))
+    postings = candidates.select(
+        "doc_id", standing.alias("standing"), F.explode("rarest").alias("shingle")
+    )
     led = with_group_totals(
         postings,
         ["shingle"],

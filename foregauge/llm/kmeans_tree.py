@@ -49,7 +49,9 @@ class KMeansTree:
             node, rows = waiting.pop()
             if children := self._children[node]:
                 closest = _closest(vectors[rows], self._centres[children])
-                waiting += [(children[index], rows[closest == index]) for index in np.unique(closest)]
+                waiting += [
+                    (children[index], rows[closest == index]) for index in np.unique(closest)
+                ]
             else:
                 leaves[rows] = self._leaf_numbers[node]
         return leaves

@@ -56,7 +56,9 @@ def without_recurring_lines(
 def _dropped_positions(docs: DataFrame, min_documents: int, min_length: int) -> DataFrame:
     """``doc_id`` and the positions ``dropped``, for the documents that lose any line."""
     stripped = F.btrim("line", F.lit(WHITE_SPACE))
-    lines = docs.select("doc_id", F.posexplode(F.split(whole_text(), "\n")).alias("position", "line"))
+    lines = docs.select(
+        "doc_id", F.posexplode(F.split(whole_text(), "\n")).alias("position", "line")
+    )
     keys = lines.select("doc_id", "position", stripped.alias("key"))
     hashed = keys.where(F.length("key") >= min_length).select(
         "doc_id", "position", *fingerprint(ascii_lower(F.col("key")))

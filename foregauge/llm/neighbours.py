@@ -65,12 +65,18 @@ def nearest_neighbours(
     usual = lengths.orderBy(F.desc("count"), "length").first()
     if usual is None:
         return empty_frame(spark, StructType.fromDDL(RESULT))
-    vectors, queries = [rows.where(F.size("embedding") == usual.length) for rows in (vectors, queries)]
+    vectors, queries = [
+        rows.where(F.size("embedding") == usual.length) for rows in (vectors, queries)
+    ]
 
     sample = _matrix(fitting_sample(vectors, "vec_id", settings.most_fitted).toArrow())
     tree = spark.sparkContext.broadcast(KMeansTree(sample, settings.branching, settings.leaf_size))
     filed = write_out(
-        map_slices(vectors, functools.partial(_file, tree), "vec_id long, embedding array<double>, leaf int")
+        map_slices(
+            vectors,
+            functools.partial(_file, tree),
+            "vec_id long, embedding array<double>, leaf int",
+        )
     )
     sizes = np.zeros(tree.value.leaf_count, np.int64)
     for leaf, count in filed.groupBy("leaf").count().collect():
@@ -140,7 +146,12 @@ def _calibrated_visits(
     visits = 1
     while visits < tree.leaf_count and assured[visits - 1] < settings.recall:
         visits += 1
-    log.info("Visiting %d of %d leaves for a recall of %.3f", visits, tree.leaf_count, assured[visits - 1])
+    log.info(
+        "Visiting %d of %d leaves for a recall of %.3f",
+        visits,
+        tree.leaf_count,
+        assured[visits - 1],
+    )
     return visits
 
 
@@ -218,7 +229,9 @@ class _Block:
             visitor = np.repeat(np.arange(len(batch)), np.diff(bounds))
             scores = np.full((len(batch), len(self._ids)), -np.inf)
             for leaf in np.unique(leaves):
-                rows, members = visitor[leaves == leaf], slice(*self._leaves.searchsorted([leaf, leaf + 1]))
+                rows, members = visitor[leaves == leaf], slice(
+                    *self._leaves.searchsorted([leaf, leaf + 1])
+                )
                 scores[rows, members] = queries[rows] @ self._vectors[members].T
             yield self._nearest(batch["vec_id"].to_numpy(), queries, scores)
 
@@ -253,4 +266,6 @@ class _Block:
 def _copies_before(vectors: np.ndarray) -> np.ndarray:
     """For each row, how many earlier rows are equal to it."""
     counters = {}
-    return np.array([next(counters.setdefault(row.tobytes(), itertools.count())) for row in vectors])
+    return np.array(
+        [next(counters.setdefault(row.tobytes(), itertools.count())) for row in vectors]
+    )

@@ -25,7 +25,9 @@ PIECES = "doc_id long, piece int, start long, length long, ids_crc32 long, ids a
 SLOTS = ["size", "first_number", "end_number", "per_sequence", "first_sequence", "first_offset"]
 
 
-def pack_documents(docs: DataFrame, tokenizer: Tokenizer, end_id: int, capacity: int = 2048) -> DataFrame:
+def pack_documents(
+    docs: DataFrame, tokenizer: Tokenizer, end_id: int, capacity: int = 2048
+) -> DataFrame:
     """Encode every text, close it with ``end_id``, and give each piece of it a place.
 
     A document longer than ``capacity`` is cut into full pieces and a rest. Returns per piece:
@@ -45,7 +47,9 @@ def place_pieces(pieces: DataFrame, capacity: int) -> DataFrame:
     counts = dict(pieces.groupBy("length").count().collect())
     slots = pieces.sparkSession.createDataFrame(_slots(plan_sequences(counts, capacity)))
     number, length = F.col("number"), F.col("length")
-    in_slot = (length == F.col("size")) & (number >= F.col("first_number")) & (number < F.col("end_number"))
+    in_slot = (length == F.col("size")) & (number >= F.col("first_number")) & (
+        number < F.col("end_number")
+    )
     return (
         _numbered_within_length(pieces, counts)
         .join(F.broadcast(slots), in_slot)
@@ -77,7 +81,9 @@ def id_checksums(lists: pa.ListArray) -> pa.Array:
     """The CRC-32 of each list of ids, taken as little-endian 32-bit integers."""
     ids, bounds = flatten_lists(lists)
     ids = ids.astype("<u4")
-    return pa.array([zlib.crc32(ids[start:end]) for start, end in itertools.pairwise(bounds)], pa.int64())
+    return pa.array(
+        [zlib.crc32(ids[start:end]) for start, end in itertools.pairwise(bounds)], pa.int64()
+    )
 
 
 def _cut_into_pieces(

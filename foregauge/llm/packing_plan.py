@@ -23,7 +23,7 @@ class Pattern(NamedTuple):
 
 
 def plan_sequences(counts: Mapping[int, int], capacity: int) -> list[Pattern]:
-    """Patterns that take exactly ``counts[length]`` pieces of each length from 1 to ``capacity``."""
+    """Patterns that take exactly ``counts[length]`` pieces of each length up to ``capacity``."""
     stock = _Stock(counts, capacity)
     patterns, residuals = [], {}
     for length in sorted(counts, reverse=True):

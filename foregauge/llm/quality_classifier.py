@@ -83,13 +83,17 @@ def train_quality_model(
     return QualityModel(weights)
 
 
-def score_quality(docs: DataFrame, model: QualityModel, threshold: float = ACCEPTED_FROM) -> DataFrame:
+def score_quality(
+    docs: DataFrame, model: QualityModel, threshold: float = ACCEPTED_FROM
+) -> DataFrame:
     """Per input row: ``doc_id``, ``score``, and ``predicted``, which is 1 from ``threshold`` on."""
     scored = docs.select("doc_id", model.score(F.col("text")).alias("score"))
     return scored.withColumn("predicted", (F.col("score") >= threshold).cast("int"))
 
 
-def accepted_documents(docs: DataFrame, model: QualityModel, threshold: float = ACCEPTED_FROM) -> DataFrame:
+def accepted_documents(
+    docs: DataFrame, model: QualityModel, threshold: float = ACCEPTED_FROM
+) -> DataFrame:
     """The rows that score ``threshold`` or more, unchanged."""
     return docs.where(model.score(F.col("text")) >= threshold)
 
@@ -116,7 +120,9 @@ def _sparse_rows(texts: pa.Array) -> _SparseRows:
     values = np.sqrt(counts / np.bincount(rows, counts)[rows])
     starts = np.flatnonzero(features == INTERCEPT)
     values[starts] = 1
-    return _SparseRows(features.astype(np.int32), values.astype(np.float32), np.append(starts, len(keys)))
+    return _SparseRows(
+        features.astype(np.int32), values.astype(np.float32), np.append(starts, len(keys))
+    )
 
 
 def _shapes(words: Words) -> np.ndarray:

@@ -18,14 +18,18 @@ WINDOW = ["first", "second", "third"]
 COUNTS = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"]
 
 
-def learn_quality_rules(docs: DataFrame, labels: DataFrame, most_examples: int = 30_000) -> list[Rule]:
+def learn_quality_rules(
+    docs: DataFrame, labels: DataFrame, most_examples: int = 30_000
+) -> list[Rule]:
     """Learn what marks the documents with ``label`` 0, among those that pass the fixed rules.
 
     Spark works out the statistics of at most ``most_examples`` labelled documents, and only
     those numbers are collected. Without labels of both kinds there are no rules.
     """
     measured = text_statistics(labelled_texts(docs, labels, most_examples), carry="label")
-    collected = measured.select("label", "statistics", _fails_fixed_rules().alias("failed")).collect()
+    collected = measured.select(
+        "label", "statistics", _fails_fixed_rules().alias("failed")
+    ).collect()
     rows = sorted((row.statistics, row.label) for row in collected if not row.failed)
     names = measured.schema["statistics"].dataType.names
     examples = {name: np.array([statistics[name] for statistics, _ in rows]) for name in names}
@@ -118,7 +122,9 @@ def _sorted_windows(words: Column) -> Column:
 def _words_in_repeats(windows: Column) -> Column:
     def positions_if_equal(one: Column, other: Column) -> Column:
         first, second, third = [one[name] == other[name] for name in WINDOW]
-        covered = [window["position"] + shift for window in (one, other) for shift in range(len(WINDOW))]
+        covered = [
+            window["position"] + shift for window in (one, other) for shift in range(len(WINDOW))
+        ]
         return F.when(third & second & first, F.array(*covered)).otherwise(F.array())
 
     covered = F.array_distinct(F.flatten(with_next(windows, positions_if_equal)))

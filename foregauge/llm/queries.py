@@ -42,7 +42,9 @@ def secret_report(spark: SparkSession, data_dir: str) -> DataFrame:
         return F.filter("spans", lambda span: span["kind"].isin(*kinds))
 
     def listed(spans: Column) -> Column:
-        each = F.transform(spans, lambda span: F.concat_ws(":", span["kind"], span["start"], span["end"]))
+        each = F.transform(
+            spans, lambda span: F.concat_ws(":", span["kind"], span["start"], span["end"])
+        )
         return F.array_join(each, ",")
 
     known = ["assign", "access", "hex"]
@@ -55,14 +57,17 @@ def secret_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def line_dedup_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per document: its lines, how many of them an earlier document has, and a digest of the rest."""
+    """Per document: its lines, how many an earlier document has, and a digest of the rest."""
     deduplicated = dedup_lines(read_corpus_table(spark, data_dir).select("doc_id", "text"))
     digest = F.sha2("document.text", 256).alias("kept_sha256")
     return deduplicated.select("doc_id", "n_lines", "n_dropped", digest)
 
 
 def export_token_ids(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, tokenizer_dir: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    tokenizer_dir: str | None = None,
 ) -> DataFrame:
     """Write the corpus as token shards, with id 1 after each document, and list what they hold."""
     folder = output_folder(spark, output_dir)
@@ -77,7 +82,7 @@ def export_token_ids(
 
 
 def quality_rule_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Learn rules from the quality labels, and judge every document by the fixed rules and those."""
+    """Learn rules from the quality labels, and apply them after the fixed ones."""
     docs = read_corpus_table(spark, data_dir)
     labels = training_labels(read_corpus_table(spark, data_dir, "labels"))
     return apply_quality_rules(docs, learn_quality_rules(docs, labels))
@@ -97,7 +102,9 @@ def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     return score_quality(docs, model).select("doc_id", held_out, "score", "predicted")
 
 
-def byte_bpe_round_trip(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
+def byte_bpe_round_trip(
+    spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None
+) -> DataFrame:
     """Per document: the number of its byte-level ids, and digests of them and of their decoding."""
     bpe = ByteBpe(spark, vocabulary_path(BYTE_VOCABULARY, tokenizer_dir))
     ids = F.col("ids")
@@ -126,7 +133,9 @@ def token_totals(
     return ledger.totals()
 
 
-def sequence_layout(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
+def sequence_layout(
+    spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None
+) -> DataFrame:
     """Where each piece of each document, closed by id 0, lies in sequences of 2,048 tokens."""
     tokenizer = Tokenizer(spark, vocabulary_path(WORD_VOCABULARY, tokenizer_dir))
     return pack_documents(read_corpus_table(spark, data_dir), tokenizer, end_id=0).drop("ids")

@@ -13,7 +13,9 @@ from foregauge.llm.expressions import let, running_totals, with_next
 from foregauge.llm.randomness import CHARACTER, RandomnessModel
 
 # The known forms: a value assigned to a telling name, a cloud access key, a long hex string.
-ASSIGNMENT = r"""(?i)(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)"""
+ASSIGNMENT = (
+    r"""(?i)(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)"""
+)
 ACCESS_KEY = "AKIA[A-Z0-9]{16,}"
 HEX_STRING = "[0-9a-f]{24,}"
 SHORTEST_ASSIGNED_VALUE = 6
@@ -26,7 +28,9 @@ EVIDENCE_IN_NATS = 8.0
 KINDS = ["assign", "access", "hex", "random"]
 
 
-def secret_spans(text: Column, model: RandomnessModel, evidence: float = EVIDENCE_IN_NATS) -> Column:
+def secret_spans(
+    text: Column, model: RandomnessModel, evidence: float = EVIDENCE_IN_NATS
+) -> Column:
     """The ``kind``, ``start`` and ``end`` of every secret, by start and then in ``KINDS`` order.
 
     Positions count code points from 0, and the end is exclusive. The span of an assignment is
@@ -71,7 +75,9 @@ def redact_secrets(docs: DataFrame, model: RandomnessModel, mask: str = "[REDACT
     return with_current_length(docs.withColumn("text", redacted))
 
 
-def _spans(text: Column, kind: str, pattern: str, secret_length: Callable[[Column], Column]) -> Column:
+def _spans(
+    text: Column, kind: str, pattern: str, secret_length: Callable[[Column], Column]
+) -> Column:
     """A span for the last ``secret_length`` characters of each match, unless that is null."""
 
     def span(length: Column, end: Column) -> Column:
@@ -106,7 +112,9 @@ def _masked(text: Column, spans: Column, mask: str) -> Column:
     def free_stretches(characters: Column) -> Column:
         def between(earlier: Column, later: Column) -> Column:
             first = F.greatest(earlier["end"], F.lit(0))
-            stretch = F.slice(characters, (first + 1).cast("int"), (later["start"] - first).cast("int"))
+            stretch = F.slice(
+                characters, (first + 1).cast("int"), (later["start"] - first).cast("int")
+            )
             return F.when(earlier["end"] < later["start"], F.array_join(stretch, ""))
 
         return let(edges, lambda known: with_next(known, between))

@@ -1,7 +1,6 @@
 """Documents as sets of hashed word n-grams, and the exact filters that narrow a join on them."""
 
 import functools
-from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -32,7 +31,9 @@ class Similarity:
 
     def __post_init__(self):
         if self.words < 1 or not SIGNATURE_MARGIN <= self.percent <= 100:
-            raise ValueError(f"Shingles need a word, and the percentage is {SIGNATURE_MARGIN} to 100.")
+            raise ValueError(
+                f"Shingles need a word, and the percentage is {SIGNATURE_MARGIN} to 100."
+            )
 
     def required_overlap(self, size: int, other_sizes: np.ndarray) -> np.ndarray:
         return -(-self.percent * (size + other_sizes) // (100 + self.percent))
@@ -51,7 +52,9 @@ def shingle_sets(texts: DataFrame, similarity: Similarity) -> DataFrame:
         lists = as_lists(np.concatenate(sets), bounds_of(sizes))
         return pa.record_batch({"doc_id": batch["doc_id"], "size": sizes, "shingles": lists})
 
-    return map_slices(texts, functools.partial(map, as_rows), "doc_id long, size long, shingles array<long>")
+    return map_slices(
+        texts, functools.partial(map, as_rows), "doc_id long, size long, shingles array<long>"
+    )
 
 
 def loners(texts: DataFrame, similarity: Similarity) -> DataFrame:
@@ -79,7 +82,9 @@ def loners(texts: DataFrame, similarity: Similarity) -> DataFrame:
             }
         )
 
-    rows = map_slices(texts, functools.partial(map, signatures), "shingle long, doc_id long, size long")
+    rows = map_slices(
+        texts, functools.partial(map, signatures), "shingle long, doc_id long, size long"
+    )
     counted = rows.withColumn("batches", F.count("*").over(Window.partitionBy("shingle")))
     unshared = counted.where((F.col("batches") == 1) & F.col("doc_id").isNotNull())
     shared = F.ceil(F.col("size") * signature_percent / 100) - F.col("count")

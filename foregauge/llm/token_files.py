@@ -6,13 +6,11 @@ tasks that succeeded. A shard left by a lost executor is in no manifest and is n
 
 import functools
 import itertools
-import re
 import uuid
 from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyarrow import fs
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -21,7 +19,7 @@ from foregauge.llm.corpus import identified_texts
 from foregauge.llm.token_shard import ShardReader, ShardWriter
 from foregauge.llm.tokenizing import Tokenizer
 from foregauge.session import task_count
-from foregauge.sources.files import Folder
+from foregauge.sources.files import Folder, arrow_file_system
 
 MANIFEST = "file string, first_doc_id long, last_doc_id long, n_documents long, n_ids long"
 IDS_PER_BATCH = 2**20
@@ -62,7 +60,7 @@ def read_document(spark: SparkSession, folder: str, doc_id: int) -> np.ndarray:
     shard = read_manifest(spark, folder).where(holds_it).select("file").first()
     if shard is None:
         raise KeyError(doc_id)
-    system, root = _file_system(Folder(spark, folder).url())
+    system, root = arrow_file_system(Folder(spark, folder).url())
     with system.open_input_file(f"{root}/{shard.file}") as stream:
         return ShardReader(stream).document(doc_id)
 
@@ -74,7 +72,7 @@ def _write_shards(
     ids_per_shard: int,
     batches: Iterator[pa.RecordBatch],
 ) -> Iterator[pa.RecordBatch]:
-    system, root = _file_system(url)
+    system, root = arrow_file_system(url)
     bits = max(tokenizer.largest_id, end_id, 1).bit_length()
     for opening in batches:
         name = f"shards/{opening['doc_id'][0].as_py():020d}-{uuid.uuid4().hex}.tokens"
@@ -98,7 +96,7 @@ def _write_shards(
 
 
 def _read_shards(url: str, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    system, root = _file_system(url)
+    system, root = arrow_file_system(url)
     for entry in itertools.chain.from_iterable(batch.to_pylist() for batch in batches):
         with system.open_input_file(f"{root}/{entry['file']}") as stream:
             shard = ShardReader(stream)
@@ -113,10 +111,3 @@ def _read_shards(url: str, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Rec
                         "ids": as_lists(ids, bounds - bounds[0]),
                     }
                 )
-
-
-def _file_system(url: str) -> tuple[fs.FileSystem, str]:
-    """Arrow's file system and path for a folder as Hadoop spells it."""
-    if url.startswith("file:"):
-        return fs.LocalFileSystem(), url.removeprefix("file:")
-    return fs.FileSystem.from_uri(re.sub("^s3[an]:", "s3:", url))

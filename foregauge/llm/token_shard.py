@@ -96,7 +96,9 @@ class ShardReader:
         parts = [np.empty(0, np.uint32)]
         for first in range(start - start % self._block_ids, end, self._block_ids):
             block = first // self._block_ids
-            packed = self._bytes(self._offsets[block], self._offsets[block + 1] - self._offsets[block])
+            packed = self._bytes(
+                self._offsets[block], self._offsets[block + 1] - self._offsets[block]
+            )
             if zlib.crc32(packed) != self._checksums[block]:
                 raise ValueError(f"Block {block} of the shard is damaged.")
             wanted = max(start - first, 0), min(end - first, self._block_ids)

@@ -92,7 +92,9 @@ class _Encoder:
     def _encode_each(self, texts: pa.Array) -> pa.ListArray:
         groups = itertools.batched(texts.to_numpy(zero_copy_only=False), TEXTS_PER_CALL)
         encode = functools.partial(self._tokenizer.encode_batch_fast, add_special_tokens=False)
-        parts = [pa.array([encoding.ids for encoding in encode(group)], ID_LISTS) for group in groups]
+        parts = [
+            pa.array([encoding.ids for encoding in encode(group)], ID_LISTS) for group in groups
+        ]
         return pa.chunked_array(parts, ID_LISTS).combine_chunks()
 
 
