@@ -1,6 +1,6 @@
 """The results of :mod:`foregauge.plans.collection` in DuckDB's SQL."""
 
-from foregauge.plans.inputs_sql import ANSWERED
+from foregauge.plans.inputs_sql import ANSWERED, decoded
 from foregauge.schemas import MEASURES
 
 _REQUESTABLE = "abs(request_latitude) <= 90 AND abs(request_longitude) <= 180"
@@ -36,3 +36,67 @@ SELECT snapshot_id, collector_id, date_trunc('hour', fetched_at) AS fetch_time,
     {_DIGEST}
 FROM raw_snapshots WHERE {ANSWERED}
 """
+
+_GOOD_ANSWERS = f"""(
+    SELECT answer_id AS source, asked_at AS fetch_time, body FROM service_answers WHERE {ANSWERED}
+)"""
+
+ONBOARD_CITIES = f"""
+WITH {decoded(_GOOD_ANSWERS)}, places AS (
+    SELECT request_latitude, request_longitude, latitude, longitude
+    FROM sound_locations JOIN service_answers ON source = answer_id
+    WHERE location_pos = 0 AND {_REQUESTABLE}
+    QUALIFY row_number() OVER (
+        PARTITION BY request_latitude, request_longitude ORDER BY asked_at, answer_id) = 1
+), placed AS MATERIALIZED (
+    FROM (SELECT * EXCLUDE (latitude, longitude) FROM city_config)
+    LEFT JOIN places USING (request_latitude, request_longitude)
+), unseen AS (
+    FROM placed ANTI JOIN dim_cities USING (latitude, longitude) WHERE latitude IS NOT NULL
+    QUALIFY entry_id = min(entry_id) OVER (PARTITION BY latitude, longitude)
+), cities AS (
+    FROM dim_cities UNION ALL BY NAME
+    SELECT city_name, country, latitude, longitude, entry_id AS added_by,
+        (SELECT coalesce(max(city_id), 0) FROM dim_cities)
+            + row_number() OVER (ORDER BY entry_id) AS city_id
+    FROM unseen
+)
+SELECT entry_id,
+    CASE WHEN ({_REQUESTABLE}) IS NOT TRUE THEN 'bad_coordinates'
+        WHEN city_id IS NULL THEN 'unanswered' WHEN added_by IS NULL THEN 'known'
+        WHEN added_by = entry_id THEN 'added' ELSE 'repeated' END AS status,
+    city_id, cities.city_name, cities.country, latitude, longitude
+FROM placed LEFT JOIN cities USING (latitude, longitude)
+"""
+
+# The bodies that the recording gives to the requests that succeed, numbered in their order.
+RECORDED_RESPONSES = f"""(
+    WITH asked AS (
+        SELECT * FROM (
+            SELECT *, (row_number() OVER (PARTITION BY collector_id ORDER BY entry_id) - 1) // 100
+                AS request_no
+            FROM city_config WHERE {_REQUESTABLE}
+        ), (SELECT DISTINCT date_trunc('hour', asked_at) AS fetch_time FROM service_answers),
+            (SELECT unnest([1, 2, 3]) AS turn)
+    ), answered AS (
+        SELECT asked.*, http_status, body, {ANSWERED} AS good
+        FROM asked LEFT JOIN service_answers given
+            ON given.request_latitude = asked.request_latitude
+            AND given.request_longitude = asked.request_longitude
+            AND date_trunc('hour', asked_at) = fetch_time AND attempt <= turn
+        QUALIFY row_number() OVER (
+            PARTITION BY entry_id, fetch_time, turn ORDER BY attempt DESC, answer_id) = 1
+    ), replies AS (
+        SELECT fetch_time, collector_id, request_no, turn, bool_and(good) AS succeeded,
+            first(http_status ORDER BY good, entry_id) AS status,
+            CASE WHEN count(*) = 1 THEN any_value(body)
+                ELSE '[' || string_agg(body, ',' ORDER BY entry_id) || ']' END AS body
+        FROM answered GROUP BY ALL
+    )
+    SELECT row_number() OVER (ORDER BY fetch_time, collector_id, request_no) AS source,
+        fetch_time, body
+    FROM (
+        FROM replies WHERE turn = 3 OR status NOT IN (408, 429, 500, 502, 503, 504)
+        QUALIFY turn = min(turn) OVER (PARTITION BY fetch_time, collector_id, request_no)
+    ) WHERE succeeded
+)"""

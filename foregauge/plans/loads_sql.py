@@ -1,5 +1,6 @@
 """The results of :mod:`foregauge.plans.loads` in DuckDB's SQL."""
 
+from foregauge.plans.collection_sql import ONBOARD_CITIES, RECORDED_RESPONSES
 from foregauge.plans.inputs_sql import (
     ANSWERED,
     DECODED_FILES,
@@ -15,6 +16,7 @@ from foregauge.plans.inputs_sql import (
     decoded,
 )
 from foregauge.plans.readings_sql import REJECT_OUT_OF_RANGE
+from foregauge.schemas import MEASURES, SCALAR_MEASURES
 
 RUN_ETL = f"""
 WITH {DECODED_SNAPSHOTS}
@@ -102,19 +104,54 @@ SELECT fact, time::DATE AS target_date, count(*) FILTER (reading_id IS NULL) AS
 FROM {FACTS_AFTER_LOAD} GROUP BY ALL
 """
 
-RUN_CITY_KEYED_ETL = f"""
-WITH firsts AS (
-    SELECT *, {LEAD} AS lead_time_hours
-    FROM ({REJECT_OUT_OF_RANGE}) JOIN dim_cities USING (latitude, longitude)
-    WHERE accepted AND time IS NOT NULL
-    QUALIFY row_number() OVER (PARTITION BY city_id, time, fetch_time ORDER BY reading_id) = 1
-), sorted AS (
+
+def _split_by_nearest_lead(firsts: str, further_columns: str = "") -> str:
+    return f"""
+SELECT fact, city_id, time AS target_time, fetch_time, lead_time_hours, {MEASURE_LIST},
+    {further_columns}
+FROM (
     SELECT *, CASE WHEN lead_time_hours >= 0 AND row_number() OVER (
             PARTITION BY city_id, fetch_time ORDER BY lead_time_hours < 0, lead_time_hours, time
         ) = 1 THEN 'actual' ELSE 'forecast' END AS fact
-    FROM firsts
+    FROM (SELECT *, {LEAD} AS lead_time_hours FROM ({firsts}))
 )
-SELECT fact, city_id, time AS target_time, fetch_time, lead_time_hours, {MEASURE_LIST} FROM sorted
 QUALIFY fact = 'forecast' OR row_number() OVER (
     PARTITION BY fact, city_id, time ORDER BY lead_time_hours, fetch_time) = 1
 """
+
+
+def _filled(name: str) -> str:
+    def around(value: str) -> list[str]:
+        return [f"{side}({value} IGNORE NULLS) OVER series" for side in ("lag", "lead")]
+
+    earlier, later = around(name)
+    start, end = around(f"CASE WHEN {name} IS NOT NULL THEN epoch(time) END")
+    share = f"(epoch(time) - {start}) / ({end} - {start})"
+    return f"coalesce({name}, {earlier} + ({later} - {earlier}) * {share}) AS {name}"
+
+
+RUN_CITY_KEYED_ETL = _split_by_nearest_lead(f"""
+    FROM ({REJECT_OUT_OF_RANGE}) JOIN dim_cities USING (latitude, longitude)
+    WHERE accepted AND time IS NOT NULL
+    QUALIFY row_number() OVER (PARTITION BY city_id, time, fetch_time ORDER BY reading_id) = 1
+""")
+
+_MISSING = " + ".join(f"({name} IS NULL)::INT" for name in MEASURES)
+
+COLLECT_CITY_KEYED_FACTS = _split_by_nearest_lead(
+    f"""
+    WITH all_cities AS MATERIALIZED (
+        SELECT city_id, latitude, longitude FROM ({ONBOARD_CITIES})
+        UNION SELECT city_id, latitude, longitude FROM dim_cities
+    ), {decoded(RECORDED_RESPONSES)}, firsts AS (
+        SELECT *, {_MISSING} AS gaps FROM sound_hours JOIN all_cities USING (latitude, longitude)
+        WHERE (temperature_2m BETWEEN -40 AND 60 AND relative_humidity_2m BETWEEN 0 AND 100
+            AND precipitation_probability BETWEEN 0 AND 100 AND precipitation >= 0) IS NOT FALSE
+        QUALIFY row_number() OVER (
+            PARTITION BY city_id, time, fetch_time ORDER BY source, location_pos, hour_pos) = 1
+    )
+    SELECT * REPLACE ({", ".join(map(_filled, SCALAR_MEASURES))}) FROM firsts
+    WINDOW series AS (PARTITION BY city_id, fetch_time ORDER BY time)
+    """,
+    f"gaps - ({_MISSING}) AS filled_count, {_MISSING} AS missing_count",
+)

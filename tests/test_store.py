@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from foregauge.jobs.compaction import compact
 from foregauge.jobs.keyed import insert_new, upsert
 from foregauge.schemas import DIM_CITIES, FACT_ACTUAL, FACT_FORECAST
+from foregauge.sources import layout
 from foregauge.sources.store import MissingTableError
 from foregauge.sources.tables import adopt_tables, read_table
 from tests.building import at, city, fact, frame, values
@@ -124,6 +125,13 @@ def test_a_load_does_not_open_other_dates(spark, store):
     assert insert_new(store, FACT_ACTUAL, actuals(spark, {25: 7.0, 26: 8.0})).count == 1
 
 
+def test_a_backfill_of_very_many_hours_also_adds_only_new_keys(spark, store, monkeypatch):
+    monkeypatch.setattr(layout, "MOST_HOURS_IN_FILTER", 2)
+    store.append(FACT_ACTUAL, actuals(spark, {1: 5.0, 9: 6.0}))
+    insert_new(store, FACT_ACTUAL, actuals(spark, {1: 0.0, 2: 7.0, 3: 8.0}))
+    assert values(store.read(FACT_ACTUAL), "temperature_2m") == [5.0, 6.0, 7.0, 8.0]
+
+
 def test_an_upsert_rewrites_only_dates_with_a_replaced_key(spark, store):
     first, second, third = store.append(FACT_ACTUAL, actuals(spark, {1: 1, 25: 2, 49: 3})).folders
     merged = upsert(store, FACT_ACTUAL, actuals(spark, {25: None, 50: 4}), ["time"])
