@@ -59,8 +59,11 @@ def test_reports_stay_in_the_jvm_and_broadcast_no_large_dimension(
         upkeep.materialize_error_curves(spark, sample_dir, output_dir)
         report = partial(report, summary_dir=output_dir)
     plan = explained(report(spark, data_dir))
-    assert not re.search("Python|Arrow|Cartesian|Broadcast", plan)
-    assert "slice#" in plan or report not in JOINING_HOURS_TO_PLACES
+    assert not re.search("Python|Arrow|Cartesian|BroadcastNestedLoop", plan)
+    # A salted join tells both its sides which keys are hot, and they are fewer than the tasks.
+    salted = report in JOINING_HOURS_TO_PLACES
+    assert re.findall(r"BroadcastHashJoin .*?(\w+)#", plan) == ["key", "key"] * salted
+    assert "slice#" in plan or not salted
     assert "SinglePartition" not in plan or report is explore.rainy_low_pressure_count
 
 
