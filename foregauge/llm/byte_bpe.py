@@ -86,9 +86,9 @@ class ByteBpe:
             for row in batch.to_pylist():
                 text = row["text"]
                 start = codec.seam(text[:overlap]) if row["chunk"] else 0
-                end = len(text) if row["is_last"] else chunk_length + codec.seam(
-                    text[chunk_length:]
-                )
+                end = len(text)
+                if not row["is_last"]:
+                    end = chunk_length + codec.seam(text[chunk_length:])
                 pieces = codec.pieces_up_to(text[start:], end - start)
                 in_step.append(pieces is not None)
                 encoded.append(codec.encode([text[start:end]] if pieces is None else pieces))

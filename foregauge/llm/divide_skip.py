@@ -67,9 +67,8 @@ class InvertedIndex:
     def _probe(self, lists: np.ndarray, sets: np.ndarray) -> np.ndarray:
         """In how many of ``lists`` each set is."""
         sought = lists[:, None] * self._set_count + sets
-        return (
-            self._postings.take(self._postings.searchsorted(sought), mode="clip") == sought
-        ).sum(axis=0)
+        found = self._postings.take(self._postings.searchsorted(sought), mode="clip")
+        return (found == sought).sum(axis=0)
 
 
 def merge_skip(lists: list[np.ndarray], threshold: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:

@@ -229,9 +229,8 @@ class _Block:
             visitor = np.repeat(np.arange(len(batch)), np.diff(bounds))
             scores = np.full((len(batch), len(self._ids)), -np.inf)
             for leaf in np.unique(leaves):
-                rows, members = visitor[leaves == leaf], slice(
-                    *self._leaves.searchsorted([leaf, leaf + 1])
-                )
+                rows = visitor[leaves == leaf]
+                members = slice(*self._leaves.searchsorted([leaf, leaf + 1]))
                 scores[rows, members] = queries[rows] @ self._vectors[members].T
             yield self._nearest(batch["vec_id"].to_numpy(), queries, scores)
 

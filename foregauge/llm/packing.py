@@ -46,14 +46,11 @@ def place_pieces(pieces: DataFrame, capacity: int) -> DataFrame:
     """Add ``sequence_id`` and ``offset`` to stored rows of ``doc_id``, ``piece`` and ``length``."""
     counts = dict(pieces.groupBy("length").count().collect())
     slots = pieces.sparkSession.createDataFrame(_slots(plan_sequences(counts, capacity)))
-    number, length = F.col("number"), F.col("length")
-    in_slot = (length == F.col("size")) & (number >= F.col("first_number")) & (
-        number < F.col("end_number")
-    )
+    in_slot = F.expr("length = size AND first_number <= number AND number < end_number")
     return (
         _numbered_within_length(pieces, counts)
         .join(F.broadcast(slots), in_slot)
-        .withColumn("place", number - F.col("first_number"))
+        .withColumn("place", F.col("number") - F.col("first_number"))
         .select(
             *pieces.columns,
             F.expr("first_sequence + place div per_sequence").alias("sequence_id"),

@@ -27,9 +27,8 @@ def learn_quality_rules(
     those numbers are collected. Without labels of both kinds there are no rules.
     """
     measured = text_statistics(labelled_texts(docs, labels, most_examples), carry="label")
-    collected = measured.select(
-        "label", "statistics", _fails_fixed_rules().alias("failed")
-    ).collect()
+    failed = _fails_fixed_rules().alias("failed")
+    collected = measured.select("label", "statistics", failed).collect()
     rows = sorted((row.statistics, row.label) for row in collected if not row.failed)
     names = measured.schema["statistics"].dataType.names
     examples = {name: np.array([statistics[name] for statistics, _ in rows]) for name in names}

@@ -51,9 +51,7 @@ def train_randomness_model(samples: DataFrame) -> RandomnessModel:
         "is_random", F.explode(_transitions(F.col("value"))).alias("transition")
     )
     counts = {True: Counter(), False: Counter()}
-    for is_random, transition, count in transitions.groupBy(
-        "is_random", "transition"
-    ).count().collect():
+    for is_random, transition, count in transitions.groupBy(transitions.columns).count().collect():
         before, after = divmod(transition, len(ALPHABET))
         counts[is_random][ALPHABET[before], ALPHABET[after]] = count
     if not all(counts.values()):
@@ -82,9 +80,8 @@ def samples_from_corpus(
         F.struct(_as_identifier(phrase).alias("value"), F.lit(False).alias("is_random")),
         F.struct(_as_key(phrase).alias("value"), F.lit(True).alias("is_random")),
     )
-    return phrases.distinct().orderBy(
-        F.hash(phrase), phrase
-    ).limit(most_per_label).select(F.inline(both))
+    shuffled = phrases.distinct().orderBy(F.hash(phrase), phrase)
+    return shuffled.limit(most_per_label).select(F.inline(both))
 
 
 def _as_identifier(phrase: Column) -> Column:
@@ -102,9 +99,7 @@ def _as_identifier(phrase: Column) -> Column:
         joined(phrase, "_"),
         joined(numbered, "-"),
         joined(phrase, "/"),
-        F.repeat(
-            F.substr(F.lit(FILLERS), (F.crc32(phrase) % len(FILLERS) + 1).cast("int"), F.lit(1)), 8
-        ),
+        _one_of(numbered, *[F.lit(filler * 8) for filler in FILLERS]),
     )
 
 
@@ -152,9 +147,8 @@ def _transition_chances(counts: Mapping[tuple[str, str], int]) -> list[float]:
         source, target = class_of[before], class_of[after]
         of_class = (between_classes[source, target] + 1) / (from_class[source] + len(CLASSES))
         coarse = of_class / len(target)
-        fine = (counts[before, after] + len(ALPHABET) * coarse) / (
-            from_character[before] + len(ALPHABET)
-        )
+        smoothed = counts[before, after] + len(ALPHABET) * coarse
+        fine = smoothed / (from_character[before] + len(ALPHABET))
         return CLASS_WEIGHT * coarse + (1 - CLASS_WEIGHT) * fine
 
     return [chance(before, after) for before in ALPHABET for after in ALPHABET]

@@ -74,9 +74,8 @@ class TokenLedger:
         name = f"batches/{uuid.uuid4().hex}"
         changes.write.parquet(self._folder / f"{name}/changes")
         before = self._read("totals", list(batches.values())[-1:])
-        _added_up(before, self._read("changes", [name])).write.parquet(
-            self._folder / f"{name}/totals"
-        )
+        totals = _added_up(before, self._read("changes", [name]))
+        totals.write.parquet(self._folder / f"{name}/totals")
         self._folder.create_text(
             f"commits/{len(batches):010d}.json", json.dumps(batches | {batch_id: name})
         )
