@@ -8,9 +8,12 @@
 
 For groups, each leader first searches its own followers. Those that it links to are *settled* and
 need not search each other, so a crowd of near copies costs one search per block, not one per pair.
+Where several blocks of followers stay unsettled, as behind a leader that is only an excerpt of
+them, one of them is drawn to try the same.
 """
 
 import functools
+import math
 from collections.abc import Iterator
 
 import numpy as np
@@ -28,6 +31,9 @@ from foregauge.operators.components import connected_components
 from foregauge.session import write_out
 
 SHINGLES_PER_BLOCK = 500_000
+# Settling goes on while a pass takes at least this share of the unsettled crowds.
+LEAST_PROGRESS = 0.1
+FOLLOWER = ["doc_id", "size", "shared", "rarest"]
 
 
 class JaccardJoin:
@@ -54,14 +60,12 @@ class JaccardJoin:
         originals = self.copies.where(F.col("doc_id") == F.col("original")).select("doc_id")
         suspects = write_out(originals.join(self._loners, "doc_id", "anti"))
         self._sets = write_out(shingle_sets(filter_by_id(texts, suspects), similarity))
-        self._followers = write_out(
-            _with_leaders(write_out(rarest_shingles(self._sets, similarity)))
-        )
+        followers = write_out(_with_leaders(write_out(rarest_shingles(self._sets, similarity))))
+        self._teams = self._in_blocks(followers.withColumn("settled", F.lit(False)))
 
     def pairs(self) -> DataFrame:
         """Each link between originals: ``doc_id``, a larger ``other_id``, and ``jaccard``."""
-        teams = self._in_blocks(self._followers.withColumn("settled", F.lit(False)))
-        links = self._search(teams, self._visits(teams), every_link=True)
+        links = self._search(self._teams, self._visits(self._teams), every_link=True)
         ends = "doc_id", "other_id"
         return links.select(F.least(*ends), F.greatest(*ends), "jaccard").toDF(*ends, "jaccard")
 
@@ -82,17 +86,32 @@ class JaccardJoin:
 
     def _spanning_links(self) -> DataFrame:
         """Enough links to connect whatever all links connect."""
-        leads = F.col("doc_id") == F.col("leader")
-        crowds = self._in_blocks(self._followers.where(~leads).withColumn("settled", F.lit(False)))
-        calls = crowds.select(F.col("leader").alias("doc_id"), "block").distinct()
-        to_leaders = write_out(self._search(crowds, calls.withColumn("group", F.col("doc_id"))))
-
-        linked = to_leaders.select(F.col("other_id").alias("doc_id"), F.lit(True).alias("settled"))
-        marked = self._followers.join(linked, "doc_id", "left")
-        teams = self._in_blocks(marked.withColumn("settled", F.coalesce("settled", leads)))
-        return to_leaders.union(self._search(teams, self._visits(teams))).select(
-            "doc_id", "other_id"
+        teams = self._settle(self._teams, self._teams.withColumn("anchor", F.col("leader")))
+        is_crowded = ~F.col("settled") & (F.col("team.blocks") > 1)
+        lot = F.struct(F.xxhash64("doc_id"), "doc_id")
+        before = math.inf
+        while 0 < (left := teams.where(is_crowded).count()) <= (1 - LEAST_PROGRESS) * before:
+            drawn = with_group_totals(
+                teams.where(is_crowded), ["leader"], {"lot": (F.min(lot), F.min)}
+            )
+            teams = self._settle(teams, drawn.withColumn("anchor", F.col("lot.doc_id")))
+            before = left
+        found = self._search(teams, self._visits(teams))
+        return teams.select("doc_id", "group").union(found.select("doc_id", "other_id"))
+
+    def _settle(self, teams: DataFrame, called: DataFrame) -> DataFrame:
+        """Let each ``anchor`` search the followers ``called`` to it, and lead those it links to."""
+        anchor = F.col("anchor")
+        others = called.where(F.col("doc_id") != anchor)
+        visits = others.select(anchor.alias("doc_id"), anchor.alias("group"), "block").distinct()
+        linked = self._search(others, visits).select("other_id", "doc_id")
+        won = called.where(F.col("doc_id") == anchor).select("doc_id", "anchor").union(linked)
+        moved = teams.join(won, "doc_id", "left").select(
+            *FOLLOWER,
+            F.coalesce(anchor, "leader").alias("leader"),
+            (F.col("settled") | anchor.isNotNull()).alias("settled"),
         )
+        return self._in_blocks(write_out(moved))
 
     def _in_blocks(self, followers: DataFrame) -> DataFrame:
         """Deal each ``team``, the settled or the unsettled followers of a leader, into blocks.

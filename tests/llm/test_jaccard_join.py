@@ -107,6 +107,24 @@ def test_no_link_is_lost_or_invented(spark, similarity, block):
     ]
 
 
+def test_a_crowd_behind_an_excerpt_does_not_search_itself(spark, monkeypatch):
+    words = words_of(prose(1, 120))
+    crowd = [
+        [*words[: number % 120], f"own{number}", *words[number % 120 :]] for number in range(300)
+    ]
+    texts = [" ".join(one) for one in [words[:90], *crowd]]
+    plan_visits, planned = JaccardJoin._visits, []
+
+    def recorded(join, teams):
+        planned.append(plan_visits(join, teams))
+        return planned[-1]
+
+    monkeypatch.setattr(JaccardJoin, "_visits", recorded)
+    groups = JaccardJoin(documents(spark, texts), Similarity(4, 85), 1500).groups()
+    assert Counter(row.component_id for row in groups.collect()) == {0: 1, 1: 300}
+    assert planned[0].count() < 50
+
+
 def test_the_threshold_itself_links(spark):
     def run(letter: str, shingles: int) -> str:
         return " ".join(f"{letter}{number}" for number in range(shingles + 3))
