@@ -5,8 +5,6 @@ to plan it. The plan says where the n-th piece of a length goes, and Spark numbe
 """
 
 import functools
-import itertools
-import zlib
 from collections import Counter
 from collections.abc import Iterator, Mapping, Sequence
 
@@ -15,10 +13,10 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from foregauge.llm.batches import as_lists, bounds_of, flatten_lists, map_slices
+from foregauge.llm.batches import as_lists, bounds_of, map_slices
 from foregauge.llm.corpus import identified_texts
 from foregauge.llm.packing_plan import Pattern, plan_sequences
-from foregauge.llm.tokenizing import Tokenizer
+from foregauge.llm.tokenizing import Tokenizer, id_checksums
 from foregauge.session import task_count, write_out
 
 PIECES = "doc_id long, piece int, start long, length long, ids_crc32 long, ids array<int>"
@@ -74,15 +72,6 @@ def assemble_sequences(placed: DataFrame) -> DataFrame:
     )
 
 
-def id_checksums(lists: pa.ListArray) -> pa.Array:
-    """The CRC-32 of each list of ids, taken as little-endian 32-bit integers."""
-    ids, bounds = flatten_lists(lists)
-    ids = ids.astype("<u4")
-    return pa.array(
-        [zlib.crc32(ids[start:end]) for start, end in itertools.pairwise(bounds)], pa.int64()
-    )
-
-
 def _cut_into_pieces(
     tokenizer: Tokenizer, end_id: int, capacity: int, batches: Iterator[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:

@@ -8,13 +8,12 @@ Vocabulary files are looked up in ``tokenizer_dir``, by default that of ``TOKENI
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from foregauge.llm.batches import column_function
 from foregauge.llm.byte_bpe import ByteBpe
 from foregauge.llm.corpus import is_held_out, read_corpus_table, training_labels
 from foregauge.llm.jaccard_join import JaccardJoin
 from foregauge.llm.line_dedup import dedup_lines
 from foregauge.llm.neighbours import nearest_neighbours
-from foregauge.llm.packing import id_checksums, pack_documents
+from foregauge.llm.packing import pack_documents
 from foregauge.llm.quality_classifier import score_quality, train_quality_model
 from foregauge.llm.quality_rules import apply_quality_rules, learn_quality_rules
 from foregauge.llm.randomness import samples_from_corpus, train_randomness_model
@@ -73,12 +72,8 @@ def export_token_ids(
     folder = output_folder(spark, output_dir)
     tokenizer = Tokenizer(spark, vocabulary_path(WORD_VOCABULARY, tokenizer_dir))
     write_token_files(read_corpus_table(spark, data_dir), folder, tokenizer, end_id=1)
-    return read_token_files(spark, folder).select(
-        "doc_id",
-        "start",
-        F.size("ids").cast("long").alias("n_tokens"),
-        column_function(id_checksums, "long")(F.col("ids")).alias("ids_crc32"),
-    )
+    n_tokens = F.size("ids").cast("long").alias("n_tokens")
+    return read_token_files(spark, folder).select("doc_id", "start", n_tokens, "ids_crc32")
 
 
 def quality_rule_report(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from foregauge.llm.batches import as_lists, map_slices
 from foregauge.llm.corpus import identified_texts
 from foregauge.llm.token_shard import ShardReader, ShardWriter
-from foregauge.llm.tokenizing import Tokenizer
+from foregauge.llm.tokenizing import Tokenizer, id_checksums
 from foregauge.session import task_count
 from foregauge.sources.files import Folder, arrow_file_system
 
@@ -48,10 +48,10 @@ def read_manifest(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def read_token_files(spark: SparkSession, folder: str) -> DataFrame:
-    """Per document: ``doc_id``, its ``start`` among the ids of all shards, and its ``ids``."""
+    """Per document: ``doc_id``, its ``start`` among all ids, its ``ids`` and ``ids_crc32``."""
     shards = read_manifest(spark, folder).repartition(task_count(spark))
     read = functools.partial(_read_shards, Folder(spark, folder).url())
-    return map_slices(shards, read, "doc_id long, start long, ids array<int>")
+    return map_slices(shards, read, "doc_id long, start long, ids array<int>, ids_crc32 long")
 
 
 def read_document(spark: SparkSession, folder: str, doc_id: int) -> np.ndarray:
@@ -103,11 +103,12 @@ def _read_shards(url: str, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Rec
             _, firsts = np.unique(shard.bounds[:-1] // IDS_PER_BATCH, return_index=True)
             for first, end in itertools.pairwise([*firsts, len(shard.doc_ids)]):
                 bounds = shard.bounds[first : end + 1]
-                ids = shard.ids(bounds[0], bounds[-1]).view(np.int32)
+                ids = as_lists(shard.ids(bounds[0], bounds[-1]).view(np.int32), bounds - bounds[0])
                 yield pa.record_batch(
                     {
                         "doc_id": shard.doc_ids[first:end],
                         "start": entry["start"] + bounds[:-1],
-                        "ids": as_lists(ids, bounds - bounds[0]),
+                        "ids": ids,
+                        "ids_crc32": id_checksums(ids),
                     }
                 )

@@ -4,6 +4,7 @@ import functools
 import hashlib
 import itertools
 import os
+import zlib
 from pathlib import Path
 
 import numpy as np
@@ -27,6 +28,15 @@ def vocabulary_path(name: str, folder: str | None = None) -> str:
     return str(Path(folder or os.environ["TOKENIZER_DIR"]) / name)
 
 
+def id_checksums(lists: pa.ListArray) -> pa.Array:
+    """The CRC-32 of each list of ids, taken as little-endian 32-bit integers."""
+    ids, bounds = flatten_lists(lists)
+    ids = ids.astype("<u4")
+    return pa.array(
+        [zlib.crc32(ids[start:end]) for start, end in itertools.pairwise(bounds)], pa.int64()
+    )
+
+
 class Tokenizer:
     """A tokenizer file, read here and broadcast, so that executors need no copy of it.
 
