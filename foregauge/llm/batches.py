@@ -11,7 +11,10 @@ from pyspark.sql import functions as F
 from foregauge.session import make_importable, task_count
 
 # Splitting text into words, n-grams or ids takes some thirty times its size in working memory.
-SLICE_BYTES = 4 * 2**20
+SLICE_BYTES = 2 * 2**20
+# A batch on its way to Python exists three times outside the heap. Spark's default is 64 MB.
+BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+BATCH_BYTES = 7 * 2**20
 
 BatchMapper = Callable[[Iterator[pa.RecordBatch]], Iterable[pa.RecordBatch]]
 BlockSearch = Callable[[pa.RecordBatch], Iterable[pa.RecordBatch]]
@@ -19,8 +22,8 @@ BlockSearch = Callable[[pa.RecordBatch], Iterable[pa.RecordBatch]]
 
 def map_slices(rows: DataFrame, compute: BatchMapper, schema: str) -> DataFrame:
     """``mapInArrow`` over batches of at most ``SLICE_BYTES``, or of a single larger row."""
-    make_importable(rows.sparkSession)
-    return rows.mapInArrow(lambda batches: iter(compute(_slices(batches))), schema)
+    _prepare(rows.sparkSession)
+    return rows.mapInArrow(lambda batches: _then_release(compute(_slices(batches))), schema)
 
 
 def column_function(
@@ -29,9 +32,9 @@ def column_function(
     """A column function that ``compute`` works out slice by slice."""
 
     def over_slices(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        return map(compute, _slices(batches))
+        return _then_release(map(compute, _slices(batches)))
 
-    make_importable(SparkSession.active())
+    _prepare(SparkSession.active())
     return F.arrow_udf(over_slices, result_type)
 
 
@@ -75,6 +78,20 @@ def as_lists(values: np.ndarray | pa.Array, bounds: np.ndarray) -> pa.ListArray:
     return pa.ListArray.from_arrays(pa.array(bounds, pa.int32()), values)
 
 
+def _prepare(spark: SparkSession) -> None:
+    """Ask for small batches, unless the session has chosen a size of its own."""
+    make_importable(spark)
+    if spark.conf.get(BATCH_SETTING, None) is None:
+        spark.conf.set(BATCH_SETTING, BATCH_BYTES)
+
+
+def _then_release[Result](results: Iterable[Result]) -> Iterator[Result]:
+    """Workers outlive their tasks, and would otherwise keep their freed memory from the JVM."""
+    yield from results
+    pa.default_memory_pool().release_unused()
+    pa.system_memory_pool().release_unused()
+
+
 def _slices[Batch: (pa.Array, pa.RecordBatch)](batches: Iterable[Batch]) -> Iterator[Batch]:
     for batch in batches:
         if len(batch) > 1 and batch.nbytes > SLICE_BYTES:

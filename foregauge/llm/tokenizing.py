@@ -17,7 +17,7 @@ from foregauge.llm.batches import as_lists, column_function, flatten_lists
 from foregauge.llm.words import split_words
 
 ID_LISTS = pa.list_(pa.int32())
-WORD_CACHE_BYTES = 64 * 2**20
+WORD_CACHE_BYTES = 32 * 2**20
 TEXTS_PER_CALL = 1024
 # If a tokenizer encodes this as it encodes its words one by one, white space means nothing to it.
 SPACING_PROBE = " One  two,\tthree.\n\nIt's 45\r\n(six)\x0bseven\x0c- eight "
@@ -96,7 +96,7 @@ class _Encoder:
         if self._known.nbytes > WORD_CACHE_BYTES:
             self._known = in_use
         else:
-            self._known = pa.concat_tables([self._known, new]).combine_chunks()
+            self._known = pa.concat_tables([self._known, new])
         return in_use["ids"].combine_chunks().take(np.argsort(np.concatenate([places, missing])))
 
     def _encode_each(self, texts: pa.Array) -> pa.ListArray:
