@@ -32,6 +32,8 @@ log = logging.getLogger(__name__)
 FOUND = "query_id long, vec_id long, leaf int, score double"
 RESULT = "query_id long, rank int, vec_id long, score double"
 QUERIES_AT_ONCE = 256
+# A small table gets smaller blocks to keep all tasks busy, but each block costs a copy of a query.
+SMALLEST_BLOCK = 1_024
 
 
 @dataclass(frozen=True)
@@ -81,7 +83,8 @@ def nearest_neighbours(
     sizes = np.zeros(tree.value.leaf_count, np.int64)
     for leaf, count in filed.groupBy("leaf").count().collect():
         sizes[leaf] = count
-    layout = _Layout(sizes, settings.block_size)
+    share = max(SMALLEST_BLOCK, math.ceil(sizes.sum() / task_count(spark)))
+    layout = _Layout(sizes, min(share, settings.block_size))
 
     visits = _calibrated_visits(filed, queries, tree.value, k, settings)
     routed = map_slices(
