@@ -26,16 +26,18 @@ POSSIBLE_KEY = f"{CHARACTER}{{20,}}={{0,2}}"
 EVIDENCE_IN_NATS = 8.0
 
 KINDS = ["assign", "access", "hex", "random"]
+SPAN = ["kind", "start", "end", "value_start"]
 
 
 def secret_spans(
     text: Column, model: RandomnessModel, evidence: float = EVIDENCE_IN_NATS
 ) -> Column:
-    """The ``kind``, ``start`` and ``end`` of every secret, by start and then in ``KINDS`` order.
+    """The ``kind``, ``start``, ``end`` and ``value_start`` of every match.
 
-    Positions count code points from 0, and the end is exclusive. The span of an assignment is
-    its value. A string is ``random`` if the model has ``evidence`` nats for that. Each kind is
-    searched on its own, so spans of different kinds may overlap or coincide.
+    Positions count code points from 0, and the end is exclusive. An assignment starts at its
+    name, and its secret at ``value_start``; the other kinds are secret from their start. A string
+    is ``random`` if the model has ``evidence`` nats for that. Each kind is searched on its own, so
+    spans of different kinds may overlap or coincide. They are ordered by start, then as ``KINDS``.
     """
 
     def assigned_length(match: Column) -> Column:
@@ -52,8 +54,7 @@ def secret_spans(
         _spans(text, "random", POSSIBLE_KEY, length_if_random),
     )
     return F.transform(
-        F.sort_array(found),
-        lambda span: F.struct(*[span[name].alias(name) for name in ("kind", "start", "end")]),
+        F.sort_array(found), lambda span: F.struct(*[span[name].alias(name) for name in SPAN])
     )
 
 
@@ -63,9 +64,9 @@ def scan_secrets(docs: DataFrame, model: RandomnessModel) -> DataFrame:
 
 
 def redact_secrets(docs: DataFrame, model: RandomnessModel, mask: str = "[REDACTED]") -> DataFrame:
-    """All rows and columns, with ``mask`` in place of each stretch of text that spans cover.
+    """All rows and columns, with ``mask`` in place of each stretch of text that secrets cover.
 
-    A text without secrets, also a null one, stays as it is.
+    An assignment keeps its name. A text without secrets, also a null one, stays as it is.
     """
     text = F.col("text")
     redacted = let(
@@ -78,34 +79,36 @@ def redact_secrets(docs: DataFrame, model: RandomnessModel, mask: str = "[REDACT
 def _spans(
     text: Column, kind: str, pattern: str, secret_length: Callable[[Column], Column]
 ) -> Column:
-    """A span for the last ``secret_length`` characters of each match, unless that is null."""
+    """A span for each match that ends in a secret of ``secret_length``, unless that is null."""
 
-    def span(length: Column, end: Column) -> Column:
+    def span(match: Column, end: Column) -> Column:
         return F.struct(
-            (end - length).alias("start"),
+            (end - F.length(match)).alias("start"),
             F.lit(KINDS.index(kind)).alias("order"),
             F.lit(kind).alias("kind"),
             end.alias("end"),
+            (end - secret_length(match)).alias("value_start"),
         )
 
     def located(matches: Column) -> Column:
         gaps = F.slice(F.split(text, pattern), 1, F.size(matches))
         steps = F.zip_with(gaps, matches, lambda gap, match: F.length(gap) + F.length(match))
         ends = F.when(F.size(matches) > 0, running_totals(steps)).otherwise(F.array())
-        spans = F.zip_with(F.transform(matches, secret_length), ends, span)
-        return F.filter(spans, lambda found: found["start"].isNotNull())
+        spans = F.zip_with(matches, ends, span)
+        return F.filter(spans, lambda found: found["value_start"].isNotNull())
 
     return let(F.regexp_extract_all(text, F.lit(pattern), 0), located)
 
 
 def _masked(text: Column, spans: Column, mask: str) -> Column:
-    """The stretches of ``text`` that no span covers, joined by ``mask``.
+    """The stretches of ``text`` that no secret covers, joined by ``mask``.
 
     With starts and ends sorted separately, the text is free exactly between the k-th end and the
     start after the k-th. It is cut as an array, because cutting a string rereads it from its start.
     """
+    starts = F.sort_array(spans["value_start"])
     edges = F.arrays_zip(
-        F.concat(F.array(F.lit(-1)), spans["start"], F.array(F.length(text) + 1)).alias("start"),
+        F.concat(F.array(F.lit(-1)), starts, F.array(F.length(text) + 1)).alias("start"),
         F.concat(F.array(F.lit(-1)), F.sort_array(spans["end"])).alias("end"),
     )
 

@@ -26,7 +26,7 @@ IDENTIFIERS = """getUserAccountByIdentifier MAXIMUM_CONNECTION_POOL_SIZE interna
     ------------------------------ ______________________________""".split()
 
 
-def known_spans(text: str | None) -> list[tuple[str, int, int]]:
+def known_spans(text: str | None) -> list[tuple[str, int, int, int]]:
     names = "(password|passwd|secret|token|api_?key)"
     assignment = names + r"""["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)"""
     forms = [
@@ -35,7 +35,7 @@ def known_spans(text: str | None) -> list[tuple[str, int, int]]:
         ("hex", "[0-9a-f]+", 0, 24),
     ]
     spans = [
-        (kind, *match.span(group))
+        (kind, *match.span(), match.start(group))
         for kind, pattern, group, shortest in forms
         for match in re.finditer(pattern, text or "")
         if len(match[group]) >= shortest
@@ -63,16 +63,25 @@ def test_known_forms_equal_a_plain_search(spark, model, jumbles):
         ] == known_spans(text)
 
 
-def test_redaction_masks_exactly_what_spans_cover(spark, model, jumbles):
+def test_redaction_masks_exactly_what_secrets_cover(spark, model, jumbles):
     docs = documents(spark, jumbles)
     found, redacted = by_id(scan_secrets(docs, model)), by_id(redact_secrets(docs, model, "█"))
     for doc_id, text in enumerate(jumbles):
-        covered = {place for span in found[doc_id].spans for place in range(span.start, span.end)}
+        spans = found[doc_id].spans
+        covered = {place for span in spans for place in range(span.value_start, span.end)}
         marked = "".join("█" if place in covered else one for place, one in enumerate(text))
         assert redacted[doc_id].text == re.sub("█+", "█", marked)
         assert redacted[doc_id].n_chars == len(redacted[doc_id].text)
 
 
+def test_an_assignment_is_reported_with_its_name_and_masked_without_it(spark, model):
+    docs = documents(spark, ["😀 Token: 'abcdef'"])
+    assert [tuple(span) for span in scan_secrets(docs, model).first().spans] == [
+        ("assign", 2, 16, 10)
+    ]
+    assert redact_secrets(docs, model).first().text == "😀 Token: '[REDACTED]'"
+
+
 def test_the_models_find_keys_of_no_known_form_and_spare_identifiers(spark, model):
     chance = random.Random(2)
     alphabets = [string.ascii_letters + string.digits + extra for extra in ("", "+/", "-_")]
@@ -84,7 +93,7 @@ def test_the_models_find_keys_of_no_known_form_and_spare_identifiers(spark, mode
     flagged = {one for number, one in enumerate(keys + IDENTIFIERS) if found[number].spans}
     assert not flagged & set(IDENTIFIERS)
     assert len(flagged) >= 0.97 * len(keys)
-    assert [tuple(span) for span in found[0].spans] == [("random", 4, 36)]
+    assert [tuple(span) for span in found[0].spans] == [("random", 4, 36, 4)]
 
 
 def test_the_labels_decide_what_is_random(spark):
@@ -103,7 +112,7 @@ def test_the_report_matches_a_plain_search_and_leaves_prose_alone(spark, sample_
     assert report.keys() == sample_texts.keys() and any(row.n_hex for row in report.values())
     for doc_id, text in sample_texts.items():
         spans, row = known_spans(text), report[doc_id]
-        listed = [":".join(map(str, span)) for span in spans]
+        listed = [":".join(map(str, span[:3])) for span in spans]
         assert row.base_sha256 == hashlib.sha256(",".join(listed).encode()).hexdigest()
         assert row[1:4] == tuple(
             sum(span[0] == kind for span in spans) for kind in ("assign", "access", "hex")
