@@ -72,11 +72,13 @@ def training_labels(labels: DataFrame, column: str = "quality") -> DataFrame:
 
 
 def labelled_texts(docs: DataFrame, labels: DataFrame, most: int) -> DataFrame:
-    """``doc_id``, ``text`` and ``label`` for at most ``most`` ids.
+    """At most ``most`` rows of ``doc_id``, ``text`` and ``label``.
 
-    Labels other than 0 and 1 are ignored, and an id that has both counts as 0.
+    Labels other than 0 and 1 are ignored, and an id that has both counts as 0. Of documents that
+    share an id the greatest text is used, so repeated rows neither weigh more nor pass the bound.
     """
     usable = labels.where(F.col("label").isin(0, 1) & F.col("doc_id").isNotNull())
     agreed = usable.groupBy("doc_id").agg(F.min("label").cast("int").alias("label"))
     sample = fitting_sample(agreed, "doc_id", most)
-    return docs.select("doc_id", whole_text().alias("text")).join(F.broadcast(sample), "doc_id")
+    texts = docs.select("doc_id", whole_text().alias("text"))
+    return one_per_id(texts.join(F.broadcast(sample), "doc_id"))
