@@ -7,6 +7,9 @@ so only changed texts are ever tokenized.
 A batch writes into a new folder and counts once a numbered commit file names it. After a failure
 it can simply be sent again, and a batch id that is already committed is ignored. Of two writers
 that race for a commit number, one fails.
+
+A batch looks up the counts that it takes back in all earlier changes. Compaction folds those
+into the counts that still stand, so that this cost follows the corpus and not its history.
 """
 
 import json
@@ -76,9 +79,7 @@ class TokenLedger:
         before = self._read("totals", list(batches.values())[-1:])
         totals = _added_up(before, self._read("changes", [name]))
         totals.write.parquet(self._folder / f"{name}/totals")
-        self._folder.create_text(
-            f"commits/{len(batches):010d}.json", json.dumps(batches | {batch_id: name})
-        )
+        self._record(batches | {batch_id: name})
         return True
 
     def synchronise(self, batch_id: str, tokenizer: Tokenizer, corpus: DataFrame) -> bool:
@@ -92,6 +93,25 @@ class TokenLedger:
         gone = known.join(corpus, "doc_id", "anti")
         return self.commit(batch_id, tokenizer, filter_by_id(corpus, changed), gone)
 
+    def compact(self, batch_id: str) -> bool:
+        """Commit one folder that stands in for all earlier batches, whose files stay untouched.
+
+        The totals do not change, and earlier batch ids are still ignored when they are sent
+        again. Returns whether the batch was new.
+        """
+        batches = self._batches()
+        if batch_id in batches:
+            return False
+        name, folders = f"batches/{uuid.uuid4().hex}", list(batches.values())
+        standing = _standing(self._read("changes", folders)).withColumn("sign", F.lit(1))
+        standing.write.parquet(self._folder / f"{name}/changes")
+        self._read("totals", folders[-1:]).write.parquet(self._folder / f"{name}/totals")
+        self._record(dict.fromkeys([*batches, batch_id], name))
+        return True
+
+    def _record(self, batches: dict[str, str]) -> None:
+        self._folder.create_text(f"commits/{len(batches) - 1:010d}.json", json.dumps(batches))
+
     def _batches(self) -> dict[str, str]:
         """The folder of each committed batch, oldest first."""
         commits = [name for name in self._folder.names_in("commits") if name.endswith(".json")]
@@ -105,7 +125,7 @@ class TokenLedger:
         schema = StructType.fromDDL(SCHEMAS[table])
         if not folders:
             return empty_frame(self._spark, schema)
-        paths = [self._folder / f"{name}/{table}" for name in folders]
+        paths = [self._folder / f"{name}/{table}" for name in dict.fromkeys(folders)]
         return self._spark.read.schema(schema).parquet(*paths)
 
 

@@ -73,6 +73,20 @@ def test_a_batch_that_failed_before_its_commit_counts_once(spark, ledger, tokeni
     assert sums(ledger.totals())["web", "en"] == (2, 3)
 
 
+def test_compaction_keeps_the_totals_and_the_batch_ids(spark, ledger, output_dir, tokenizer):
+    assert ledger.compact("nothing yet")
+    ledger.synchronise("a", tokenizer, corpus(spark, FIRST))
+    ledger.synchronise("b", tokenizer, corpus(spark, [FIRST[0], (2, "a b c", "web", "en")]))
+    assert ledger.compact("tidy") and not ledger.compact("tidy")
+    assert not ledger.commit("a", tokenizer, corpus(spark, FIRST))
+    assert sums(ledger.totals()) == {("web", "en"): (2, 5)}
+    (folder,) = set(json.loads(Path(output_dir, "commits/0000000003.json").read_text()).values())
+    assert spark.read.parquet(f"{output_dir}/{folder}/changes").count() == 2
+
+    ledger.synchronise("c", tokenizer, corpus(spark, FIRST))
+    assert sums(ledger.totals()) == {("web", "en"): (2, 3), ("books", None): (1, 3)}
+
+
 def test_tokenizer_versions_are_counted_apart(spark, ledger, tokenizer):
     spaced, other = corpus(spark, [(1, "one\n\ttwo", "web", "en")]), Tokenizer(
         spark, vocabulary_path("byte_bpe_50k.json")
