@@ -1,6 +1,7 @@
 """Documents as sets of hashed word n-grams, and the exact filters that narrow a join on them."""
 
 import functools
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -35,6 +36,10 @@ class Similarity:
                 f"Shingles need a word, and the percentage is {SIGNATURE_MARGIN} to 100."
             )
 
+    @property
+    def signature_percent(self) -> int:
+        return 100 - self.percent + SIGNATURE_MARGIN
+
     def required_overlap(self, size: int, other_sizes: np.ndarray) -> np.ndarray:
         return -(-self.percent * (size + other_sizes) // (100 + self.percent))
 
@@ -62,34 +67,43 @@ def loners(texts: DataFrame, similarity: Similarity) -> DataFrame:
 
     A document's signature is its smallest hashes: as many as a partner may lack, plus the margin.
     Two linked documents then both have their smallest common hashes in their signatures, at least
-    the margin's worth of them. So only signatures are shuffled, and a shingle that is already
-    repeated within a batch leaves it as a single row.
+    the margin's worth of them. So only signatures are shuffled.
     """
-    signature_percent = 100 - similarity.percent + SIGNATURE_MARGIN
+    rows = map_slices(
+        texts, functools.partial(signatures, similarity), "shingle long, doc_id long, size long"
+    )
+    counted = rows.withColumn("batches", F.count("*").over(Window.partitionBy("shingle")))
+    unshared = counted.where((F.col("batches") == 1) & F.col("doc_id").isNotNull())
+    shared = F.ceil(F.col("size") * similarity.signature_percent / 100) - F.col("count")
+    too_few = 100 * shared < SIGNATURE_MARGIN * F.col("size")
+    return unshared.groupBy("doc_id", "size").count().where(too_few).drop("count")
+
+
+def signatures(
+    similarity: Similarity, batches: Iterator[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
+    """Each ``shingle`` of the signatures in a batch, with ``doc_id`` and ``size`` of its holder.
 
-    def signatures(batch: pa.RecordBatch) -> pa.RecordBatch:
+    A shingle with several holders has a single row that names none, and no further row for as
+    long as it is in every batch. So that of a crowd leaves a task once, whatever the crowd's size.
+    """
+    repeated = np.empty(0, np.int64)
+    for batch in batches:
         sets = _sorted_sets(batch["text"], similarity)
         sizes = np.array([len(shingles) for shingles in sets])
-        lengths = -(-sizes * signature_percent // 100)
+        lengths = -(-sizes * similarity.signature_percent // 100)
         smallest = np.concatenate([shingles[:length] for shingles, length in zip(sets, lengths)])
         distinct, firsts, counts = np.unique(smallest, return_index=True, return_counts=True)
         holders = pa.array(np.repeat(np.arange(len(batch)), lengths)[firsts], mask=counts > 1)
-        return pa.record_batch(
+        reported = np.isin(distinct, repeated, assume_unique=True, kind="sort")
+        repeated = distinct[reported | (counts > 1)]
+        yield pa.record_batch(
             {
                 "shingle": distinct,
                 "doc_id": batch["doc_id"].take(holders),
                 "size": pa.array(sizes).take(holders),
             }
-        )
-
-    rows = map_slices(
-        texts, functools.partial(map, signatures), "shingle long, doc_id long, size long"
-    )
-    counted = rows.withColumn("batches", F.count("*").over(Window.partitionBy("shingle")))
-    unshared = counted.where((F.col("batches") == 1) & F.col("doc_id").isNotNull())
-    shared = F.ceil(F.col("size") * signature_percent / 100) - F.col("count")
-    too_few = 100 * shared < SIGNATURE_MARGIN * F.col("size")
-    return unshared.groupBy("doc_id", "size").count().where(too_few).drop("count")
+        ).filter(~reported)
 
 
 def rarest_shingles(sets: DataFrame, similarity: Similarity) -> DataFrame:
