@@ -31,6 +31,8 @@ from foregauge.operators.components import connected_components
 from foregauge.session import write_out
 
 SHINGLES_PER_BLOCK = 500_000
+# An anchor is the only visitor, so the blocks that it searches can be much smaller at little cost.
+PARTS_WHILE_SETTLING = 32
 # Settling goes on while a pass takes at least this share of the unsettled crowds.
 LEAST_PROGRESS = 0.1
 FOLLOWER = ["doc_id", "size", "shared", "rarest"]
@@ -102,7 +104,10 @@ class JaccardJoin:
     def _settle(self, teams: DataFrame, called: DataFrame) -> DataFrame:
         """Let each ``anchor`` search the followers ``called`` to it, and lead those it links to."""
         anchor = F.col("anchor")
+        fullness = F.col("team.weight") / (F.col("team.blocks") * self._shingles_per_block)
+        part = F.pmod(F.xxhash64("doc_id"), F.ceil(fullness * PARTS_WHILE_SETTLING))
         others = called.where(F.col("doc_id") != anchor)
+        others = others.withColumn("block", _block(F.col("block"), part))
         visits = others.select(anchor.alias("doc_id"), anchor.alias("group"), "block").distinct()
         linked = self._search(others, visits).select("other_id", "doc_id")
         won = called.where(F.col("doc_id") == anchor).select("doc_id", "anchor").union(linked)
@@ -202,8 +207,8 @@ def _with_leaders(candidates: DataFrame) -> DataFrame:
     return candidates.join(leaders, "doc_id")
 
 
-def _block(team: Column, number: Column) -> Column:
-    return F.xxhash64(team, number)
+def _block(whole: Column, number: Column) -> Column:
+    return F.xxhash64(whole, number)
 
 
 class _BlockSearch:
