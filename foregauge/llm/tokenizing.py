@@ -14,13 +14,17 @@ import tokenizers
 from pyspark.sql import Column, SparkSession
 
 from foregauge.llm.batches import as_lists, column_function, flatten_lists
-from foregauge.llm.words import split_words
+from foregauge.llm.words import Words, split_words
 
 ID_LISTS = pa.list_(pa.int32())
 WORD_CACHE_BYTES = 32 * 2**20
 TEXTS_PER_CALL = 1024
 # If a tokenizer encodes this as it encodes its words one by one, white space means nothing to it.
 SPACING_PROBE = " One  two,\tthree.\n\nIt's 45\r\n(six)\x0bseven\x0c- eight "
+# Latin-1 letters with at most one closing mark. No combining character can change their reading.
+PLAIN_WORD = "^[A-Za-zÀ-ÖØ-öø-ÿ]+[.,]?$"
+# If a tokenizer encodes these as it encodes them respelled, it ignores case and splits off marks.
+SPELLING_PROBE = ["One", "TWO,", "three.", "etc.", "A.", "Éléphant,", "Straße.", "ÀÑØÞ"]
 
 
 def vocabulary_path(name: str, folder: str | None = None) -> str:
@@ -75,14 +79,18 @@ class _Encoder:
         self._known = pa.schema({"word": pa.string(), "ids": ID_LISTS}).empty_table()
         whole, apart = pa.array([SPACING_PROBE]), pa.array(SPACING_PROBE.split())
         self._by_word = self._encode_each(whole).flatten() == self._encode_each(apart).flatten()
+        given = pa.array(SPELLING_PROBE)
+        self._by_stem = self._encode_each(given) == self._encode_each(_respelled(given))
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         texts = texts.cast(pa.string()).fill_null("")
         if not self._by_word:
             return flatten_lists(self._encode_each(texts))
         words = split_words(texts)
-        ids, word_bounds = flatten_lists(self._look_up(words.vocabulary).take(words.codes))
-        return ids, word_bounds[words.bounds]
+        if not self._by_stem:
+            return _spelled_out(words, self._look_up(words.vocabulary))
+        stems = split_words(_respelled(words.vocabulary))
+        return _spelled_out(words, as_lists(*_spelled_out(stems, self._look_up(stems.vocabulary))))
 
     def _look_up(self, words: pa.Array) -> pa.ListArray:
         """The ids of distinct words. A full cache is cut down to the words that are in use."""
@@ -108,6 +116,18 @@ class _Encoder:
         return pa.chunked_array(parts, ID_LISTS).combine_chunks()
 
 
+def _respelled(words: pa.Array) -> pa.Array:
+    """Plain words in lower case and apart from their mark, so that variants share a cache entry."""
+    apart = pc.replace_substring(pc.replace_substring(words, ".", " ."), ",", " ,")
+    return pc.if_else(pc.match_substring_regex(words, PLAIN_WORD), pc.utf8_lower(apart), words)
+
+
+def _spelled_out(words: Words, encoded: pa.ListArray) -> tuple[np.ndarray, np.ndarray]:
+    """The ids of all texts and the bounds of each, given their ``encoded`` vocabulary."""
+    ids, word_bounds = flatten_lists(encoded.take(words.codes))
+    return ids, word_bounds[words.bounds]
+
+
 @functools.lru_cache(maxsize=1)
 def _encoder(definition: bytes) -> _Encoder:
     """One encoder per worker process, whose words outlast a task."""
