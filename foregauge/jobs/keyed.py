@@ -10,8 +10,10 @@ from datetime import date
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from foregauge.operators import sieve
 from foregauge.operators.selection import keep_one, unseen
 from foregauge.schemas import STRING, Table
+from foregauge.session import cut_lineage, with_small_splits
 from foregauge.sources.layout import Footprint, folders_on, layout_date
 from foregauge.sources.store import Store, Written
 
@@ -54,28 +56,41 @@ def insert_new(
 def upsert(store: Store, table: Table, batch: DataFrame, arrival: Sequence[str]) -> DataFrame:
     """Insert new keys and replace stored ones, whole, by the last row in ``arrival`` order.
 
-    Only the dates that hold a replaced key are rewritten; all others are appended to. Returns
-    the table afterwards, with each row's ``action``: inserted, updated or kept.
+    Only the dates that hold a replaced key are rewritten; all others are appended to. Of their
+    stored rows, only the series that the batch has too are shuffled, and the rest is copied from
+    file to file. Returns the table afterwards, with each row's ``action``: inserted, updated or
+    kept.
     """
     footprint = Footprint.of(batch, table.dated_by)
-    batch_keys = keep_one(batch.select(*table.key), table.key, table.key)
-    replaced = stored_beside(store, table, footprint).join(batch_keys, list(table.key), "left_semi")
-    dates = [day for (day,) in replaced.select(layout_date(table)).distinct().collect()]
+    beside = stored_beside(store, table, footprint)
+    touched = cut_lineage(sieve.shared_buckets(beside, batch, table))
     before = store.listing(table).folders
-    rewritten = folders_on(before, dates)
+    rewritten = folders_on(before, _dates_replaced(table, beside, batch, touched))
 
-    stored = store.read_folders(table, rewritten)
+    stored = sieve.inside(store.read_folders(table, rewritten), table, touched)
+    to_copy = Store(with_small_splits(store.spark), store.root.path).read_folders(table, rewritten)
+    carried = sieve.outside(to_copy, table, touched).withColumn("action", F.lit("kept"))
     merged = _merge(table, stored, keep_one(batch, table.key, arrival, "last"))
     sizes = footprint.rows_by_date + Footprint.of(stored, table.dated_by).rows_by_date
 
     # The new files keep the action as a record. Readers of the table do not ask for it.
     with_action = table.extended(action=STRING)
-    written = store.replace(with_action, merged, sizes, rewritten)
+    written = store.replace(with_action, merged, sizes, rewritten, carried=carried)
     untouched = store.read_folders(table, set(before) - set(rewritten))
     changed = store.read_folders(with_action, written.folders)
     return changed.unionByName(untouched.withColumn("action", F.lit("kept")))
 
 
+def _dates_replaced(
+    table: Table, stored: DataFrame, batch: DataFrame, touched: DataFrame
+) -> list[date]:
+    """The dates on which a stored key comes again. All such keys lie in the ``touched`` buckets."""
+    old, new = [sieve.inside(rows, table, touched) for rows in (stored, batch)]
+    batch_keys = keep_one(new.select(*table.key), table.key, table.key)
+    replaced = old.join(batch_keys, list(table.key), "left_semi")
+    return [day for (day,) in replaced.select(layout_date(table)).distinct().collect()]
+
+
 def _merge(table: Table, stored: DataFrame, batch: DataFrame) -> DataFrame:
     values = F.struct([name for name in table.columns if name not in table.key])
     old = stored.select(*table.key, values.alias("old"))

@@ -5,11 +5,12 @@ import tempfile
 import uuid
 from collections.abc import Callable, Iterator, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
-from contextlib import contextmanager
+from contextlib import contextmanager, suppress
 from pathlib import Path
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
@@ -29,6 +30,11 @@ SESSION_SETTINGS = {
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
+# Facts take about fifteen times as much room in a sort as in their files.
+SMALL_SPLITS = {
+    "spark.sql.files.maxPartitionBytes": "16m",
+    "spark.sql.files.openCostInBytes": "256k",
+}
 
 
 def build_session(
@@ -75,6 +81,19 @@ def output_folder(spark: SparkSession, output_dir: str | None) -> str:
     return output_dir or f"{shared_folder(spark).rstrip('/')}/foregauge-{uuid.uuid4().hex}"
 
 
+def with_small_splits(spark: SparkSession) -> SparkSession:
+    """A twin of the session, whose scans give a task no more than it can sort in memory.
+
+    Spark has no reader option for that, and the caller's settings are not ours to change.
+    """
+    twin = spark.newSession()
+    for name, value in (spark.conf.getAll | SMALL_SPLITS).items() - twin.conf.getAll.items():
+        # Settings of the whole application are refused, and hold for the twin anyway.
+        with suppress(AnalysisException):
+            twin.conf.set(name, value)
+    return twin
+
+
 def empty_frame(spark: SparkSession, schema: StructType) -> DataFrame:
     """A frame that the optimizer knows to be empty, so that joins with it cost nothing."""
     return spark.sql(f"SELECT inline(CAST(array() AS ARRAY<{schema.simpleString()}>)) LIMIT 0")

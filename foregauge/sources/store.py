@@ -28,7 +28,7 @@ from foregauge.functions.clock import EPOCH
 from foregauge.schemas import DATE, Table
 from foregauge.session import empty_frame
 from foregauge.sources.files import Folder
-from foregauge.sources.layout import LAYOUT_DATE, date_of, folders_on, into_folders
+from foregauge.sources.layout import LAYOUT_DATE, date_of, folders_on, into_folders, layout_date
 
 log = logging.getLogger(__name__)
 
@@ -164,16 +164,21 @@ class Store:
         folders: Collection[str] | None = None,
         notes: Mapping[str, int] | None = None,
         expected_count: int | None = None,
+        carried: DataFrame | None = None,
     ) -> Written:
         """Put rows in place of the whole table, or of some of its ``folders``.
 
         Columns are matched by name. ``sizes`` tells about how many rows each date has, so that
         several tasks can write a busy one. If other than ``expected_count`` rows were written,
         the table stays as it was. Replacing the whole table also clears its notes.
+
+        ``carried`` are further rows, read from the table's own folders. They are laid out already,
+        so they are written without a shuffle.
         """
         current = self.listing(table)
         write = f"write={current.number + 1:08d}-{uuid.uuid4().hex[:8]}"
-        figures = self._write(table, rows, write, sizes or {}, current.notes.get("last_id", 0))
+        last_id = current.notes.get("last_id", 0)
+        figures = self._write(table, rows, write, sizes or {}, last_id, carried)
         count = figures.pop("count")
         if expected_count not in (None, count):
             raise RuntimeError(f"{table.name}: wrote {count} rows instead of {expected_count}")
@@ -245,7 +250,13 @@ class Store:
         return current
 
     def _write(
-        self, table: Table, rows: DataFrame, write: str, sizes: Mapping[date, int], last_id: int
+        self,
+        table: Table,
+        rows: DataFrame,
+        write: str,
+        sizes: Mapping[date, int],
+        last_id: int,
+        carried: DataFrame | None,
     ) -> dict:
         """Write few, evenly sized files, sorted by key so that scans can skip row groups.
 
@@ -258,6 +269,9 @@ class Store:
             rows = into_folders(table, rows, sizes)
         elif table.key:
             rows = rows.hint("rebalance")
+        if carried is not None:
+            dated = carried.withColumns({name: layout_date(table) for name in by_date})
+            rows = rows.union(dated.select(rows.columns))
         if order := by_date + [name for name in table.key if name != unnumbered]:
             rows = rows.sortWithinPartitions(order)
 

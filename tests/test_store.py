@@ -142,6 +142,33 @@ def test_an_upsert_rewrites_only_dates_with_a_replaced_key(spark, store):
     assert store.unused_folders() == [store.root / f"fact_actual/{second}"]
 
 
+def test_an_upsert_shuffles_only_the_series_that_it_touches(spark, store, monkeypatch):
+    stored = [fact(lead, lead, 1.0, (place, 0.0)) for place in range(50) for lead in (1, 2)]
+    store.append(FACT_FORECAST, frame(spark, FACT_FORECAST, stored))
+    settings, shuffled = spark.conf.getAll, []
+
+    def counting(table, rows, sizes):
+        shuffled.append(rows.count())
+        return layout.into_folders(table, rows, sizes)
+
+    monkeypatch.setattr("foregauge.sources.store.into_folders", counting)
+    corrected = frame(spark, FACT_FORECAST, [fact(1, 1, 9.0, (7, -0.0))])
+    merged = upsert(store, FACT_FORECAST, corrected, ["time"])
+    assert values(merged, "temperature_2m", "action") == [(1, "kept")] * 99 + [(9, "updated")]
+    assert shuffled == [2]
+    assert spark.conf.getAll == settings
+
+
+def test_series_that_share_a_bucket_are_merged_exactly(spark, store, monkeypatch):
+    monkeypatch.setattr("foregauge.operators.sieve.BUCKETS", 2)
+    stored = [fact(1, 0, place, (place, 0.0)) for place in range(20)]
+    store.append(FACT_ACTUAL, frame(spark, FACT_ACTUAL, stored))
+    batch = frame(spark, FACT_ACTUAL, [fact(1, 0, None, (19, 0.0)), fact(2, 0, 30, (3, 0.0))])
+    merged = upsert(store, FACT_ACTUAL, batch, ["time"])
+    expected = [(place, "kept") for place in range(19)] + [(30, "inserted"), (None, "updated")]
+    assert values(merged, "temperature_2m", "action") == expected
+
+
 def test_compaction_leaves_one_folder_per_date_and_the_same_rows(spark, store):
     for batch in [{1: 1}, {2: None}, {25: 3, 49: 4}, {73: 5}]:
         insert_new(store, FACT_ACTUAL, actuals(spark, batch))
