@@ -11,14 +11,19 @@ was interrupted or replayed. Cities are joined when the curves are read, so a ci
 late gets the whole history of its place.
 """
 
+import operator
+from collections.abc import Iterable
 from dataclasses import dataclass
+from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from foregauge.functions.errors import absolute_error
+from foregauge.operators import sieve
 from foregauge.operators.facts import looks_ahead
 from foregauge.schemas import (
+    DATE,
     DOUBLE,
     FACT_ACTUAL,
     FACT_FORECAST,
@@ -30,10 +35,12 @@ from foregauge.schemas import (
     Table,
     struct_of,
 )
+from foregauge.session import cut_lineage
 from foregauge.sources.layout import date_of, folders_on
 from foregauge.sources.store import Change, Store
 from foregauge.sources.tables import is_only_exported, read_table
 
+SCORED = [*TARGET, "lead_time", TEMPERATURE]
 SUMS = {"error_sum": DOUBLE, "scored_count": LONG, "samples_count": LONG}
 CURVE_SUMS = Table(
     "error_curve_sums", struct_of(**PLACE_TYPES, lead_time=LONG, **SUMS), key=[*PLACE, "lead_time"]
@@ -118,7 +125,10 @@ def stored_curves(store: Store, cities: DataFrame, tables: CurveTables = STAR_CU
 def _changed_pairs(
     source: Store, tables: CurveTables, actuals: Change, forecasts: Change
 ) -> DataFrame:
-    """Each side's changed rows meet just the folders of the other that share dates with them."""
+    """Each side's changed rows meet just the folders of the other that share dates with them.
+
+    Of the earlier forecasts, only those for a place and date with a changed actual are shuffled.
+    """
     known = sorted(set(map(date_of, actuals.now.folders)))
     needed = set()
     for listing, folders in [
@@ -129,30 +139,49 @@ def _changed_pairs(
     observed = source.read_folders(tables.actuals, folders_on(actuals.now.folders, needed))
 
     changed_dates = set(map(date_of, actuals.added + actuals.removed))
-    waiting = source.read_folders(
+    earlier = source.read_folders(
         tables.forecasts, forecasts.before.folders_reaching(changed_dates)
     )
+    changed = _signed_rows(source, tables.actuals, actuals)
+    waiting = sieve.inside(earlier, tables.actuals, sieve.buckets_of(changed, tables.actuals))
     pairs = _signed_errors(_signed_rows(source, tables.forecasts, forecasts), observed)
-    return pairs.union(_signed_errors(waiting, _signed_rows(source, tables.actuals, actuals)))
+    return pairs.union(_signed_errors(waiting, changed))
 
 
 def _signed_rows(source: Store, table: Table, change: Change) -> DataFrame:
     """The rows that came and went. Those that only moved to another folder cancel out."""
-    scored = [*TARGET, "lead_time", TEMPERATURE]
-    added = source.read_folders(table, change.added).select(*scored, F.lit(1).alias("sign"))
+
+    def signed(folders: Iterable[str], sign: int) -> DataFrame:
+        return source.read_folders(table, folders).withColumn("sign", F.lit(sign))
+
+    rewritten = folders_on(change.added, map(date_of, change.removed))
+    appended = signed(set(change.added) - set(rewritten), 1).select(*SCORED, "sign")
     if not change.removed:
-        return added
-    removed = source.read_folders(table, change.removed).select(*scored, F.lit(-1))
-    net = added.union(removed).groupBy(scored).agg(F.sum("sign").alias("sign"))
-    return net.where(F.col("sign") != 0)
+        return appended
+    both = signed(rewritten, 1).union(signed(change.removed, -1))
+    altered = sieve.inside(both, table, cut_lineage(_altered_buckets(both, table)))
+    net = altered.groupBy(SCORED).agg(F.sum("sign").alias("sign"))
+    return appended.union(net.where(F.col("sign") != 0))
+
+
+def _altered_buckets(signed: DataFrame, table: Table) -> DataFrame:
+    """The buckets whose rows do not cancel out, by their number or their 64-bit checksums.
+
+    The checksums are added in halves, which leaves the sums room not to overflow.
+    """
+    # Spark's hashes skip nulls, so a row's hash must also include where they are.
+    content = F.xxhash64(*SCORED, *map(F.isnull, SCORED))
+    hashed = signed.withColumns({sieve.BUCKET: sieve.bucket(table), "content": content})
+    parts = [F.lit(1), F.shiftright("content", 32), F.col("content").bitwiseAND(2**32 - 1)]
+    differs = F.greatest(*[F.sum(F.col("sign") * part) != 0 for part in parts])
+    compared = hashed.groupBy(sieve.BUCKET).agg(differs.alias("differs"))
+    return compared.where("differs").select(sieve.BUCKET)
 
 
 def _signed_errors(forecasts: DataFrame, actuals: DataFrame) -> DataFrame:
     """What each pair adds to the sums. One of the two sides has the ``sign`` column."""
-    observed = actuals.drop("fetch_time", "lead_time").withColumnRenamed(TEMPERATURE, "actual")
-    predicted = forecasts.where(looks_ahead()).withColumnRenamed(TEMPERATURE, "predicted")
     sign, error = F.col("sign").cast(LONG), absolute_error()
-    return predicted.join(observed, TARGET).select(
+    return _pairs_by_month(forecasts, actuals).select(
         *CURVE_SUMS.key,
         (sign * error).alias("error_sum"),
         F.when(error.isNull(), 0).otherwise(sign).alias("scored_count"),
@@ -160,5 +189,27 @@ def _signed_errors(forecasts: DataFrame, actuals: DataFrame) -> DataFrame:
     )
 
 
+def _pairs_by_month(forecasts: DataFrame, actuals: DataFrame) -> DataFrame:
+    """The pairs of a join on place and hour, with those of one place and month in the same task.
+
+    That task can add up each lead at once, where a plain join would scatter a curve over all tasks
+    and shuffle nearly every pair again. The horizon bounds a month's rows, also at a busy place.
+    """
+
+    def carried(rows: DataFrame, alias: str) -> list:
+        return [F.col(TEMPERATURE).alias(alias), *{"sign"}.intersection(rows.columns)]
+
+    ahead = forecasts.where(looks_ahead())
+    predicted = ahead.select(*TARGET, "lead_time", *carried(forecasts, "predicted"))
+    observed = actuals.select(*TARGET, F.struct(carried(actuals, "actual")).alias("observed"))
+    located = reduce(operator.and_, map(F.isnotnull, TARGET))
+    both = predicted.unionByName(observed, allowMissingColumns=True).where(located)
+    stretch = F.xxhash64(*PLACE, F.trunc(F.col("time").cast(DATE), "month"))
+    gathered = both.withColumn("stretch", stretch).repartition("stretch")
+    beside = F.collect_list("observed").over(Window.partitionBy("stretch", *TARGET))
+    matched = gathered.withColumn("observed", beside).where(looks_ahead())
+    return matched.select("*", F.inline("observed"))
+
+
 def _added_up(sums: DataFrame) -> DataFrame:
     return sums.groupBy(*CURVE_SUMS.key).agg(*[F.sum(name).alias(name) for name in SUMS])

@@ -4,6 +4,7 @@ import shutil
 
 import pytest
 
+from foregauge.jobs import curves as curve_jobs
 from foregauge.jobs.compaction import compact
 from foregauge.jobs.curves import CURVE_SUMS, fold_curves, refresh_curves, stored_curves
 from foregauge.jobs.keyed import upsert
@@ -58,6 +59,34 @@ def test_corrections_on_both_sides_replace_what_was_counted(spark, store, refres
     assert refreshed() == [(1, None, 1), (2, 4.0, 1)]
 
 
+def test_a_refresh_pairs_no_forecast_of_a_place_without_corrections(
+    spark, store, refreshed, monkeypatch
+):
+    for table, lead in [(FACT_ACTUAL, 0), (FACT_FORECAST, 1)]:
+        others = [fact(1, lead, 5.0, (place, 0.0)) for place in range(50)]
+        store.append(table, frame(spark, table, others))
+    refreshed()
+    upsert(store, FACT_ACTUAL, frame(spark, FACT_ACTUAL, [fact(1, 0, 20.0)]), ["time"])
+    signed_errors, paired = curve_jobs._signed_errors, []
+
+    def counting(forecasts, actuals):
+        paired.append(forecasts.count())
+        return signed_errors(forecasts, actuals)
+
+    monkeypatch.setattr(curve_jobs, "_signed_errors", counting)
+    assert refreshed() == [(1, 9.0, 1), (2, None, 1)]
+    assert sum(paired) == 3
+
+
+def test_values_swapped_within_a_series_are_a_change(spark, store, refreshed):
+    store.append(FACT_ACTUAL, frame(spark, FACT_ACTUAL, [fact(2, 0, 30.0)]))
+    store.append(FACT_FORECAST, frame(spark, FACT_FORECAST, [fact(2, 2, 32.0)]))
+    assert refreshed() == [(1, 1.0, 1), (2, 2.0, 2)]
+    swapped = frame(spark, FACT_FORECAST, [fact(1, 1, 32.0), fact(2, 2, 11.0)])
+    upsert(store, FACT_FORECAST, swapped, ["time"])
+    assert refreshed() == [(1, 22.0, 1), (2, 19.0, 2)]
+
+
 @pytest.mark.parametrize("cleaned_up", [False, True])
 def test_compaction_changes_no_curve(spark, store, refreshed, cleaned_up):
     store.append(FACT_FORECAST, frame(spark, FACT_FORECAST, [fact(9, 1, 0.0)]))
