@@ -12,13 +12,12 @@ from pyspark.sql import functions as F
 
 from foregauge.functions.ranges import CLAMPED_RANGES
 from foregauge.jobs.keyed import stored_beside
-from foregauge.jobs.loading import TRACED_FACTS, load_decoded
+from foregauge.jobs.loading import TRACED_FACTS, load_decoded, staged_snapshots
 from foregauge.jobs.quarantine import REJECTED_SNAPSHOTS
 from foregauge.operators import responses
 from foregauge.operators.facts import stack_facts
 from foregauge.operators.selection import unseen
 from foregauge.schemas import BOOLEAN, LONG, RAW_SNAPSHOTS, TIMESTAMP, Table, struct_of
-from foregauge.session import staged
 from foregauge.sources.layout import Footprint
 from foregauge.sources.store import Store
 from foregauge.sources.tables import read_table
@@ -43,7 +42,7 @@ def load_unlogged(
 ) -> None:
     """Load the responses in ``data_dir`` that the store's log lacks, and log them."""
     snapshots, bookmark = unhandled_snapshots(store, LOAD_LOG, data_dir)
-    with staged(responses.check_snapshots(snapshots, optional)) as decoded:
+    with staged_snapshots(snapshots, optional) as decoded:
         footprints = load_decoded(
             store, decoded, ["snapshot_id"], REJECTED_SNAPSHOTS, strict, TRACED_FACTS
         )

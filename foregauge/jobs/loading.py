@@ -5,6 +5,7 @@ adds only what its table lacks, so a load that stopped anywhere is finished by r
 """
 
 from collections.abc import Callable, Collection, Mapping, Sequence
+from contextlib import AbstractContextManager
 from functools import partial
 from typing import TypeVar
 
@@ -26,6 +27,7 @@ from foregauge.operators.cities import new_cities
 from foregauge.operators.facts import prepare, readings_in, split_facts, stack_facts
 from foregauge.schemas import ACTUAL, DIM_CITIES, FACT_TABLES, FORECAST, LONG, Table
 from foregauge.session import side_by_side, staged
+from foregauge.sources.archive import spread_bodies
 from foregauge.sources.layout import Footprint
 from foregauge.sources.store import Store
 
@@ -46,11 +48,18 @@ def add_cities(store: Store, entries: DataFrame) -> DataFrame:
     return store.read_folders(DIM_CITIES, added.folders)
 
 
+def staged_snapshots(
+    snapshots: DataFrame, optional: Collection[str] = ()
+) -> AbstractContextManager[DataFrame]:
+    """Responses that are decoded once, in tasks of even size, and cached for a block."""
+    return staged(responses.check_snapshots(spread_bodies(snapshots, ["snapshot_id"]), optional))
+
+
 def load_snapshots(
     store: Store, snapshots: DataFrame, strict: bool = False, optional: Collection[str] = ()
 ) -> None:
     """Load the sound responses and quarantine the others. The earliest snapshot of a key wins."""
-    with staged(responses.check_snapshots(snapshots, optional)) as decoded:
+    with staged_snapshots(snapshots, optional) as decoded:
         load_decoded(store, decoded, ["snapshot_id"], REJECTED_SNAPSHOTS, strict, TRACED_FACTS)
 
 
@@ -58,7 +67,8 @@ def load_archive_files(
     store: Store, files: DataFrame, strict: bool = False, optional: Collection[str] = ()
 ) -> None:
     """Load archived files all at once, with the result of loading them one by one in time order."""
-    with staged(responses.check_archive_files(files, optional)) as decoded:
+    spread = spread_bodies(files, ["file_path"])
+    with staged(responses.check_archive_files(spread, optional)) as decoded:
         load_decoded(store, decoded, ["fetch_time", "file_path"], REJECTED_FILES, strict)
 
 

@@ -10,11 +10,11 @@ from pyspark.sql import functions as F
 
 from foregauge.functions.clock import format_stamp, format_time, parse_stamp, parse_time
 from foregauge.jobs.load_log import unhandled_snapshots
+from foregauge.jobs.loading import staged_snapshots
 from foregauge.jobs.quarantine import REJECTED_SNAPSHOTS, quarantine
 from foregauge.operators import responses
 from foregauge.operators.ranking import with_ranks
 from foregauge.schemas import INT, LOCATION_SERIES, LONG, RAW_READINGS
-from foregauge.session import staged
 from foregauge.sources.store import Store
 from foregauge.sources.tables import adopt_tables
 
@@ -33,7 +33,7 @@ def stage(store: Store, data_dir: str) -> None:
 
 def _add_series(store: Store, data_dir: str) -> None:
     snapshots, bookmark = unhandled_snapshots(store, STAGED_SERIES, data_dir)
-    with staged(responses.check_snapshots(snapshots)) as decoded:
+    with staged_snapshots(snapshots) as decoded:
         quarantine(store, REJECTED_SNAPSHOTS, decoded)
         sound = responses.accepted(decoded)
         turns = with_ranks(sound.select("snapshot_id"), "snapshot_id", {"turn": []})

@@ -32,7 +32,7 @@ from foregauge.schemas import (
     READING_COLUMNS,
 )
 from foregauge.session import side_by_side, staged
-from foregauge.sources.archive import read_daily_archive
+from foregauge.sources.archive import read_daily_archive, spread_bodies
 from foregauge.sources.layout import Footprint
 from foregauge.sources.service import Transport
 from foregauge.sources.tables import adopt_tables, archived_files, open_store, read_table
@@ -151,7 +151,7 @@ def replay_hourly_archive(
     are stored the same, differently or not at all.
     """
     store = open_store(spark, output_dir)
-    entries = read_table(spark, data_dir, HOURLY_ARCHIVE)
+    entries = spread_bodies(read_table(spark, data_dir, HOURLY_ARCHIVE), HOURLY_ARCHIVE.key)
     with staged(decode_bodies(entries, earlier_reason=F.lit(None))) as decoded:
         loading.load_hourly_entries(store, decoded)
         hours = Footprint.of(decoded, "fetch_time")

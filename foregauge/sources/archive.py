@@ -1,9 +1,10 @@
 """The raw archive: responses as the service sent them, kept so that they can be replayed."""
 
 import gzip
+import math
 import posixpath
 import zlib
-from collections.abc import Container, Iterator
+from collections.abc import Container, Iterator, Sequence
 from datetime import date
 
 import pyarrow as pa
@@ -18,6 +19,7 @@ from foregauge.sources.files import Folder, arrow_file_system
 DAY_FOLDERS = ["year", "month", "day"]
 DAILY_ARCHIVE = struct_of(**SNAPSHOT_TYPES, fetch_time=TIMESTAMP, **dict.fromkeys(DAY_FOLDERS, INT))
 EXACT_CLOCK = {"timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"}
+BODY_BYTES_PER_TASK = 16 * 2**20
 
 
 def read_file_tree(spark: SparkSession, root: str) -> DataFrame:
@@ -43,6 +45,17 @@ def read_file_tree(spark: SparkSession, root: str) -> DataFrame:
     return paths.withColumn("body", content_of("file_path").cast("string"))
 
 
+def spread_bodies(entries: DataFrame, key: Sequence[str]) -> DataFrame:
+    """Deal entries to as many tasks as the measured size of their bodies asks for.
+
+    Spark divides files by their compressed size and never within a row group, so left alone, one
+    task would decode a large part of a busy day.
+    """
+    size = entries.agg(F.sum(F.octet_length("body"))).first()[0] or 0
+    cores = entries.sparkSession.sparkContext.defaultParallelism
+    return entries.repartition(max(cores, math.ceil(size / BODY_BYTES_PER_TASK)), *key)
+
+
 def append_to_daily_archive(snapshots: DataFrame, archive_dir: str) -> None:
     """Add snapshots as gzip JSON lines, in folders by the date of ``fetch_time``.
 

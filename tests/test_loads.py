@@ -186,6 +186,30 @@ def test_the_hourly_archive_restores_the_last_response_of_each_hour(spark, sampl
     ).count() == store.read(HOURLY_ARCHIVE).count()
 
 
+@pytest.mark.parametrize(
+    ("keep", "replay"),
+    [
+        (collection.archive_snapshots, loads.replay_hourly_archive),
+        (collection.partitioned_archive, loads.replay_daily_archive),
+    ],
+)
+def test_a_busy_day_is_decoded_in_small_shares(spark, tmp_path, store, monkeypatch, keep, replay):
+    rows = [snapshot(n, 1, location(1, [5], (n / 10, 0)), collector_id=n) for n in range(400)]
+    keep(spark, write_tables(tmp_path, raw_snapshots=rows), store.root.path)
+    ten_bodies = 10 * len(rows[0]["body"])
+    monkeypatch.setattr("foregauge.sources.archive.BODY_BYTES_PER_TASK", ten_bodies, raising=False)
+    load_decoded, shares = loading.load_decoded, []
+
+    def counting(target, decoded, *others):
+        shares.extend(values(decoded.groupBy(F.spark_partition_id()).count(), "count"))
+        return load_decoded(target, decoded, *others)
+
+    monkeypatch.setattr(loading, "load_decoded", counting)
+    restored = replay(spark, store.root.path, store.root.path)
+    assert values(restored, "latitude") == [n / 10 for n in range(400)]
+    assert max(shares) <= 25
+
+
 def test_an_actual_just_before_midnight_is_found_again_by_the_next_days_fetch(spark, store):
     for fetch_hour in (23, 24):
         response = snapshot(fetch_hour, fetch_hour, location(23.5, [fetch_hour]))
